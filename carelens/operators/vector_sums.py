@@ -1,0 +1,60 @@
+"""Element-wise sums of array columns, and the Arrow conversions that vector tasks share."""
+
+from collections.abc import Iterable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of equally long arrays as a matrix of doubles."""
+    values = np.asarray(pc.list_flatten(vectors), dtype=np.float64)
+    return values.reshape(len(vectors), -1)
+
+
+def to_arrays(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as a column of arrays."""
+    rows, width = matrix.shape
+    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def _add_runs(batch: pa.RecordBatch) -> pa.RecordBatch:
+    *keys, counts, vectors = batch.columns
+    changes = np.any([np.asarray(pc.not_equal(key[1:], key[:-1])) for key in keys], axis=0)
+    starts = np.flatnonzero(np.r_[True, changes])
+    columns = [
+        *(key.take(starts) for key in keys),
+        np.add.reduceat(np.asarray(counts), starts),
+        to_arrays(np.add.reduceat(to_matrix(vectors), starts)),
+    ]
+    return pa.record_batch(columns, names=batch.schema.names)
+
+
+def _add_sorted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum the runs of equal keys in a sorted partition; a batch's last run may go on in the next."""
+    unfinished = []
+    for batch in filter(len, batches):
+        sums = _add_runs(batch)
+        border = _add_runs(pa.concat_batches([*unfinished, sums[:1]]))
+        sums = pa.concat_batches([border, sums[1:]])
+        yield sums[:-1]
+        unfinished = [sums[-1:]]
+    yield from unfinished
+
+
+def sum_vectors(rows: DataFrame, by: Sequence[str], vector: str) -> DataFrame:
+    """Per non-null key, the ``count`` of rows and the sum of their vectors in double precision.
+
+    Sums are taken before the shuffle and again after it, so a key sends one vector per input
+    partition and no task ever holds a whole group.
+    """
+    rows = rows.select(*by, F.lit(1).cast("long").alias("count"), vector)
+    schema = rows.withColumn(vector, F.col(vector).cast("array<double>")).schema.toNullable()
+
+    def added(partitioned):
+        return partitioned.sortWithinPartitions(*by).mapInArrow(_add_sorted, schema)
+
+    return added(added(rows).repartition(*by))
