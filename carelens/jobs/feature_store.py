@@ -7,10 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.defaults import SCORING_DATE
+from carelens.defaults import SCORING_DATE, TRAINING_DATE
 from carelens.functions.dates import instant, month_ends, shift_months
 from carelens.operators.joins import Cohort
-from carelens.plans.features import Lookback, feature_rows, training_rows
+from carelens.plans.features import feature_rows, training_rows
+from carelens.plans.lookback import Lookback
 from carelens.session import scratch_folder
 from carelens.sources.records import Records, cohort_records, open_records
 from carelens.sources.schemas import FACT_TABLES
@@ -54,6 +55,20 @@ def refresh_feature_table(
     return table.read()
 
 
+def feature_table(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    as_of: date = TRAINING_DATE,
+    loaded_since: datetime | None = None,
+) -> DataFrame:
+    """Build the stored feature table, or refresh it with the facts ``loaded_since`` a time."""
+    records = open_records(spark, folder)
+    if loaded_since is None:
+        return build_feature_table(records, output, as_of)
+    return refresh_feature_table(records, output, as_of, loaded_since)
+
+
 def monthly_training_snapshots(
     spark: SparkSession,
     folder: str,
@@ -73,4 +88,5 @@ def monthly_training_snapshots(
     for first in range(0, len(pending), dates_per_pass):
         lookback = Lookback(pending[first : first + dates_per_pass], point_in_time=True)
         table.replace_dates(training_rows(records, lookback))
-    return table.read()
+    # Without patients no date is stored, and only the plan can tell the columns.
+    return table.read() if table.dates() else training_rows(records, Lookback(dates)).limit(0)

@@ -11,7 +11,8 @@ from carelens.operators.joins import spread_join
 from carelens.operators.ranking import latest_versions, superseding_versions
 from carelens.session import literal_table, materialize, scratch_folder, side_by_side
 from carelens.sources import files
-from carelens.sources.records import Records, open_records
+from carelens.sources.extracts import load_extract
+from carelens.sources.records import Records, open_records, read_table
 from carelens.sources.schemas import (
     ENCOUNTERS,
     INPUT_TABLES,
@@ -146,3 +147,15 @@ def lab_quarantine(spark: SparkSession, folder: str, output: str | None = None)
     valid = StoredTable(spark, f"{output}/labs_valid", LABS.ddl)
     valid.replace(judged.where(F.col("reason").isNull()))
     return quarantine.read()
+
+
+def encounter_load(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Merge a folder's encounters into the table of current encounters under ``output``."""
+    return merge_encounters(read_table(spark, folder, ENCOUNTERS.name), output)
+
+
+def extract_load(
+    spark: SparkSession, folder: str, output: str, table: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Load a folder of JSON lines into the named table, setting aside lines that do not fit."""
+    return load_extract(spark, folder, TABLES[table], output, run_time)

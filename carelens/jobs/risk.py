@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from carelens.defaults import MODEL_VERSION, OBSERVED_THROUGH, SCORING_DATE, TRAINING_DATE
 from carelens.functions.dates import month_ends, noon
-from carelens.jobs.scores import open_score_table, publish_scores
+from carelens.jobs.scores import merge_scores, open_score_table, publish_scores
 from carelens.model.forest import TOP_FEATURES, RiskModel
 from carelens.model.inputs import matrix_rows, stored_matrices, zero_filled
 from carelens.model.validation import training_metrics
 from carelens.operators.joins import Cohort
-from carelens.plans.features import Lookback, feature_rows, with_earlier_score
+from carelens.plans.features import feature_rows, with_earlier_score
 from carelens.plans.labels import LABEL
+from carelens.plans.lookback import Lookback
 from carelens.session import materialize, scratch_folder
 from carelens.sources.records import Records, cohort_records, open_records
 from carelens.sources.schemas import SCORES
@@ -129,6 +130,23 @@ def saved_model_cohort_scoring(
     return after.join(before, "patient_id")
 
 
+def cohort_rescoring(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    cohort: DataFrame | Iterable[str] | None = None,
+    scoring_date: date = SCORING_DATE,
+    model_version: str = MODEL_VERSION,
+) -> DataFrame:
+    """Score a cohort with the model saved under ``output``, and merge it into the score table."""
+    model = RiskModel.load(spark, model_folder(output))
+    table = open_score_table(spark, folder, output)
+    records = ChainMap({SCORES.name: table.read()}, open_records(spark, folder))
+    batch = score_patients(model, records, scoring_date, cohort)
+    merge_scores(table, batch, model_version, noon(scoring_date))
+    return table.read()
+
+
 def monthly_rescoring(
     spark: SparkSession,
     folder: str,

@@ -15,8 +15,8 @@ from carelens.model.inputs import stored_matrices
 from carelens.notes.encoders import DEFAULT_ENCODER, Encoder
 from carelens.notes.index import embed_notes
 from carelens.operators.vector_sums import sum_vectors
-from carelens.plans.features import ROW_KEY, Lookback
 from carelens.plans.labels import LABEL, with_label
+from carelens.plans.lookback import Lookback
 from carelens.session import literal_table, materialize
 from carelens.sources.records import Records, open_records
 
@@ -46,9 +46,10 @@ def text_examples(
     zero = F.array_repeat(F.lit(0.0), encoder.dimension)
     rows = (
         lookback.attach(records["patients"])
-        .join(sum_vectors(notes, ROW_KEY, "embedding"), ROW_KEY, "left")
+        .join(sum_vectors(notes, lookback.key, "embedding"), lookback.key, "left")
         .select(
-            *ROW_KEY,
+            "as_of",
+            "patient_id",
             F.zeroifnull("count").alias("notes_used"),
             array_to_vector(F.coalesce("embedding", zero)).alias("total"),
         )

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.defaults import SCORING_DATE, TRAINING_DATE
-from carelens.plans.features import Lookback, training_rows
+from carelens.plans.features import training_rows
 from carelens.plans.labels import LABEL
+from carelens.plans.lookback import Lookback
 from carelens.session import materialize
 from carelens.sources.records import Records, open_records
 

@@ -1,9 +1,6 @@
-WITH wide AS (
-    SELECT label_homeless_risk_90d AS label, nullif(COLUMNS(* EXCLUDE (
-        patient_id, dob, gender, current_zip, insurance_status, historical_risk_category,
-        label_homeless_risk_90d
-    ))::DOUBLE, 'NaN'::DOUBLE)
-    FROM (${training_data_point_in_time})
+WITH dates(as_of, point_in_time) AS (VALUES (DATE '2024-05-31', true)), wide AS (
+    SELECT label_homeless_risk_90d AS label, if(isnan(${input_columns}), NULL, ${input_columns})
+    FROM (${training_rows})
 )
 SELECT feature, label, count(*) AS patients, count(*) - count(value) AS missing,
        avg(value) AS mean_value, stddev_pop(value) AS stddev_value, min(value) AS min_value,

@@ -1,8 +1,4 @@
 -- Needs dates(as_of, point_in_time).
-SELECT as_of, patient_id,
-       coalesce(nullif(COLUMNS(* EXCLUDE (
-           as_of, patient_id, dob, gender, current_zip, insurance_status,
-           historical_risk_category, label_homeless_risk_90d
-       ))::DOUBLE, 'NaN'::DOUBLE), 0),
+SELECT as_of, patient_id, if(NOT isnan(${input_columns}), ${input_columns}, 0),
        label_homeless_risk_90d
 FROM (${training_rows})

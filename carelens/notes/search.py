@@ -4,13 +4,15 @@ The functions that take an ``index`` accept the rows of a stored ``NoteIndex`` o
 ``embed_notes``, together with the encoder that made them. Equal distances go to the smaller id.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelens.functions.numbers import is_finite
 from carelens.functions.vectors import as_query, cosine_distance, query_literal, squared_norm
 from carelens.notes.encoders import DEFAULT_ENCODER, Encoder, encode_query, with_embedding
-from carelens.notes.index import METADATA_COLUMNS, embed_notes, with_date_as_text
+from carelens.notes.index import METADATA_COLUMNS, NoteIndex, embed_notes, with_date_as_text
 from carelens.operators.joins import spread_join
 from carelens.operators.neighbors import approximate_nearest, nearest
 from carelens.operators.ranking import top_per_group
@@ -138,6 +140,17 @@ def note_search(
     return search(_folder_index(spark, folder), text, k, patient_id)
 
 
+def stored_note_search(
+    spark: SparkSession,
+    folder: str,
+    text: str = EVICTION_SEARCH,
+    k: int = HITS,
+    patient_id: str | None = None,
+) -> DataFrame:
+    """``note_search`` over the index that a job stored in ``folder``, embedding no note again."""
+    return search(NoteIndex(spark, folder).read(), text, k, patient_id)
+
+
 def note_search_per_patient(
     spark: SparkSession, folder: str, text: str = HOUSING_SEARCH, k: int = HITS
 ) -> DataFrame:
@@ -175,7 +188,7 @@ def similar_patients_approx(spark: SparkSession, folder: str, k: int = HITS) ->
 def supplied_vector_search(
     spark: SparkSession,
     folder: str,
-    query: list[float] | None = None,
+    query: Sequence[float] | None = None,
     k: int = HITS,
     dimension: int = 64,
 ) -> DataFrame:

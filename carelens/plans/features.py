@@ -5,23 +5,19 @@ sum of their facts rather than the product, and the busiest patient is combined
 counts group by the counted id first, which spreads that patient over all tasks.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelens.functions.dates import day_of, shift_months
+from carelens.functions.dates import day_of
 from carelens.functions.numbers import indicator
 from carelens.plans import rules
 from carelens.plans.labels import with_label
+from carelens.plans.lookback import WINDOW_MONTHS, Lookback
 from carelens.sources.records import Records
 from carelens.sources.schemas import DOCUMENT_RULES, FACILITY_RULES, SERVICE_LINE_RULES
 
-ROW_KEY = ["as_of", "patient_id"]
-WINDOW_MONTHS = (12, 6, 3)
-
 VISIT_COUNTS = (
     *(f"encounters_{months}mo" for months in WINDOW_MONTHS),
     "ed_visits_12mo",
@@ -44,46 +40,6 @@ ZERO_WITHOUT_FACTS = (
 )
 
 
-@dataclass(frozen=True)
-class Lookback:
-    """The dates that features are computed for, all in one scan of the facts.
-
-    Windows normally have a start but no end, which suits a view of the present. For a past date
-    that lets the outcome leak into the features; ``point_in_time`` hides whatever is undated or
-    dated on or after the as-of date. It cannot rewind columns that hold only their current value:
-    a patient's zip, a medication's status and whether a flag is active.
-    """
-
-    dates: Sequence[date]
-    point_in_time: bool = False
-
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row per date, with ``as_of`` and the first day of each window."""
-        calendars = [
-            {"as_of": day, **{f"start_{n}mo": shift_months(day, -n) for n in WINDOW_MONTHS}}
-            for day in sorted(set(self.dates))
-        ]
-        fields = [[F.lit(day).alias(name) for name, day in days.items()] for days in calendars]
-        if len(fields) == 1:
-            return rows.select("*", *fields[0])
-        return rows.select("*", F.inline(F.array(*map(F.struct, fields))))
-
-    def has_happened(self, day: Column) -> Column:
-        """Whether something dated ``day`` is visible from the row's ``as_of``."""
-        return day < F.col("as_of") if self.point_in_time else F.lit(True)
-
-    def history(self, facts: DataFrame, dated_by: str) -> DataFrame:
-        """The facts that each date sees, however old they are."""
-        if self.point_in_time:
-            facts = facts.where(day_of(dated_by) < max(self.dates))
-        return self.attach(facts).where(self.has_happened(day_of(dated_by)))
-
-    def last_year(self, facts: DataFrame, dated_by: str) -> DataFrame:
-        """The facts in each date's twelve-month window. The outer bounds reach the scan."""
-        facts = facts.where(day_of(dated_by) >= shift_months(min(self.dates), -12))
-        return self.history(facts, dated_by).where(day_of(dated_by) >= F.col("start_12mo"))
-
-
 def visit_kinds(records: Records) -> dict[str, Column]:
     """The kinds of visit that have a twelve-month count of their own."""
     return {
@@ -101,7 +57,7 @@ def marked_encounters(records: Records, lookback: Lookback) -> DataFrame:
     marks = windows | {name: recent & kind for name, kind in visit_kinds(records).items()}
     stay = F.when(recent & lookback.has_happened(discharged), F.datediff(discharged, admitted))
     return lookback.history(records["encounters"], "admit_date").select(
-        *ROW_KEY,
+        *lookback.key,
         # Older encounters matter only for recency, so they may merge before the shuffle.
         F.when(recent, F.col("encounter_id")).alias("encounter_id"),
         *(indicator(mark).alias(name) for name, mark in marks.items()),
@@ -136,7 +92,7 @@ def utilization_features(records: Records, lookback: Lookback) -> DataFrame:
     """Distinct visits by window and kind, mean length of stay and days since the last visit."""
     visits = (
         marked_encounters(records, lookback)
-        .groupBy(*ROW_KEY, "encounter_id")
+        .groupBy(*lookback.key, "encounter_id")
         .agg(
             *(F.max(name).alias(name) for name in VISIT_COUNTS),
             F.sum("stay_days").alias("stay_days"),
@@ -144,20 +100,20 @@ def utilization_features(records: Records, lookback: Lookback) -> DataFrame:
             F.min("days_ago").alias("days_ago"),
         )
     )
-    return visits.groupBy(ROW_KEY).agg(*utilization_totals())
+    return visits.groupBy(lookback.key).agg(*utilization_totals())
 
 
 def social_features(records: Records, lookback: Lookback) -> DataFrame:
     """Which needs have an active flag, and the mean severity of all active flags."""
     flags = lookback.history(records["social_flags"].where("is_active"), "flag_date")
-    return flags.groupBy(ROW_KEY).agg(*social_need_totals())
+    return flags.groupBy(lookback.key).agg(*social_need_totals())
 
 
 def diagnosis_features(records: Records, lookback: Lookback) -> DataFrame:
     """The number of different diagnosis codes in twelve months."""
     diagnoses = lookback.last_year(records["diagnoses"], "diagnosis_date")
     codes = F.count_distinct("icd10_code")
-    return diagnoses.groupBy(ROW_KEY).agg(codes.alias("unique_diagnoses_count"))
+    return diagnoses.groupBy(lookback.key).agg(codes.alias("unique_diagnoses_count"))
 
 
 def medication_features(records: Records, lookback: Lookback) -> DataFrame:
@@ -165,7 +121,7 @@ def medication_features(records: Records, lookback: Lookback) -> DataFrame:
     active = records["medications"].where(F.col("status") == rules.ACTIVE_STATUS)
     return (
         lookback.history(active, "prescription_date")
-        .groupBy(ROW_KEY)
+        .groupBy(lookback.key)
         .agg(
             F.avg(F.col("adherence_flag").cast("int")).alias("medication_adherence_rate"),
             F.count_distinct("medication_id").alias("active_medications_count"),
@@ -176,7 +132,7 @@ def medication_features(records: Records, lookback: Lookback) -> DataFrame:
 def lab_features(records: Records, lookback: Lookback) -> DataFrame:
     """The number of abnormal results in twelve months."""
     abnormal = lookback.last_year(records["labs_vitals"].where("is_abnormal"), "lab_date")
-    return abnormal.groupBy(ROW_KEY).agg(F.count("*").alias("abnormal_labs_count_12mo"))
+    return abnormal.groupBy(lookback.key).agg(F.count("*").alias("abnormal_labs_count_12mo"))
 
 
 def note_features(records: Records, lookback: Lookback) -> DataFrame:
@@ -184,10 +140,10 @@ def note_features(records: Records, lookback: Lookback) -> DataFrame:
     notes = (
         lookback.last_year(records["clinical_notes"], "note_date")
         .withColumn("listed", rules.is_listed(records, DOCUMENT_RULES))
-        .groupBy(*ROW_KEY, "note_id")
+        .groupBy(*lookback.key, "note_id")
         .agg(F.bool_or("listed").alias("listed"))
     )
-    return notes.groupBy(ROW_KEY).agg(
+    return notes.groupBy(lookback.key).agg(
         F.count("*").alias("clinical_notes_count_12mo"),
         F.count_if("listed").alias("highrisk_notes_count_12mo"),
     )
@@ -208,11 +164,11 @@ def feature_rows(records: Records, lookback: Lookback) -> DataFrame:
     # Age counts year boundaries, so it is one too high before the birthday.
     age = F.year("as_of") - F.year("dob")
     demographics = lookback.attach(records["patients"]).select(
-        *ROW_KEY, "dob", age.alias("age"), "gender", "current_zip", "insurance_status"
+        "as_of", "patient_id", "dob", age.alias("age"), "gender", "current_zip", "insurance_status"
     )
     rows = rules.with_zip_risk(demographics, records["config_risk_zipcodes"])
     for group in FEATURE_GROUPS:
-        rows = rows.join(group(records, lookback), ROW_KEY, "left")
+        rows = rows.join(group(records, lookback), lookback.key, "left")
     return rows.fillna(0, subset=ZERO_WITHOUT_FACTS)
 
 
@@ -231,7 +187,8 @@ def training_rows(records: Records, lookback: Lookback) -> DataFrame:
     """``as_of`` and the 29 training columns: features, the earlier score and the label."""
     rows = feature_rows(records, lookback)
     rows = with_earlier_score(rows, records["patient_risk_scores"], lookback)
-    return with_label(rows, records, lookback.dates)
+    rows = with_label(rows, records, lookback)
+    return rows.select("as_of", *(name for name in rows.columns if name != "as_of"))
 
 
 def recent_emergency_patients(encounters: DataFrame, as_of: date, days: int = 30) -> DataFrame:

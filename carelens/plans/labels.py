@@ -10,6 +10,7 @@ from carelens.defaults import SCORING_DATE, TRAINING_DATE
 from carelens.functions.bands import is_valid_score
 from carelens.functions.dates import day_of, midnight, month_ends
 from carelens.functions.numbers import indicator
+from carelens.plans.lookback import Lookback
 from carelens.plans.rules import is_listed
 from carelens.session import literal_table
 from carelens.sources.records import Records, open_records
@@ -35,29 +36,22 @@ def outcome_visits(records: Records) -> DataFrame:
     return records["encounters"].where(is_listed(records, FACILITY_RULES))
 
 
-def positive_patients(records: Records, dates: Sequence[date]) -> DataFrame:
-    """One row for each ``as_of`` date and patient whose label is 1 at that date."""
+def with_label(rows: DataFrame, records: Records, lookback: Lookback) -> DataFrame:
+    """Add the label, 0 or 1, to rows that have one patient at one of the lookback's dates."""
     admitted = F.col("admit_date")
-    return (
-        outcome_visits(records)
-        .where(within_horizon(admitted, F.lit(min(dates)), F.lit(max(dates))))
-        .withColumn("as_of", F.explode(F.lit(list(dates))) if len(dates) > 1 else F.lit(dates[0]))
+    in_reach = within_horizon(admitted, F.lit(min(lookback.dates)), F.lit(max(lookback.dates)))
+    positives = (
+        lookback.attach(outcome_visits(records).where(in_reach))
         .where(within_horizon(admitted, F.col("as_of")))
-        .select("patient_id", "as_of")
-        .distinct()
+        .groupBy(lookback.key)
+        .agg(F.lit(1).alias(LABEL))
     )
-
-
-def with_label(rows: DataFrame, records: Records, dates: Sequence[date]) -> DataFrame:
-    """Add the label, 0 or 1, to rows keyed by ``patient_id`` and an ``as_of`` among ``dates``."""
-    positives = positive_patients(records, dates).withColumn(LABEL, F.lit(1))
-    return rows.join(positives, ["as_of", "patient_id"], "left").fillna(0, subset=[LABEL])
+    return rows.join(positives, lookback.key, "left").fillna(0, subset=[LABEL])
 
 
 def labelled_patients(records: Records, as_of: date) -> DataFrame:
     """The patients table with each patient's label at one date."""
-    patients = records["patients"].withColumn("as_of", F.lit(as_of))
-    return with_label(patients, records, [as_of]).drop("as_of")
+    return with_label(records["patients"], records, Lookback([as_of]))
 
 
 def score_outcomes(records: Records) -> DataFrame:
@@ -93,7 +87,7 @@ def with_class_weights(rows: DataFrame, samples: Column, positives: Column) -> D
     """Add ``class_size`` and the ``weight`` that gives every occurring class the same total."""
     classes = indicator(positives > 0) + indicator(positives < samples)
     size = F.when(F.col(LABEL) == 1, positives).otherwise(samples - positives).cast("long")
-    return rows.withColumns({"class_size": size, "weight": samples / (size * classes)})
+    return rows.withColumns({"class_size": size, "weight": F.try_divide(samples, size * classes)})
 
 
 def prevalence_by_date(records: Records, dates: Sequence[date]) -> DataFrame:

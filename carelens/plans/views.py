@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from carelens.defaults import TRAINING_DATE
 from carelens.functions.bands import SQL_FUNCTION, register_threshold_band
 from carelens.operators.joins import Cohort
-from carelens.plans.features import Lookback, feature_rows, recent_emergency_patients, training_rows
+from carelens.plans.features import feature_rows, recent_emergency_patients, training_rows
+from carelens.plans.lookback import Lookback
 from carelens.sources.records import cohort_records, open_records
 
 FEATURE_VIEW = "vw_patient_features"

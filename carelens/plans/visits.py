@@ -12,8 +12,9 @@ from carelens.functions.dates import day_of
 from carelens.functions.numbers import indicator
 from carelens.operators.ordered import highest, lowest, running
 from carelens.operators.ranking import latest_versions
-from carelens.plans.features import VISIT_COUNTS, WINDOW_MONTHS, visit_kinds
+from carelens.plans.features import VISIT_COUNTS, visit_kinds
 from carelens.plans.labels import HORIZON_DAYS
+from carelens.plans.lookback import WINDOW_MONTHS
 from carelens.plans.rules import is_emergency, is_listed
 from carelens.session import materialize
 from carelens.sources.records import Records, open_records

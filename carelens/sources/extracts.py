@@ -9,6 +9,9 @@ from carelens.session import materialize
 from carelens.sources.schemas import Table, default_value
 from carelens.sources.stored import StoredTable, declared_table
 
+# Left to itself, the reader would take "2024" for New Year's Day.
+_WHOLE_DATES = {"dateFormat": "yyyy-MM-dd", "enableDateTimeParsingFallback": "false"}
+
 
 def parse_lines(lines: DataFrame, table: Table, load_time: datetime) -> DataFrame:
     """Each ``line`` with the table's typed columns and the ``reason`` to reject it, if any.
@@ -18,7 +21,7 @@ def parse_lines(lines: DataFrame, table: Table, load_time: datetime) -> DataFram
     """
     parsed = lines.select(
         "line",
-        F.from_json("line", table.ddl).alias("typed"),
+        F.from_json("line", table.ddl, _WHOLE_DATES).alias("typed"),
         F.from_json("line", "map<string, string>").alias("given"),
     )
     typed, given = F.col("typed"), F.col("given")

@@ -16,8 +16,9 @@ from carelens.functions.numbers import indicator
 from carelens.jobs.risk import load_or_train, model_folder, score_patients
 from carelens.model.forest import RiskModel
 from carelens.model.inputs import matrix_rows, zero_filled
-from carelens.plans.features import VISIT_COUNTS, Lookback, marked_encounters, utilization_totals
+from carelens.plans.features import VISIT_COUNTS, marked_encounters, utilization_totals
 from carelens.plans.labels import LABEL, outcome_visits, within_horizon
+from carelens.plans.lookback import Lookback
 from carelens.session import materialize, scratch_folder
 from carelens.sources.records import Records, open_records
 from carelens.sources.schemas import ENCOUNTERS
