@@ -1,6 +1,7 @@
 """Both programs together: each patient's risk score beside their cited note summary."""
 
 from datetime import date, datetime
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,7 +64,7 @@ def risk_assessment_job(
         if failures := run.summarize(index, notes, summarizer):
             raise SummariesFailedError(f"{failures} summaries failed; run again to retry them")
 
-    side_by_side(spark, lambda stage: stage(), [score, summarize])
+    side_by_side(spark, call, [score, summarize])
     combined = scores.read().join(run.saved().drop("model_version"), "patient_id", "left")
     combined = combined.withColumn("source_note_ids", F.coalesce("source_note_ids", F.array()))
     assessments.replace(combined.fillna(NO_NOTES, subset=["summary_text"]), label)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.defaults import RUN_TIME
-from carelens.operators.joins import spread_join
+from carelens.operators.joins import KeySet
 from carelens.operators.ranking import latest_versions, superseding_versions
 from carelens.session import literal_table, materialize, scratch_folder, side_by_side
 from carelens.sources import files
@@ -83,24 +83,23 @@ def table_statistics(records: Records) -> DataFrame:
 
 def judged_labs(records: Records) -> DataFrame:
     """Each distinct lab row with its number of ``copies`` and the first key it breaks, if any."""
-    labs = records[LABS.name].groupBy(LABS.columns).agg(F.count("*").alias("copies"))
-    labs = materialize(labs)
+    feed = records[LABS.name]
+    labs = materialize(feed.groupBy(LABS.columns).agg(F.count("*").alias("copies")))
 
     def unknown(key, parent):
-        return labs.select(key).dropna().distinct().join(records[parent], key, "left_anti")
+        known = records[parent].select(key).distinct()
+        return feed.select(key).dropna().distinct().join(known, key, "left_anti")
 
     # The rows are joined to the offending keys rather than to the parents, as those are few.
     offenders = {
         "unknown_patient": unknown("patient_id", "patients"),
         "unknown_encounter": unknown("encounter_id", "encounters"),
-        "conflicting_key": labs.groupBy("lab_id").count().where(F.col("count") > 1),
+        "conflicting_key": labs.groupBy("lab_id").count().where("count > 1").drop("count"),
     }
-    judged = labs
-    for reason, keys in offenders.items():
-        key = keys.columns[0]
-        marked = keys.select(key, F.lit(reason).alias(reason))
-        judged = spread_join(judged, marked, key, "left", salt=LABS.columns, sized_by=labs)
-    return judged.select(*LABS.columns, F.coalesce(*offenders).alias("reason"), "copies")
+    for reason, keys in zip(offenders, side_by_side(labs.sparkSession, KeySet, offenders.values())):
+        labs = keys.mark(labs, reason)
+    first_reason = F.coalesce(*(F.when(F.col(reason), reason) for reason in offenders))
+    return labs.select(*LABS.columns, first_reason.alias("reason"), "copies")
 
 
 def merge_encounters(load: DataFrame, output: str) -> DataFrame:
@@ -140,7 +139,7 @@ def clinical_tables_load(
 def lab_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Split the lab feed into a table of valid rows and a quarantine, and return the quarantine."""
     output = output or scratch_folder(spark)
-    judged = materialize(judged_labs(open_records(spark, folder)))
+    judged = judged_labs(open_records(spark, folder))
     schema = f"{LABS.ddl}, reason string, copies bigint"
     quarantine = StoredTable(spark, f"{output}/labs_quarantine", schema)
     quarantine.replace(judged.where(F.col("reason").isNotNull()))

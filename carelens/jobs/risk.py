@@ -4,6 +4,7 @@ import logging
 from collections import ChainMap
 from collections.abc import Iterable, Sequence
 from datetime import date
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,8 @@ from carelens.model.inputs import matrix_rows, stored_matrices, zero_filled
 from carelens.model.validation import training_metrics
 from carelens.operators.joins import Cohort
 from carelens.plans.features import feature_rows, with_earlier_score
-from carelens.plans.labels import LABEL
 from carelens.plans.lookback import Lookback
-from carelens.session import materialize, scratch_folder
+from carelens.session import materialize, over_all_tasks, scratch_folder, side_by_side
 from carelens.sources.records import Records, cohort_records, open_records
 from carelens.sources.schemas import SCORES
 from carelens.sources.stored import DatedTable
@@ -57,7 +57,7 @@ def score_patients(
     """Score and category of a list or table of patients. Only ``None`` means everyone."""
     if cohort is not None:
         records = cohort_records(records, Cohort(records["patients"].sparkSession, cohort))
-    scored = model.score(matrix_rows(records, [as_of]).drop(LABEL))
+    scored = model.score(over_all_tasks(matrix_rows(records, [as_of]), "patient_id"))
     return scored.select("patient_id", "risk_score", "risk_category")
 
 
@@ -90,10 +90,12 @@ def risk_model_job(
     training, current = stored_matrices(records, training_date, scoring_date)
 
     model = RiskModel().fit(training)
-    log.info("training metrics: %s", training_metrics(model, training).first().asDict())
-    log.info("most important inputs: %s", list(model.importances().items())[:TOP_FEATURES])
-    model.save(spark, model_folder(output))
 
+    def report():
+        log.info("training metrics: %s", training_metrics(model, training).first().asDict())
+        log.info("most important inputs: %s", list(model.importances().items())[:TOP_FEATURES])
+
+    side_by_side(spark, call, [report, lambda: model.save(spark, model_folder(output))])
     scores = model.score(current).withColumn("top_factors", model.top_factors()["feature"])
     label = scoring_label(model_version, scoring_date)
     publish_scores(table, scores, model_version, noon(scoring_date), label)
@@ -170,7 +172,7 @@ def monthly_rescoring(
 
     model = load_or_train(records, output, training_date)
     lookback = Lookback(pending, point_in_time=True)
-    features = materialize(feature_rows(records, lookback))
+    features = materialize(over_all_tasks(feature_rows(records, lookback), "patient_id"))
     for day in pending:
         rows = with_earlier_score(features.where(F.col("as_of") == day), table.read(), lookback)
         follows_a_run = F.lit(any(earlier < day for earlier in history.dates()))

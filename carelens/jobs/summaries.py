@@ -15,7 +15,7 @@ from carelens.notes.encoders import DEFAULT_ENCODER, Encoder
 from carelens.notes.index import NoteIndex
 from carelens.notes.summarizers import Summarizer, key_sentences
 from carelens.operators.joins import Cohort
-from carelens.session import materialize, scratch_folder
+from carelens.session import materialize, over_all_tasks, scratch_folder
 from carelens.sources.records import read_table
 from carelens.sources.schemas import NOTES, SCORES, SUMMARIES
 from carelens.sources.stored import StoredTable, declared_table
@@ -92,10 +92,10 @@ class SummaryRun:
             unchanged = F.equal_null("source_note_ids", "cited_before")
             due = due.join(latest, "patient_id", "left").where(~unchanged)
 
+        answer = summarizer(F.col("notes")).alias("answer")
+        asked = over_all_tasks(due, "patient_id").select("patient_id", "source_note_ids", answer)
         # Stored before it is split in two, so that each request is made once.
-        answered = due.select("patient_id", "source_note_ids", summarizer(F.col("notes")).alias("answer"))
-        answered = materialize(answered).select("patient_id", "source_note_ids", "answer.*")
-        answered = answered.withColumns(self._stamps())
+        answered = materialize(asked).select("*", "answer.*").withColumns(self._stamps())
         failed = answered.where(F.col("error").isNotNull())
         if failures := failed.count():
             self.failures.append(failed)

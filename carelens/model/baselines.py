@@ -55,7 +55,7 @@ def text_examples(
         )
     )
     rows = Normalizer(inputCol="total", outputCol="features").transform(rows).drop("total")
-    return with_label(rows, records, dates)
+    return with_label(rows, records, lookback)
 
 
 def text_risk_scores(

@@ -24,16 +24,9 @@ def ranked_inputs(spark: SparkSession, model: RiskModel) -> DataFrame:
 
 def factor_rows(model: RiskModel, inputs: DataFrame) -> DataFrame:
     """One row per patient and top factor, with the numbers behind its rank."""
-    return inputs.select(
-        "patient_id", F.posexplode(model.top_factors()).alias("place", "factor")
-    ).select(
-        "patient_id",
-        (F.col("place") + 1).alias("rank"),
-        "factor.feature",
-        "factor.z_value",
-        "factor.importance",
-        F.abs("factor.sort_key").alias("contribution"),
-    )
+    factors = F.posexplode(model.top_factors()).alias("place", "factor")
+    rank = (F.col("place") + 1).alias("rank")
+    return inputs.select("patient_id", factors).select("patient_id", rank, "factor.*")
 
 
 def feature_importance(spark: SparkSession, folder: str, as_of: date = TRAINING_DATE) -> DataFrame:

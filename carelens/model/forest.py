@@ -36,10 +36,10 @@ class ForestSettings:
 def training_layout(rows: DataFrame, samples: int) -> DataFrame:
     """Store rows in an order that depends only on the data, so seeded fits repeat on any cluster.
 
-    Each task of a fit also sends a summary of fixed size, so the cheapest number of tasks grows
-    with the square root of the row count.
+    Each task of a fit also sends a summary of fixed size, so beyond a handful the cheapest number
+    of tasks grows with the square root of the row count.
     """
-    tasks = math.ceil(math.sqrt(max(samples, 1) / 1_000))
+    tasks = min(samples // 500 + 1, 8 * math.ceil(math.sqrt((samples + 1) / 100_000)))
     return materialize(rows.repartition(tasks, "patient_id").sortWithinPartitions("patient_id"))
 
 
@@ -87,6 +87,9 @@ class RiskModel:
             minInstancesPerNode=self.settings.min_leaf,
             seed=self.settings.seed,
             weightCol="weight",
+            # Rows remember their node between levels; ten levels of lineage need no checkpoint.
+            cacheNodeIds=True,
+            checkpointInterval=-1,
         )
         self._fitted = scaling, classifier.fit(examples)
         return self
@@ -108,17 +111,19 @@ class RiskModel:
 
         This points staff to what is unusual about a patient; it does not attribute the score.
         """
-        importances = self.importances()
-        factors = (
-            F.struct(
-                (-importances[name] * F.abs(z)).alias("sort_key"),
-                F.lit(name).alias("feature"),
-                z.alias("z_value"),
-                F.lit(importances[name]).alias("importance"),
-            )
-            for name, z in self.scaling.z_values().items()
+        names, importances = list(self.scaling.names), self.importances()
+        factors = F.arrays_zip(
+            F.lit(names).alias("feature"),
+            F.array(*self.scaling.z_values().values()).alias("z_value"),
+            F.lit([importances[name] for name in names]).alias("importance"),
         )
-        return F.slice(F.sort_array(F.array(*factors)), 1, count)
+
+        def keyed(factor):
+            contribution = factor["importance"] * F.abs(factor["z_value"])
+            described = factor.withField("contribution", contribution)
+            return F.struct((-contribution).alias("key"), described.alias("factor"))
+
+        return F.slice(F.sort_array(F.transform(factors, keyed)), 1, count)["factor"]
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Make this the folder's model. The earlier one stays in force until the save completes."""

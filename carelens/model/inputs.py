@@ -3,8 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import compress
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +15,7 @@ from carelens.defaults import SCORING_DATE, TRAINING_DATE
 from carelens.plans.features import training_rows
 from carelens.plans.labels import LABEL
 from carelens.plans.lookback import Lookback
-from carelens.session import materialize
+from carelens.session import materialize, over_all_tasks
 from carelens.sources.records import Records, open_records
 
 # Every other column of the training rows is an input, so a new feature reaches the model unasked.
@@ -27,9 +30,8 @@ def input_names(rows: DataFrame) -> list[str]:
 
 def zero_filled(rows: DataFrame) -> DataFrame:
     """Training or feature rows with every input a double, and null or NaN replaced by 0."""
-    names = input_names(rows)
-    doubles = rows.withColumns({name: F.col(name).cast("double") for name in names})
-    return doubles.fillna(0.0, subset=names)
+    filled = {n: f"coalesce(nanvl(double(`{n}`), NULL), 0D) AS `{n}`" for n in input_names(rows)}
+    return rows.selectExpr(*(filled.get(name, name) for name in rows.columns))
 
 
 def matrix_rows(records: Records, dates: Sequence[date]) -> DataFrame:
@@ -40,7 +42,7 @@ def matrix_rows(records: Records, dates: Sequence[date]) -> DataFrame:
 
 def stored_matrices(records: Records, *dates: date) -> list[DataFrame]:
     """One matrix per date, all computed in a single pass and kept for repeated reading."""
-    rows = materialize(matrix_rows(records, dates))
+    rows = materialize(over_all_tasks(matrix_rows(records, dates), "patient_id"))
     return [rows.where(F.col("as_of") == day) for day in dates]
 
 
@@ -56,17 +58,22 @@ class Scaling:
     def fit(cls, matrix: DataFrame) -> "Scaling":
         """Measure the population statistics. A constant input is centred exactly and not scaled."""
         names = input_names(matrix)
-        measures = (f"array(min(`{n}`), max(`{n}`), avg(`{n}`), stddev_pop(`{n}`))" for n in names)
-        moments = [
-            (least or 0.0, 1.0) if least == greatest else (mean, deviation)
-            for least, greatest, mean, deviation in matrix.selectExpr(*measures).first()
-        ]
-        return cls(tuple(names), *zip(*moments))
+        if matrix.isEmpty():
+            return cls(tuple(names), (0.0,) * len(names), (1.0,) * len(names))
+        statistics = Summarizer.metrics("count", "min", "max", "mean", "variance")
+        summary = statistics.summary(array_to_vector(F.array(names)))
+        [(count, *vectors)] = matrix.select(summary).first()
+        least, greatest, mean, variance = (vector.toArray() for vector in vectors)
+        if infinite := list(compress(names, ~np.isfinite(mean + variance))):
+            raise ValueError(f"inputs with infinite values cannot be scaled: {', '.join(infinite)}")
+        means = np.where(least == greatest, least, mean)
+        deviations = np.where(least == greatest, 1.0, np.sqrt(variance * (count - 1) / count))
+        return cls(tuple(names), tuple(means.tolist()), tuple(deviations.tolist()))
 
     def z_values(self) -> dict[str, Column]:
         """Each input's standardized value."""
         return {
-            name: (F.col(name) - mean) / deviation
+            name: F.expr(f"(`{name}` - {mean!r}D) / {deviation!r}D")
             for name, mean, deviation in zip(self.names, self.means, self.deviations)
         }
 
@@ -87,6 +94,6 @@ def standardized_features(
     scoring_date: date = SCORING_DATE,
 ) -> DataFrame:
     """The inputs of both dates, centred and scaled by the statistics of the training date."""
-    rows = materialize(matrix_rows(open_records(spark, folder), [training_date, scoring_date]).drop(LABEL))
+    rows = materialize(matrix_rows(open_records(spark, folder), [training_date, scoring_date]))
     scaling = Scaling.fit(rows.where(F.col("as_of") == training_date))
     return rows.withColumns(scaling.z_values()).select("patient_id", "as_of", *scaling.names)

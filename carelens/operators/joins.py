@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from carelens.session import literal_table, materialize
 
 # A key with more rows than this is split over several tasks.
-HOT_KEY_ROWS_SETTING, HOT_KEY_ROWS = "spark.carelens.hotKeyRows", 100_000
-# A cohort with more members than this is shuffled rather than broadcast.
+HOT_KEY_ROWS_SETTING, HOT_KEY_ROWS = "spark.carelens.hotKeyRows", 25_000
+# A set of more keys than this is shuffled rather than broadcast.
 BROADCAST_ROWS_SETTING, BROADCAST_ROWS = "spark.carelens.broadcastRows", 500_000
 
 # Only the heaviest keys are split; every other key holds under a ten-thousandth of the rows.
@@ -52,7 +52,31 @@ def spread_join(
     return dealt.join(repeated, [key, "_piece"], how).drop("_piece")
 
 
-class Cohort:
+class KeySet:
+    """Distinct keys, counted once so that joins broadcast them only if they are few."""
+
+    def __init__(self, ids: DataFrame):
+        self.ids = materialize(ids)
+        self.size = self.ids.count()
+
+    def restrict(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in the set, from a table whose first column is its own id."""
+        return self._join(rows, self.ids, "left_semi", rows.columns[:1]).select(rows.columns)
+
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        """All rows, with a column that is true where the key is in the set and otherwise null."""
+        marked = self.ids.withColumn(name, F.lit(True))
+        return self._join(rows, marked, "left", rows.columns).select(*rows.columns, name)
+
+    def _join(self, rows: DataFrame, keys: DataFrame, how: str, salt: list[str]) -> DataFrame:
+        [key] = self.ids.columns
+        bound = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
+        if self.size <= bound:
+            return rows.join(F.broadcast(keys), key, how)
+        return spread_join(rows, keys, key, how, salt=salt)
+
+
+class Cohort(KeySet):
     """A set of patients, given as ids or as a table with a ``patient_id`` column.
 
     Ids are plain values whatever characters they hold, repeats count once, and an empty cohort
@@ -62,19 +86,6 @@ class Cohort:
     def __init__(self, spark: SparkSession, members: DataFrame | Iterable[str]):
         if isinstance(members, str):
             raise TypeError("a cohort is a list or table of ids, not one id")
-        if isinstance(members, DataFrame):
-            self.ids = materialize(members.select("patient_id").dropna().distinct())
-            self.size = self.ids.count()
-        else:
-            distinct = sorted(set(members))
-            self.ids = literal_table(spark, zip(distinct), "patient_id string")
-            self.size = len(distinct)
-
-    def restrict(self, rows: DataFrame) -> DataFrame:
-        """The members' rows of a table whose first column is its own id."""
-        bound = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
-        if self.size <= bound:
-            kept = rows.join(F.broadcast(self.ids), "patient_id", "left_semi")
-        else:
-            kept = spread_join(rows, self.ids, "patient_id", "left_semi", salt=rows.columns[:1])
-        return kept.select(rows.columns)
+        if not isinstance(members, DataFrame):
+            members = literal_table(spark, zip(members), "patient_id string")
+        super().__init__(members.select("patient_id").dropna().distinct())

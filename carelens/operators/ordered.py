@@ -90,9 +90,12 @@ def running_smallest(
     rows = _in_ranges(rows, by, order)
     place = [_RANGE, *by]
 
-    # Each range is stood in for by its own k least values, after a probe that holds their count.
-    probes = rows.groupBy(*place).agg(F.count(value).alias("_values"))
-    least = top_per_group(rows.select(*place, value).dropna(subset=value), place, [value], k)
+    # Only a group that ends a range can reach into the next, and there is one such per range.
+    last_groups = rows.groupBy(_RANGE).agg(F.max(F.struct(*by)).alias("_last")).select("_last")
+    spanning = rows.join(F.broadcast(last_groups), F.struct(*by) == F.col("_last"), "left_semi")
+    # Its part of each range is stood in for by the k least values, after a probe with their count.
+    probes = spanning.groupBy(*place).agg(F.count(value).alias("_values"))
+    least = top_per_group(spanning.select(*place, value).dropna(subset=value), place, [value], k)
     stand_ins = probes.unionByName(least.drop("rank"), allowMissingColumns=True)
     across = Window.partitionBy(*by).orderBy(_RANGE, F.asc_nulls_first(value))
     carried = (

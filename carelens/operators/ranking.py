@@ -56,6 +56,8 @@ def superseding_versions(
 
     A row that only repeats the stored one is left out, so a replayed load yields nothing.
     """
-    arrivals = choose(arrivals, key)
-    rivals = stored.join(arrivals, key, "left_semi").select(arrivals.columns)
-    return choose(arrivals.union(rivals), key).exceptAll(rivals)
+    rivals = stored.join(arrivals.select(key).distinct(), key, "left_semi")
+    # As the last column, the mark decides only between equal rows, and a null loses.
+    rivals = rivals.select(*arrivals.columns, F.lit(True).alias("_stored"))
+    winners = choose(arrivals.unionByName(rivals, allowMissingColumns=True), key)
+    return winners.where(F.col("_stored").isNull()).drop("_stored")

@@ -1,10 +1,11 @@
 """Checks on the source data: broken keys, late loads and counts inflated by joins."""
 
 import math
+from collections import defaultdict
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.defaults import TRAINING_DATE
@@ -28,52 +29,40 @@ def declared_constraints() -> list[tuple[str, str, str]]:
     ]
 
 
-def constraint_violations(records: Records) -> DataFrame:
-    """The number of violations of every declared constraint, from one scan of each table.
+def _audit_column(records: Records, column: str, checks: list[tuple[str, str]]) -> DataFrame:
+    """All checks on one key column, from a count of each value in every table that has it."""
+    tables = list(dict.fromkeys(table for table, _ in checks))
+    values = (records[name].select(column, F.lit(n).alias("source")) for n, name in enumerate(tables))
+    counts = (
+        reduce(DataFrame.union, values)
+        .groupBy(column)
+        .agg(*(F.count_if(F.col("source") == n).alias(name) for n, name in enumerate(tables)))
+    )
+    parent = next((table.name for table in schemas.CHILD_TABLES if table.key == column), None)
 
-    All constrained values are counted together. A value then has at most one row per table, and
-    these few rows show whether its parent table has it too.
-    """
-    constraints = declared_constraints()
+    def result(table, kind):
+        offending = {
+            "primary_key": f"if({column} IS NULL, {table}, greatest({table} - 1, 0))",
+            "not_null": f"if({column} IS NULL, {table}, 0)",
+            "foreign_key": f"if({column} IS NOT NULL AND {parent} = 0, {table}, 0)",
+        }
+        return f"('{table}', '{kind}', '{column}', sum({table}), sum({offending[kind]}))"
 
-    def cells(table):
-        columns = sorted({column for name, _, column in constraints if name == table.name})
-        tall = records[table.name].unpivot([], columns, "column_name", "value")
-        return tall.withColumn("table_name", F.lit(table.name))
+    results = F.array(*(F.expr(result(*check)) for check in checks))
+    return counts.agg(results.alias("results")).select(F.inline("results"))
 
-    is_parent = F.concat_ws(".", "table_name", "column_name").isin(
-        [f"{parent.name}.{parent.key}" for parent in schemas.CHILD_TABLES]
-    )
-    is_null = F.col("value").isNull()
-    measured = (
-        reduce(DataFrame.union, map(cells, schemas.INPUT_TABLES))
-        .groupBy("table_name", "column_name", "value")
-        .count()
-        .withColumn("known", F.bool_or(is_parent).over(Window.partitionBy("column_name", "value")))
-        .groupBy("table_name", "column_name")
-        .agg(
-            F.sum("count").alias("checked_rows"),
-            F.create_map(
-                F.lit("primary_key"),
-                F.sum("count") - F.count("value"),
-                F.lit("not_null"),
-                F.sum(F.when(is_null, F.col("count"))),
-                F.lit("foreign_key"),
-                F.sum(F.when(~is_null & ~F.col("known"), F.col("count"))),
-            ).alias("by_type"),
-        )
-    )
-    declared = literal_table(
-        measured.sparkSession,
-        constraints,
-        "table_name string, constraint_type string, column_name string",
-    )
-    violations = F.col("by_type")[F.col("constraint_type")]
-    return (
-        declared.join(measured, ["table_name", "column_name"], "left")
-        .select(*declared.columns, "checked_rows", violations.alias("violations"))
-        .fillna(0)
-    )
+
+def constraint_violations(records: Records) -> DataFrame:
+    """The number of violations of every declared constraint.
+
+    Each key column is shuffled once, already counted, and no child is joined to its parent.
+    """
+    by_column = defaultdict(list)
+    for table, kind, column in declared_constraints():
+        by_column[column].append((table, kind))
+    audits = (_audit_column(records, column, checks) for column, checks in by_column.items())
+    names = ("table_name", "constraint_type", "column_name", "checked_rows", "violations")
+    return reduce(DataFrame.union, audits).toDF(*names).fillna(0)
 
 
 def late_arrivals(records: Records, as_of: date) -> DataFrame:

@@ -61,6 +61,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def over_all_tasks(rows: DataFrame, key: str) -> DataFrame:
+    """Deal rows to every shuffle partition, ahead of work that costs far more than their bytes.
+
+    Adaptive execution sizes tasks by bytes, and would hand such work to too few of them.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def literal_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
