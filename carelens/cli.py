@@ -74,7 +74,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        headline = description.split("\n")[0]
+        command = commands.add_parser(name, help=headline, description=description)
         command.add_argument("folder", help="the folder to read")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             if option := _option(parameter.annotation):

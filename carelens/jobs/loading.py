@@ -38,7 +38,8 @@ def conform(rows: DataFrame, table: Table, load_time: datetime) -> DataFrame:
         name, declared = field.name, field.dataType.simpleString()
         if given.get(name, declared) != declared:
             raise SchemaError(f"{table.name}.{name} is {given[name]}, not {declared}")
-        columns.append(F.col(name) if name in given else default_value(field, load_time).alias(name))
+        value = F.col(name) if name in given else default_value(field, load_time)
+        columns.append(value.alias(name))
     return rows.select(columns)
 
 
@@ -65,7 +66,9 @@ def table_statistics(records: Records) -> DataFrame:
     def per_row(table):
         nulls = sum(F.col(column).isNull().cast("long") for column in table.columns)
         return records[table.name].select(
-            F.lit(table.name).alias("table_name"), F.col(table.key).alias("key"), nulls.alias("nulls")
+            F.lit(table.name).alias("table_name"),
+            F.col(table.key).alias("key"),
+            nulls.alias("nulls"),
         )
 
     counted = (

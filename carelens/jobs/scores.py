@@ -49,6 +49,6 @@ def merge_scores(
 ) -> None:
     """Update or insert a batch's patients and leave the rest. Known ones keep ``created_at``."""
     known = table.read().select("patient_id", F.struct("created_at").alias("stored"))
-    created = F.when(F.col("stored").isNull(), F.col("created_at")).otherwise(F.col("stored.created_at"))
+    created = F.coalesce("stored", F.struct("created_at"))["created_at"]
     rows = stamped_scores(batch, model_version, run_time).join(known, "patient_id", "left")
     table.upsert(rows.withColumn("created_at", created))

@@ -24,10 +24,12 @@ WITH counted(table_name, row_count, distinct_keys, null_cells) AS (
            list_sum(list_value(UNPACK(count(*) - count(COLUMNS(*))))) FROM config_risk_zipcodes
     UNION ALL
     SELECT 'config_homeless_facilities', count(*), count(DISTINCT facility_name),
-           list_sum(list_value(UNPACK(count(*) - count(COLUMNS(*))))) FROM config_homeless_facilities
+           list_sum(list_value(UNPACK(count(*) - count(COLUMNS(*)))))
+               FROM config_homeless_facilities
     UNION ALL
     SELECT 'config_highrisk_service_lines', count(*), count(DISTINCT service_line),
-           list_sum(list_value(UNPACK(count(*) - count(COLUMNS(*))))) FROM config_highrisk_service_lines
+           list_sum(list_value(UNPACK(count(*) - count(COLUMNS(*)))))
+               FROM config_highrisk_service_lines
     UNION ALL
     SELECT 'config_highrisk_doc_types', count(*), count(DISTINCT doc_type),
            list_sum(list_value(UNPACK(count(*) - count(COLUMNS(*))))) FROM config_highrisk_doc_types

@@ -83,7 +83,7 @@ class SummaryRun:
             patients.select("patient_id")
             .distinct()
             .join(self.saved(), "patient_id", "left_anti")
-            .join(cited_notes(notes, index.encoder), "patient_id", "left")
+            .join(cited_notes(notes, index.encoder).hint("merge"), "patient_id", "left")
             .withColumn("source_note_ids", F.coalesce("source_note_ids", F.array()))
         )
         if only_changed:

@@ -21,10 +21,10 @@ from carelens.session import literal_table, materialize
 from carelens.sources.records import Records, open_records
 
 
-def _ridge_classifier(samples: int, **columns: str) -> LogisticRegression:
+def _ridge_classifier(samples: int, **options) -> LogisticRegression:
     """Minimizes the summed log loss plus half the squared coefficients; MLlib averages the loss."""
     return LogisticRegression(
-        family="binomial", regParam=1 / samples, standardization=False, maxIter=300, **columns
+        family="binomial", regParam=1 / samples, standardization=False, maxIter=300, **options
     )
 
 
@@ -43,10 +43,12 @@ def text_examples(
     """Per patient and date, the direction of last year's summed note vectors, and the label."""
     lookback = Lookback(dates, point_in_time=True)
     notes = lookback.last_year(embed_notes(records["clinical_notes"], encoder), "note_date")
+    # Spark underestimates rows that hold arrays, and would otherwise broadcast the sums.
+    sums = sum_vectors(notes, lookback.key, "embedding").hint("merge")
     zero = F.array_repeat(F.lit(0.0), encoder.dimension)
     rows = (
         lookback.attach(records["patients"])
-        .join(sum_vectors(notes, lookback.key, "embedding"), lookback.key, "left")
+        .join(sums, lookback.key, "left")
         .select(
             "as_of",
             "patient_id",
@@ -64,10 +66,10 @@ def text_risk_scores(
     """Learn the label from note content alone at one date, and score everyone at another."""
     examples = materialize(text_examples(records, [training_date, scoring_date], encoder))
     training = examples.where(F.col("as_of") == training_date)
-    model = _ridge_classifier(training.count(), labelCol=LABEL).fit(training)
-    return model.transform(examples.where(F.col("as_of") == scoring_date)).select(
-        "patient_id", "notes_used", vector_to_array(F.col("probability"))[1].alias("text_risk_score")
-    )
+    model = _ridge_classifier(training.count(), labelCol=LABEL, tol=1e-4).fit(training)
+    scored = model.transform(examples.where(F.col("as_of") == scoring_date))
+    score = vector_to_array(F.col("probability"))[1]
+    return scored.select("patient_id", "notes_used", score.alias("text_risk_score"))
 
 
 def logistic_risk_baseline(

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from carelens.defaults import OBSERVED_THROUGH, TRAINING_DATE
 from carelens.functions.numbers import known
-from carelens.model.inputs import input_names, stored_matrices
+from carelens.model.inputs import input_names, stored_matrices, zero_filled
+from carelens.operators.metrics import discrimination
 from carelens.operators.ordered import exact_median, running, total
+from carelens.plans.features import training_rows
 from carelens.plans.labels import LABEL
+from carelens.plans.lookback import Lookback
 from carelens.plans.views import training_data_point_in_time
 from carelens.session import materialize
-from carelens.sources.records import open_records
+from carelens.sources.records import Records, open_records
 
 # Values are compared at this precision, so that the order of a float sum never counts as drift.
 DRIFT_DECIMALS = 9
@@ -64,7 +67,8 @@ def input_drift(training: DataFrame, current: DataFrame) -> DataFrame:
     )
     shifts = (
         pairs.where(old != new)
-        .select("feature", F.explode(F.create_map(old, patients, new, -patients)).alias("at", "shift"))
+        .select("feature", F.explode(F.create_map(old, patients, new, -patients)))
+        .toDF("feature", "at", "shift")
         .groupBy("feature", "at")
         .agg(F.sum("shift").alias("shift"))
     )
@@ -79,6 +83,28 @@ def input_drift(training: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
+def input_leakage(records: Records, as_of: date) -> DataFrame:
+    """Per input, its own ROC AUC against the label with and without sight of the future."""
+
+    def values(point_in_time):
+        rows = zero_filled(training_rows(records, Lookback([as_of], point_in_time)))
+        ids = [F.col(LABEL).alias("outcome"), F.lit(point_in_time).alias("point_in_time")]
+        return rows.unpivot(ids, input_names(rows), "feature", "risk_score")
+
+    def auc(point_in_time):
+        return F.max(F.when(F.col("point_in_time") == point_in_time, F.col("auc_score")))
+
+    return (
+        discrimination(values(False).union(values(True)), ["feature", "point_in_time"])
+        .groupBy("feature")
+        .agg(
+            auc(False).alias("open_ended_auc"),
+            auc(True).alias("point_in_time_auc"),
+            (F.abs(auc(False) - 0.5) - F.abs(auc(True) - 0.5)).alias("leaked_auc"),
+        )
+    )
+
+
 def feature_profile(spark: SparkSession, folder: str, as_of: date = TRAINING_DATE) -> DataFrame:
     """Every model input by label, including how many values the zero fill hides."""
     return input_profile(training_data_point_in_time(spark, folder, as_of))
@@ -92,3 +118,8 @@ def feature_drift(
 ) -> DataFrame:
     """How far each input has moved since the training date, to tell when to train again."""
     return input_drift(*stored_matrices(open_records(spark, folder), training_date, current_date))
+
+
+def label_leakage(spark: SparkSession, folder: str, as_of: date = TRAINING_DATE) -> DataFrame:
+    """How much better each input looks in the open-ended training view than it can be in use."""
+    return input_leakage(open_records(spark, folder), as_of)

@@ -19,7 +19,13 @@ from carelens.session import materialize, over_all_tasks
 from carelens.sources.records import Records, open_records
 
 # Every other column of the training rows is an input, so a new feature reaches the model unasked.
-DESCRIPTIVE_COLUMNS = ("dob", "gender", "current_zip", "insurance_status", "historical_risk_category")
+DESCRIPTIVE_COLUMNS = (
+    "dob",
+    "gender",
+    "current_zip",
+    "insurance_status",
+    "historical_risk_category",
+)
 NON_INPUTS = ("as_of", "patient_id", *DESCRIPTIVE_COLUMNS, LABEL)
 
 
@@ -77,9 +83,13 @@ class Scaling:
             for name, mean, deviation in zip(self.names, self.means, self.deviations)
         }
 
-    def vector(self) -> Column:
-        """The standardized inputs as the one vector column that MLlib reads."""
-        return array_to_vector(F.array(*self.z_values().values()))
+    def vector(self, precision: str = "float") -> Column:
+        """The standardized inputs as the one vector column that MLlib reads.
+
+        The last bits of a mean depend on the order of its sum. Single precision drops them, so
+        that they cannot send the same patient down different branches of a tree.
+        """
+        return array_to_vector(F.array(*self.z_values().values()).cast(f"array<{precision}>"))
 
 
 def feature_matrix(spark: SparkSession, folder: str, as_of: date = TRAINING_DATE) -> DataFrame:

@@ -21,18 +21,21 @@ SEGMENTS = 8
 STARTS = 4
 
 
-def segment_patients(matrix: DataFrame, segments: int = SEGMENTS, starts: int = STARTS) -> DataFrame:
+def segment_patients(
+    matrix: DataFrame, segments: int = SEGMENTS, starts: int = STARTS
+) -> DataFrame:
     """Each patient's k-means segment, and their squared distance from its members' mean.
 
     Inputs are put on a logarithmic scale before they are standardized, so that a few extreme
     patients do not claim segments of their own.
     """
     damped = matrix.withColumns({name: signed_log(F.col(name)) for name in input_names(matrix)})
-    points = damped.select("patient_id", Scaling.fit(damped).vector().alias("features"))
-    points = training_layout(points, matrix.count())
+    features = Scaling.fit(damped).vector("double").alias("features")
+    points = training_layout(damped.select("patient_id", features), matrix.count())
 
     def fit(seed):
-        return KMeans(k=segments, seed=seed, maxIter=50, tol=0.02, predictionCol="segment").fit(points)
+        k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=0.02, predictionCol="segment")
+        return k_means.fit(points)
 
     fits = side_by_side(matrix.sparkSession, fit, range(starts))
     assigned = min(fits, key=lambda model: model.summary.trainingCost).transform(points)

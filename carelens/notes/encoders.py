@@ -49,7 +49,7 @@ class WordHashEncoder:
         """For each word of a piece of text, twice its slot, plus one if it counts negative."""
         words = _WORD.findall(piece.lower())
         digests = (hashlib.md5(word.encode(), usedforsecurity=False).hexdigest() for word in words)
-        return [int(hexed[:8], 16) % self.dimension * 2 + int(hexed[8], 16) % 2 for hexed in digests]
+        return [int(md5[:8], 16) % self.dimension * 2 + int(md5[8], 16) % 2 for md5 in digests]
 
     def _encode(self, texts: pa.Array) -> np.ndarray:
         # Python sees each distinct space-separated piece once; Arrow does the per-word work.
@@ -109,7 +109,7 @@ def _checked(vectors: np.ndarray, texts: int, encoder: Encoder) -> np.ndarray:
 
 
 def with_embedding(rows: DataFrame, text: str, encoder: Encoder = DEFAULT_ENCODER) -> DataFrame:
-    """Add the ``embedding`` of a text column and its length, ``norm``. Null text counts as empty."""
+    """Add a text column's ``embedding`` and its length, ``norm``. Null text counts as empty."""
 
     @F.arrow_udf("embedding array<float>, norm double")
     def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

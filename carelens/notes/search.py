@@ -72,7 +72,7 @@ def search_many(
     recall: float | None = None,
     encoder: Encoder = DEFAULT_ENCODER,
 ) -> DataFrame:
-    """The ``k`` nearest notes for each distinct ``query_text``; approximate if given a ``recall``."""
+    """The ``k`` nearest notes per distinct ``query_text``; approximate if given a ``recall``."""
     texts = texts.select(F.col("query_text").alias("query_id")).dropna().distinct()
     vector = F.col("embedding").alias("vector")
     queries = with_embedding(texts, "query_id", encoder).select("query_id", vector)

@@ -1,5 +1,6 @@
 kept_notes AS MATERIALIZED (
-    SELECT *, regexp_replace(strftime(note_date, '%Y-%m-%d %H:%M:%S.%f'), '\.0{6}$', '') AS date_text
+    SELECT *,
+           regexp_replace(strftime(note_date, '%Y-%m-%d %H:%M:%S.%f'), '\.0{6}$', '') AS date_text
     FROM clinical_notes
     QUALIFY row_number() OVER (
         PARTITION BY note_id

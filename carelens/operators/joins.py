@@ -49,7 +49,8 @@ def spread_join(
 
     dealt = in_pieces(rows, F.pmod(F.xxhash64(*salt), pieces))
     repeated = in_pieces(other, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return dealt.join(repeated, [key, "_piece"], how).drop("_piece")
+    # Spark underestimates rows that hold arrays, so neither side is left to be broadcast.
+    return dealt.join(repeated.hint("merge"), [key, "_piece"], how).drop("_piece")
 
 
 class KeySet:

@@ -61,7 +61,7 @@ def running(
         )
         carried = per_range.withColumn(
             "_carried",
-            F.struct(*(how.aggregate(name).over(across).alias(name) for name, how in columns.items())),
+            F.struct(*(how.aggregate(n).over(across).alias(n) for n, how in columns.items())),
         )
         local = rows.withColumns(
             {name: how.aggregate(how.value).over(within) for name, how in columns.items()}
@@ -139,7 +139,7 @@ def _earlier(window: WindowSpec) -> WindowSpec:
 
 
 def _with_carried(rows: DataFrame, carried: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Attach ``_carried``, given once per range and group, where a group began in an earlier range."""
+    """Attach ``_carried``, given per range and group, where a group began in an earlier range."""
     group = F.struct(*by) if by else F.lit(0)
     continuing = (
         carried.withColumn("_previous", F.lag(_RANGE).over(Window.partitionBy(*by).orderBy(_RANGE)))

@@ -34,7 +34,7 @@ def _add_runs(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _add_sorted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum the runs of equal keys in a sorted partition; a batch's last run may go on in the next."""
+    """Sum the runs of equal keys in a sorted partition; a run may go on in the next batch."""
     unfinished = []
     for batch in filter(len, batches):
         sums = _add_runs(batch)

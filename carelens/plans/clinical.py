@@ -63,7 +63,7 @@ def _newest_two(rows: DataFrame, by: list[str]) -> DataFrame:
         {"rank": F.row_number().over(newest_first), "streak": indicator(unbroken) * F.col("streak")}
     )
     is_newest = indicator(F.col("rank") == 1)
-    tallies = {name: is_newest * F.sum(name).over(whole) for name in ("results", "breaks", "streak")}
+    tallies = {n: is_newest * F.sum(n).over(whole) for n in ("results", "breaks", "streak")}
     return ranked.withColumns(tallies).where(F.col("rank") <= 2)
 
 

@@ -72,7 +72,7 @@ def score_outcomes(records: Records) -> DataFrame:
         .groupBy(F.col("patient_id").alias("visitor"), day_of("admit_date").alias("visit_day"))
         .agg(F.min("admit_date").alias("admit_date"))
     )
-    followed = (F.col("visitor") == F.col("patient_id")) & (F.col("visit_day") >= F.col("scored_on"))
+    followed = [F.col("visitor") == F.col("patient_id"), F.col("visit_day") >= F.col("scored_on")]
     return (
         scores.join(visit_days, followed, "left")
         .groupBy(scores.columns)
@@ -93,7 +93,8 @@ def with_class_weights(rows: DataFrame, samples: Column, positives: Column) -> D
 def prevalence_by_date(records: Records, dates: Sequence[date]) -> DataFrame:
     """How many patients are positive at each date, and how many of them for the first time."""
     patients = records["patients"]
-    labelled_dates = F.filter(F.lit(list(dates)), lambda day: within_horizon(F.col("admit_date"), day))
+    admitted = F.col("admit_date")
+    labelled_dates = F.filter(F.lit(list(dates)), lambda day: within_horizon(admitted, day))
     per_patient = (
         outcome_visits(records)
         .withColumn("as_of", F.explode_outer(labelled_dates))

@@ -78,7 +78,7 @@ def facility_worklists(records: Records, as_of: date) -> DataFrame:
 
 
 def visitors_without_flag(records: Records, as_of: date) -> DataFrame:
-    """Patients with an outcome visit in the year before ``as_of`` but no active homelessness flag."""
+    """Patients with an outcome visit in the year before ``as_of`` but no active flag for it."""
     visitors = (
         outcome_visits(records)
         .where(in_year_before("admit_date", as_of))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from carelens.defaults import TRAINING_DATE
 from carelens.functions.dates import day_of, in_year_before, shift_months
+from carelens.operators.joins import KeySet, spread_join
 from carelens.session import literal_table
 from carelens.sources import schemas
 from carelens.sources.records import Records, open_records
@@ -32,7 +33,9 @@ def declared_constraints() -> list[tuple[str, str, str]]:
 def _audit_column(records: Records, column: str, checks: list[tuple[str, str]]) -> DataFrame:
     """All checks on one key column, from a count of each value in every table that has it."""
     tables = list(dict.fromkeys(table for table, _ in checks))
-    values = (records[name].select(column, F.lit(n).alias("source")) for n, name in enumerate(tables))
+    values = (
+        records[name].select(column, F.lit(n).alias("source")) for n, name in enumerate(tables)
+    )
     counts = (
         reduce(DataFrame.union, values)
         .groupBy(column)
@@ -65,6 +68,28 @@ def constraint_violations(records: Records) -> DataFrame:
     return reduce(DataFrame.union, audits).toDF(*names).fillna(0)
 
 
+def facts_under_another_patient(records: Records) -> DataFrame:
+    """Facts whose encounter is on record, but in none of its versions for the fact's patient."""
+    visit = ["encounter_id", "patient_id"]
+    owners = records["encounters"].select(visit).distinct()
+    facts = reduce(
+        DataFrame.union,
+        (
+            records[table.name].select(
+                F.col(table.key).alias("fact_id"), F.lit(table.name).alias("table_name"), *visit
+            )
+            for table in schemas.CHILD_TABLES[schemas.ENCOUNTERS]
+        ),
+    ).dropna()
+    strays = facts.select(visit).distinct().join(owners, visit, "left_anti")
+    suspects = KeySet(strays.select(F.struct(visit).alias("visit"))).restrict(
+        facts.withColumn("visit", F.struct(visit))
+    )
+    known = owners.groupBy("encounter_id").agg(F.min("patient_id").alias("encounter_patient_id"))
+    misfiled = spread_join(suspects.distinct(), known, "encounter_id", "inner", salt=["fact_id"])
+    return misfiled.select("table_name", "fact_id", *visit, "encounter_patient_id")
+
+
 def late_arrivals(records: Records, as_of: date) -> DataFrame:
     """Per fact table, how much of the year before ``as_of`` was loaded only on or after it."""
 
@@ -129,7 +154,9 @@ def lab_count_inflation(records: Records, as_of: date) -> DataFrame:
         "notes": recent(schemas.NOTES),
     }
     counted = {**factors, "true_count": recent(schemas.LABS).where("is_abnormal")}
-    tagged = (rows.select("patient_id", F.lit(name).alias("kind")) for name, rows in counted.items())
+    tagged = (
+        rows.select("patient_id", F.lit(name).alias("kind")) for name, rows in counted.items()
+    )
     counts = (
         reduce(DataFrame.union, tagged)
         .groupBy("patient_id")
@@ -150,6 +177,14 @@ def integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     return constraint_violations(open_records(spark, folder))
 
 
+def misfiled_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Diagnoses, labs and notes that name another patient's encounter.
+
+    They pass every key check, yet may feed the wrong person's features and summary.
+    """
+    return facts_under_another_patient(open_records(spark, folder))
+
+
 def late_arrival_impact(spark: SparkSession, folder: str, as_of: date = TRAINING_DATE) -> DataFrame:
     """What scoring on ``as_of`` itself would have missed because it was not yet loaded."""
     return late_arrivals(open_records(spark, folder), as_of)

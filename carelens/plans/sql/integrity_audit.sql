@@ -7,9 +7,12 @@ WITH cells(table_name, column_name, value) AS (
     UNION ALL SELECT 'social_flags', 'flag_id', flag_id FROM social_flags
     UNION ALL SELECT 'clinical_notes', 'note_id', note_id FROM clinical_notes
     UNION ALL SELECT 'config_risk_zipcodes', 'zipcode', zipcode FROM config_risk_zipcodes
-    UNION ALL SELECT 'config_homeless_facilities', 'facility_name', facility_name FROM config_homeless_facilities
-    UNION ALL SELECT 'config_highrisk_service_lines', 'service_line', service_line FROM config_highrisk_service_lines
-    UNION ALL SELECT 'config_highrisk_doc_types', 'doc_type', doc_type FROM config_highrisk_doc_types
+    UNION ALL SELECT 'config_homeless_facilities', 'facility_name', facility_name
+        FROM config_homeless_facilities
+    UNION ALL SELECT 'config_highrisk_service_lines', 'service_line', service_line
+        FROM config_highrisk_service_lines
+    UNION ALL SELECT 'config_highrisk_doc_types', 'doc_type', doc_type
+        FROM config_highrisk_doc_types
     UNION ALL SELECT 'patient_risk_scores', 'patient_id', patient_id FROM patient_risk_scores
     UNION ALL SELECT 'encounters', 'patient_id', patient_id FROM encounters
     UNION ALL SELECT 'diagnoses', 'encounter_id', encounter_id FROM diagnoses

@@ -1,6 +1,7 @@
 WITH facts(table_name, id, patient_id, day, created_at) AS (
     SELECT 'encounters', encounter_id, patient_id, admit_date::DATE, created_at FROM encounters
-    UNION ALL SELECT 'diagnoses', diagnosis_id, patient_id, diagnosis_date, created_at FROM diagnoses
+    UNION ALL SELECT 'diagnoses', diagnosis_id, patient_id, diagnosis_date, created_at
+        FROM diagnoses
     UNION ALL SELECT 'medications', medication_id, patient_id, prescription_date, created_at
               FROM medications
     UNION ALL SELECT 'labs_vitals', lab_id, patient_id, lab_date, created_at FROM labs_vitals

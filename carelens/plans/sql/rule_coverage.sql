@@ -1,7 +1,8 @@
 WITH rules(rule_table, rule_key) AS (
     SELECT 'config_risk_zipcodes', zipcode FROM config_risk_zipcodes
     UNION ALL SELECT 'config_homeless_facilities', facility_name FROM config_homeless_facilities
-    UNION ALL SELECT 'config_highrisk_service_lines', service_line FROM config_highrisk_service_lines
+    UNION ALL SELECT 'config_highrisk_service_lines', service_line
+        FROM config_highrisk_service_lines
     UNION ALL SELECT 'config_highrisk_doc_types', doc_type FROM config_highrisk_doc_types
 ), compared(compared_with, value, patient_id) AS (
     SELECT 'config_risk_zipcodes', current_zip, patient_id FROM patients

@@ -5,8 +5,10 @@ WITH calendar AS (
     SELECT as_of, patient_id,
            count(DISTINCT encounter_id) FILTER (admit_date >= year_ago) AS in_year,
            count(DISTINCT encounter_id) FILTER (admit_date >= as_of - INTERVAL 6 MONTH) AS in_half,
-           count(DISTINCT encounter_id) FILTER (admit_date >= as_of - INTERVAL 3 MONTH) AS in_quarter,
-           count(DISTINCT encounter_id) FILTER (admit_date >= year_ago AND service_line = 'Emergency')
+           count(DISTINCT encounter_id) FILTER (admit_date >= as_of - INTERVAL 3 MONTH)
+               AS in_quarter,
+           count(DISTINCT encounter_id) FILTER (admit_date >= year_ago
+               AND service_line = 'Emergency')
                AS emergency,
            count(DISTINCT encounter_id) FILTER (admit_date >= year_ago AND service_line IN
                (SELECT service_line FROM config_highrisk_service_lines)) AS risky,

@@ -80,12 +80,12 @@ def _history_before_each_day(admissions: DataFrame, months_of: dict[str, int]) -
     def reading(name, months_back):
         return F.max(F.when(F.col("months_back") == months_back, F.col(name)))
 
+    def in_window(name):
+        return F.zeroifnull(reading(name, 0)) - F.zeroifnull(reading(name, months_of[name]))
+
     return totals.groupBy("patient_id", "day").agg(
         reading("last_day", 0).alias("last_day"),
-        *(
-            (F.zeroifnull(reading(name, 0)) - F.zeroifnull(reading(name, months))).alias(f"{name}_before")
-            for name, months in months_of.items()
-        ),
+        *(in_window(name).alias(f"{name}_before") for name in months_of),
     )
 
 

@@ -106,6 +106,11 @@ class StoredTable(_NumberedWrites):
         else:
             self.replace(self._overlay([*self._layers(), self._conform(rows)]), label)
 
+    def compact(self, max_writes: int) -> None:
+        """Rewrite the table as one folder if it has come to consist of more than ``max_writes``."""
+        if len(self._current()) > max_writes:
+            self.replace(self.read())
+
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return literal_table(self.spark, [], self.schema)

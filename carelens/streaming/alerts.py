@@ -9,13 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.functions.dates import day_of
+from carelens.operators.joins import KeySet, spread_join
 from carelens.plans.rules import HOMELESSNESS, HOUSING_UNSTABLE, is_emergency
-from carelens.session import scratch_folder
+from carelens.session import materialize, scratch_folder
 from carelens.sources.schemas import ENCOUNTERS, SOCIAL_FLAGS
 from carelens.sources.stored import StoredTable
 from carelens.streaming.feeds import Pace, for_each_change, read_feed
 
 ALERT_DAYS = 90
+MAX_EVENT_WRITES = 64
 ADMISSION_KEY = ["encounter_id", "patient_id", "admit_date"]
 ALERT_SCHEMA = (
     "encounter_id string, patient_id string, admit_date timestamp_ntz, matched_flags bigint, "
@@ -37,36 +39,39 @@ def _period(day: Column) -> Column:
     return F.floor(F.unix_date(day) / (ALERT_DAYS + 1))
 
 
-def _in_periods(events: DataFrame) -> DataFrame:
-    """Each event once per period in which it can raise an alert: one for an admission, two for a flag."""
+def _by_period(events: DataFrame) -> DataFrame:
+    """Each event under its patient and every period in which it can alert: at most two."""
     reach = F.when(F.col("flag_id").isNull(), 0).otherwise(ALERT_DAYS)
-    periods = F.sequence(_period(F.col("day")), _period(F.date_add("day", reach)))
-    return events.withColumn("period", F.explode(periods))
+    numbers = F.sequence(_period(F.col("day")), _period(F.date_add("day", reach)))
+    return events.withColumn("number", F.explode(numbers)).select(
+        F.coalesce("flag_id", "encounter_id").alias("event_id"),
+        F.struct("patient_id", "number").alias("period"),
+        *events.columns,
+    )
 
 
 def _matches(events: DataFrame) -> DataFrame:
     """The alerts among events that are listed by period."""
     is_flag = F.col("flag_id").isNotNull()
-    admissions = events.where(~is_flag).select(*ADMISSION_KEY, "day", "period").distinct()
-    flags = events.where(is_flag).select("patient_id", "period", "flag_id", F.col("day").alias("raised"))
+    admissions = events.where(~is_flag).select(*ADMISSION_KEY, "period", "day").distinct()
+    flags = events.where(is_flag).select("flag_id", "period", F.col("day").alias("raised"))
+    days = admissions.select("period", "day").distinct()
     flagged_days = (
-        admissions.select("patient_id", "period", "day")
-        .distinct()
-        .join(flags, ["patient_id", "period"])
+        spread_join(flags, days, "period", "inner", salt=["flag_id"])
         .where(F.datediff("day", "raised").between(0, ALERT_DAYS))
-        .groupBy("patient_id", "day")
+        .groupBy("period", "day")
         .agg(
             F.count_distinct("flag_id").alias("matched_flags"),
             F.max("raised").alias("latest_flag_date"),
         )
     )
-    return admissions.join(flagged_days, ["patient_id", "day"])
+    return admissions.join(flagged_days, ["period", "day"])
 
 
 def stream_flagged_emergency_alerts(
     spark: SparkSession, folder: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep one alert per flagged admission, whichever side came first; returns the stored alerts."""
+    """Keep one alert per flagged admission, whichever side came first, and return the alerts."""
     output = output or scratch_folder(spark)
     feed = alert_events(
         read_feed(spark, folder, ENCOUNTERS, pace), read_feed(spark, folder, SOCIAL_FLAGS, pace)
@@ -77,8 +82,8 @@ def stream_flagged_emergency_alerts(
     def apply(batch):
         # Matching ignores repeats, so a replayed batch may be appended again.
         seen.append(batch.distinct())
-        touched = _in_periods(batch).select("patient_id", "period").distinct()
-        nearby = _in_periods(seen.read()).join(touched, ["patient_id", "period"], "left_semi")
-        alerts.upsert(_matches(nearby))
+        seen.compact(MAX_EVENT_WRITES)
+        touched = KeySet(_by_period(batch).select("period").distinct())
+        alerts.upsert(_matches(materialize(touched.restrict(_by_period(seen.read())))))
 
     return for_each_change(feed, apply, alerts, pace)

@@ -47,7 +47,8 @@ def running_utilization(records: Records, as_of: date, point_in_time: bool = Fal
     rows = first_marks.unionByName(every_row, allowMissingColumns=True)
     if point_in_time:
         # A patient counts as seen even if the date hides all their encounters.
-        rows = rows.unionByName(records["encounters"].select("patient_id"), allowMissingColumns=True)
+        seen = records["encounters"].select("patient_id")
+        rows = rows.unionByName(seen, allowMissingColumns=True)
     return rows.fillna(0, subset=VISIT_COUNTS).groupBy("patient_id").agg(*utilization_totals())
 
 
@@ -79,7 +80,8 @@ def running_outcomes(records: Records, scores: DataFrame) -> DataFrame:
         .where(within_horizon(F.col("admit_date"), day_of("prediction_date")))
     )
     score = ["patient_id", "risk_score"]
-    first_arrivals = outcomes.select(*score, "encounter_id").dropDuplicates(["patient_id", "encounter_id"])
+    visits = outcomes.select(*score, "encounter_id")
+    first_arrivals = visits.dropDuplicates(["patient_id", "encounter_id"])
     return (
         first_arrivals.unionByName(outcomes.select(*score, "admit_date"), allowMissingColumns=True)
         .groupBy("patient_id")
@@ -174,4 +176,5 @@ def stream_risk_scoring(
     model = load_or_train(records, output, training_date)
     live = rescore_on_arrival(spark, folder, output, scoring_date, pace)
     batch = score_patients(model, records, scoring_date)
-    return live.join(batch.select("patient_id", F.col("risk_score").alias("batch_score")), "patient_id")
+    batch = batch.select("patient_id", F.col("risk_score").alias("batch_score"))
+    return live.join(batch, "patient_id")

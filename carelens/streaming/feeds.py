@@ -46,7 +46,7 @@ def read_feed(spark: SparkSession, folder: str, table: Table, pace: Pace) -> Dat
 
 
 def run_stream(spark: SparkSession, writer: DataStreamWriter, progress: str, pace: Pace) -> None:
-    """Run a stream, resuming from the offsets and state that it keeps in the folder ``progress``."""
+    """Run a stream, resuming from the offsets and state kept in the folder ``progress``."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
     try:
@@ -65,7 +65,7 @@ def run_stream(spark: SparkSession, writer: DataStreamWriter, progress: str, pac
 def for_each_change(
     changes: DataFrame, apply: Callable[[DataFrame], None], table: StoredTable, pace: Pace
 ) -> DataFrame:
-    """Pass each batch's new or changed rows to ``apply``, and return the table that it maintains."""
+    """Pass each batch's new or changed rows to ``apply``, and return the table it maintains."""
 
     def on_batch(batch, _):
         # Held so that reading the batch twice does not run the stateful steps twice.

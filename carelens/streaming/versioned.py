@@ -31,7 +31,7 @@ def _maintain(
     folder: str,
     pace: Pace,
 ) -> DataFrame:
-    """Keep ``versions`` at one row per key and a table in ``folder`` equal to its ``per_patient``."""
+    """Keep ``versions`` at one row per key, and its ``per_patient`` view stored in ``folder``."""
     spark = feed.sparkSession
 
     def summarized(rows):

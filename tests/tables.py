@@ -90,7 +90,7 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
     zipcode = one_of("01001", "1001", "01001 ", "10002", "ZZZZZ")
     note_type = one_of("Social Work", "social work", "Progress")
     by_name = {
-        "patient_id": lambda: dice.choice(["P00", dice.choice(people), dice.choice(people + ["X"] * 5)]),
+        "patient_id": one_of(*["P00"] * 20, *people, "X", "X"),
         "encounter_id": lambda: f"e{dice.randrange(420)}",
         "gender": one_of("F", "M", "f"),
         "insurance_status": one_of("public", "none", "Public "),

@@ -16,12 +16,13 @@ def parsed(line):
 
 
 def test_options_take_the_types_of_the_jobs_parameters():
-    assert parsed("note_summary_job in --run-time 2025-01-02T03:04 --cohort a b --only-changed") == {
+    summarize = "note_summary_job in --run-time 2025-01-02T03:04 --cohort a b --only-changed"
+    assert parsed(summarize) == {
         "run_time": datetime(2025, 1, 2, 3, 4),
         "cohort": ["a", "b"],
         "only_changed": True,
     }
-    assert parsed("monthly_training_snapshots in --redo 2024-05-31") == {"redo": [date(2024, 5, 31)]}
+    assert parsed("label_prevalence in --dates 2024-05-31") == {"dates": [date(2024, 5, 31)]}
     assert parsed("stream_lab_ingest in --pace 1minute") == {"pace": Pace("1minute")}
     assert parsed("cohort_features in --cohort") == {"cohort": []}
     assert parsed("risk_model_job in") == {}

@@ -35,7 +35,8 @@ def folder(request, tables):
 
 def test_patients_served_is_within_five_percent(spark, folder):
     exact = {row[:2]: row[2:] for row in ask(folder, SERVED_EXACTLY)}
-    estimated = {row[:2]: row[2:] for row in sketches.approx_patients_served(spark, folder).collect()}
+    served = sketches.approx_patients_served(spark, folder)
+    estimated = {row[:2]: row[2:] for row in served.collect()}
     assert estimated.keys() == exact.keys()
     for key, (rows, *patients) in exact.items():
         assert estimated[key][0] == rows

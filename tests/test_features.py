@@ -31,10 +31,10 @@ def clinic(tmp_path_factory):
         folder,
         patients=rows_of(
             "patient_id dob current_zip",
-            ("P1", on("1980-12-31"), "10001"),
-            ("P2", on("2000-01-01"), "99999"),
-            ("P3", None, None),
-            ("P4", on("1960-05-31"), "10002"),
+            ("ann", on("1980-12-31"), "10001"),
+            ("bo", on("2000-01-01"), "99999"),
+            ("cy", None, None),
+            ("di", on("1960-05-31"), "10002"),
         ),
         config_risk_zipcodes=rows_of(
             "zipcode risk_weight", ("10001", 0.8), ("10001", 0.1), ("10002", None)
@@ -48,41 +48,41 @@ def clinic(tmp_path_factory):
         config_highrisk_doc_types=rows_of("doc_type", ("Social Work",)),
         encounters=rows_of(
             "encounter_id patient_id admit_date discharge_date facility_name service_line",
-            ("E1", "P1", at("2023-05-31 00:00"), at("2023-06-03 00:00"), "General", "Emergency"),
-            ("E2", "P1", at("2024-02-29 23:00"), at("2024-03-01 01:00"), "Outreach", "Detox"),
-            ("E3", "P1", at("2023-05-30 23:59"), None, "Shelter", "Psychiatry"),
-            ("E4", "P2", at("2024-08-29 00:00"), None, "Shelter", "Emergency"),
-            ("E5", "P4", at("2024-08-29 00:01"), None, "Shelter", "emergency"),
+            ("v1", "ann", at("2023-05-31 00:00"), at("2023-06-03 00:00"), "General", "Emergency"),
+            ("v2", "ann", at("2024-02-29 23:00"), at("2024-03-01 01:00"), "Outreach", "Detox"),
+            ("v3", "ann", at("2023-05-30 23:59"), None, "Shelter", "Psychiatry"),
+            ("v4", "bo", at("2024-08-29 00:00"), None, "Shelter", "Emergency"),
+            ("v5", "di", at("2024-08-29 00:01"), None, "Shelter", "emergency"),
         ),
         social_flags=rows_of(
             "flag_id patient_id flag_type flag_date severity_score is_active",
-            ("flag1", "P1", "homelessness", new_year, 0.9, True),
-            ("flag2", "P1", "food_insecurity", new_year, 0.2, False),
+            ("flag1", "ann", "homelessness", new_year, 0.9, True),
+            ("flag2", "ann", "food_insecurity", new_year, 0.2, False),
         ),
         diagnoses=rows_of(
             "diagnosis_id encounter_id patient_id icd10_code diagnosis_date",
-            ("dx1", "E1", "P1", "F10.2", on("2023-05-31")),
-            ("dx2", "E2", "P1", "F10.2", on("2024-02-29")),
-            ("dx3", "E3", "P1", "Z59.0", on("2023-05-30")),
+            ("dx1", "v1", "ann", "F10.2", on("2023-05-31")),
+            ("dx2", "v2", "ann", "F10.2", on("2024-02-29")),
+            ("dx3", "v3", "ann", "Z59.0", on("2023-05-30")),
         ),
         medications=rows_of(
             "medication_id patient_id prescription_date status adherence_flag",
-            ("rx1", "P1", new_year, "active", True),
-            ("rx2", "P1", new_year, "active", False),
-            ("rx3", "P1", new_year, "active", None),
-            ("rx4", "P1", new_year, "discontinued", True),
+            ("rx1", "ann", new_year, "active", True),
+            ("rx2", "ann", new_year, "active", False),
+            ("rx3", "ann", new_year, "active", None),
+            ("rx4", "ann", new_year, "discontinued", True),
         ),
         labs_vitals=rows_of(
             "lab_id patient_id lab_date is_abnormal",
-            ("lab1", "P1", on("2024-01-10"), True),
-            ("lab2", "P1", on("2024-01-10"), False),
-            ("lab3", "P1", on("2023-05-30"), True),
+            ("lab1", "ann", on("2024-01-10"), True),
+            ("lab2", "ann", on("2024-01-10"), False),
+            ("lab3", "ann", on("2023-05-30"), True),
         ),
         clinical_notes=rows_of(
             "note_id patient_id note_type note_date",
-            ("note1", "P1", "Social Work", at("2024-03-01")),
-            ("note2", "P1", "Discharge Summary", at("2024-04-01")),
-            ("note3", "P1", "Social Work", at("2022-01-01")),
+            ("note1", "ann", "Social Work", at("2024-03-01")),
+            ("note2", "ann", "Discharge Summary", at("2024-04-01")),
+            ("note3", "ann", "Social Work", at("2022-01-01")),
         ),
     )
     (folder / "patient_risk_scores.parquet").unlink()
@@ -132,7 +132,7 @@ def test_point_in_time_rows_hide_future_visits_but_keep_their_labels(spark, clin
 
 def test_joining_before_grouping_would_multiply_the_lab_count(spark, clinic):
     rows = abnormal_labs_fanout(spark, clinic, AS_OF).orderBy("patient_id").collect()
-    assert (tuple(rows[0]), tuple(rows[2])) == (("P1", 1, 96.0, 96.0), ("P3", 0, 1.0, 0.0))
+    assert (tuple(rows[0]), tuple(rows[2])) == (("ann", 1, 96.0, 96.0), ("cy", 0, 1.0, 0.0))
 
 
 def test_later_facts_leave_point_in_time_features_alone(spark, awkward):
@@ -146,7 +146,7 @@ def test_later_facts_leave_point_in_time_features_alone(spark, awkward):
 
 @pytest.mark.parametrize(
     ("cohort", "expected"),
-    [([], []), (["P2", "P2", "nobody"], ["P2"]), (["", "P1','P2", "' OR '1'='1"], [])],
+    [([], []), (["bo", "bo", "nobody"], ["bo"]), (["", "ann','bo", "' OR '1'='1"], [])],
 )
 def test_a_cohort_is_a_set_of_plain_ids(spark, clinic, cohort, expected):
     rows = views.cohort_features(spark, clinic, cohort).collect()
@@ -164,7 +164,7 @@ def test_views_are_offered_by_name(spark, clinic):
     views.register_views(spark, clinic, AS_OF)
     assert len(spark.table("vw_patient_features").columns) == 26
     positives = "SELECT patient_id FROM vw_ml_training_data WHERE label_homeless_risk_90d = 1"
-    assert_same_rows(spark.sql(positives), [("P2",)])
+    assert_same_rows(spark.sql(positives), [("bo",)])
 
 
 def test_the_category_rules_differ_only_at_the_edges(spark):

@@ -30,7 +30,8 @@ def test_loaded_tables_serve_as_input_and_a_reload_changes_nothing(spark, awkwar
 
 def test_omitted_columns_take_defaults_and_explicit_nulls_stay(spark, tmp_path, output):
     folder = write_tables(tmp_path, labs_vitals=rows_of("lab_id patient_id", ("lab", "P")))
-    pq.write_table(pa.table({"patient_id": ["P"], "flag_id": ["f"]}), f"{folder}/social_flags.parquet")
+    bare_flags = pa.table({"patient_id": ["P"], "flag_id": ["f"]})
+    pq.write_table(bare_flags, f"{folder}/social_flags.parquet")
     loading.clinical_tables_load(spark, folder, output, LOAD_TIME)
     flag = ("f", "P", None, None, None, None, True, LOAD_TIME)
     assert_same_rows(read_table(spark, output, "social_flags"), [flag])
@@ -74,7 +75,8 @@ def test_an_extract_is_split_into_typed_rows_and_rejected_lines(spark, tmp_path,
         "[1, 2]": "not a JSON object",
     }
     (tmp_path / "flags.jsonl").write_text("\n".join([*accepted, *rejected]))
-    loaded = loading.extract_load(spark, f"{tmp_path}/flags.jsonl", output, "social_flags", LOAD_TIME)
+    extract = str(tmp_path / "flags.jsonl")
+    loaded = loading.extract_load(spark, extract, output, "social_flags", LOAD_TIME)
     typed = loaded.select("flag_date", "severity_score", "is_active", "created_at")
     assert_same_rows(rejected_lines(spark, output, SOCIAL_FLAGS).read(), rejected.items())
     assert_same_rows(typed, accepted.values())
@@ -109,11 +111,12 @@ def test_a_refresh_rebuilds_exactly_the_patients_with_new_facts(spark, tiny, out
 
     old = ChainMap({name: records[name].where(is_old) for name in facts}, records)
     feature_store.build_feature_table(old, output, MAY)
-    arrivals = " UNION ".join(f"SELECT patient_id FROM {name} WHERE NOT ({is_old})" for name in facts)
+    arrivals = " UNION ".join(f"SELECT patient_id FROM {t} WHERE NOT ({is_old})" for t in facts)
     features = expected_sql("patient_features")
     expected = f"SELECT *, patient_id IN ({arrivals}) AS refreshed FROM ({features})"
     for _ in range(2):
-        assert_matches_sql(feature_store.feature_table(spark, tiny, output, MAY, since), tiny, expected)
+        refreshed = feature_store.feature_table(spark, tiny, output, MAY, since)
+        assert_matches_sql(refreshed, tiny, expected)
 
 
 def test_a_backfill_builds_only_missing_dates_and_those_to_redo(spark, tiny, awkward, output):

@@ -54,7 +54,7 @@ def test_a_sentence_model_sees_the_whole_text():
 
 
 def test_a_callers_model_retrieves_by_meaning(spark, tmp_path, output):
-    folder = notes_folder(tmp_path, ("a", "P", "not homeless but has a cough"), ("b", "P", "evicted"))
+    folder = notes_folder(tmp_path, ("a", "P", "not homeless, has a cough"), ("b", "P", "evicted"))
     encoder = meaning_encoder()
     note_index_job(spark, folder, output, encoder)
     hits = search.search(NoteIndex(spark, output, encoder).read(), "homeless", 1, encoder=encoder)

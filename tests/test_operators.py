@@ -76,7 +76,8 @@ def test_exact_median(spark):
 def test_spread_join_equals_a_plain_join(spark, how):
     rows = literal_table(spark, skewed_rows(), SCHEMA)
     other = literal_table(spark, [("hot", 1), ("hot", 2), ("a", 3), (None, 4)], "key string, n int")
-    assert_same_rows(spread_join(rows, other, "key", how, salt=["id"]), rows.join(other, "key", how))
+    spread = spread_join(rows, other, "key", how, salt=["id"])
+    assert_same_rows(spread, rows.join(other, "key", how))
 
 
 def test_spread_join_deals_a_hot_key_to_many_tasks(spark, setting):
@@ -108,7 +109,8 @@ def test_metrics_on_five_rows(spark):
 
 def test_isotonic_fit_equals_the_max_min_formula(spark):
     dice = random.Random(3)
-    rows = [(key, n, (v or 0) / 30, int(dice.random() < (v or 0) / 40)) for key, n, v in skewed_rows()]
+    scored = [(key, n, (value or 0) / 30) for key, n, value in skewed_rows()]
+    rows = [(*row, int(dice.random() < 0.75 * row[2])) for row in scored]
 
     def fit(key, score):
         group = [(s, outcome) for k, _, s, outcome in rows if k == key]

@@ -11,7 +11,7 @@ from carelens.plans.features import feature_rows
 from carelens.plans.lookback import Lookback
 from carelens.sources.records import open_records
 
-REPORTS = sorted(name for name, job in JOBS.items() if re.search(r"\.(plans|notes)\.", job.__module__))
+REPORTS = [name for name, job in JOBS.items() if re.search(r"\.(plans|notes)\.", job.__module__)]
 
 
 @pytest.fixture

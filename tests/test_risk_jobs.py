@@ -61,12 +61,13 @@ def test_the_model_job_reports_publishes_and_leaves_a_usable_model(spark, small,
     with caplog.at_level(logging.INFO, logger="carelens"):
         published = risk.risk_model_job(spark, small, output)
     assert "auc_score" in caplog.text and "most important inputs" in caplog.text
-    rows = feature_matrix(spark, small, SCORING_DATE).join(published, "patient_id", "full").toPandas()
+    later = feature_matrix(spark, small, SCORING_DATE)
+    rows = later.join(published, "patient_id", "full").toPandas()
     assert rows.risk_score.between(0, 1).all() and rows[LABEL].notna().all()
     assert set(zip(rows.model_version, rows.prediction_date)) == {("v1.0", NOW)}
     baseline = brute_force.auc(rows.homeless_facility_visits_12mo, rows[LABEL])
     assert brute_force.auc(rows.risk_score, rows[LABEL]) >= baseline - 0.02
-    assert read_table(spark, output, SCORES.name).where("size(top_factors) = 3").count() == len(rows)
+    assert {len(row.top_factors) for row in read_table(spark, output, SCORES.name).collect()} == {3}
 
     cohort = list(rows.patient_id[:3])
     table = risk.cohort_rescoring(spark, small, output, [*cohort, "?"], date(2024, 9, 30), "v1.1")
@@ -92,7 +93,7 @@ def test_rescoring_chains_the_months_and_resumes_after_a_stop(spark, tiny, outpu
     history = risk.monthly_rescoring(spark, tiny, output)
     assert set(finished) < set(history.inputFiles())
 
-    first_inputs = feature_matrix(spark, tiny, dates[0]).select("patient_id", "historical_risk_score")
+    first_inputs = feature_matrix(spark, tiny, dates[0])["patient_id", "historical_risk_score"]
     previous = {patient: (score, None) for patient, score in first_inputs.collect()}
     rows = history.orderBy("as_of").collect()
     assert len(rows) == len(dates) * len(previous)

@@ -80,13 +80,15 @@ def test_the_default_summary_finds_the_key_sentence_anywhere_in_a_note(spark):
     }
     rows = [([{"note_text": text} for text in texts],) for texts in cases]
     cited = literal_table(spark, rows, "notes array<struct<note_text string>>")
-    assert_same_rows(cited.select(key_sentences(F.col("notes"))["summary_text"]), zip(cases.values()))
+    summaries = cited.select(key_sentences(F.col("notes"))["summary_text"])
+    assert_same_rows(summaries, zip(cases.values()))
 
 
 def test_high_risk_patients_are_cited_as_in_a_full_run(spark, small):
     cited = brute_force.citations(small)
     high_risk = "risk_score > 0.7::DOUBLE AND risk_score <= 1"
-    members = ask(small, f"SELECT patient_id, risk_score FROM patient_risk_scores WHERE {high_risk}")
+    scores = "SELECT patient_id, risk_score FROM patient_risk_scores"
+    members = ask(small, f"{scores} WHERE {high_risk}")
     rows = cohort_summaries(spark, small).withColumn("summary", F.col("summary") != NO_NOTES)
     assert_same_rows(rows, [(p, s, p in cited, cited.get(p, []), p in cited) for p, s in members])
 
@@ -130,5 +132,10 @@ def test_a_refresh_asks_only_where_citations_changed(spark, notes, tmp_path, out
     history = with_is_latest(run.summaries.read()).select("patient_id", "generated_at", "is_latest")
     assert_same_rows(
         history,
-        [("ann", MONDAY, True), ("bo", MONDAY, False), ("bo", TUESDAY, True), ("cy", TUESDAY, True)],
+        [
+            ("ann", MONDAY, True),
+            ("bo", MONDAY, False),
+            ("bo", TUESDAY, True),
+            ("cy", TUESDAY, True),
+        ],
     )
