@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.defaults import SCORING_DATE, TRAINING_DATE
-from carelens.model.forest import balanced_examples
 from carelens.model.inputs import stored_matrices
+from carelens.model.training import BalancedExamples, training_layout
 from carelens.notes.encoders import DEFAULT_ENCODER, Encoder
 from carelens.notes.index import embed_notes
 from carelens.operators.vector_sums import sum_vectors
@@ -20,6 +20,9 @@ from carelens.plans.lookback import Lookback
 from carelens.session import literal_table, materialize
 from carelens.sources.records import Records, open_records
 
+# A linear fit makes many cheap passes, so small tasks would be all overhead.
+_MIN_TASK_ROWS = 25_000
+
 
 def _ridge_classifier(samples: int, **options) -> LogisticRegression:
     """Minimizes the summed log loss plus half the squared coefficients; MLlib averages the loss."""
@@ -30,9 +33,9 @@ def _ridge_classifier(samples: int, **options) -> LogisticRegression:
 
 def logistic_coefficients(matrix: DataFrame) -> DataFrame:
     """The terms of a class-balanced logistic regression on the standardized inputs."""
-    scaling, examples, samples = balanced_examples(matrix)
-    model = _ridge_classifier(samples, weightCol="weight").fit(examples)
-    terms = [*zip(scaling.names, model.coefficients.toArray().tolist())]
+    examples = BalancedExamples.of(matrix, _MIN_TASK_ROWS)
+    model = _ridge_classifier(examples.size, weightCol="weight").fit(examples.rows)
+    terms = [*zip(examples.scaling.names, model.coefficients.toArray().tolist())]
     terms.append(("intercept", model.intercept))
     return literal_table(matrix.sparkSession, terms, "term string, coefficient double")
 
@@ -66,7 +69,9 @@ def text_risk_scores(
     """Learn the label from note content alone at one date, and score everyone at another."""
     examples = materialize(text_examples(records, [training_date, scoring_date], encoder))
     training = examples.where(F.col("as_of") == training_date)
-    model = _ridge_classifier(training.count(), labelCol=LABEL, tol=1e-4).fit(training)
+    samples = training.count()
+    classifier = _ridge_classifier(samples, labelCol=LABEL, tol=1e-4)
+    model = classifier.fit(training_layout(training, samples, _MIN_TASK_ROWS))
     scored = model.transform(examples.where(F.col("as_of") == scoring_date))
     score = vector_to_array(F.col("probability"))[1]
     return scored.select("patient_id", "notes_used", score.alias("text_risk_score"))

@@ -1,6 +1,5 @@
 """The class-balanced random forest that scores the risk of homelessness."""
 
-import math
 import uuid
 from dataclasses import dataclass
 
@@ -11,8 +10,8 @@ from pyspark.sql import functions as F
 
 from carelens.functions.bands import risk_category
 from carelens.model.inputs import Scaling
-from carelens.plans.labels import LABEL, with_class_weights
-from carelens.session import literal_table, materialize
+from carelens.model.training import BalancedExamples
+from carelens.session import literal_table
 from carelens.sources.stored import StoredTable
 
 TOP_FEATURES = 10
@@ -33,31 +32,6 @@ class ForestSettings:
     seed: int = 42
 
 
-def training_layout(rows: DataFrame, samples: int) -> DataFrame:
-    """Store rows in an order that depends only on the data, so seeded fits repeat on any cluster.
-
-    Each task of a fit also sends a summary of fixed size, so beyond a handful the cheapest number
-    of tasks grows with the square root of the row count.
-    """
-    tasks = min(samples // 500 + 1, 8 * math.ceil(math.sqrt((samples + 1) / 100_000)))
-    return materialize(rows.repartition(tasks, "patient_id").sortWithinPartitions("patient_id"))
-
-
-def balanced_examples(matrix: DataFrame) -> tuple[Scaling, DataFrame, int]:
-    """A matrix's scaling, its rows as ``features``, ``label`` and ``weight``, and their number."""
-    samples, positives = matrix.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
-    if positives in (0, samples):
-        raise ValueError(
-            f"training needs both classes, but {positives} of {samples} labels are positive; "
-            "choose a training date at least 90 days before the last recorded encounter"
-        )
-    scaling = Scaling.fit(matrix)
-    examples = with_class_weights(matrix, F.lit(samples), F.lit(positives)).select(
-        "patient_id", scaling.vector().alias("features"), F.col(LABEL).alias("label"), "weight"
-    )
-    return scaling, training_layout(examples, samples), samples
-
-
 def _saved_inputs(spark: SparkSession, folder: str) -> StoredTable:
     schema = "forest string, names array<string>, means array<double>, deviations array<double>"
     return StoredTable(spark, f"{folder}/inputs", schema)
@@ -80,7 +54,10 @@ class RiskModel:
 
     def fit(self, matrix: DataFrame) -> "RiskModel":
         """Train on all rows of a matrix, which is read several times and so should be stored."""
-        scaling, examples, _ = balanced_examples(matrix)
+        return self.fit_examples(BalancedExamples.of(matrix, min_task_rows=500))
+
+    def fit_examples(self, examples: BalancedExamples) -> "RiskModel":
+        """Train on prepared examples, which several models may share."""
         classifier = RandomForestClassifier(
             numTrees=self.settings.trees,
             maxDepth=self.settings.max_depth,
@@ -91,7 +68,7 @@ class RiskModel:
             cacheNodeIds=True,
             checkpointInterval=-1,
         )
-        self._fitted = scaling, classifier.fit(examples)
+        self._fitted = examples.scaling, classifier.fit(examples.rows)
         return self
 
     def score(self, inputs: DataFrame) -> DataFrame:

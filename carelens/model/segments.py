@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from carelens.defaults import TRAINING_DATE
 from carelens.functions.numbers import signed_log
 from carelens.functions.vectors import squared_norm
-from carelens.model.forest import training_layout
 from carelens.model.inputs import Scaling, input_names, stored_matrices
+from carelens.model.training import training_layout
 from carelens.session import side_by_side
 from carelens.sources.records import open_records
 
@@ -31,7 +31,8 @@ def segment_patients(
     """
     damped = matrix.withColumns({name: signed_log(F.col(name)) for name in input_names(matrix)})
     features = Scaling.fit(damped).vector("double").alias("features")
-    points = training_layout(damped.select("patient_id", features), matrix.count())
+    points = damped.select("patient_id", features)
+    points = training_layout(points, matrix.count(), min_task_rows=25_000)
 
     def fit(seed):
         k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=0.02, predictionCol="segment")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from carelens.defaults import SCORING_DATE, TRAINING_DATE
 from carelens.model.forest import ForestSettings, RiskModel
 from carelens.model.inputs import stored_matrices
+from carelens.model.training import BalancedExamples
 from carelens.operators.metrics import discrimination
 from carelens.operators.ordered import numbered
 from carelens.plans.labels import LABEL
@@ -68,9 +69,16 @@ def cross_validate(
     """
     matrix = materialize(with_folds(matrix, folds))
 
+    def without(fold):
+        # The fits run side by side, so each needs few tasks of its own.
+        others = matrix.where(F.col("fold") != fold).drop("fold")
+        return BalancedExamples.of(others, min_task_rows=20_000)
+
+    examples = side_by_side(matrix.sparkSession, without, range(folds))
+
     def held_out_scores(trial):
         settings, fold = trial
-        model = RiskModel(settings).fit(matrix.where(F.col("fold") != fold).drop("fold"))
+        model = RiskModel(settings).fit_examples(examples[fold])
         scores = model.score(matrix.where(F.col("fold") == fold)).select(
             F.lit(settings.max_depth).alias("max_depth"),
             F.lit(settings.min_leaf).alias("min_leaf"),
