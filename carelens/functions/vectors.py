@@ -1,8 +1,10 @@
-"""Cosine distance between a stored vector and a query, evaluated in the JVM."""
+"""Sums and cosine distances of array columns, evaluated in the JVM."""
 
 import json
 from collections.abc import Iterable
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,17 @@ def squared_norm(vector: Column) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
 
 
+def vector_sum(vector: Column) -> Column:
+    """The element-wise sum of a group's vectors; like any aggregate, it combines map-side.
+
+    MLlib sums by way of a running mean. Snapping to a grid of about a millionth removes that
+    noise, so whole numbers add up exactly and in any order.
+    """
+    grid = float(2**20)
+    summed = vector_to_array(Summarizer.sum(array_to_vector(vector)))
+    return F.transform(summed, lambda x: F.rint(x * grid) / grid + 0.0)
+
+
 def as_query(vector: Column) -> Column:
     """A vector's length and non-zero terms, so that a short query reads only a few slots."""
     terms = F.transform(

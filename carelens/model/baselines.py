@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.defaults import SCORING_DATE, TRAINING_DATE
+from carelens.functions.vectors import vector_sum
 from carelens.model.inputs import stored_matrices
 from carelens.model.training import BalancedExamples, training_layout
 from carelens.notes.encoders import DEFAULT_ENCODER, Encoder
 from carelens.notes.index import embed_notes
-from carelens.operators.vector_sums import sum_vectors
+from carelens.operators.logistic import fit_logistic
 from carelens.plans.labels import LABEL, with_label
 from carelens.plans.lookback import Lookback
 from carelens.session import literal_table, materialize
@@ -24,19 +25,14 @@ from carelens.sources.records import Records, open_records
 _MIN_TASK_ROWS = 25_000
 
 
-def _ridge_classifier(samples: int, **options) -> LogisticRegression:
-    """Minimizes the summed log loss plus half the squared coefficients; MLlib averages the loss."""
-    return LogisticRegression(
-        family="binomial", regParam=1 / samples, standardization=False, maxIter=300, **options
-    )
-
-
 def logistic_coefficients(matrix: DataFrame) -> DataFrame:
     """The terms of a class-balanced logistic regression on the standardized inputs."""
     examples = BalancedExamples.of(matrix, _MIN_TASK_ROWS)
-    model = _ridge_classifier(examples.size, weightCol="weight").fit(examples.rows)
-    terms = [*zip(examples.scaling.names, model.coefficients.toArray().tolist())]
-    terms.append(("intercept", model.intercept))
+    names = examples.scaling.names
+    rows = examples.rows.select(
+        vector_to_array(F.col("features")).alias("features"), "label", "weight"
+    )
+    terms = zip([*names, "intercept"], fit_logistic(rows, len(names)))
     return literal_table(matrix.sparkSession, terms, "term string, coefficient double")
 
 
@@ -46,17 +42,19 @@ def text_examples(
     """Per patient and date, the direction of last year's summed note vectors, and the label."""
     lookback = Lookback(dates, point_in_time=True)
     notes = lookback.last_year(embed_notes(records["clinical_notes"], encoder), "note_date")
-    # Spark underestimates rows that hold arrays, and would otherwise broadcast the sums.
-    sums = sum_vectors(notes, lookback.key, "embedding").hint("merge")
+    sums = notes.groupBy(lookback.key).agg(
+        F.count("*").alias("notes"), vector_sum(F.col("embedding")).alias("total")
+    )
     zero = F.array_repeat(F.lit(0.0), encoder.dimension)
     rows = (
         lookback.attach(records["patients"])
-        .join(sums, lookback.key, "left")
+        # Spark underestimates rows that hold arrays, and would otherwise broadcast the sums.
+        .join(sums.hint("merge"), lookback.key, "left")
         .select(
             "as_of",
             "patient_id",
-            F.zeroifnull("count").alias("notes_used"),
-            array_to_vector(F.coalesce("embedding", zero)).alias("total"),
+            F.zeroifnull("notes").alias("notes_used"),
+            array_to_vector(F.coalesce("total", zero)).alias("total"),
         )
     )
     rows = Normalizer(inputCol="total", outputCol="features").transform(rows).drop("total")
@@ -70,7 +68,9 @@ def text_risk_scores(
     examples = materialize(text_examples(records, [training_date, scoring_date], encoder))
     training = examples.where(F.col("as_of") == training_date)
     samples = training.count()
-    classifier = _ridge_classifier(samples, labelCol=LABEL, tol=1e-4)
+    classifier = LogisticRegression(
+        labelCol=LABEL, family="binomial", regParam=1 / samples, standardization=False, tol=1e-4
+    )
     model = classifier.fit(training_layout(training, samples, _MIN_TASK_ROWS))
     scored = model.transform(examples.where(F.col("as_of") == scoring_date))
     score = vector_to_array(F.col("probability"))[1]

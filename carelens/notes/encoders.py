@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelens.functions.matrices import to_arrays
 from carelens.functions.vectors import query_literal
-from carelens.operators.vector_sums import to_arrays
 
 BatchEncoder = Callable[[pa.Array], np.ndarray]
 

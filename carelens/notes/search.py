@@ -10,13 +10,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelens.functions.numbers import is_finite
-from carelens.functions.vectors import as_query, cosine_distance, query_literal, squared_norm
+from carelens.functions.vectors import (
+    as_query,
+    cosine_distance,
+    query_literal,
+    squared_norm,
+    vector_sum,
+)
 from carelens.notes.encoders import DEFAULT_ENCODER, Encoder, encode_query, with_embedding
 from carelens.notes.index import METADATA_COLUMNS, NoteIndex, embed_notes, with_date_as_text
 from carelens.operators.joins import spread_join
-from carelens.operators.neighbors import approximate_nearest, nearest
+from carelens.operators.neighbors import approximate_nearest, nearest, without_surplus_copies
 from carelens.operators.ranking import top_per_group
-from carelens.operators.vector_sums import sum_vectors
 from carelens.session import materialize
 from carelens.sources.records import read_table
 
@@ -105,11 +110,10 @@ def search_own_notes(
 
 def similar_patients(index: DataFrame, k: int = HITS) -> DataFrame:
     """For each patient, about the ``k`` others whose summed note vectors point most alike."""
-    sums = sum_vectors(index, ["patient_id"], "embedding")
-    patients = materialize(
-        sums.where(F.exists("embedding", lambda x: x != 0)).select("patient_id", "embedding")
-    )
-    queries, items = patients.toDF("query_id", "vector"), patients.toDF("item_id", "vector")
+    sums = materialize(index.groupBy("patient_id").agg(vector_sum(F.col("embedding")).alias("sum")))
+    patients = sums.where((F.array_min("sum") != 0) | (F.array_max("sum") != 0))
+    queries = patients.toDF("query_id", "vector")
+    items = without_surplus_copies(patients.toDF("item_id", "vector"), k + 1)
     hits = approximate_nearest(queries, items, k + 1, NEIGHBOR_RECALL, NEIGHBOR_SLACK)
     others = hits.where(F.col("item_id") != F.col("query_id"))
     return top_per_group(others, ["query_id"], ["distance", "item_id"], k).select(

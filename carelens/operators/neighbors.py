@@ -14,9 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelens.functions.vectors import DISTANCE_DECIMALS
+from carelens.functions.matrices import to_arrays, to_matrix
+from carelens.functions.vectors import DISTANCE_DECIMALS, vector_sum
 from carelens.operators.ranking import top_per_group
-from carelens.operators.vector_sums import sum_vectors, to_arrays, to_matrix
 from carelens.session import materialize
 
 # The most vectors of either side that one task compares, and so the most that are broadcast.
@@ -27,8 +27,6 @@ TRAINING_ROWS_PER_CELL = 64
 CENTROID_PASSES = 2
 CALIBRATION_QUERIES = 128
 
-_QUERIES_PER_PRODUCT = 256
-
 
 def nearest(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
     """The exact ``k`` nearest items of each query, with ``distance`` and ``rank``.
@@ -53,7 +51,7 @@ def approximate_nearest(
     queries searched exactly, a share ``recall`` of the hits lie within ``slack`` times the true
     ``k``-th distance.
     """
-    queries, items = materialize(queries), materialize(_without_surplus_copies(items, k))
+    queries, items = materialize(queries), materialize(items)
     size = items.count()
     sample = _first_by_hash(queries, "query_id", CALIBRATION_QUERIES)
     if not size or not len(sample):
@@ -70,6 +68,17 @@ def approximate_nearest(
     return _search_cells(materialize(queries.withColumn("cells", cells)), items, k)
 
 
+def without_surplus_copies(items: DataFrame, k: int) -> DataFrame:
+    """Of items with the same vector, keep the ``k`` smallest ids; no other can ever be a hit.
+
+    Where the queries are the items themselves, this keeps a large group of copies from being
+    compared with itself.
+    """
+    digests = {"_digest": F.xxhash64("vector"), "_check": F.hash("vector")}
+    kept = top_per_group(items.withColumns(digests), list(digests), ["item_id"], k, rank="_copy")
+    return kept.select(items.columns)
+
+
 def _block_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(BLOCK_ROWS)))
 
@@ -85,8 +94,25 @@ def _lengths(matrix: np.ndarray) -> np.ndarray:
     return np.where(lengths == 0, 1.0, lengths)
 
 
-def _directions(matrix: np.ndarray) -> np.ndarray:
-    return (matrix / _lengths(matrix)[:, None]).astype(np.float32)
+def _directions(vectors: pa.Array) -> np.ndarray:
+    matrix = to_matrix(vectors, np.float32)
+    return matrix / _lengths(matrix)[:, None]
+
+
+def _in_parts(matrix: np.ndarray) -> list[np.ndarray]:
+    """Slices small enough that their product with a block stays a few megabytes."""
+    return np.array_split(matrix, math.ceil(len(matrix) / 256))
+
+
+def _closest(points: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
+    """The positions of each point's ``count`` nearest centroids."""
+
+    def best(cosines):
+        if count == 1:
+            return cosines.argmax(axis=1, keepdims=True)
+        return np.argpartition(-cosines, count - 1)[:, :count]
+
+    return np.concatenate([best(part @ centroids.T) for part in _in_parts(points)])
 
 
 def _best_hits(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
@@ -96,7 +122,7 @@ def _best_hits(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
     stored_lengths, k = _lengths(stored), min(k, len(stored))
     scale = 10.0**DISTANCE_DECIMALS
     best = []
-    for part in np.array_split(asked, math.ceil(len(asked) / _QUERIES_PER_PRODUCT)):
+    for part in _in_parts(asked):
         cosines = part @ stored.T / np.outer(_lengths(part), stored_lengths)
         # One whole number orders by rounded distance first and by id second.
         keys = np.floor((1 - cosines) * scale + 0.5) * len(stored) + np.arange(len(stored))
@@ -153,13 +179,6 @@ def _search_cells(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
     return _merge(tiles.applyInArrow(search, schema), k)
 
 
-def _without_surplus_copies(items: DataFrame, k: int) -> DataFrame:
-    """Of items with one and the same vector, only the ``k`` smallest ids can ever be hits."""
-    digests = {"_digest": F.xxhash64("vector"), "_check": F.hash("vector")}
-    kept = top_per_group(items.withColumns(digests), list(digests), ["item_id"], k, rank="_copy")
-    return kept.select(items.columns)
-
-
 def _first_by_hash(rows: DataFrame, key: str, count: int) -> pa.Table:
     """A repeatable sample of at most ``count`` rows."""
     return rows.orderBy(F.xxhash64(key), key).limit(count).toArrow()
@@ -168,9 +187,9 @@ def _first_by_hash(rows: DataFrame, key: str, count: int) -> pa.Table:
 def _centroids(items: DataFrame, size: int) -> np.ndarray:
     """Unit centroids from a few passes of spherical k-means; each pass is one Spark aggregate."""
     cells = min(math.isqrt(size), MAX_CELLS)
-    centroids = _directions(to_matrix(_first_by_hash(items, "item_id", cells)["vector"]))
-    one_in = max(1, size // (cells * TRAINING_ROWS_PER_CELL))
-    training = items.where(F.pmod(F.hash("item_id"), one_in) == 0).select("vector")
+    share = min(1.0, cells * TRAINING_ROWS_PER_CELL / size)
+    training = materialize(items.select("item_id", "vector").sample(share, seed=0))
+    centroids = _directions(_first_by_hash(training, "item_id", cells)["vector"])
     for _ in range(CENTROID_PASSES):
         centroids = _recentred(training, centroids)
     return centroids
@@ -181,16 +200,16 @@ def _recentred(training: DataFrame, centroids: np.ndarray) -> np.ndarray:
 
     def cell_sums(batches):
         for batch in filter(len, batches):
-            points = _directions(to_matrix(batch["vector"]))
-            assigned = (points @ shared.value.T).argmax(axis=1)
+            points = _directions(batch["vector"])
+            assigned = _closest(points, shared.value, 1).ravel()
             order = assigned.argsort(kind="stable")
             cells, starts = np.unique(assigned[order], return_index=True)
             sums = to_arrays(np.add.reduceat(points[order], starts))
             yield pa.record_batch({"cell": cells, "vector": sums})
 
     partial = training.mapInArrow(cell_sums, "cell long, vector array<float>")
-    sums = sum_vectors(partial, ["cell"], "vector").toArrow().sort_by("cell")
-    return _directions(to_matrix(sums["vector"]))
+    sums = partial.groupBy("cell").agg(vector_sum(F.col("vector")).alias("vector"))
+    return _directions(sums.toArrow().sort_by("cell")["vector"])
 
 
 def _nearest_cells(rows: DataFrame, centroids: np.ndarray, count: int) -> Column:
@@ -200,10 +219,7 @@ def _nearest_cells(rows: DataFrame, centroids: np.ndarray, count: int) -> Column
 
     @F.arrow_udf("array<int>")
     def nearest_cells(vectors: pa.Array) -> pa.Array:
-        points = _directions(to_matrix(vectors))
-        parts = np.array_split(points, math.ceil(len(points) / _QUERIES_PER_PRODUCT))
-        cells = [np.argpartition(-part @ shared.value.T, count - 1)[:, :count] for part in parts]
-        return to_arrays(np.concatenate(cells).astype(np.int32))
+        return to_arrays(_closest(_directions(vectors), shared.value, count).astype(np.int32))
 
     return nearest_cells("vector")
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from carelens.functions.vectors import vector_sum
 from carelens.operators import metrics, neighbors
 from carelens.operators.isotonic import with_isotonic_fit
 from carelens.operators.joins import Cohort, spread_join
@@ -19,7 +20,6 @@ from carelens.operators.ordered import (
     running_smallest,
     total,
 )
-from carelens.operators.vector_sums import sum_vectors
 from carelens.session import literal_table
 from tests import brute_force
 from tests.comparison import assert_same_rows
@@ -92,12 +92,12 @@ def test_one_id_is_not_mistaken_for_a_cohort_of_its_letters(spark):
         Cohort(spark, "P1")
 
 
-def test_vector_sums_span_batches_and_partitions(spark, setting):
-    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    rows = [(key or "", [float(n), 2.0**24]) for key, n, _ in skewed_rows()]
-    groups = {key: np.array([v for k, v in rows if k == key]) for key, _ in rows}
-    actual = sum_vectors(literal_table(spark, rows, "key string, v array<float>"), ["key"], "v")
-    assert_same_rows(actual, [(key, len(v), v.sum(axis=0).tolist()) for key, v in groups.items()])
+def test_whole_number_vectors_add_up_exactly(spark):
+    rows = [(key, [n - 300.0, 2.0**24]) for key, n, _ in skewed_rows()]
+    rows += [("cancels", [x, 0.0]) for x in (1.0, 1.0, 2.0, 3.0, -7.0)]
+    expected = {key: np.sum([v for k, v in rows if k == key], axis=0).tolist() for key, _ in rows}
+    table = literal_table(spark, rows, "key string, v array<float>")
+    assert dict(table.groupBy("key").agg(vector_sum(F.col("v"))).collect()) == expected
 
 
 def test_metrics_on_five_rows(spark):
@@ -153,7 +153,9 @@ def test_exact_neighbors(spark, setting, vectors, block_rows):
         for query, row in enumerate(brute_force.distances(*vectors))
         for rank, item in enumerate(row.argsort(kind="stable")[:5], start=1)
     ]
-    assert_same_rows(neighbors.nearest(*vector_tables(spark, *vectors), 5), expected)
+    queries, items = vector_tables(spark, *vectors)
+    for searched in (items, neighbors.without_surplus_copies(items, 5)):
+        assert_same_rows(neighbors.nearest(queries, searched, 5), expected)
 
 
 @pytest.mark.parametrize("items", [300, 3, 0])
