@@ -50,8 +50,8 @@ _PARSERS = {
     str: str,
     int: int,
     float: float,
-    date: date.fromisoformat,
-    datetime: datetime.fromisoformat,
+    date: lambda text: date.today() if text == "today" else date.fromisoformat(text),
+    datetime: lambda text: datetime.now() if text == "now" else datetime.fromisoformat(text),
     Pace: Pace,
 }
 

@@ -82,11 +82,11 @@ def risk_model_job(
     """Train, report, save the model, then score everyone and publish; returns the new scores.
 
     The earlier scores are an input of the model. Publishing is the last step, so a run that stops
-    leaves them in place.
+    leaves them in place, and a run that is repeated starts from the same ones again.
     """
-    output = output or scratch_folder(spark)
+    output, label = output or scratch_folder(spark), scoring_label(model_version, scoring_date)
     table = open_score_table(spark, folder, output)
-    records = ChainMap({SCORES.name: table.read()}, open_records(spark, folder))
+    records = ChainMap({SCORES.name: table.read_before(label)}, open_records(spark, folder))
     training, current = stored_matrices(records, training_date, scoring_date)
 
     model = RiskModel().fit(training)
@@ -97,7 +97,6 @@ def risk_model_job(
 
     side_by_side(spark, call, [report, lambda: model.save(spark, model_folder(output))])
     scores = model.score(current).withColumn("top_factors", model.top_factors()["feature"])
-    label = scoring_label(model_version, scoring_date)
     publish_scores(table, scores, model_version, noon(scoring_date), label)
     return table.read().select(
         "patient_id", "risk_score", "risk_category", "model_version", "prediction_date"

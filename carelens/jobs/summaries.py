@@ -15,6 +15,7 @@ from carelens.notes.encoders import DEFAULT_ENCODER, Encoder
 from carelens.notes.index import NoteIndex
 from carelens.notes.summarizers import Summarizer, key_sentences
 from carelens.operators.joins import Cohort
+from carelens.operators.ranking import first_versions
 from carelens.session import materialize, over_all_tasks, scratch_folder
 from carelens.sources.records import read_table
 from carelens.sources.schemas import NOTES, SCORES, SUMMARIES
@@ -155,14 +156,21 @@ def cohort_summaries(
     run_time: datetime = RUN_TIME,
     cohort: DataFrame | Iterable[str] | None = None,
 ) -> DataFrame:
-    """Summaries beside the stored scores of a cohort, by default the high-risk patients."""
+    """Summaries beside the stored scores of a cohort, by default the high-risk patients.
+
+    Only the members' notes are added to the index.
+    """
     scores = read_table(spark, folder, SCORES.name).select("patient_id", "risk_score")
     if cohort is None:
         cohort = scores.where(is_high_risk(F.col("risk_score")))
+    members = Cohort(spark, cohort)
     run = SummaryRun(spark, output or scratch_folder(spark), run_time)
-    summarize_notes(read_table(spark, folder, NOTES.name), run, cohort)
+    index = NoteIndex(spark, run.output)
+    # Versions are chosen before the cohort is, since an addendum may name another patient.
+    index.add(members.restrict(first_versions(read_table(spark, folder, NOTES.name), "note_id")))
+    run.summarize(index, members)
     return (
-        run.saved()
+        members.restrict(run.saved())
         .join(scores, "patient_id", "left")
         .select(
             "patient_id",

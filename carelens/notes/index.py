@@ -60,14 +60,17 @@ def newest_first(notes: DataFrame) -> DataFrame:
 
     Positions are worked out on the sort keys alone, so the texts stay out of that step.
     """
-    keyed = notes.withColumn("key", F.struct("note_date", "note_id"))
+    # Exact copies differ only in where they were read, so that is what spreads them over tasks.
+    keyed = notes.withColumns(
+        {"key": F.struct("note_date", "note_id"), "origin": F.spark_partition_id()}
+    )
     counts = notes.groupBy("note_date", "note_id").count()
     order = [F.desc_nulls_first("note_date"), "note_id"]
     positions = running(counts, [], order, {"before": total("count")}).select(
         F.struct("note_date", "note_id").alias("key"), (F.col("before") + 1).alias("position")
     )
-    placed = spread_join(keyed, positions, "key", "inner", salt=notes.columns)
-    return placed.select("position", *NOTE_COLUMNS).orderBy("position")
+    placed = spread_join(keyed, positions, "key", "inner", salt=["origin"])
+    return placed.orderBy("position", "origin").select("position", *NOTE_COLUMNS)
 
 
 def notes_load(spark: SparkSession, folder: str, patient_id: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.session import literal_table, materialize
+from carelens.session import literal_table, materialize, setting
 
 # A key with more rows than this is split over several tasks.
 HOT_KEY_ROWS_SETTING, HOT_KEY_ROWS = "spark.carelens.hotKeyRows", 25_000
@@ -18,24 +18,16 @@ MAX_PIECES = 10_000
 
 
 def spread_join(
-    rows: DataFrame,
-    other: DataFrame,
-    key: str,
-    how: str,
-    *,
-    salt: Iterable[str],
-    sized_by: DataFrame | None = None,
+    rows: DataFrame, other: DataFrame, key: str, how: str, *, salt: Iterable[str]
 ) -> DataFrame:
     """Join ``rows`` to ``other``, which has few rows per key, splitting the hot keys of ``rows``.
 
     A hot key's rows are dealt to pieces by a hash of the ``salt`` columns, and only that key's
-    rows of ``other`` are repeated, once per piece. Keys are counted in ``sized_by`` if that is a
-    cheaper table with about the same keys. ``how`` is an inner, left, semi or anti join.
+    rows of ``other`` are repeated, once per piece. ``how`` is an inner, left, semi or anti join.
     """
-    per_piece = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+    per_piece = setting(rows, HOT_KEY_ROWS_SETTING, HOT_KEY_ROWS)
     hot = (
-        (rows if sized_by is None else sized_by)
-        .groupBy(F.col(key).alias("_hot_key"))
+        rows.groupBy(F.col(key).alias("_hot_key"))
         .agg(F.least(F.ceil(F.count("*") / per_piece), F.lit(MAX_PIECES)).alias("_pieces"))
         .where(F.col("_pieces") > 1)
         .orderBy(F.desc("_pieces"), "_hot_key")
@@ -71,8 +63,7 @@ class KeySet:
 
     def _join(self, rows: DataFrame, keys: DataFrame, how: str, salt: list[str]) -> DataFrame:
         [key] = self.ids.columns
-        bound = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
-        if self.size <= bound:
+        if self.size <= setting(rows, BROADCAST_ROWS_SETTING, BROADCAST_ROWS):
             return rows.join(F.broadcast(keys), key, how)
         return spread_join(rows, keys, key, how, salt=salt)
 

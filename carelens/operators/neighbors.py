@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from carelens.functions.matrices import to_arrays, to_matrix
 from carelens.functions.vectors import DISTANCE_DECIMALS, vector_sum
 from carelens.operators.ranking import top_per_group
-from carelens.session import materialize
+from carelens.session import materialize, setting
 
 # The most vectors of either side that one task compares, and so the most that are broadcast.
 BLOCK_ROWS_SETTING, BLOCK_ROWS = "spark.carelens.vectorBlockRows", 8_192
@@ -80,7 +80,7 @@ def without_surplus_copies(items: DataFrame, k: int) -> DataFrame:
 
 
 def _block_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(BLOCK_ROWS)))
+    return setting(rows, BLOCK_ROWS_SETTING, BLOCK_ROWS)
 
 
 def _hit_schema(queries: DataFrame, items: DataFrame) -> str:

@@ -12,8 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from carelens.operators.joins import spread_join
 from carelens.operators.ranking import top_per_group
-from carelens.session import materialize
+from carelens.session import materialize, setting
 
 _RANGE = "_range"
 
@@ -63,7 +64,7 @@ def running(
             "_carried",
             F.struct(*(how.aggregate(n).over(across).alias(n) for n, how in columns.items())),
         )
-        local = rows.withColumns(
+        local = _one_task_per_range(rows).withColumns(
             {name: how.aggregate(how.value).over(within) for name, how in columns.items()}
         )
         merged = {
@@ -106,7 +107,7 @@ def running_smallest(
     )
 
     within = Window.partitionBy(*place).orderBy(*order)
-    local = _with_smallest(rows, within, value, k).withColumn(
+    local = _with_smallest(_one_task_per_range(rows), within, value, k).withColumn(
         "seen", F.count(value).over(_earlier(within))
     )
     both = F.slice(F.sort_array(F.concat("smallest", "_carried.smallest")), 1, k)
@@ -124,7 +125,7 @@ def exact_median(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     placed = placed.select(F.struct(*by).alias("group"), value, "count", "below")
     sizes = placed.groupBy("group").agg((F.sum("count") / 2).alias("half"))
     at_middle = F.col("half").between(F.col("below"), F.col("below") + F.col("count"))
-    middles = placed.join(sizes, "group").where(at_middle)
+    middles = spread_join(placed, sizes, "group", "inner", salt=[value]).where(at_middle)
     return middles.groupBy("group").agg(F.avg(value).alias("median")).select("group.*", "median")
 
 
@@ -134,6 +135,11 @@ def _in_ranges(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]
     return materialize(ranged)
 
 
+def _one_task_per_range(rows: DataFrame) -> DataFrame:
+    """Hashing the range would send several to one task and none to others."""
+    return rows.repartitionById(setting(rows, "spark.sql.shuffle.partitions", 200), _RANGE)
+
+
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 

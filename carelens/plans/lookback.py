@@ -33,13 +33,14 @@ class Lookback:
     def attach(self, rows: DataFrame) -> DataFrame:
         """Repeat each row per date, with ``as_of`` and the first day of each window."""
         calendars = [
-            {"as_of": day, **{f"start_{n}mo": shift_months(day, -n) for n in WINDOW_MONTHS}}
+            [f"DATE '{day}' AS as_of"]
+            + [f"DATE '{shift_months(day, -n)}' AS start_{n}mo" for n in WINDOW_MONTHS]
             for day in sorted(set(self.dates))
         ]
-        fields = [[F.lit(day).alias(name) for name, day in days.items()] for days in calendars]
-        if len(fields) == 1:
-            return rows.select("*", *fields[0])
-        return rows.select("*", F.inline(F.array(*map(F.struct, fields))))
+        if len(calendars) == 1:
+            return rows.selectExpr("*", *calendars[0])
+        structs = ", ".join(f"struct({', '.join(fields)})" for fields in calendars)
+        return rows.selectExpr("*", f"inline(array({structs}))")
 
     def has_happened(self, day: Column) -> Column:
         """Whether something dated ``day`` is visible from the row's ``as_of``."""

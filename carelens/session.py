@@ -19,6 +19,7 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -61,12 +62,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def setting(rows: DataFrame, name: str, default: int) -> int:
+    """A whole-number setting of the session that ``rows`` belong to."""
+    return int(rows.sparkSession.conf.get(name, str(default)))
+
+
 def over_all_tasks(rows: DataFrame, key: str) -> DataFrame:
     """Deal rows to every shuffle partition, ahead of work that costs far more than their bytes.
 
     Adaptive execution sizes tasks by bytes, and would hand such work to too few of them.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+    return rows.repartition(setting(rows, "spark.sql.shuffle.partitions", 200), key)
 
 
 def literal_table(

@@ -10,6 +10,7 @@ import re
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -76,11 +77,16 @@ class StoredTable(_NumberedWrites):
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return any(w.label == _path_safe(label) and self._is_finished(w) for w in self._started())
+        return any(self._is_step(write, label) for write in self._started())
 
     def read(self) -> DataFrame:
         """The rows as of now, unaffected by later writes. A missing table is empty."""
-        return self._overlay(self._layers())
+        return self._overlay(self._layers(self._current()))
+
+    def read_before(self, label: str) -> DataFrame:
+        """The rows as they were before the first write with this label, so a step can be redone."""
+        earlier = takewhile(lambda write: not self._is_step(write, label), self._started())
+        return self._overlay(self._layers(self._in_force(list(earlier))))
 
     def batches(self) -> list[DataFrame]:
         """The rows of each write since the table was last replaced, oldest first."""
@@ -104,7 +110,7 @@ class StoredTable(_NumberedWrites):
         elif sum(write.mode == "upsert" for write in writes) < MAX_PENDING_UPSERTS:
             self._write(self._conform(rows).write, "upsert", label)
         else:
-            self.replace(self._overlay([*self._layers(), self._conform(rows)]), label)
+            self.replace(self._overlay([*self._layers(writes), self._conform(rows)]), label)
 
     def compact(self, max_writes: int) -> None:
         """Rewrite the table as one folder if it has come to consist of more than ``max_writes``."""
@@ -119,17 +125,23 @@ class StoredTable(_NumberedWrites):
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(self.schema.names).to(self.schema)
 
+    def _is_step(self, write: _Write, label: str) -> bool:
+        return write.label == _path_safe(label) and self._is_finished(write)
+
     def _current(self) -> list[_Write]:
+        return self._in_force(self._started())
+
+    def _in_force(self, started: Sequence[_Write]) -> list[_Write]:
+        """The finished writes from the last replacement on."""
         writes = []
-        for write in filter(self._is_finished, reversed(self._started())):
+        for write in filter(self._is_finished, reversed(started)):
             writes.append(write)
             if write.mode == "replace":
                 break
         return writes[::-1]
 
-    def _layers(self) -> list[DataFrame]:
+    def _layers(self, writes: Sequence[_Write]) -> list[DataFrame]:
         """The replaced and appended rows together, followed by the rows of each upsert."""
-        writes = self._current()
         base = self._scan([write.path for write in writes if write.mode != "upsert"])
         return [base, *(self._scan([write.path]) for write in writes if write.mode == "upsert")]
 

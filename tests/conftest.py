@@ -14,12 +14,12 @@ pytest.register_assert_rewrite("tests.comparison")
 def spark(tmp_path_factory):
     """A session in which small tables take the paths that large ones would.
 
-    Partitions are not merged and a key is hot from forty rows on. The time zone has daylight
-    saving, which must not show in any result.
+    Partitions are not merged, a key is hot from forty rows on and a failed task is tried again.
+    The time zone has daylight saving, which must not show in any result.
     """
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -18,3 +18,20 @@ CLINICAL_QUERIES = sorted(STATED & set(JOBS) - {"supplied_vector_search"})
 def test_query_matches_its_sql(spark, request, name, tables):
     folder = request.getfixturevalue(tables)
     assert_matches_sql(JOBS[name](spark, folder), folder, expected_sql(name))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "cohort_features",
+        "lab_quarantine",
+        "misfiled_facts",
+        "stream_flagged_emergency_alerts",
+        "stream_social_flag_state",
+        "stream_utilization_features",
+    ],
+)
+def test_nothing_depends_on_a_side_being_small_enough_to_broadcast(spark, awkward, setting, name):
+    setting("spark.carelens.broadcastRows", "0")
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert_matches_sql(JOBS[name](spark, awkward), awkward, expected_sql(name))

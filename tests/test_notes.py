@@ -1,5 +1,6 @@
 """Encoders, the stored index and the searches that SQL cannot state."""
 
+import itertools
 from collections import defaultdict
 from datetime import datetime
 from types import SimpleNamespace
@@ -10,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from carelens.expected import expected_sql
 from carelens.notes import citations, search
@@ -73,6 +75,23 @@ def test_the_index_keeps_stored_notes_and_adds_only_new_ones(spark, tmp_path, ou
     assert_same_rows(hits.select("note_id", "distance"), [("b", 1.0)])
 
 
+def test_tasks_that_die_midway_store_no_note_twice(spark, awkward, setting):
+    def start():
+        encode, batches = DEFAULT_ENCODER.start(), itertools.count()
+
+        def dying(texts):
+            if next(batches) == 2 and TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("the executor is gone")
+            return encode(texts)
+
+        return dying
+
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    unlucky = SimpleNamespace(name="unlucky", dimension=384, start=start)
+    stored = note_index_job(spark, awkward, encoder=unlucky)
+    assert_matches_sql(stored, awkward, expected_sql("note_index_job"))
+
+
 def test_the_index_refuses_vectors_that_do_not_belong(spark, tmp_path, output):
     folder = notes_folder(tmp_path, ("a", "P", "text"))
     with pytest.raises(Exception, match="3 finite values"):

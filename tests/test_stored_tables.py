@@ -39,6 +39,21 @@ def test_a_table_can_be_replaced_by_rows_read_from_it(table, rows):
     assert earlier.count() == 2
 
 
+def test_a_step_can_be_redone_from_the_rows_it_first_saw(table, rows):
+    table.replace(rows((1, "a")))
+    for _ in range(3):
+        table.replace(table.read_before("add").withColumn("id", F.col("id") + 1), "add")
+        assert_same_rows(table.read(), [(2, "a")])
+
+
+def test_compacting_keeps_the_rows(table, rows):
+    for n in range(3):
+        table.append(rows((n, "a")))
+        table.compact(max_writes=2)
+    assert len(table.batches()) == 1
+    assert_same_rows(table.read().select("id"), zip(range(3)))
+
+
 @pytest.mark.parametrize("write", ["replace", "append", "upsert"])
 def test_a_write_that_stops_leaves_no_trace_and_can_be_repeated(spark, table, rows, write):
     table.replace(rows((-1, "a")))

@@ -84,12 +84,14 @@ def test_the_default_summary_finds_the_key_sentence_anywhere_in_a_note(spark):
     assert_same_rows(summaries, zip(cases.values()))
 
 
-def test_high_risk_patients_are_cited_as_in_a_full_run(spark, small):
-    cited = brute_force.citations(small)
+@pytest.mark.parametrize("tables", ["small", "awkward"])
+def test_high_risk_patients_are_cited_as_in_a_full_run(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    cited = brute_force.citations(folder)
     high_risk = "risk_score > 0.7::DOUBLE AND risk_score <= 1"
     scores = "SELECT patient_id, risk_score FROM patient_risk_scores"
-    members = ask(small, f"{scores} WHERE {high_risk}")
-    rows = cohort_summaries(spark, small).withColumn("summary", F.col("summary") != NO_NOTES)
+    members = ask(folder, f"{scores} WHERE {high_risk}")
+    rows = cohort_summaries(spark, folder).withColumn("summary", F.col("summary") != NO_NOTES)
     assert_same_rows(rows, [(p, s, p in cited, cited.get(p, []), p in cited) for p, s in members])
 
 
