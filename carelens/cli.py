@@ -10,7 +10,7 @@ from typing import get_args, get_origin
 
 from carelens.jobs import assessment, feature_store, loading, risk, summaries
 from carelens.model import baselines, diagnostics, explanation, inputs, segments, validation
-from carelens.notes import citations, index, search
+from carelens.notes import citations, index, patient_summaries, search
 from carelens.plans import (
     clinical,
     labels,
@@ -29,7 +29,7 @@ from carelens.streaming.feeds import Pace
 _MODULES = (
     *(loading, quality, views, labels, feature_store, rule_review),
     *(inputs, risk, explanation, validation, diagnostics, baselines, segments, monitoring),
-    *(index, search, citations, summaries, assessment),
+    *(index, search, citations, patient_summaries, summaries, assessment),
     *(outreach, visits, clinical, sketches),
     *(labs, encounters, versioned, alerts),
 )

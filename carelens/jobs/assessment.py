@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from carelens.defaults import MODEL_VERSION, RUN_TIME, SCORING_DATE, TRAINING_DATE
 from carelens.jobs.risk import risk_model_job, scoring_label
-from carelens.jobs.summaries import NO_NOTES, SummaryRun
+from carelens.jobs.summaries import SummaryRun
 from carelens.notes.encoders import DEFAULT_ENCODER, Encoder
 from carelens.notes.index import NoteIndex
+from carelens.notes.patient_summaries import NO_NOTES
 from carelens.notes.summarizers import Summarizer, key_sentences
 from carelens.session import scratch_folder, side_by_side
 from carelens.sources.records import open_records

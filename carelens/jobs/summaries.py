@@ -1,5 +1,6 @@
 """Summarizing each patient's notes into the append-only summary table."""
 
+import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
@@ -10,19 +11,18 @@ from pyspark.sql import functions as F
 from carelens.defaults import MODEL_VERSION, RUN_TIME
 from carelens.functions.bands import is_high_risk
 from carelens.functions.dates import instant
-from carelens.notes.citations import cited_notes
 from carelens.notes.encoders import DEFAULT_ENCODER, Encoder
 from carelens.notes.index import NoteIndex
+from carelens.notes.patient_summaries import answer_requests, summary_requests
 from carelens.notes.summarizers import Summarizer, key_sentences
 from carelens.operators.joins import Cohort
 from carelens.operators.ranking import first_versions
-from carelens.session import materialize, over_all_tasks, scratch_folder
+from carelens.session import materialize, scratch_folder
 from carelens.sources.records import read_table
 from carelens.sources.schemas import NOTES, SCORES, SUMMARIES
 from carelens.sources.stored import StoredTable, declared_table
 
-# The fixed answer for a patient without indexed notes.
-NO_NOTES = "No clinical notes available for this patient."
+log = logging.getLogger(__name__)
 
 
 def with_is_latest(summaries: DataFrame) -> DataFrame:
@@ -80,28 +80,21 @@ class SummaryRun:
         notes = index.read()
         if isinstance(patients, Cohort):
             notes, patients = patients.restrict(notes), patients.ids
-        due = (
-            patients.select("patient_id")
-            .distinct()
-            .join(self.saved(), "patient_id", "left_anti")
-            .join(cited_notes(notes, index.encoder).hint("merge"), "patient_id", "left")
-            .withColumn("source_note_ids", F.coalesce("source_note_ids", F.array()))
-        )
+        everyone = patients.select("patient_id").distinct()
+        unsaved = everyone.join(self.saved(), "patient_id", "left_anti")
+        due = summary_requests(notes, unsaved, index.encoder)
         if only_changed:
             latest = with_is_latest(self.summaries.read()).where("is_latest")
             latest = latest.select("patient_id", F.col("source_note_ids").alias("cited_before"))
             unchanged = F.equal_null("source_note_ids", "cited_before")
             due = due.join(latest, "patient_id", "left").where(~unchanged)
 
-        answer = summarizer(F.col("notes")).alias("answer")
-        asked = over_all_tasks(due, "patient_id").select("patient_id", "source_note_ids", answer)
         # Stored before it is split in two, so that each request is made once.
-        answered = materialize(asked).select("*", "answer.*").withColumns(self._stamps())
+        answered = materialize(answer_requests(due, summarizer)).withColumns(self._stamps())
         failed = answered.where(F.col("error").isNotNull())
         if failures := failed.count():
             self.failures.append(failed)
-        succeeded = answered.where(F.col("error").isNull())
-        self.summaries.append(succeeded.fillna(NO_NOTES, subset=["summary_text"]))
+        self.summaries.append(answered.where(F.col("error").isNull()))
         return failures
 
     def _stamps(self) -> dict[str, Column]:
@@ -145,7 +138,8 @@ def note_summary_job(
     """Index a folder's notes and append cited summaries; returns the whole summary table."""
     run = SummaryRun(spark, output or scratch_folder(spark), run_time, model_version)
     notes = read_table(spark, folder, NOTES.name)
-    summarize_notes(notes, run, cohort, summarizer, encoder, only_changed)
+    if failures := summarize_notes(notes, run, cohort, summarizer, encoder, only_changed):
+        log.warning("%d summaries failed; see %s and run again", failures, run.failures.folder)
     return run.summaries.read()
 
 

@@ -10,7 +10,8 @@ from carelens.functions.bands import SQL_FUNCTION, register_threshold_band
 from carelens.operators.joins import Cohort
 from carelens.plans.features import feature_rows, recent_emergency_patients, training_rows
 from carelens.plans.lookback import Lookback
-from carelens.sources.records import cohort_records, open_records
+from carelens.sources.records import cohort_records, open_records, read_table
+from carelens.sources.schemas import TABLES
 
 FEATURE_VIEW = "vw_patient_features"
 TRAINING_VIEW = "vw_ml_training_data"
@@ -77,6 +78,14 @@ def register_views(spark: SparkSession, folder: str, as_of: date = TRAINING_DATE
     register_threshold_band(spark)
 
 
+def sql(spark: SparkSession, folder: str, statement: str, as_of: date = TRAINING_DATE) -> DataFrame:
+    """Answer an analyst's SQL over the thirteen tables, the two views and the category function."""
+    for name in TABLES:
+        read_table(spark, folder, name).createOrReplaceTempView(name)
+    register_views(spark, folder, as_of)
+    return spark.sql(statement)
+
+
 def feature_views_report(
     spark: SparkSession, folder: str, as_of: date = TRAINING_DATE
 ) -> DataFrame:

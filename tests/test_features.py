@@ -167,6 +167,11 @@ def test_views_are_offered_by_name(spark, clinic):
     assert_same_rows(spark.sql(positives), [("bo",)])
 
 
+def test_sql_can_join_the_views_to_the_tables(spark, clinic):
+    visits = "SELECT encounter_id FROM vw_patient_features JOIN encounters USING (patient_id)"
+    assert_same_rows(views.sql(spark, clinic, f"{visits} WHERE age > 60"), [("v5",)])
+
+
 def test_the_category_rules_differ_only_at_the_edges(spark):
     low, medium, high = bands.LOW_RISK, bands.MED_RISK, bands.HIGH_RISK
     expected = [

@@ -25,7 +25,8 @@ def plan_of(capsys):
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_no_report_pairs_all_rows_or_calls_python_per_row(spark, tiny, plan_of, name):
-    plan = plan_of(JOBS[name](spark, tiny))
+    required = {"sql": ["SELECT * FROM vw_ml_training_data"], "patient_summary": ["someone"]}
+    plan = plan_of(JOBS[name](spark, tiny, *required.get(name, [])))
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
 
 

@@ -9,9 +9,9 @@ import pytest
 from carelens.defaults import SCORING_DATE
 from carelens.jobs import assessment, risk
 from carelens.jobs.scores import merge_scores, publish_scores
-from carelens.jobs.summaries import NO_NOTES
 from carelens.model.forest import RiskModel
 from carelens.model.inputs import feature_matrix, input_names
+from carelens.notes.patient_summaries import NO_NOTES
 from carelens.notes.summarizers import model_summarizer
 from carelens.plans.labels import LABEL
 from carelens.session import literal_table

@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from carelens.jobs.summaries import (
-    NO_NOTES,
     SummaryRun,
     cohort_summaries,
     note_summary_job,
     summarize_notes,
     with_is_latest,
 )
+from carelens.notes.index import NoteIndex
+from carelens.notes.patient_summaries import NO_NOTES, patient_summary
 from carelens.notes.summarizers import NO_TEXT, key_sentences, model_summarizer
 from carelens.session import literal_table
 from carelens.sources.schemas import NOTES
@@ -105,6 +106,13 @@ def test_only_cohort_members_with_notes_are_asked_about(spark, notes, tmp_path,
     assert model.asked() == ["ann"]
 
 
+def test_one_patient_is_summarized_from_the_stored_index(spark, notes, output):
+    NoteIndex(spark, output).add(notes("ann-1", "bo-1"))
+    assert_same_rows(patient_summary(spark, output, "bo"), [("bo", "<bo-1>", ["bo-1"], None)])
+    assert_same_rows(patient_summary(spark, output, ""), [("", NO_NOTES, [], None)])
+    assert not SummaryRun(spark, output, MONDAY).summaries.exists()
+
+
 def test_a_restart_redoes_only_the_failed_patients(spark, notes, tmp_path, output):
     run, all_notes = SummaryRun(spark, output, MONDAY), notes("ann-1", "bo-1", "cy-1")
     flaky, sound = RecordingModel(tmp_path, failing=["bo"]), RecordingModel(tmp_path)
