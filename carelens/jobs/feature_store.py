@@ -42,7 +42,7 @@ def refresh_feature_table(
     """Rebuild the stored rows of the patients with a fact loaded at or after ``loaded_since``.
 
     Their rows are recomputed from all their facts and marked ``refreshed``; nobody else's row is
-    computed or written. Edits to patients or rules need a new ``build_feature_table``.
+    built or written. Edits to patients or rules need a new ``build_feature_table``.
     """
     is_new = F.col("created_at") >= instant(loaded_since)
     arrivals = (records[table.name].where(is_new).select("patient_id") for table in FACT_TABLES)

@@ -169,9 +169,12 @@ def monthly_rescoring(
     if not pending:
         return history.read()
 
-    model = load_or_train(records, output, training_date)
     lookback = Lookback(pending, point_in_time=True)
-    features = materialize(over_all_tasks(feature_rows(records, lookback), "patient_id"))
+    preparations = [
+        lambda: load_or_train(records, output, training_date),
+        lambda: materialize(over_all_tasks(feature_rows(records, lookback), "patient_id")),
+    ]
+    model, features = side_by_side(spark, call, preparations)
     for day in pending:
         rows = with_earlier_score(features.where(F.col("as_of") == day), table.read(), lookback)
         follows_a_run = F.lit(any(earlier < day for earlier in history.dates()))

@@ -79,7 +79,7 @@ class SummaryRun:
         """
         notes = index.read()
         if isinstance(patients, Cohort):
-            notes, patients = patients.restrict(notes), patients.ids
+            notes, patients = patients.prefilter(notes), patients.ids
         everyone = patients.select("patient_id").distinct()
         unsaved = everyone.join(self.saved(), "patient_id", "left_anti")
         due = summary_requests(notes, unsaved, index.encoder)

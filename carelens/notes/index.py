@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from carelens.functions.dates import timestamp_text
 from carelens.notes.encoders import DEFAULT_ENCODER, Encoder, with_embedding
-from carelens.operators.joins import spread_join
+from carelens.operators.joins import KeySet, spread_join
 from carelens.operators.ordered import running, total
 from carelens.operators.ranking import first_versions
 from carelens.session import scratch_folder
@@ -51,8 +51,14 @@ class NoteIndex:
 
     def add(self, notes: DataFrame, label: str | None = None) -> None:
         """Embed and append the notes whose ids are new. Corrections of stored notes are ignored."""
-        unseen = notes.join(self.read().select("note_id"), "note_id", "left_anti")
-        self.table.append(self.embedded(first_versions(unseen, "note_id")), label)
+        if self.table.exists():
+            # The ids are compared first, so that a small increment shuffles no stored note's text.
+            ids = notes.select("note_id").distinct()
+            new = KeySet(ids.join(self.read(), "note_id", "left_anti"))
+            unseen = new.restrict(first_versions(new.prefilter(notes), "note_id"))
+        else:
+            unseen = first_versions(notes, "note_id")
+        self.table.append(self.embedded(unseen), label)
 
 
 def newest_first(notes: DataFrame) -> DataFrame:

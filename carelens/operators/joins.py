@@ -50,22 +50,29 @@ class KeySet:
 
     def __init__(self, ids: DataFrame):
         self.ids = materialize(ids)
-        self.size = self.ids.count()
+        self._is_small = self.ids.count() <= setting(ids, BROADCAST_ROWS_SETTING, BROADCAST_ROWS)
 
     def restrict(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key is in the set, from a table whose first column is its own id."""
-        return self._join(rows, self.ids, "left_semi", rows.columns[:1]).select(rows.columns)
+        """The rows whose key is in the set."""
+        return self._join(rows, self.ids, "left_semi").select(rows.columns)
+
+    def prefilter(self, rows: DataFrame) -> DataFrame:
+        """``restrict`` if that takes no shuffle, and otherwise all rows.
+
+        For work that reduces the rows to one per key and only then needs the exact answer.
+        """
+        return self.restrict(rows) if self._is_small else rows
 
     def mark(self, rows: DataFrame, name: str) -> DataFrame:
         """All rows, with a column that is true where the key is in the set and otherwise null."""
         marked = self.ids.withColumn(name, F.lit(True))
-        return self._join(rows, marked, "left", rows.columns).select(*rows.columns, name)
+        return self._join(rows, marked, "left").select(*rows.columns, name)
 
-    def _join(self, rows: DataFrame, keys: DataFrame, how: str, salt: list[str]) -> DataFrame:
+    def _join(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         [key] = self.ids.columns
-        if self.size <= setting(rows, BROADCAST_ROWS_SETTING, BROADCAST_ROWS):
+        if self._is_small:
             return rows.join(F.broadcast(keys), key, how)
-        return spread_join(rows, keys, key, how, salt=salt)
+        return spread_join(rows, keys, key, how, salt=rows.columns)
 
 
 class Cohort(KeySet):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from carelens.operators.joins import spread_join
 from carelens.operators.ranking import top_per_group
-from carelens.session import materialize, setting
+from carelens.session import materialize, shuffle_partitions
 
 _RANGE = "_range"
 
@@ -54,7 +54,7 @@ def running(
     aggregates and may use the columns of the passes before it.
     """
     rows = _in_ranges(rows, by, order)
-    within = _earlier(Window.partitionBy(_RANGE, *by).orderBy(*order))
+    within = _earlier(Window.partitionBy(*by, _RANGE).orderBy(*order))
     across = _earlier(Window.partitionBy(*by).orderBy(_RANGE))
     for columns in passes:
         per_range = rows.groupBy(_RANGE, *by).agg(
@@ -88,8 +88,8 @@ def running_smallest(
 
     Rows whose ``value`` is null contribute nothing, so they can serve as probes.
     """
-    rows = _in_ranges(rows, by, order)
-    place = [_RANGE, *by]
+    rows = _in_ranges(rows, by, order, shuffle_partitions(rows))
+    place = [*by, _RANGE]
 
     # Only a group that ends a range can reach into the next, and there is one such per range.
     last_groups = rows.groupBy(_RANGE).agg(F.max(F.struct(*by)).alias("_last")).select("_last")
@@ -129,15 +129,18 @@ def exact_median(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     return middles.groupBy("group").agg(F.avg(value).alias("median")).select("group.*", "median")
 
 
-def _in_ranges(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def _in_ranges(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], ranges: int | None = None
+) -> DataFrame:
     """Range bounds come from a sample, so the cut is stored for all later steps to agree on."""
-    ranged = rows.repartitionByRange(*by, *order).withColumn(_RANGE, F.spark_partition_id())
-    return materialize(ranged)
+    keys = [*by, *order]
+    ranged = rows.repartitionByRange(ranges, *keys) if ranges else rows.repartitionByRange(*keys)
+    return materialize(ranged.withColumn(_RANGE, F.spark_partition_id()))
 
 
 def _one_task_per_range(rows: DataFrame) -> DataFrame:
     """Hashing the range would send several to one task and none to others."""
-    return rows.repartitionById(setting(rows, "spark.sql.shuffle.partitions", 200), _RANGE)
+    return rows.repartitionById(shuffle_partitions(rows), _RANGE)
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:

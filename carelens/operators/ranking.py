@@ -29,21 +29,23 @@ def first_per_group(
     return top_per_group(rows, by, order, 1, rank="_rank").drop("_rank")
 
 
-def version_order(columns: Sequence[str], key: str) -> list[str]:
+def _one_version(rows: DataFrame, key: str, direction: Callable[[str], Column]) -> DataFrame:
     """Versions compare by load time, then by content, so arrival order never picks the winner."""
-    return ["created_at", *(name for name in columns if name not in (key, "created_at"))]
+    content = [name for name in rows.columns if name not in (key, "created_at")]
+    order = [direction(name) for name in ("created_at", *content)]
+    # Ids tend to begin alike, and sort much faster behind their hash.
+    hashed = rows.withColumn("_hash", F.hash(key))
+    return first_per_group(hashed, ["_hash", key], order).drop("_hash")
 
 
 def latest_versions(rows: DataFrame, key: str) -> DataFrame:
     """The greatest version of each key, whole and unchanged. A null loses to any value."""
-    order = [F.desc_nulls_last(name) for name in version_order(rows.columns, key)]
-    return first_per_group(rows, [key], order)
+    return _one_version(rows, key, F.desc_nulls_last)
 
 
 def first_versions(rows: DataFrame, key: str) -> DataFrame:
     """The least version of each key, whole and unchanged. A null loses to any value."""
-    order = [F.asc_nulls_last(name) for name in version_order(rows.columns, key)]
-    return first_per_group(rows, [key], order)
+    return _one_version(rows, key, F.asc_nulls_last)
 
 
 def superseding_versions(

@@ -67,12 +67,17 @@ def setting(rows: DataFrame, name: str, default: int) -> int:
     return int(rows.sparkSession.conf.get(name, str(default)))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session allows a shuffle."""
+    return setting(rows, "spark.sql.shuffle.partitions", 200)
+
+
 def over_all_tasks(rows: DataFrame, key: str) -> DataFrame:
     """Deal rows to every shuffle partition, ahead of work that costs far more than their bytes.
 
     Adaptive execution sizes tasks by bytes, and would hand such work to too few of them.
     """
-    return rows.repartition(setting(rows, "spark.sql.shuffle.partitions", 200), key)
+    return rows.repartition(shuffle_partitions(rows), key)
 
 
 def literal_table(

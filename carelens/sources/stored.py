@@ -146,7 +146,7 @@ class StoredTable(_NumberedWrites):
         return [base, *(self._scan([write.path]) for write in writes if write.mode == "upsert")]
 
     def _overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
-        """Each key's row from the last layer that has it. The large first layer is not sorted."""
+        """Each key's row from the last layer that has it; the large first one is only filtered."""
         base, *changes = layers
         if not changes:
             return base

@@ -6,6 +6,7 @@ each counted id is one small entry of deduplication state, and the totals add up
 
 from collections import ChainMap
 from datetime import date
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +14,13 @@ from pyspark.sql import functions as F
 from carelens.defaults import SCORING_DATE, TRAINING_DATE
 from carelens.functions.dates import day_of
 from carelens.functions.numbers import indicator
-from carelens.jobs.risk import load_or_train, model_folder, score_patients
+from carelens.jobs.risk import load_or_train, model_folder
 from carelens.model.forest import RiskModel
-from carelens.model.inputs import matrix_rows, zero_filled
+from carelens.model.inputs import stored_matrices, zero_filled
 from carelens.plans.features import VISIT_COUNTS, marked_encounters, utilization_totals
 from carelens.plans.labels import LABEL, outcome_visits, within_horizon
 from carelens.plans.lookback import Lookback
-from carelens.session import materialize, scratch_folder
+from carelens.session import over_all_tasks, scratch_folder, side_by_side
 from carelens.sources.records import Records, open_records
 from carelens.sources.schemas import ENCOUNTERS
 from carelens.sources.stored import StoredTable
@@ -95,20 +96,16 @@ def running_outcomes(records: Records, scores: DataFrame) -> DataFrame:
 
 
 def rescore_on_arrival(
-    spark: SparkSession,
-    folder: str,
-    output: str,
-    as_of: date = SCORING_DATE,
-    pace: Pace = Pace(),
+    records: Records, inputs: DataFrame, output: str, as_of: date, pace: Pace
 ) -> DataFrame:
     """Score patients with the model saved under ``output`` whenever their encounters arrive.
 
-    The inputs from the other tables are computed once, when the job starts.
+    ``inputs`` is the stored matrix of that date, whose encounter features the stream replaces.
     """
+    spark = inputs.sparkSession
     model = RiskModel.load(spark, model_folder(output))
-    live = running_utilization(_with_encounter_feed(spark, folder, pace), as_of, point_in_time=True)
-    inputs = matrix_rows(open_records(spark, folder), [as_of])
-    fixed = materialize(inputs.drop(LABEL, *live.columns[1:]))
+    live = running_utilization(records, as_of, point_in_time=True)
+    fixed = inputs.drop(*live.columns[1:])
     schema = (
         "patient_id string, encounters_12mo bigint, homeless_facility_visits_12mo bigint, "
         "risk_score double, risk_category string"
@@ -116,7 +113,8 @@ def rescore_on_arrival(
     table = StoredTable(spark, f"{output}/live_risk_scores", schema, key=["patient_id"])
 
     def rescore(changed):
-        table.upsert(model.score(zero_filled(changed).join(fixed, "patient_id")))
+        current = fixed.join(zero_filled(changed), "patient_id")
+        table.upsert(model.score(over_all_tasks(current, "patient_id")))
 
     return for_each_change(live, rescore, table, pace)
 
@@ -173,8 +171,12 @@ def stream_risk_scoring(
     """
     output = output or scratch_folder(spark)
     records = open_records(spark, folder)
-    model = load_or_train(records, output, training_date)
-    live = rescore_on_arrival(spark, folder, output, scoring_date, pace)
-    batch = score_patients(model, records, scoring_date)
-    batch = batch.select("patient_id", F.col("risk_score").alias("batch_score"))
+    preparations = [
+        lambda: load_or_train(records, output, training_date),
+        lambda: stored_matrices(records, scoring_date),
+    ]
+    model, [inputs] = side_by_side(spark, call, preparations)
+    streaming = _with_encounter_feed(spark, folder, pace)
+    live = rescore_on_arrival(streaming, inputs, output, scoring_date, pace)
+    batch = model.score(inputs).select("patient_id", F.col("risk_score").alias("batch_score"))
     return live.join(batch, "patient_id")

@@ -20,7 +20,9 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for path in Path(folder).glob("*.parquet"):
         source = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{source}')")
+        # Parquet's statistics leave out NaN, so DuckDB must not decide a filter from them.
+        scan = f"read_parquet('{source}', can_have_nan = true)"
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM {scan}")
     return connection
 
 

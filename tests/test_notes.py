@@ -64,7 +64,9 @@ def test_a_callers_model_retrieves_by_meaning(spark, tmp_path, output):
     assert search.note_search(spark, folder, "homeless", 1).first().note_id == "a"
 
 
-def test_the_index_keeps_stored_notes_and_adds_only_new_ones(spark, tmp_path, output):
+@pytest.mark.parametrize("broadcast_rows", ["100", "0"])
+def test_the_index_adds_only_new_notes(spark, tmp_path, output, setting, broadcast_rows):
+    setting("spark.carelens.broadcastRows", broadcast_rows)
     first = notes_folder(tmp_path / "1", ("a", "P", "original"))
     second = notes_folder(tmp_path / "2", ("a", "Q", "addendum"), ("b", "Q", None))
     for folder in (first, second, second):
