@@ -1,4 +1,6 @@
-"""Conversions between Arrow array columns and NumPy matrices, for use inside tasks."""
+"""Arrow array columns as NumPy matrices, for use inside tasks."""
+
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -14,3 +16,14 @@ def to_arrays(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as a column of arrays."""
     rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def row_lengths(matrix: np.ndarray) -> np.ndarray:
+    """Row lengths, with 1 for a zero row so that its cosine with anything is 0."""
+    lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
+    return np.where(lengths == 0, 1.0, lengths)
+
+
+def in_parts(matrix: np.ndarray) -> list[np.ndarray]:
+    """Slices small enough that their product with a block stays a few megabytes."""
+    return np.array_split(matrix, math.ceil(len(matrix) / 256))

@@ -19,8 +19,9 @@ from carelens.functions.vectors import (
 )
 from carelens.notes.encoders import DEFAULT_ENCODER, Encoder, encode_query, with_embedding
 from carelens.notes.index import METADATA_COLUMNS, NoteIndex, embed_notes, with_date_as_text
+from carelens.operators.cells import approximate_nearest
 from carelens.operators.joins import spread_join
-from carelens.operators.neighbors import approximate_nearest, nearest, without_surplus_copies
+from carelens.operators.neighbors import nearest, without_surplus_copies
 from carelens.operators.ranking import top_per_group
 from carelens.session import materialize
 from carelens.sources.records import read_table

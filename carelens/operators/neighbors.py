@@ -6,27 +6,20 @@ of queries by a block of items and emits only each query's best ``k``, and Spark
 Equal distances go to the smaller ``item_id``.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelens.functions.matrices import to_arrays, to_matrix
-from carelens.functions.vectors import DISTANCE_DECIMALS, vector_sum
+from carelens.functions.matrices import in_parts, row_lengths, to_matrix
+from carelens.functions.vectors import DISTANCE_DECIMALS
 from carelens.operators.ranking import top_per_group
 from carelens.session import materialize, setting
 
 # The most vectors of either side that one task compares, and so the most that are broadcast.
 BLOCK_ROWS_SETTING, BLOCK_ROWS = "spark.carelens.vectorBlockRows", 8_192
 
-MAX_CELLS = 16_384
-TRAINING_ROWS_PER_CELL = 64
-CENTROID_PASSES = 2
-CALIBRATION_QUERIES = 128
-
 
 def nearest(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
     """The exact ``k`` nearest items of each query, with ``distance`` and ``rank``.
@@ -36,36 +29,9 @@ def nearest(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
     """
     queries = materialize(queries)
     if not 0 < queries.count() <= _block_rows(queries):
-        everywhere = queries.withColumn("cells", F.array(F.lit(0)))
-        return _search_cells(everywhere, materialize(items.withColumn("cell", F.lit(0))), k)
-    return _search_block(queries.toArrow(), queries, items, k)
-
-
-def approximate_nearest(
-    queries: DataFrame, items: DataFrame, k: int, recall: float, slack: float = 1.0
-) -> DataFrame:
-    """``k`` near items of each query at their true distances, from an inverted-file index.
-
-    Items are divided into about ``sqrt(n)`` cells around centroids, and a query searches its
-    nearest cells in full. How many is measured rather than guessed: enough that, for a sample of
-    queries searched exactly, a share ``recall`` of the hits lie within ``slack`` times the true
-    ``k``-th distance.
-    """
-    queries, items = materialize(queries), materialize(items)
-    size = items.count()
-    sample = _first_by_hash(queries, "query_id", CALIBRATION_QUERIES)
-    if not size or not len(sample):
-        return nearest(queries, items, k)
-
-    centroids = _centroids(items, size)
-    items = materialize(items.withColumn("cell", _nearest_cells(items, centroids, 1)[0]))
-    exact = _search_block(sample, queries, items.select("item_id", "cell", "vector"), 10 * k)
-    probes = _probes_needed(sample, exact.toArrow(), centroids, k, recall, slack)
-
-    # Any k occupied cells hold k items between them, so no query comes back short.
-    empty_cells = len(centroids) - items.select("cell").distinct().count()
-    cells = _nearest_cells(queries, centroids, max(probes, k + empty_cells))
-    return _search_cells(materialize(queries.withColumn("cells", cells)), items, k)
+        everywhere = queries.withColumn("_cells", F.array(F.lit(0)))
+        return search_cells(everywhere, materialize(items.withColumn("_cell", F.lit(0))), k)
+    return _search_in_place(queries, items, k)
 
 
 def without_surplus_copies(items: DataFrame, k: int) -> DataFrame:
@@ -88,42 +54,15 @@ def _hit_schema(queries: DataFrame, items: DataFrame) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in [*columns, ("distance", "double")])
 
 
-def _lengths(matrix: np.ndarray) -> np.ndarray:
-    """Row lengths, with 1 for a zero row so that its cosine with anything is 0."""
-    lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
-    return np.where(lengths == 0, 1.0, lengths)
-
-
-def _directions(vectors: pa.Array) -> np.ndarray:
-    matrix = to_matrix(vectors, np.float32)
-    return matrix / _lengths(matrix)[:, None]
-
-
-def _in_parts(matrix: np.ndarray) -> list[np.ndarray]:
-    """Slices small enough that their product with a block stays a few megabytes."""
-    return np.array_split(matrix, math.ceil(len(matrix) / 256))
-
-
-def _closest(points: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
-    """The positions of each point's ``count`` nearest centroids."""
-
-    def best(cosines):
-        if count == 1:
-            return cosines.argmax(axis=1, keepdims=True)
-        return np.argpartition(-cosines, count - 1)[:, :count]
-
-    return np.concatenate([best(part @ centroids.T) for part in _in_parts(points)])
-
-
 def _best_hits(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
     """Each query's ``k`` nearest among one block of items."""
     by_id = np.asarray(pc.sort_indices(items["item_id"]))
     asked, stored = to_matrix(queries["vector"]), to_matrix(items["vector"].take(by_id))
-    stored_lengths, k = _lengths(stored), min(k, len(stored))
+    stored_lengths, k = row_lengths(stored), min(k, len(stored))
     scale = 10.0**DISTANCE_DECIMALS
     best = []
-    for part in _in_parts(asked):
-        cosines = part @ stored.T / np.outer(_lengths(part), stored_lengths)
+    for part in in_parts(asked):
+        cosines = part @ stored.T / np.outer(row_lengths(part), stored_lengths)
         # One whole number orders by rounded distance first and by id second.
         keys = np.floor((1 - cosines) * scale + 0.5) * len(stored) + np.arange(len(stored))
         best.append(np.partition(keys, k - 1)[:, :k])
@@ -137,9 +76,9 @@ def _merge(hits: DataFrame, k: int) -> DataFrame:
     return top_per_group(hits, ["query_id"], ["distance", "item_id"], k)
 
 
-def _search_block(block: pa.Table, queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
-    """Compare all items, where they lie, with one block taken from ``queries``."""
-    shared = items.sparkSession.sparkContext.broadcast(block)
+def _search_in_place(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
+    """Compare all items, where they lie, with one block of queries."""
+    shared = items.sparkSession.sparkContext.broadcast(queries.toArrow())
 
     def search(batches):
         for batch in filter(len, batches):
@@ -148,24 +87,24 @@ def _search_block(block: pa.Table, queries: DataFrame, items: DataFrame, k: int)
     return _merge(items.mapInArrow(search, _hit_schema(queries, items)), k)
 
 
-def _search_cells(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
-    """Compare each query with all items of its ``cells``, cutting crowded cells into blocks."""
-    queries = queries.select("query_id", "vector", F.explode("cells").alias("cell"))
-    item_columns = items.drop("cell").columns
+def search_cells(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
+    """Compare each query with the items whose ``_cell`` is among its ``_cells``, in blocks."""
+    queries = queries.select("query_id", "vector", F.explode("_cells").alias("_cell"))
+    item_columns = items.drop("_cell").columns
 
     def blocks(side, name):
-        return side.groupBy("cell").agg(F.ceil(F.count("*") / _block_rows(side)).alias(name))
+        return side.groupBy("_cell").agg(F.ceil(F.count("*") / _block_rows(side)).alias(name))
 
-    # One row per cell, so at most MAX_CELLS.
-    layout = materialize(blocks(queries, "query_blocks").join(blocks(items, "item_blocks"), "cell"))
+    # One row per cell, and an index has a bounded number of cells.
+    layout = materialize(blocks(queries, "query_blocks").join(blocks(items, "item_blocks"), "_cell"))
 
     def tiled(side, own, other):
         own_block = F.pmod(F.xxhash64(f"{own}_id"), F.col(f"{own}_blocks"))
         every_block = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1))
         return (
-            side.join(F.broadcast(layout), "cell")
+            side.join(F.broadcast(layout), "_cell")
             .select(*side.columns, own_block.alias(own), every_block.alias(other))
-            .groupBy("cell", "query", "item")
+            .groupBy("_cell", "query", "item")
         )
 
     schema = _hit_schema(queries, items.select(item_columns))
@@ -177,62 +116,3 @@ def _search_cells(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
 
     tiles = tiled(queries, "query", "item").cogroup(tiled(items, "item", "query"))
     return _merge(tiles.applyInArrow(search, schema), k)
-
-
-def _first_by_hash(rows: DataFrame, key: str, count: int) -> pa.Table:
-    """A repeatable sample of at most ``count`` rows."""
-    return rows.orderBy(F.xxhash64(key), key).limit(count).toArrow()
-
-
-def _centroids(items: DataFrame, size: int) -> np.ndarray:
-    """Unit centroids from a few passes of spherical k-means; each pass is one Spark aggregate."""
-    cells = min(math.isqrt(size), MAX_CELLS)
-    share = min(1.0, cells * TRAINING_ROWS_PER_CELL / size)
-    training = materialize(items.select("item_id", "vector").sample(share, seed=0))
-    centroids = _directions(_first_by_hash(training, "item_id", cells)["vector"])
-    for _ in range(CENTROID_PASSES):
-        centroids = _recentred(training, centroids)
-    return centroids
-
-
-def _recentred(training: DataFrame, centroids: np.ndarray) -> np.ndarray:
-    shared = training.sparkSession.sparkContext.broadcast(centroids)
-
-    def cell_sums(batches):
-        for batch in filter(len, batches):
-            points = _directions(batch["vector"])
-            assigned = _closest(points, shared.value, 1).ravel()
-            order = assigned.argsort(kind="stable")
-            cells, starts = np.unique(assigned[order], return_index=True)
-            sums = to_arrays(np.add.reduceat(points[order], starts))
-            yield pa.record_batch({"cell": cells, "vector": sums})
-
-    partial = training.mapInArrow(cell_sums, "cell long, vector array<float>")
-    sums = partial.groupBy("cell").agg(vector_sum(F.col("vector")).alias("vector"))
-    return _directions(sums.toArrow().sort_by("cell")["vector"])
-
-
-def _nearest_cells(rows: DataFrame, centroids: np.ndarray, count: int) -> Column:
-    """The ``count`` cells nearest to the ``vector`` of each row."""
-    shared = rows.sparkSession.sparkContext.broadcast(centroids)
-    count = min(count, len(centroids))
-
-    @F.arrow_udf("array<int>")
-    def nearest_cells(vectors: pa.Array) -> pa.Array:
-        return to_arrays(_closest(_directions(vectors), shared.value, count).astype(np.int32))
-
-    return nearest_cells("vector")
-
-
-def _probes_needed(
-    sample: pa.Table, exact: pa.Table, centroids: np.ndarray, k: int, recall: float, slack: float
-) -> int:
-    """How many cells the sample's queries must search to find a share ``recall`` of good hits."""
-    depth_of_cell = np.argsort(-to_matrix(sample["vector"]) @ centroids.T).argsort()
-    hits = exact.select(["cell", "rank", "distance"]).to_pandas()
-    hits["query"] = pc.index_in(exact["query_id"], sample["query_id"]).to_numpy()
-    hits["depth"] = depth_of_cell[hits["query"], hits["cell"]]
-    reach = hits[hits["rank"] <= k].groupby("query")["distance"].max() * slack
-    good = hits[hits["distance"] <= hits["query"].map(reach)]
-    found_first = good.sort_values("depth").groupby("query").head(k)
-    return int(found_first["depth"].quantile(recall, interpolation="higher")) + 1

@@ -1,6 +1,6 @@
 """Estimates from fixed-size sketches, for questions whose exact answer needs a full shuffle."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelens.functions.dates import day_of
@@ -14,6 +14,11 @@ QUANTILE_ACCURACY = 2_500
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
 
+def _estimate(sketch: Column) -> Column:
+    """An unmerged sketch's estimate depends on the order of its rows; a merged one's does not."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def patients_served(encounters: DataFrame) -> DataFrame:
     """Per facility and month, the estimated distinct patients of that month and the last twelve.
 
@@ -33,8 +38,8 @@ def patients_served(encounters: DataFrame) -> DataFrame:
         "facility_name",
         "admit_month",
         "encounter_rows",
-        F.hll_sketch_estimate("sketch").alias("patients_month"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(last_year)).alias("patients_12mo"),
+        _estimate(F.col("sketch")).alias("patients_month"),
+        _estimate(F.hll_union_agg("sketch").over(last_year)).alias("patients_12mo"),
     )
 
 

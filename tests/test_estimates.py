@@ -8,8 +8,6 @@ from carelens.plans import sketches
 from carelens.plans.monitoring import score_recalibration
 from tests.comparison import ask, assert_same_rows
 
-pytestmark = pytest.mark.parametrize("tables", ["large", "awkward", "empty"])
-
 SERVED_EXACTLY = """
     WITH visits AS (
         SELECT facility_name, date_trunc('month', admit_date)::DATE AS month, patient_id
@@ -28,9 +26,9 @@ SORTED_VALUES = """
 """
 
 
-@pytest.fixture
-def folder(request, tables):
-    return request.getfixturevalue(tables)
+@pytest.fixture(params=["large", "awkward", "empty"])
+def folder(request):
+    return request.getfixturevalue(request.param)
 
 
 def test_patients_served_is_within_five_percent(spark, folder):
@@ -43,6 +41,31 @@ def test_patients_served_is_within_five_percent(spark, folder):
         assert estimated[key][1:] == pytest.approx(patients, rel=0.05, abs=2)
 
 
+@pytest.mark.parametrize("patients", [500, 2_000, 50_000])
+def test_estimates_depend_neither_on_repeats_nor_on_order(spark, patients):
+    visits = spark.range(0, 2 * patients, numPartitions=1).selectExpr(
+        f"string(id % {patients}) AS patient_id",
+        "'General' AS facility_name",
+        "make_timestamp_ntz(2024, int(id % 3) + 1, 1, 0, 0, 0) AS admit_date",
+    )
+    once, twice = (
+        sketches.patients_served(rows).drop("encounter_rows").collect()
+        for rows in (visits, visits.union(visits).repartition(5))
+    )
+    assert max(row.patients_12mo for row in once) == pytest.approx(patients, rel=0.05)
+    assert_same_rows(twice, once)
+
+
+def test_quantiles_stay_accurate_when_many_partitions_are_merged(spark):
+    size = 400_000
+    labs = spark.range(1, size + 1).repartition(60).selectExpr(
+        "double(id) AS lab_value", "'BP' AS lab_type", "'mmHg' AS lab_unit", "true AS is_abnormal"
+    )
+    row = sketches.lab_value_ranges(labs).first()
+    for name, quantile in sketches.QUANTILES.items():
+        assert row[name] == pytest.approx(quantile * size, abs=0.001 * size)
+
+
 def test_lab_quantiles_are_within_a_thousandth_of_their_rank(spark, folder):
     exact = {row[:3]: row[3] for row in ask(folder, SORTED_VALUES)}
     rows = sketches.approx_lab_quantiles(spark, folder).collect()

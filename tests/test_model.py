@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carelens.defaults import SCORING_DATE, TRAINING_DATE
+from carelens.expected import expand_sql
 from carelens.model import baselines, explanation, segments, validation
 from carelens.model.forest import ForestSettings, NotTrainedError, RiskModel
 from carelens.model.inputs import Scaling, input_names, stored_matrices
@@ -12,7 +13,7 @@ from carelens.plans.labels import LABEL
 from carelens.session import literal_table
 from carelens.sources.records import open_records
 from tests import brute_force
-from tests.comparison import assert_same_rows
+from tests.comparison import ask, assert_same_rows
 
 FEW_TREES = ForestSettings(trees=5)
 
@@ -178,6 +179,36 @@ def test_segments_are_tight_and_truly_measured(matrix):
     assert rows.squared_distance.sum() <= 1.2 * min(map(local_optimum, range(50)))
 
 
+def test_text_inputs_are_the_direction_of_last_years_notes(spark, awkward):
+    last_year = "note_date >= DATE '2023-05-31' AND note_date < DATE '2024-05-31'"
+    notes = expand_sql("WITH ${indexed_notes} SELECT patient_id, note_text FROM kept_notes")
+    notes = ask(awkward, f"{notes} WHERE {last_year}")
+    rows = baselines.text_examples(open_records(spark, awkward), [TRAINING_DATE]).collect()
+    assert len(rows) == len(ask(awkward, "SELECT * FROM patients"))
+    for row in rows:
+        own = [brute_force.word_vector(text) for owner, text in notes if owner == row.patient_id]
+        total = sum(own, np.zeros(384))
+        assert row.notes_used == len(own)
+        assert row.features.toArray() == pytest.approx(total / (np.linalg.norm(total) or 1))
+
+
+@pytest.mark.parametrize(
+    ("job", "rows"),
+    [
+        (explanation.feature_importance, 22),
+        (explanation.patient_top_factors, 3 * 40),
+        (validation.out_of_time_validation, 2),
+        (validation.forest_grid_search, 4),
+        (baselines.logistic_risk_baseline, 23),
+        (baselines.note_text_risk_model, 40),
+        (segments.patient_segments, 40),
+    ],
+)
+def test_model_reports_give_whole_results_on_awkward_rows(spark, awkward, job, rows):
+    report = job(spark, awkward).drop("precision").toPandas()
+    assert len(report) == rows and report.notna().all(axis=None)
+
+
 def test_note_content_predicts_the_later_label(spark, large, matrices):
     rows = baselines.note_text_risk_model(spark, large).join(matrices[1], "patient_id").toPandas()
     assert len(rows) == matrices[1].count() and rows.text_risk_score.between(0, 1).all()

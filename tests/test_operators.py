@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from carelens.functions.vectors import vector_sum
 from carelens.operators import metrics, neighbors
+from carelens.operators.cells import CellIndex, approximate_nearest
 from carelens.operators.isotonic import with_isotonic_fit
 from carelens.operators.joins import Cohort, spread_join
 from carelens.operators.ordered import (
@@ -162,9 +163,17 @@ def test_exact_neighbors(spark, setting, vectors, block_rows):
 def test_approximate_neighbors_are_complete_and_truly_measured(spark, setting, vectors, items):
     setting("spark.carelens.vectorBlockRows", "16")
     tables = vector_tables(spark, vectors[0], vectors[1][:items])
-    hits = neighbors.approximate_nearest(*tables, 5, recall=0.9).collect()
+    hits = approximate_nearest(*tables, 5, recall=0.9).collect()
     true = brute_force.distances(vectors[0], vectors[1][:items])
     assert len(hits) == len({hit[:2] for hit in hits}) == 40 * min(5, items)
     assert all(hit.distance == pytest.approx(true[hit[:2]], abs=1e-12) for hit in hits)
     good = [true[hit[:2]] <= np.sort(true[hit.query_id])[:5].max() for hit in hits]
     assert sum(good) >= 0.9 * len(hits)
+
+
+def test_one_index_serves_many_searches_and_is_exact_when_all_cells_are_probed(spark, vectors):
+    queries, items = vector_tables(spark, *vectors)
+    index = CellIndex.build(items)
+    for asked in (queries.where("query_id < 20"), queries.where("query_id >= 20")):
+        found = index.search(asked, 3, probes=len(index.centroids))
+        assert_same_rows(found, neighbors.nearest(asked, items, 3))
