@@ -159,13 +159,14 @@ def monthly_rescoring(
     """Score everyone at each date in turn with one model, and return the history of all runs.
 
     Each run reads the score table as its earlier scores and then replaces it. That replacement
-    completes a run, so a restart goes on with the first date that has none.
+    completes a run, so a restart goes on after the last date that has one.
     """
     output = output or scratch_folder(spark)
     records = open_records(spark, folder)
     table = open_score_table(spark, folder, output)
     history = DatedTable(spark, f"{output}/score_history")
-    pending = [day for day in sorted(dates) if not table.has(scoring_label(model_version, day))]
+    finished = [day for day in dates if table.has(scoring_label(model_version, day))]
+    pending = sorted(day for day in set(dates) if day > max(finished, default=date.min))
     if not pending:
         return history.read()
 

@@ -79,7 +79,7 @@ def _closest(points: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarra
     def best(cosines):
         if count == 1:
             return cosines.argmax(axis=1, keepdims=True)
-        return np.argpartition(-cosines, count - 1)[:, :count]
+        return np.argpartition(-cosines, count - 1)[:, :count].copy()
 
     return np.concatenate([best(part @ centroids.T) for part in in_parts(points)])
 

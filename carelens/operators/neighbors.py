@@ -65,7 +65,7 @@ def _best_hits(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
         cosines = part @ stored.T / np.outer(row_lengths(part), stored_lengths)
         # One whole number orders by rounded distance first and by id second.
         keys = np.floor((1 - cosines) * scale + 0.5) * len(stored) + np.arange(len(stored))
-        best.append(np.partition(keys, k - 1)[:, :k])
+        best.append(np.partition(keys, k - 1)[:, :k].copy())
     distances, places = np.divmod(np.concatenate(best).ravel().astype(np.int64), len(stored))
     hits = items.drop_columns("vector").take(by_id[places])
     query_ids = queries["query_id"].take(np.repeat(np.arange(len(asked)), k))
@@ -96,7 +96,8 @@ def search_cells(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
         return side.groupBy("_cell").agg(F.ceil(F.count("*") / _block_rows(side)).alias(name))
 
     # One row per cell, and an index has a bounded number of cells.
-    layout = materialize(blocks(queries, "query_blocks").join(blocks(items, "item_blocks"), "_cell"))
+    layout = blocks(queries, "query_blocks").join(blocks(items, "item_blocks"), "_cell")
+    layout = materialize(layout)
 
     def tiled(side, own, other):
         own_block = F.pmod(F.xxhash64(f"{own}_id"), F.col(f"{own}_blocks"))

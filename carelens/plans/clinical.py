@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from carelens.defaults import TRAINING_DATE
 from carelens.functions.dates import shift_months
 from carelens.functions.numbers import indicator
+from carelens.operators.ordered import running, total
 from carelens.operators.ranking import latest_versions
 from carelens.sources.records import read_table
 
@@ -49,52 +50,33 @@ def days_covered(medications: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def _newest_two(rows: DataFrame, by: list[str]) -> DataFrame:
-    """Keep each group's two newest rows, the newest one carrying the tallies of the whole group.
-
-    A row stands for ``results`` results, of which ``breaks`` are not abnormal and the last
-    ``streak`` are. The output has the same form, so it can be reduced again over wider groups.
-    """
-    newest_first = Window.partitionBy(by).orderBy(F.desc("lab_date"), F.desc("lab_id"))
-    newer = newest_first.rowsBetween(Window.unboundedPreceding, -1)
-    whole = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    unbroken = F.zeroifnull(F.sum("breaks").over(newer)) == 0
-    ranked = rows.withColumns(
-        {"rank": F.row_number().over(newest_first), "streak": indicator(unbroken) * F.col("streak")}
-    )
-    is_newest = indicator(F.col("rank") == 1)
-    tallies = {n: is_newest * F.sum(n).over(whole) for n in ("results", "breaks", "streak")}
-    return ranked.withColumns(tallies).where(F.col("rank") <= 2)
-
-
 def lab_trends(labs: DataFrame, as_of: date) -> DataFrame:
-    """Per patient and test, the last two results before ``as_of`` and the closing abnormal streak.
-
-    Results are reduced day by day first, so no task sees more than two rows per day of a series.
-    """
+    """Per patient and test, the last two results before ``as_of`` and the final abnormal streak."""
+    series, abnormal = ["patient_id", "lab_type"], F.col("is_abnormal")
     results = (
         latest_versions(labs, "lab_id")
         .where(F.col("lab_type").isNotNull() & (F.col("lab_date") < as_of))
-        .withColumns({"results": F.lit(1), "streak": indicator(F.col("is_abnormal"))})
-        .withColumn("breaks", 1 - F.col("streak"))
+        .drop("encounter_id", "created_at")
     )
-    series = ["patient_id", "lab_type"]
-
-    def at(rank, column):
-        return F.max(F.when(F.col("rank") == rank, F.col(column)))
-
-    return (
-        _newest_two(_newest_two(results, [*series, "lab_date"]), series)
-        .groupBy(series)
-        .agg(
-            at(1, "results").alias("results"),
-            at(1, "lab_date").alias("latest_date"),
-            at(1, "lab_value").alias("latest_value"),
-            at(1, "lab_unit").alias("latest_unit"),
-            at(2, "lab_value").alias("previous_value"),
-            at(2, "lab_unit").alias("previous_unit"),
-            at(1, "streak").alias("abnormal_streak"),
-        )
+    placed = running(
+        results,
+        series,
+        [F.desc("lab_date"), F.desc("lab_id")],
+        {"newer": total(F.lit(1)), "newer_abnormal": total(indicator(abnormal))},
+    )
+    in_streak = abnormal & (F.col("newer_abnormal") == F.col("newer"))
+
+    def from_last(place, column):
+        return F.max(F.when(F.col("newer") == place, F.col(column)))
+
+    return placed.groupBy(series).agg(
+        F.count("*").alias("results"),
+        from_last(0, "lab_date").alias("latest_date"),
+        from_last(0, "lab_value").alias("latest_value"),
+        from_last(0, "lab_unit").alias("latest_unit"),
+        from_last(1, "lab_value").alias("previous_value"),
+        from_last(1, "lab_unit").alias("previous_unit"),
+        F.count_if(in_streak).alias("abnormal_streak"),
     )
 
 
