@@ -7,17 +7,19 @@ import pytest
 import carelens
 from carelens.cli import JOBS
 from carelens.expected import expected_sql
+from carelens.session import side_by_side
 from tests.comparison import assert_matches_sql
 
 STATED = {path.stem for path in Path(carelens.__file__).parent.glob("*/sql/*.sql")}
 CLINICAL_QUERIES = sorted(STATED & set(JOBS) - {"supplied_vector_search"})
 
 
-@pytest.mark.parametrize("tables", ["small", "awkward", "empty"])
 @pytest.mark.parametrize("name", CLINICAL_QUERIES)
-def test_query_matches_its_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(JOBS[name](spark, folder), folder, expected_sql(name))
+def test_query_matches_its_sql(spark, small, awkward, empty, name):
+    def compare(folder):
+        assert_matches_sql(JOBS[name](spark.newSession(), folder), folder, expected_sql(name))
+
+    side_by_side(spark, compare, [small, awkward, empty])
 
 
 @pytest.mark.parametrize(
