@@ -24,7 +24,7 @@ at, on = datetime.fromisoformat, date.fromisoformat
 
 @pytest.fixture(scope="module")
 def clinic(tmp_path_factory):
-    """Four patients whose facts sit on the edges of the windows. There is no score table."""
+    """Four made-up patients whose facts sit on the edges of the windows, and no score table."""
     folder = tmp_path_factory.mktemp("clinic")
     new_year = on("2024-01-01")
     write_tables(

@@ -1,4 +1,4 @@
-"""Encoders, the stored index and the searches that SQL cannot state."""
+"""Encoders, the stored index and the searches that SQL cannot state. All notes are made up."""
 
 import itertools
 from collections import defaultdict

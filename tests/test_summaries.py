@@ -1,4 +1,4 @@
-"""Summary runs: what they cite, whom they ask for and how they resume."""
+"""Summary runs: what they cite, whom they ask for and how they resume. All notes are made up."""
 
 import uuid
 from datetime import datetime
