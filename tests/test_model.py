@@ -47,6 +47,12 @@ def test_scaling_uses_the_population_deviation_and_spares_constants(spark):
     assert_same_rows(scaled, [(-z, 0.0), (0.0, 0.0), (z, 0.0)])
 
 
+def test_an_infinite_input_is_refused_by_name(spark):
+    rows = literal_table(spark, [(1.0, 0.5), (2.0, float("inf"))], "age double, severity double")
+    with pytest.raises(ValueError, match="cannot be scaled: severity"):
+        Scaling.fit(rows)
+
+
 def test_an_untrained_model_is_refused(spark, matrices, output):
     untrained = RiskModel()
     uses = [

@@ -2,6 +2,8 @@
 
 import itertools
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -32,11 +34,12 @@ def deliver(tmp_path):
 
     def add(*parts, feeds=FEEDS):
         for name, part in itertools.product(feeds, parts):
-            path = folder / f"{name}.parquet" / f"{part}.parquet"
-            path.parent.mkdir(exist_ok=True)
-            pq.write_table(arrow_table(name, tables[name][part::PARTS]), path)
+            feed, staged = folder / f"{name}.parquet", tmp_path / f"{part}.parquet"
+            feed.mkdir(exist_ok=True)
+            pq.write_table(arrow_table(name, tables[name][part::PARTS]), staged)
             # Each file is stamped months older than the one before, as copied archives may be.
-            os.utime(path, (1.6e9 - part * 1e7,) * 2)
+            os.utime(staged, (1.6e9 - part * 1e7,) * 2)
+            staged.rename(feed / staged.name)
         return str(folder)
 
     return add
@@ -91,6 +94,24 @@ def test_a_stop_between_two_tables_loses_nothing(
     assert_matches_sql(JOBS[name](spark, folder, output), folder, expected_sql(name))
 
 
+def test_a_stream_with_an_interval_keeps_running_until_it_is_stopped(spark, deliver, output):
+    name, folder = "stream_facility_weekly_visits", deliver(0)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(JOBS[name], spark, folder, output, Pace("1 second"))
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(1, 2, 3)
+            # The first wait may be answered by a listing from before the files were there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_sql(job.result(), folder, expected_sql(name))
+
+
 def test_live_scores_catch_up_with_the_batch_scores(spark, deliver, output):
     deliver(2, 3, feeds=set(FEEDS) - {"encounters"})
     stream_risk_scoring(spark, deliver(0, 1), output, pace=FILE_BY_FILE)
