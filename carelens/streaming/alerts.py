@@ -43,29 +43,27 @@ def _by_period(events: DataFrame) -> DataFrame:
     """Each event under its patient and every period in which it can alert: at most two."""
     reach = F.when(F.col("flag_id").isNull(), 0).otherwise(ALERT_DAYS)
     numbers = F.sequence(_period(F.col("day")), _period(F.date_add("day", reach)))
-    return events.withColumn("number", F.explode(numbers)).select(
-        F.coalesce("flag_id", "encounter_id").alias("event_id"),
-        F.struct("patient_id", "number").alias("period"),
-        *events.columns,
-    )
+    period = F.struct("patient_id", "number").alias("period")
+    return events.withColumn("number", F.explode(numbers)).select(*events.columns, period)
 
 
 def _matches(events: DataFrame) -> DataFrame:
     """The alerts among events that are listed by period."""
-    is_flag = F.col("flag_id").isNotNull()
+    is_flag, patient_day = F.col("flag_id").isNotNull(), F.struct("period", "day")
     admissions = events.where(~is_flag).select(*ADMISSION_KEY, "period", "day").distinct()
     flags = events.where(is_flag).select("flag_id", "period", F.col("day").alias("raised"))
     days = admissions.select("period", "day").distinct()
     flagged_days = (
         spread_join(flags, days, "period", "inner", salt=["flag_id"])
         .where(F.datediff("day", "raised").between(0, ALERT_DAYS))
-        .groupBy("period", "day")
+        .groupBy(patient_day.alias("patient_day"))
         .agg(
             F.count_distinct("flag_id").alias("matched_flags"),
             F.max("raised").alias("latest_flag_date"),
         )
     )
-    return admissions.join(flagged_days, ["period", "day"])
+    admissions = admissions.withColumn("patient_day", patient_day)
+    return spread_join(admissions, flagged_days, "patient_day", "inner", salt=ADMISSION_KEY)
 
 
 def stream_flagged_emergency_alerts(

@@ -43,7 +43,7 @@ def _maintain(
         winners, stored = materialize(winners_of(batch)), versions.read()
         displaced = stored.join(winners, versions.key, "left_semi")
         affected = Cohort(spark, winners.unionByName(displaced))
-        remaining = affected.restrict(stored).join(winners, versions.key, "left_anti")
+        remaining = affected.prefilter(stored).join(winners, versions.key, "left_anti")
         # The versions are written last: until then a replayed batch finds the same winners.
         current = summarized(winners.unionByName(remaining))
         patients.upsert(affected.ids.join(current, "patient_id", "left"))
