@@ -55,7 +55,7 @@ class NoteIndex:
             # The ids are compared first, so that a small increment shuffles no stored note's text.
             ids = notes.select("note_id").distinct()
             new = KeySet(ids.join(self.read(), "note_id", "left_anti"))
-            unseen = new.restrict(first_versions(new.prefilter(notes), "note_id"))
+            unseen = first_versions(new.restrict(notes), "note_id")
         else:
             unseen = first_versions(notes, "note_id")
         self.table.append(self.embedded(unseen), label)

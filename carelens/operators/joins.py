@@ -18,16 +18,24 @@ MAX_PIECES = 10_000
 
 
 def spread_join(
-    rows: DataFrame, other: DataFrame, key: str, how: str, *, salt: Iterable[str]
+    rows: DataFrame,
+    other: DataFrame,
+    key: str,
+    how: str,
+    *,
+    salt: Iterable[str],
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``other``, which has few rows per key, splitting the hot keys of ``rows``.
 
     A hot key's rows are dealt to pieces by a hash of the ``salt`` columns, and only that key's
     rows of ``other`` are repeated, once per piece. ``how`` is an inner, left, semi or anti join.
+    Keys are counted in ``rows``, or in ``like`` if that has the same keys and costs less to compute.
     """
     per_piece = setting(rows, HOT_KEY_ROWS_SETTING, HOT_KEY_ROWS)
     hot = (
-        rows.groupBy(F.col(key).alias("_hot_key"))
+        (rows if like is None else like)
+        .groupBy(F.col(key).alias("_hot_key"))
         .agg(F.least(F.ceil(F.count("*") / per_piece), F.lit(MAX_PIECES)).alias("_pieces"))
         .where(F.col("_pieces") > 1)
         .orderBy(F.desc("_pieces"), "_hot_key")
@@ -45,35 +53,46 @@ def spread_join(
     return dealt.join(repeated.hint("merge"), [key, "_piece"], how).drop("_piece")
 
 
-class KeySet:
-    """Distinct keys, counted once so that joins broadcast them only if they are few."""
+class Lookup:
+    """A table of narrow rows, counted once so that joins broadcast it only if it is small."""
+
+    def __init__(self, table: DataFrame, key: str):
+        self.table, self.key = materialize(table), key
+        self.size = self.table.count()
+        self._is_small = self.size <= setting(table, BROADCAST_ROWS_SETTING, BROADCAST_ROWS)
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """``rows`` joined to the table, which has few rows per key."""
+        return self._join(rows, self.table, how)
+
+    def _join(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        if self._is_small:
+            return rows.join(F.broadcast(table), self.key, how)
+        salt = [name for name, kind in rows.dtypes if "map<" not in kind]
+        return spread_join(rows, table, self.key, how, salt=salt)
+
+
+class KeySet(Lookup):
+    """Distinct keys. Their number chooses how they are joined, never what comes out."""
 
     def __init__(self, ids: DataFrame):
-        self.ids = materialize(ids)
-        self._is_small = self.ids.count() <= setting(ids, BROADCAST_ROWS_SETTING, BROADCAST_ROWS)
+        [key] = ids.columns
+        super().__init__(ids, key)
+        self.ids = self.table
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set."""
-        return self._join(rows, self.ids, "left_semi").select(rows.columns)
-
-    def prefilter(self, rows: DataFrame) -> DataFrame:
-        """``restrict`` if that takes no shuffle, and otherwise all rows.
+        return self.join(rows, "left_semi").select(rows.columns)
 
-        For work that reduces the rows to one per key and only then needs the exact answer.
-        """
-        return self.restrict(rows) if self._is_small else rows
+    def exclude(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not in the set."""
+        return self.join(rows, "left_anti").select(rows.columns)
 
     def mark(self, rows: DataFrame, name: str) -> DataFrame:
         """All rows, with a column that is true where the key is in the set and otherwise null."""
         marked = self.ids.withColumn(name, F.lit(True))
         return self._join(rows, marked, "left").select(*rows.columns, name)
 
-    def _join(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        [key] = self.ids.columns
-        if self._is_small:
-            return rows.join(F.broadcast(keys), key, how)
-        return spread_join(rows, keys, key, how, salt=rows.columns)
-
 
 class Cohort(KeySet):
     """A set of patients, given as ids or as a table with a ``patient_id`` column.

@@ -89,6 +89,23 @@ def literal_table(
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
 
 
+def once_per_worker(spark: SparkSession, load: Callable, *arguments) -> Callable:
+    """A function for tasks that returns ``load(*arguments)``, computed once per Python worker.
+
+    The arguments are broadcast, so they must be plain values of a bounded size. A worker keeps a
+    broadcast value from task to task, and the loaded object is kept inside it.
+    """
+    shipped = spark.sparkContext.broadcast({"arguments": arguments})
+
+    def loaded():
+        held = shipped.value
+        if "loaded" not in held:
+            held["loaded"] = load(*held["arguments"])
+        return held["loaded"]
+
+    return loaded
+
+
 def side_by_side(spark: SparkSession, action: Callable, items: Iterable, width: int = 6) -> list:
     """Run one Spark action per item, ``width`` at a time, so small jobs share the cluster."""
     with ThreadPoolExecutor(width) as pool:

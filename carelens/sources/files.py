@@ -20,3 +20,13 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(location):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
+def change_extension(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that a Spark writer has just put in a folder the extension of their format."""
+    for name in entries(spark, folder):
+        if name.endswith(old):
+            file_system, source = _locate(spark, f"{folder}/{name}")
+            _, target = _locate(spark, f"{folder}/{name.removesuffix(old)}{new}")
+            if not file_system.rename(source, target):
+                raise OSError(f"could not rename {name} in {folder}")

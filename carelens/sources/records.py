@@ -45,6 +45,6 @@ def open_records(spark: SparkSession, folder: str) -> Records:
 
 
 def cohort_records(records: Records, cohort: Cohort) -> Records:
-    """The same records with only the cohort's patients and, where that is free, their facts."""
-    facts = {table.name: cohort.prefilter(records[table.name]) for table in FACT_TABLES}
+    """The same records with only the cohort's patients and their facts."""
+    facts = {table.name: cohort.restrict(records[table.name]) for table in FACT_TABLES}
     return ChainMap({PATIENTS.name: cohort.restrict(records[PATIENTS.name])}, facts, records)
