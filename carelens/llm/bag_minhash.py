@@ -34,7 +34,7 @@ class Bags(NamedTuple):
 
 
 def shingle_bags(texts: pa.Array, size: int) -> Bags:
-    """Hash all runs of ``size`` lower-cased words. A shorter text is one shingle, if it has a word."""
+    """Hash all runs of ``size`` lower-cased words. Fewer words make one shingle."""
     words = split_words(pc.utf8_lower(texts))
     counts = np.maximum(words.counts - size + 1, np.minimum(words.counts, 1))
     lengths = np.repeat(np.minimum(words.counts, size), counts)

@@ -80,8 +80,8 @@ def longest_matches(
             places = shard.index.suffixes[shard.index.search(starts, best[better])]
             (item, item_word), (doc, doc_word) = items.locate(starts), shard.locate(places)
             ids = items.ids.take(item), batch["doc_id"].take(doc)
-            columns = [ids[0], item_word, best[better], ids[1], doc_word]
-            yield pa.record_batch(columns, ["item_id", "item_word", "n_words", "doc_id", "doc_word"])
+            names = ["item_id", "item_word", "n_words", "doc_id", "doc_word"]
+            yield pa.record_batch([ids[0], item_word, best[better], ids[1], doc_word], names)
 
     found = (
         docs.select("doc_id", "text").mapInArrow(functools.partial(improvements, load), schema)

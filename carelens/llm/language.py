@@ -79,7 +79,9 @@ def train_filters(
     if totals.size > MAX_LANGUAGES:
         raise ValueError(f"{totals.size} languages are more than the {MAX_LANGUAGES} supported")
     common = totals.join(counts).where(F.col("count") >= F.col("total") * min_share)
-    built = common.groupBy("lang").applyInArrow(bloom_filter, "lang string, total long, bits binary")
+    built = common.groupBy("lang").applyInArrow(
+        bloom_filter, "lang string, total long, bits binary"
+    )
     rows = sorted(built.collect(), key=lambda row: (-row.total, row.lang))
 
     masks, filled = np.zeros(((len(rows) + 7) // 8, 1 << slot_bits), np.uint8), np.zeros(len(rows))

@@ -152,7 +152,9 @@ def without_surprising_documents(
     """The documents that ``perplexity_verdicts`` keeps, unchanged."""
 
     def kept(rows):
-        keyed = rows.withColumn("_row", F.struct("doc_id", F.xxhash64("lang", "text").alias("hash")))
+        keyed = rows.withColumn(
+            "_row", F.struct("doc_id", F.xxhash64("lang", "text").alias("hash"))
+        )
         verdicts = perplexity_verdicts(keyed, model, quantile, tolerance, keep=["_row"])
         return KeySet(verdicts.where(~F.col("kept")).select("_row").distinct()).exclude(keyed)
 

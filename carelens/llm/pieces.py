@@ -125,7 +125,7 @@ class _Codec:
         return pa.array(texts, pa.string())
 
     def _cut(self, words: list[str]) -> list[list[int]]:
-        """The ids of each word. An unknown piece has no fixed width, so its negated width stands."""
+        """The ids of each word. An unknown piece, whose width varies, is given as minus that."""
         unknown, cut = self._cutter.unk_id(), self._cutter.encode(words, num_threads=1)
         for word, ids in zip(words, cut):
             if unknown in ids:

@@ -129,7 +129,7 @@ def piece_round_trip(spark: SparkSession, folder: str, tokenizers: str | None =
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-        (F.element_at("bounds", -1) - F.element_at("bounds", 1)).cast("long").alias("bytes_covered"),
+        (F.array_max("bounds") - F.array_min("bounds")).cast("long").alias("bytes_covered"),
     )
 
 

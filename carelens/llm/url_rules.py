@@ -84,7 +84,7 @@ def _regex() -> Column:
     path = F.substr("rule", F.length(host) + 1)
     subdomains, host_end = F.lit(r"^(?:[^/?]*\.)?"), F.lit("(?![^/?])")
     site = F.concat(subdomains, _quoted(_lower(host)), host_end, _quoted(path))
-    # Each part between stars takes its first place for good, so a long URL cannot cause backtracking.
+    # Each part between stars takes its first place for good, so long URLs cause no backtracking.
     parts = F.regexp_replace(F.regexp_replace("rule", r"[^\w*^]", r"\\$0"), r"\*+", ")(?>.*?")
     pattern = F.format_string("(?is)^(?>.*?%s)", F.replace(parts, F.lit("^"), F.lit(_TOKEN_EDGE)))
     return F.when(F.col("kind") == "site", site).otherwise(pattern)

@@ -68,7 +68,9 @@ def write_archives(
 
     headers = materialize(captures.drop("payload").where(F.col("length") >= min_revisit_bytes))
     rank = F.struct(F.isnull("page_id").alias("has_no_id"), "page_id", "url", "record_key")
-    originals = headers.groupBy("digest").agg(F.min(rank).alias("original"), F.count("*").alias("n"))
+    originals = headers.groupBy("digest").agg(
+        F.min(rank).alias("original"), F.count("*").alias("n")
+    )
     shared = originals.where(F.col("n") > 1).drop("n")
     revisits = spread_join(headers, shared, "digest", "inner", salt=["record_key"])
     revisits = materialize(revisits.where(F.col("record_key") != F.col("original.record_key")))

@@ -52,8 +52,8 @@ def documents(spark, rows, partitions=3):
 
 def with_clashing_columns(docs):
     """Add columns named like those that the operators use themselves."""
-    names = "n_words n_hit hits kept node rank count _row _block _digest _group _column_0 a.b".split()
-    return docs.select("*", *(F.lit(name).alias(name) for name in names))
+    names = "n_words n_hit hits kept node rank count _row _block _digest _group _column_0 a.b"
+    return docs.select("*", *(F.lit(name).alias(name) for name in names.split()))
 
 
 def words_of(text):

@@ -64,7 +64,9 @@ def test_suffixes_are_sorted(values):
 def test_quotes_match_brute_force(spark, part_bytes):
     draw = random.Random(1)
     items = [(n, prose(f"item{n}", draw.randint(6, 30), 2)) for n in range(20)]
-    items += [(20, None), (21, " ... "), (22, "AGAIN, again"), (None, "çödé 漢字"), (3, "a"), items[0]]
+    items += [
+        (20, None), (21, " ... "), (22, "AGAIN, again"), (None, "çödé 漢字"), (3, "a"), items[0]
+    ]
     rows = [(n, prose(n, draw.randint(0, 60), 2)) for n in range(150)] + odd_rows()
     found = contamination(documents(spark, rows), items_table(spark, items), part_bytes=part_bytes)
     assert_same(found.select("doc_id", "n_words", "n_hit", "item_ids"), quotes(rows, items))
@@ -88,7 +90,8 @@ def test_longest_matches_and_their_places(spark):
     for row in contamination(docs, benchmark, window=4).collect():
         own, at = texts[row.doc_id], row.longest
         best = max(agreement(a, b) for a in suffixes([own]) for b in suffixes(items.values()))
-        assert at.n_words == best == agreement(own[at.doc_word :], items[at.item_id][at.item_word :])
+        assert at.n_words == best
+        assert best == agreement(own[at.doc_word :], items[at.item_id][at.item_word :])
 
 
 def test_removal_keeps_clean_rows_and_all_columns(spark):

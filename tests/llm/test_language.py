@@ -33,7 +33,8 @@ def test_a_crowded_filter_does_not_win_by_chance(spark):
     filters = train_filters(labelled(spark, rows), slot_bits=12)
     assert filters.false_positives[0] > 0.3
     foreign = invented_language(2, "αβγδεζηθικλμνξοπρστυφχψω", 3000)
-    [row] = identify_languages(documents(spark, [(1, "ab ba abba " * 200 + foreign)]), filters).collect()
+    docs = documents(spark, [(1, "ab ba abba " * 200 + foreign)])
+    [row] = identify_languages(docs, filters).collect()
     assert row.lang_pred == "poor" and row.score < filters.false_positives[0]
 
 
@@ -52,7 +53,9 @@ def test_empty_tables(spark):
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, small):
-    found = language_predictions(spark, small).join(corpus_table(spark, small, "documents"), "doc_id")
+    found = language_predictions(spark, small).join(
+        corpus_table(spark, small, "documents"), "doc_id"
+    )
     held_out = found.where("held_out").select("lang", "lang_pred").collect()
     assert 280 < len(held_out) < 390
     assert np.mean([lang == predicted for lang, predicted in held_out]) > 0.97

@@ -52,7 +52,8 @@ def edited(text, seed, n_edits):
 
 
 @pytest.mark.parametrize(
-    "left, right", [([1], [3]), ([5, 1, 9], [7, 1, 2]), ([1000, 3], [900, 400]), ([1] * 900, [2] * 900)]
+    "left, right",
+    [([1], [3]), ([5, 1, 9], [7, 1, 2]), ([1000, 3], [900, 400]), ([1] * 900, [2] * 900)],
 )
 def test_signatures_estimate_weighted_jaccard_without_bias(left, right):
     trials, size = 200, len(left)
@@ -98,7 +99,9 @@ def test_classes_match_comparing_all_pairs(spark, likeness):
 
 def test_one_row_of_each_class_stays(spark):
     base, other = prose("base", 200), prose("other", 50)
-    rows = [(2, edited(base, 0, 1)), (5, other), (5, other), (3, base), (None, base), (None, "lone")]
+    rows = [
+        (2, edited(base, 0, 1)), (5, other), (5, other), (3, base), (None, base), (None, "lone")
+    ]
     docs = with_clashing_columns(documents(spark, rows))
     expected = [(*row, *docs.columns[2:]) for row in (rows[0], rows[1], rows[-1])]
     assert_same(without_near_duplicates(docs), expected)

@@ -83,7 +83,8 @@ def test_foreign_archives_with_a_lost_original_or_a_cut_record(spark, tmp_path):
 def test_empty_tables(spark, output):
     write_archives(pages_table(spark, []), output)
     assert resolve_revisits(read_archives(spark, output)).count() == 0
-    assert judge_urls(pages_table(spark, []), rules_table(spark, [("a", "site", "block")])).count() == 0
+    rules = rules_table(spark, [("a", "site", "block")])
+    assert judge_urls(pages_table(spark, []), rules).count() == 0
     judged = judge_urls(pages_table(spark, [(1, "x://A/b", "")]), rules_table(spark, []), "block")
     assert_same(judged, [(1, "a", "/b", None, None, "block")])
 
@@ -125,7 +126,9 @@ def test_verdicts_match_trying_every_rule(spark, setting, broadcast_rows):
         return "".join(draw.choices(parts, k=draw.randint(1, most)))
 
     names, steps = ["ad", "Ad", "s", ".", ".", "-", "é"], ["/", "/", "ad", "A", "1", ".", "+", "\\"]
-    urls = [f"http://{text(names, 5)}{text([*steps, '?', '#', ':', chr(10)], 7)}" for _ in range(900)]
+    urls = [
+        f"http://{text(names, 5)}{text([*steps, '?', '#', ':', chr(10)], 7)}" for _ in range(900)
+    ]
     urls += [None, "", "no scheme", "://", "a://ad://s/", "x://s/" + "long/" * 9000, *urls[:1] * 90]
     rules = [(f"{text(names, 3)}/{text(steps, 3)}", "site") for _ in range(150)] + [("s.s", "site")]
     rules += [(text([*steps, "*", "^"], 3) + text([*names, "^"], 3), "pattern") for _ in range(60)]

@@ -97,7 +97,7 @@ def test_verdicts_hold_on_labels_that_were_not_used(spark, small):
     docs, labels = (corpus_table(spark, small, name) for name in ("documents", "labels"))
     model = count_ngrams(trusted_texts(docs, labels.where("doc_id % 2 = 0")))
     held_out = perplexity_verdicts(docs, model).join(labels.where("doc_id % 2 = 1"), "doc_id")
-    kept = dict(held_out.selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
+    kept = dict(held_out.selectExpr("quality", "int(kept) k").groupBy("quality").avg("k").collect())
     assert kept[1] > 0.97 and kept[0] < 0.25
 
 
@@ -109,4 +109,6 @@ def test_nothing_trusted_keeps_everything_and_nothing_gives_nothing(spark):
 
 
 def test_report_has_every_document(spark, tiny):
-    assert_same(perplexity_report(spark, tiny).select("doc_id"), stored_rows(tiny, "documents", "doc_id"))
+    assert_same(
+        perplexity_report(spark, tiny).select("doc_id"), stored_rows(tiny, "documents", "doc_id")
+    )

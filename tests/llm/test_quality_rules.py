@@ -24,7 +24,9 @@ def statistics(doc_id, text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
-    repeats = len({n + k for n, window in enumerate(windows) if counts[window] > 1 for k in range(3)})
+    repeats = len(
+        {n + k for n, window in enumerate(windows) if counts[window] > 1 for k in range(3)}
+    )
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 50 or 100 * repeats > 50 * len(words)
     chars = sum(map(len, words))
@@ -54,7 +56,7 @@ def test_verdicts_hold_on_labels_that_were_not_used(spark, large):
     docs, labels = (corpus_table(spark, large, name) for name in ("documents", "labels"))
     verdicts = rule_verdicts(docs, labels.where("doc_id % 2 = 0")).where("not base_failed")
     held_out = verdicts.join(labels.where("doc_id % 2 = 1"), "doc_id")
-    kept = dict(held_out.selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
+    kept = dict(held_out.selectExpr("quality", "int(kept) k").groupBy("quality").avg("k").collect())
     assert kept[1] > 0.98 and kept[0] < 0.1
 
 

@@ -60,7 +60,9 @@ def test_a_passage_of_one_window_is_found_at_every_pair_of_shifts(spark):
 
 def test_removal_keeps_layout_and_columns_and_drops_emptied_rows(spark):
     passage = prose("passage", 40)
-    rows = [(1, f"A  b\n{passage}\n\nc\td "), (2, f"e {passage} "), (3, passage), (4, None), (5, " ")]
+    rows = [
+        (1, f"A  b\n{passage}\n\nc\td "), (2, f"e {passage} "), (3, passage), (4, None), (5, " ")
+    ]
     docs = with_clashing_columns(documents(spark, rows))
     expected = [(1, "A  b\nc\td "), (2, "e "), (4, None), (5, " ")]
     assert_same(without_repeated_passages(docs), [(*row, *docs.columns[2:]) for row in expected])
@@ -73,5 +75,7 @@ def test_empty_table(spark):
 
 def test_report_on_the_sample_corpus(spark, small):
     rows = stored_rows(small, "documents", "doc_id", "text")
-    expected = [(*row, hashlib.sha256(kept.encode()).hexdigest()) for *row, kept in remaining(rows, 35)]
+    expected = [
+        (*row, hashlib.sha256(kept.encode()).hexdigest()) for *row, kept in remaining(rows, 35)
+    ]
     assert_same(repeated_passage_report(spark, small), expected)

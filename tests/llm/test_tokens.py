@@ -27,7 +27,9 @@ from tests.llm.corpora import (
     with_clashing_columns,
 )
 
-REWRITTEN = [(1, "  Ｆｕｌｌ　ｗｉｄｔｈ ﬁne ① ㍿ ｶﾞｷﾞ e\u0301\u0323 ¨ \x01 end\u200b  "), (2, "\x01"), (3, "▁")]
+REWRITTEN = [
+    (1, "  Ｆｕｌｌ　ｗｉｄｔｈ ﬁne ① ㍿ ｶﾞｷﾞ e\u0301\u0323 ¨ \x01 end\u200b  "), (2, "\x01"), (3, "▁")
+]
 
 
 def with_compatibility_map(model):
@@ -102,7 +104,9 @@ def test_a_full_cache_forgets_words_but_not_their_ids():
 def token_rows(rows, name, end_id):
     tokenizer = Tokenizer.from_buffer(tokenizer_file(name))
     rows = sorted(rows, key=lambda row: (row[0] is not None, row[0], row[1] or ""))
-    ids = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id] for _, text in rows]
+    ids = [
+        [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id] for _, text in rows
+    ]
     starts = accumulate(map(len, ids), initial=0)
     return [(row[0], start, len(own), own) for row, start, own in zip(rows, starts, ids)]
 
@@ -139,7 +143,9 @@ def test_store_round_trip_and_layout(spark, output, name, by_word, encoding, sto
 
 def test_word_by_word_is_refused_where_it_would_change_ids(spark, output):
     with pytest.raises(ValueError, match="word by word"):
-        write_tokens(documents(spark, []), output, tokenizer_file("byte_bpe_50k.json"), 1, by_word=True)
+        write_tokens(
+            documents(spark, []), output, tokenizer_file("byte_bpe_50k.json"), 1, by_word=True
+        )
 
 
 def test_empty_store(spark, output):
