@@ -66,9 +66,10 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     output = output or scratch_folder(spark)
     docs = corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        attempts = [f"{output}/{name}/{entry}" for entry in files.entries(spark, f"{output}/{name}")]
+        folder = f"{output}/{name}"
+        attempts = [f"{folder}/{entry}" for entry in files.entries(spark, folder)]
         finished = [path for path in attempts if files.exists(spark, f"{path}/_SUCCESS")]
-        path = finished[0] if finished else f"{output}/{name}/attempt-{len(attempts) + 1}"
+        path = finished[0] if finished else f"{folder}/attempt-{len(attempts) + 1}"
         if not finished:
             stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
