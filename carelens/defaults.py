@@ -1,12 +1,26 @@
-"""The standard reporting calendar, used wherever a caller names no date of their own.
+"""The baseline reporting period, and the clock.
 
-No job reads the clock. Dates and run times are arguments, so a rerun gives the same result.
+Python callers who name no as-of date get that of the baseline period, against which results are
+compared from release to release. The command line has no such defaults, and a job that writes to an
+output folder is stamped from the clock unless it is given a run time.
 """
 
 from datetime import date, datetime
 
+from pyspark.sql import SparkSession
+
 TRAINING_DATE = date(2024, 5, 31)
 SCORING_DATE = date(2024, 8, 31)
 OBSERVED_THROUGH = date(2024, 11, 30)
 RUN_TIME = datetime(2025, 4, 1, 12)
 MODEL_VERSION = "v1.0"
+
+
+def now(spark: SparkSession) -> datetime:
+    """The clock's time in the session's time zone."""
+    return spark.sql("SELECT localtimestamp()").first()[0]
+
+
+def time_of_run(spark: SparkSession, run_time: datetime | None, output: str | None) -> datetime:
+    """The given time, or else the clock's. A trial run, without an output, gets the baseline's."""
+    return run_time or (now(spark) if output else RUN_TIME)

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.defaults import RUN_TIME
+from carelens.defaults import time_of_run
 from carelens.operators.joins import KeySet
 from carelens.operators.ranking import latest_versions, superseding_versions
 from carelens.session import literal_table, materialize, scratch_folder, side_by_side
@@ -105,26 +105,33 @@ def judged_labs(records: Records) -> DataFrame:
     return labs.select(*LABS.columns, first_reason.alias("reason"), "copies")
 
 
+def current_encounters(spark: SparkSession, output: str) -> StoredTable:
+    """The table with one current row per encounter, beside ``encounters`` with all versions."""
+    key = ENCOUNTERS.key
+    return StoredTable(spark, f"{output}/current_encounters", ENCOUNTERS.ddl, [key], sorted_by=key)
+
+
 def merge_encounters(load: DataFrame, output: str) -> DataFrame:
     """Merge a load into the stored table of current encounters, and return that table.
 
     Only rows that are new or newer than the stored version are written, so loads may come in any
     order and any number of times.
     """
-    table = declared_table(load.sparkSession, output, ENCOUNTERS)
+    table, key = current_encounters(load.sparkSession, output), ENCOUNTERS.key
+    rivals = table.matching(KeySet(load.select(key).distinct())) if table.exists() else table.read()
     arrivals = load.select(ENCOUNTERS.columns)
-    table.upsert(superseding_versions(arrivals, table.read(), ENCOUNTERS.key, latest_versions))
+    table.upsert(superseding_versions(arrivals, rivals, key, latest_versions))
     return table.read()
 
 
 def clinical_tables_load(
-    spark: SparkSession, folder: str, output: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, folder: str, output: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Create the thirteen tables under ``output`` from a folder's inputs, and count what they hold.
 
     Every other job can then read ``output`` as its folder. Summaries that exist are kept.
     """
-    output = output or scratch_folder(spark)
+    run_time, output = time_of_run(spark, run_time, output), output or scratch_folder(spark)
 
     def read(table):
         path = f"{folder}/{table.name}.parquet"
@@ -157,7 +164,7 @@ def encounter_load(spark: SparkSession, folder: str, output: str) -> DataFrame:
 
 
 def extract_load(
-    spark: SparkSession, folder: str, output: str, table: str, run_time: datetime = RUN_TIME
+    spark: SparkSession, folder: str, output: str, table: str, run_time: datetime | None = None
 ) -> DataFrame:
     """Load a folder of JSON lines into the named table, setting aside lines that do not fit."""
-    return load_extract(spark, folder, TABLES[table], output, run_time)
+    return load_extract(spark, folder, TABLES[table], output, time_of_run(spark, run_time, output))

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.session import literal_table, materialize, setting
@@ -30,7 +30,7 @@ def spread_join(
 
     A hot key's rows are dealt to pieces by a hash of the ``salt`` columns, and only that key's
     rows of ``other`` are repeated, once per piece. ``how`` is an inner, left, semi or anti join.
-    Keys are counted in ``rows``, or in ``like`` if that has the same keys and costs less to compute.
+    Keys are counted in ``rows``, or in ``like`` if that has the same keys and is cheaper.
     """
     per_piece = setting(rows, HOT_KEY_ROWS_SETTING, HOT_KEY_ROWS)
     hot = (
@@ -54,12 +54,16 @@ def spread_join(
 
 
 class Lookup:
-    """A table of narrow rows, counted once so that joins broadcast it only if it is small."""
+    """A table that is counted once, so that joins broadcast it only if it is small.
 
-    def __init__(self, table: DataFrame, key: str):
+    A row that holds more than a few short values counts as ``row_weight`` rows.
+    """
+
+    def __init__(self, table: DataFrame, key: str, row_weight: int = 1):
         self.table, self.key = materialize(table), key
         self.size = self.table.count()
-        self._is_small = self.size <= setting(table, BROADCAST_ROWS_SETTING, BROADCAST_ROWS)
+        limit = setting(table, BROADCAST_ROWS_SETTING, BROADCAST_ROWS)
+        self._is_small = self.size * row_weight <= limit
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` joined to the table, which has few rows per key."""
@@ -88,6 +92,20 @@ class KeySet(Lookup):
         """The rows whose key is not in the set."""
         return self.join(rows, "left_anti").select(rows.columns)
 
+    def enclosing_ranges(self, most: int = 16) -> Column:
+        """A condition that all keys meet, by which Parquet skips the rest of a sorted table."""
+        if not self._is_small:
+            return F.lit(True)
+
+        def inside(keys, ranges):
+            half = len(keys) // 2
+            if ranges < 2 or not half:
+                return F.col(self.key).between(keys[0].as_py(), keys[-1].as_py())
+            return inside(keys[:half], ranges // 2) | inside(keys[half:], ranges // 2)
+
+        keys = self.ids.dropna().toArrow()[self.key].sort()
+        return inside(keys, most) if len(keys) else F.lit(False)
+
     def mark(self, rows: DataFrame, name: str) -> DataFrame:
         """All rows, with a column that is true where the key is in the set and otherwise null."""
         marked = self.ids.withColumn(name, F.lit(True))

@@ -50,15 +50,15 @@ def first_versions(rows: DataFrame, key: str) -> DataFrame:
 
 def superseding_versions(
     arrivals: DataFrame,
-    stored: DataFrame,
+    rivals: DataFrame,
     key: str,
     choose: Callable[[DataFrame, str], DataFrame],
 ) -> DataFrame:
     """The arriving rows that are new or that ``choose`` prefers to the stored row of their key.
 
-    A row that only repeats the stored one is left out, so a replayed load yields nothing.
+    ``rivals`` are the stored rows with the arrivals' keys. A row that only repeats the stored one
+    is left out, so a replayed load yields nothing.
     """
-    rivals = stored.join(arrivals.select(key).distinct(), key, "left_semi")
     # As the last column, the mark decides only between equal rows, and a null loses.
     rivals = rivals.select(*arrivals.columns, F.lit(True).alias("_stored"))
     winners = choose(arrivals.unionByName(rivals, allowMissingColumns=True), key)

@@ -7,16 +7,16 @@ last ``replace`` are history that a retention policy may expire. A table has one
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import reduce
-from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from carelens.operators.joins import KeySet
 from carelens.operators.ranking import first_per_group
 from carelens.session import literal_table
 from carelens.sources import files
@@ -61,15 +61,21 @@ class _NumberedWrites:
 class StoredTable(_NumberedWrites):
     """A table that is replaced whole, appended to or, if it has a ``key``, upserted into.
 
-    A write may carry a label, by which a restarted job recognises the steps it has finished.
+    A write may carry a label, by which a restarted job recognises the steps it has finished. A
+    table that is looked up by a column, usually its key, should be ``sorted_by`` that column.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType | str, key: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        key: Sequence[str] = (),
+        sorted_by: str | None = None,
     ):
         super().__init__(spark, folder)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
-        self.key = list(key)
+        self.key, self.sorted_by = list(key), sorted_by
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -83,10 +89,26 @@ class StoredTable(_NumberedWrites):
         """The rows as of now, unaffected by later writes. A missing table is empty."""
         return self._overlay(self._layers(self._current()))
 
-    def read_before(self, label: str) -> DataFrame:
-        """The rows as they were before the first write with this label, so a step can be redone."""
-        earlier = takewhile(lambda write: not self._is_step(write, label), self._started())
-        return self._overlay(self._layers(self._in_force(list(earlier))))
+    def version(self) -> str:
+        """A name for the table's present state, which every finished write changes."""
+        return f"version-{max((write.number for write in self._current()), default=0)}"
+
+    def matching(self, keys: KeySet) -> DataFrame:
+        """The rows with the given keys. If sorted by them, only the pages around them are read."""
+        around = keys.enclosing_ranges()
+        layers = self._layers(self._current())
+        return keys.restrict(self._overlay([rows.where(around) for rows in layers]))
+
+    def read_after(self, label: str) -> DataFrame:
+        """The rows as the last write with this label left them."""
+        started = self._started()
+        last = max(n for n, write in enumerate(started) if self._is_step(write, label))
+        return self._overlay(self._layers(self._in_force(started[: last + 1])))
+
+    def read_without(self, is_undone: Callable[[str], bool]) -> DataFrame:
+        """The rows as if the writes with certain labels had not happened, so they can be redone."""
+        others = [write for write in self._started() if not is_undone(write.label or "")]
+        return self._overlay(self._layers(self._in_force(others)))
 
     def batches(self) -> list[DataFrame]:
         """The rows of each write since the table was last replaced, oldest first."""
@@ -110,12 +132,15 @@ class StoredTable(_NumberedWrites):
         elif sum(write.mode == "upsert" for write in writes) < MAX_PENDING_UPSERTS:
             self._write(self._conform(rows).write, "upsert", label)
         else:
-            self.replace(self._overlay([*self._layers(writes), self._conform(rows)]), label)
+            self._fold(self._overlay([*self._layers(writes), self._conform(rows)]), label)
 
     def compact(self, max_writes: int) -> None:
         """Rewrite the table as one folder if it has come to consist of more than ``max_writes``."""
         if len(self._current()) > max_writes:
-            self.replace(self.read())
+            self._fold(self.read())
+
+    def _fold(self, rows: DataFrame, label: str | None = None) -> None:
+        self.replace(rows.repartitionByRange(self.sorted_by) if self.sorted_by else rows, label)
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
@@ -123,7 +148,8 @@ class StoredTable(_NumberedWrites):
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(self.schema.names).to(self.schema)
+        rows = rows.select(self.schema.names).to(self.schema)
+        return rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows
 
     def _is_step(self, write: _Write, label: str) -> bool:
         return write.label == _path_safe(label) and self._is_finished(write)

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from carelens.operators.joins import KeySet
 from carelens.session import literal_table, scratch_folder, shared_folder
 from carelens.sources import stored
 from carelens.sources.records import read_table
@@ -42,8 +43,23 @@ def test_a_table_can_be_replaced_by_rows_read_from_it(table, rows):
 def test_a_step_can_be_redone_from_the_rows_it_first_saw(table, rows):
     table.replace(rows((1, "a")))
     for _ in range(3):
-        table.replace(table.read_before("add").withColumn("id", F.col("id") + 1), "add")
+        table.replace(table.read_without("add".__eq__).withColumn("id", F.col("id") + 1), "add")
         assert_same_rows(table.read(), [(2, "a")])
+    table.replace(rows((9, "z")))
+    assert_same_rows(table.read_after("add"), [(2, "a")])
+
+
+def test_a_small_look_up_reads_only_part_of_a_sorted_table(spark, output):
+    table = StoredTable(spark, output, SCHEMA, key=["id"], sorted_by="id")
+    table.replace(spark.range(2_000_000).withColumn("value", F.lit("old")).repartition(2))
+    table.upsert(literal_table(spark, [(7, "new"), (8, "new")], SCHEMA))
+    keys = KeySet(literal_table(spark, zip([7, 1_500_000, -1]), "id int"))
+    assert_same_rows(table.matching(keys), [(7, "new"), (1_500_000, "old")])
+
+    around = table.batches()[0].where(keys.enclosing_ranges())
+    around.collect()
+    scan = around._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 100_000
 
 
 def test_compacting_keeps_the_rows(table, rows):
