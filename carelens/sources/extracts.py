@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.session import materialize
@@ -11,29 +11,48 @@ from carelens.sources.stored import StoredTable, declared_table
 
 # Left to itself, the reader would take "2024" for New Year's Day.
 _WHOLE_DATES = {"dateFormat": "yyyy-MM-dd", "enableDateTimeParsingFallback": "false"}
+_WHOLE_TIMESTAMP = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?\z"
+
+# The JSON types that a column type takes. Text is a double only in the forms of NaN and infinity.
+_JSON_TYPES = {
+    "string": "STRING",
+    "date": "STRING",
+    "timestamp_ntz": "STRING",
+    "boolean": "BOOLEAN",
+    "double": "BIGINT|DECIMAL.*|DOUBLE|STRING",
+    "array<string>": "ARRAY<(STRING|VOID)>",
+}
+
+
+def _has_json_form(name: str, kind: str) -> Column:
+    """Whether a field is written as its type requires, rather than merely convertible to it."""
+    written = F.schema_of_variant(F.try_variant_get("document", f"$.{name}", "variant"))
+    fits = written.rlike(f"^({_JSON_TYPES[kind]})$")
+    return fits & F.col("given")[name].rlike(_WHOLE_TIMESTAMP) if kind == "timestamp_ntz" else fits
 
 
 def parse_lines(lines: DataFrame, table: Table, load_time: datetime) -> DataFrame:
     """Each ``line`` with the table's typed columns and the ``reason`` to reject it, if any.
 
     The typed reading gives null for an omitted field, an explicit null and a misfit alike. A
-    second reading as plain text tells the three apart.
+    second reading as plain text tells the three apart, and a third shows each value's JSON type.
     """
     parsed = lines.select(
         "line",
         F.from_json("line", table.ddl, _WHOLE_DATES).alias("typed"),
         F.from_json("line", "map<string, string>").alias("given"),
+        F.try_parse_json("line").alias("document"),
     )
     typed, given = F.col("typed"), F.col("given")
-    values, faults = [], [F.when(given.isNull(), "not a JSON object")]
+    values, faults = [], [F.when(given.isNull() | F.isnull("document"), "not a JSON object")]
     for field in table.schema:
-        name = field.name
+        name, kind = field.name, field.dataType.simpleString()
         value = F.when(F.map_contains_key(given, name), typed[name])
         values.append(value.otherwise(default_value(field, load_time)).alias(name))
         if name in table.required:
             faults.append(F.when(given[name].isNull(), f"{name} is missing"))
-        misfit = given[name].isNotNull() & typed[name].isNull()
-        faults.append(F.when(misfit, f"{name} is not a {field.dataType.simpleString()}"))
+        misfit = given[name].isNotNull() & (typed[name].isNull() | ~_has_json_form(name, kind))
+        faults.append(F.when(misfit, f"{name} is not a {kind}"))
     return parsed.select("line", F.coalesce(*faults).alias("reason"), *values)
 
 

@@ -14,7 +14,7 @@ from carelens.plans.views import patient_features
 from carelens.sources.extracts import rejected_lines
 from carelens.sources.records import open_records, read_table
 from carelens.sources.schemas import ENCOUNTERS, LABS, SOCIAL_FLAGS
-from carelens.sources.stored import StoredTable, declared_table
+from carelens.sources.stored import StoredTable
 from tests.comparison import ask, assert_matches_sql, assert_same_rows
 from tests.tables import NAN, arrow_table, awkward_rows, rows_of, write_tables
 
@@ -71,6 +71,10 @@ def test_an_extract_is_split_into_typed_rows_and_rejected_lines(spark, tmp_path,
         f'{{{ids}, "is_active": "yes"}}': "is_active is not a boolean",
         f'{{{ids}, "severity_score": "high"}}': "severity_score is not a double",
         f'{{{ids}, "created_at": "noon"}}': "created_at is not a timestamp_ntz",
+        f'{{{ids}, "created_at": "2024"}}': "created_at is not a timestamp_ntz",
+        '{"flag_id": {"a": 1}, "patient_id": [1, 2]}': "flag_id is not a string",
+        '{"flag_id": "f", "patient_id": true}': "patient_id is not a string",
+        '{"flag_id": "f", "patient_id": 7}': "patient_id is not a string",
         f"{{{ids}": "not a JSON object",
         "[1, 2]": "not a JSON object",
     }
@@ -98,7 +102,14 @@ def test_encounters_merge_alike_however_the_loads_are_cut(spark, awkward, output
         arrived = spark.createDataFrame(arrow_table("encounters", load), ENCOUNTERS.schema)
         merged = loading.merge_encounters(arrived, output)
     assert_matches_sql(merged, awkward, expected_sql("current_encounters"))
-    assert declared_table(spark, output, ENCOUNTERS).batches()[-1].isEmpty()
+    assert loading.current_encounters(spark, output).batches()[-1].isEmpty()
+
+
+def test_current_encounters_are_kept_apart_from_the_loaded_versions(spark, awkward, output):
+    loading.clinical_tables_load(spark, awkward, output)
+    merged = loading.encounter_load(spark, awkward, output)
+    assert_matches_sql(merged, awkward, expected_sql("current_encounters"))
+    assert_matches_sql(read_table(spark, output, "encounters"), awkward, "FROM encounters")
 
 
 def test_a_refresh_rebuilds_exactly_the_patients_with_new_facts(spark, tiny, output):
