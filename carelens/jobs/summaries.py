@@ -1,6 +1,7 @@
 """Summarizing each patient's notes into the append-only summary table."""
 
 import logging
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
@@ -8,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carelens.defaults import MODEL_VERSION, RUN_TIME
+from carelens.defaults import MODEL_VERSION, time_of_run
 from carelens.functions.bands import is_high_risk
 from carelens.functions.dates import instant
 from carelens.notes.encoders import DEFAULT_ENCODER, Encoder
@@ -17,11 +18,14 @@ from carelens.notes.patient_summaries import answer_requests, summary_requests
 from carelens.notes.summarizers import Summarizer, key_sentences
 from carelens.operators.joins import Cohort
 from carelens.operators.ranking import first_versions
-from carelens.session import materialize, scratch_folder
+from carelens.session import materialize, scratch_folder, setting
 from carelens.sources.records import read_table
 from carelens.sources.schemas import NOTES, SCORES, SUMMARIES
 from carelens.sources.stored import StoredTable, declared_table
 
+# Answers are saved after each slice of this many patients, or of a hundredth if that is more.
+SLICE_PATIENTS_SETTING, SLICE_PATIENTS = "spark.carelens.summarySlicePatients", 50_000
+
 log = logging.getLogger(__name__)
 
 
@@ -81,7 +85,7 @@ class SummaryRun:
         if isinstance(patients, Cohort):
             notes, patients = patients.restrict(notes), patients.ids
         everyone = patients.select("patient_id").distinct()
-        unsaved = everyone.join(self.saved(), "patient_id", "left_anti")
+        unsaved = materialize(everyone.join(self.saved(), "patient_id", "left_anti"))
         due = summary_requests(notes, unsaved, index.encoder)
         if only_changed:
             latest = with_is_latest(self.summaries.read()).where("is_latest")
@@ -89,6 +93,14 @@ class SummaryRun:
             unchanged = F.equal_null("source_note_ids", "cited_before")
             due = due.join(latest, "patient_id", "left").where(~unchanged)
 
+        per_slice = setting(due, SLICE_PATIENTS_SETTING, SLICE_PATIENTS)
+        slices = min(math.ceil(unsaved.count() / per_slice), 100)
+        if slices <= 1:
+            return self._ask_and_save(due, summarizer)
+        due, number = materialize(due), F.pmod(F.xxhash64("patient_id"), slices)
+        return sum(self._ask_and_save(due.where(number == n), summarizer) for n in range(slices))
+
+    def _ask_and_save(self, due: DataFrame, summarizer: Summarizer) -> int:
         # Stored before it is split in two, so that each request is made once.
         answered = materialize(answer_requests(due, summarizer)).withColumns(self._stamps())
         failed = answered.where(F.col("error").isNotNull())
@@ -128,14 +140,20 @@ def note_summary_job(
     spark: SparkSession,
     folder: str,
     output: str | None = None,
-    run_time: datetime = RUN_TIME,
+    run_time: datetime | None = None,
     cohort: DataFrame | Iterable[str] | None = None,
     model_version: str = MODEL_VERSION,
     only_changed: bool = False,
     summarizer: Summarizer = key_sentences,
     encoder: Encoder = DEFAULT_ENCODER,
 ) -> DataFrame:
-    """Index a folder's notes and append cited summaries; returns the whole summary table."""
+    """Index a folder's notes and append cited summaries; returns the whole summary table.
+
+    Each run into an ``output`` is a new batch, stamped from the clock. To finish one that stopped
+    or had failures, give its ``run_time``.
+    """
+    run_time = time_of_run(spark, run_time, output)
+    log.info("summarizing with the run time %s", run_time.isoformat())
     run = SummaryRun(spark, output or scratch_folder(spark), run_time, model_version)
     notes = read_table(spark, folder, NOTES.name)
     if failures := summarize_notes(notes, run, cohort, summarizer, encoder, only_changed):
@@ -147,7 +165,7 @@ def cohort_summaries(
     spark: SparkSession,
     folder: str,
     output: str | None = None,
-    run_time: datetime = RUN_TIME,
+    run_time: datetime | None = None,
     cohort: DataFrame | Iterable[str] | None = None,
 ) -> DataFrame:
     """Summaries beside the stored scores of a cohort, by default the high-risk patients.
@@ -158,7 +176,7 @@ def cohort_summaries(
     if cohort is None:
         cohort = scores.where(is_high_risk(F.col("risk_score")))
     members = Cohort(spark, cohort)
-    run = SummaryRun(spark, output or scratch_folder(spark), run_time)
+    run = SummaryRun(spark, output or scratch_folder(spark), time_of_run(spark, run_time, output))
     index = NoteIndex(spark, run.output)
     # Versions are chosen before the cohort is, since an addendum may name another patient.
     index.add(members.restrict(first_versions(read_table(spark, folder, NOTES.name), "note_id")))

@@ -8,6 +8,7 @@ Where the notes are null there is nothing to ask, and both are null.
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from threading import Thread
 from typing import Any
 
 import pyarrow as pa
@@ -53,18 +54,40 @@ def standard_prompt(notes: Column) -> Column:
     return prompt_text(context_text(notes))
 
 
+def _ask_once(complete: Callable, asked: Any, seconds: float) -> tuple[str | None, str | None]:
+    """The text or else the error of one request, either of them valid Unicode."""
+    outcomes = [(None, f"no answer within {seconds:g} seconds")]
+
+    def ask():
+        try:
+            text = complete(asked)
+            is_text = isinstance(text, str) and text.strip().encode()
+            outcomes.append((text, None) if is_text else (None, "the model returned no text"))
+        except Exception as failure:
+            error = f"{type(failure).__name__}: {failure}"
+            outcomes.append((None, error.encode(errors="backslashreplace").decode()))
+
+    # A request that hangs is left behind, in a thread that does not keep the worker from ending.
+    request = Thread(target=ask, daemon=True)
+    request.start()
+    request.join(seconds)
+    return outcomes[-1]
+
+
 def model_summarizer(
     connect: Callable[[], Callable[[Any], str]],
     request: Callable[[Column], Column] = standard_prompt,
     concurrency: int = 4,
     attempts: int = 3,
     pause_seconds: float = 1.0,
+    timeout_seconds: float = 300.0,
 ) -> Summarizer:
     """A summarizer that asks a caller's model, with one request per patient.
 
     ``connect`` runs once per task and returns a thread-safe function from a request to its
-    summary. Each task keeps ``concurrency`` requests in flight. A request that raises or answers
-    blank is made up to ``attempts`` times, with doubling pauses, and then reported as an error.
+    summary. Each task keeps ``concurrency`` requests in flight. A request that raises, takes over
+    ``timeout_seconds`` or answers with blank or broken text is made up to ``attempts`` times, with
+    doubling pauses, and then reported as an error.
     """
     if attempts < 1:
         raise ValueError("a request needs at least one attempt")
@@ -75,14 +98,9 @@ def model_summarizer(
         for attempt in range(attempts):
             if attempt:
                 time.sleep(pause_seconds * 2 ** (attempt - 1))
-            try:
-                text = complete(asked)
-            except Exception as failure:
-                error = f"{type(failure).__name__}: {failure}"
-                continue
-            if isinstance(text, str) and text.strip():
+            text, error = _ask_once(complete, asked, timeout_seconds)
+            if error is None:
                 return text, None
-            error = "the model returned no text"
         return None, error
 
     @F.arrow_udf("summary_text string, error string")

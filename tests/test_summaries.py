@@ -1,5 +1,6 @@
 """Summary runs: what they cite, whom they ask for and how they resume. All notes are made up."""
 
+import time
 import uuid
 from datetime import datetime
 
@@ -132,6 +133,52 @@ def test_a_blank_answer_is_a_failure(spark, notes, output):
     assert summarize_notes(notes("ann-1"), SummaryRun(spark, output, MONDAY), None, blank) == 1
 
 
+def test_broken_text_and_a_hung_request_fail_only_their_own_patient(spark, notes, output):
+    # The half emoji is made up for the test.
+    def complete(prompt):
+        if "<hung-" in prompt:
+            time.sleep(60)
+        if "<raising-" in prompt:
+            raise ValueError("cut at \ud83d")
+        return "cut at \ud83d" if "<cut-" in prompt else "fine"
+
+    run = SummaryRun(spark, output, MONDAY)
+    summarizer = model_summarizer(lambda: complete, attempts=1, timeout_seconds=2)
+    assert summarize_notes(
+        notes("ann-1", "cut-1", "hung-1", "raising-1"), run, None, summarizer
+    ) == 3
+    assert_same_rows(run.saved().select("patient_id"), [("ann",)])
+    hung = run.failures.read().where("patient_id = 'hung'").first()
+    assert hung.error == "no answer within 2 seconds"
+
+
+def test_a_restart_asks_for_nobody_in_a_saved_slice(
+    spark, notes, tmp_path, output, setting, monkeypatch
+):
+    def stopping(run, *arguments):
+        if run.summaries.exists():
+            raise InterruptedError
+        return ask_and_save(run, *arguments)
+
+    setting("spark.carelens.summarySlicePatients", "10")
+    patients, ask_and_save = sorted(f"p{n}" for n in range(30)), SummaryRun._ask_and_save
+    run, all_notes = SummaryRun(spark, output, MONDAY), notes(*(f"{p}-1" for p in patients))
+    before, after = RecordingModel(tmp_path), RecordingModel(tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(SummaryRun, "_ask_and_save", stopping)
+        summarize_notes(all_notes, run, summarizer=before.summarizer)
+    summarize_notes(all_notes, run, summarizer=after.summarizer)
+    assert before.asked() and after.asked() and sorted(before.asked() + after.asked()) == patients
+    assert_same_rows(run.saved().select("patient_id"), zip(patients))
+
+
+def test_two_runs_without_a_time_append_two_batches(spark, tiny, output):
+    first = note_summary_job(spark, tiny, output).count()
+    batches = note_summary_job(spark, tiny, output).groupBy("generated_at").count().collect()
+    assert [size for _, size in batches] == [first, first]
+    assert all(abs(stamp - datetime.now()).days == 0 for stamp, _ in batches)
+
+
 def test_a_refresh_asks_only_where_citations_changed(spark, notes, tmp_path, output):
     summarize_notes(notes("ann-1", "bo-1"), SummaryRun(spark, output, MONDAY))
     run, model = SummaryRun(spark, output, TUESDAY), RecordingModel(tmp_path)
