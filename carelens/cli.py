@@ -8,7 +8,7 @@ from datetime import date, datetime
 from types import UnionType
 from typing import get_args, get_origin
 
-from carelens.jobs import assessment, feature_store, loading, risk, summaries
+from carelens.jobs import assessment, daily, feature_store, loading, promotion, risk, summaries
 from carelens.model import baselines, diagnostics, explanation, inputs, segments, validation
 from carelens.notes import citations, index, patient_summaries, search
 from carelens.plans import (
@@ -29,7 +29,7 @@ from carelens.streaming.feeds import Pace
 _MODULES = (
     *(loading, quality, views, labels, feature_store, rule_review),
     *(inputs, risk, explanation, validation, diagnostics, baselines, segments, monitoring),
-    *(index, search, citations, patient_summaries, summaries, assessment),
+    *(index, search, citations, patient_summaries, summaries, assessment, daily, promotion),
     *(outreach, visits, clinical, sketches),
     *(labs, encounters, versioned, alerts),
 )
@@ -68,6 +68,12 @@ def _option(annotation) -> dict | None:
     return None
 
 
+def _is_required(parameter: inspect.Parameter) -> bool:
+    """Dates must be named too, so that no command runs for the baseline period unasked."""
+    defaults = parameter.default if isinstance(parameter.default, tuple) else [parameter.default]
+    return any(value is parameter.empty or isinstance(value, date) for value in defaults)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands; each one's help is its job's docstring."""
     parser = argparse.ArgumentParser(prog="carelens")
@@ -79,10 +85,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("folder", help="the folder to read")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             if option := _option(parameter.annotation):
-                required = parameter.default is parameter.empty
                 command.add_argument(
                     f"--{parameter.name.replace('_', '-')}",
-                    required=required,
+                    required=_is_required(parameter),
                     default=argparse.SUPPRESS,
                     **option,
                 )

@@ -6,8 +6,9 @@ from operator import call
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.defaults import MODEL_VERSION, RUN_TIME, SCORING_DATE, TRAINING_DATE
-from carelens.jobs.risk import risk_model_job, scoring_label
+from carelens.defaults import MODEL_VERSION, SCORING_DATE, TRAINING_DATE
+from carelens.functions.dates import noon
+from carelens.jobs.risk import model_job_label, risk_model_job
 from carelens.jobs.summaries import SummaryRun
 from carelens.notes.encoders import DEFAULT_ENCODER, Encoder
 from carelens.notes.index import NoteIndex
@@ -34,7 +35,7 @@ def risk_assessment_job(
     output: str | None = None,
     training_date: date = TRAINING_DATE,
     scoring_date: date = SCORING_DATE,
-    run_time: datetime = RUN_TIME,
+    run_time: datetime | None = None,
     model_version: str = MODEL_VERSION,
     summarizer: Summarizer = key_sentences,
     encoder: Encoder = DEFAULT_ENCODER,
@@ -42,14 +43,15 @@ def risk_assessment_job(
     """Write scores, model, note index, summaries and one assessment per registered patient.
 
     The two programs share no tables, so they run side by side. A restart with the same arguments
-    skips every stage that finished and asks only for the summaries that are missing.
+    skips every stage that finished and asks only for the summaries that are missing. The run time
+    is noon of the scoring date unless given.
     """
-    output = output or scratch_folder(spark)
+    output, run_time = output or scratch_folder(spark), run_time or noon(scoring_date)
     records = open_records(spark, folder)
     scores = declared_table(spark, output, SCORES)
     run = SummaryRun(spark, output, run_time, model_version)
     assessments = StoredTable(spark, f"{output}/risk_assessments", ASSESSMENT_SCHEMA)
-    scored = scoring_label(model_version, scoring_date)
+    scored = model_job_label(model_version, training_date, scoring_date)
     label = f"{scored}-{run_time.isoformat()}"
     if assessments.has(label):
         return assessments.read()
@@ -66,7 +68,8 @@ def risk_assessment_job(
             raise SummariesFailedError(f"{failures} summaries failed; run again to retry them")
 
     side_by_side(spark, call, [score, summarize])
-    combined = scores.read().join(run.saved().drop("model_version"), "patient_id", "left")
+    summaries = run.saved().drop("model_version")
+    combined = scores.read_after(scored).join(summaries, "patient_id", "left")
     combined = combined.withColumn("source_note_ids", F.coalesce("source_note_ids", F.array()))
     assessments.replace(combined.fillna(NO_NOTES, subset=["summary_text"]), label)
     return assessments.read()

@@ -3,15 +3,22 @@
 import logging
 from collections import ChainMap
 from collections.abc import Iterable, Sequence
-from datetime import date
+from datetime import date, datetime
+from itertools import dropwhile
 from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.defaults import MODEL_VERSION, OBSERVED_THROUGH, SCORING_DATE, TRAINING_DATE
+from carelens.defaults import MODEL_VERSION, OBSERVED_THROUGH, SCORING_DATE, TRAINING_DATE, now
 from carelens.functions.dates import month_ends, noon
-from carelens.jobs.scores import merge_scores, open_score_table, publish_scores
+from carelens.jobs.scores import (
+    merge_scores,
+    open_score_table,
+    publish_scores,
+    scores_before,
+    scoring_label,
+)
 from carelens.model.forest import TOP_FEATURES, RiskModel
 from carelens.model.inputs import matrix_rows, stored_matrices, zero_filled
 from carelens.model.validation import training_metrics
@@ -33,18 +40,22 @@ def model_folder(output: str) -> str:
     return f"{output}/risk_model"
 
 
-def scoring_label(model_version: str, scoring_date: date) -> str:
-    """The label under which a scoring run is recorded in the score table."""
-    return f"{model_version}-{scoring_date}"
+def model_job_label(model_version: str, training_date: date, scoring_date: date) -> str:
+    """The label of the scores that ``risk_model_job`` publishes."""
+    return scoring_label(f"trained-{training_date}", model_version, scoring_date)
 
 
-def load_or_train(records: Records, output: str, training_date: date) -> RiskModel:
-    """The model saved under ``output``; if there is none, one is trained and saved first."""
+def load_or_train(
+    records: Records, output: str, training_date: date, model_version: str = MODEL_VERSION
+) -> RiskModel:
+    """The model of that training date; unless it is saved under ``output``, it is first made so."""
     spark = records["patients"].sparkSession
     if RiskModel.is_saved(spark, model_folder(output)):
-        return RiskModel.load(spark, model_folder(output))
-    model = RiskModel().fit(*stored_matrices(records, training_date))
-    model.save(spark, model_folder(output))
+        saved = RiskModel.load(spark, model_folder(output))
+        if saved.training_date == training_date:
+            return saved
+    model = RiskModel(version=model_version, training_date=training_date)
+    model.fit(*stored_matrices(records, training_date)).save(spark, model_folder(output))
     return model
 
 
@@ -66,7 +77,7 @@ def risk_model_training(
 ) -> DataFrame:
     """Fit the risk model, save it under ``output`` and return its training metrics."""
     [matrix] = stored_matrices(open_records(spark, folder), as_of)
-    model = RiskModel().fit(matrix)
+    model = RiskModel(training_date=as_of).fit(matrix)
     model.save(spark, model_folder(output or scratch_folder(spark)))
     return training_metrics(model, matrix)
 
@@ -84,12 +95,13 @@ def risk_model_job(
     The earlier scores are an input of the model. Publishing is the last step, so a run that stops
     leaves them in place, and a run that is repeated starts from the same ones again.
     """
-    output, label = output or scratch_folder(spark), scoring_label(model_version, scoring_date)
+    output = output or scratch_folder(spark)
     table = open_score_table(spark, folder, output)
-    records = ChainMap({SCORES.name: table.read_before(label)}, open_records(spark, folder))
+    earlier = {SCORES.name: scores_before(table, scoring_date)}
+    records = ChainMap(earlier, open_records(spark, folder))
     training, current = stored_matrices(records, training_date, scoring_date)
 
-    model = RiskModel().fit(training)
+    model = RiskModel(version=model_version, training_date=training_date).fit(training)
 
     def report():
         log.info("training metrics: %s", training_metrics(model, training).first().asDict())
@@ -97,6 +109,7 @@ def risk_model_job(
 
     side_by_side(spark, call, [report, lambda: model.save(spark, model_folder(output))])
     scores = model.score(current).withColumn("top_factors", model.top_factors()["feature"])
+    label = model_job_label(model_version, training_date, scoring_date)
     publish_scores(table, scores, model_version, noon(scoring_date), label)
     return table.read().select(
         "patient_id", "risk_score", "risk_category", "model_version", "prediction_date"
@@ -119,7 +132,7 @@ def saved_model_cohort_scoring(
     records = open_records(spark, folder)
     saved_to = model_folder(output or scratch_folder(spark))
     training, current = stored_matrices(records, training_date, scoring_date)
-    original = RiskModel().fit(training)
+    original = RiskModel(training_date=training_date).fit(training)
     original.save(spark, saved_to)
 
     if cohort is None:
@@ -135,17 +148,24 @@ def cohort_rescoring(
     spark: SparkSession,
     folder: str,
     output: str,
-    cohort: DataFrame | Iterable[str] | None = None,
-    scoring_date: date = SCORING_DATE,
-    model_version: str = MODEL_VERSION,
+    cohort: DataFrame | Iterable[str],
+    run_time: datetime | None = None,
+    model_version: str | None = None,
 ) -> DataFrame:
-    """Score a cohort with the model saved under ``output``, and merge it into the score table."""
-    model = RiskModel.load(spark, model_folder(output))
+    """Score a cohort with the model saved under ``output``, and merge it into the score table.
+
+    Nothing is trained. The run time is now, and the version the model's own, unless given. Returns
+    the whole table, with the registered members marked as ``rescored``.
+    """
+    run_time, model = run_time or now(spark), RiskModel.load(spark, model_folder(output))
+    day, model_version = run_time.date(), model_version or model.version
     table = open_score_table(spark, folder, output)
-    records = ChainMap({SCORES.name: table.read()}, open_records(spark, folder))
-    batch = score_patients(model, records, scoring_date, cohort)
-    merge_scores(table, batch, model_version, noon(scoring_date))
-    return table.read()
+    records = ChainMap({SCORES.name: scores_before(table, day)}, open_records(spark, folder))
+    batch = materialize(score_patients(model, records, day, cohort))
+    if not batch.isEmpty():
+        label = scoring_label("cohort", model_version, day)
+        merge_scores(table, batch, model_version, run_time, label)
+    return Cohort(spark, batch).mark(table.read(), "rescored").fillna(False, "rescored")
 
 
 def monthly_rescoring(
@@ -158,26 +178,31 @@ def monthly_rescoring(
 ) -> DataFrame:
     """Score everyone at each date in turn with one model, and return the history of all runs.
 
-    Each run reads the score table as its earlier scores and then replaces it. That replacement
-    completes a run, so a restart goes on after the last date that has one.
+    Each run reads the score table as its earlier scores and then replaces it. A date is done once
+    this job has put it in both the history and the score table, and a restart goes on with the
+    first that is not.
     """
     output = output or scratch_folder(spark)
     records = open_records(spark, folder)
     table = open_score_table(spark, folder, output)
     history = DatedTable(spark, f"{output}/score_history")
-    finished = [day for day in dates if table.has(scoring_label(model_version, day))]
-    pending = sorted(day for day in set(dates) if day > max(finished, default=date.min))
+    labels = {
+        day: scoring_label(f"monthly-{training_date}", model_version, day) for day in sorted(dates)
+    }
+    recorded = history.dates()
+    pending = list(dropwhile(lambda day: day in recorded and table.has(labels[day]), labels))
     if not pending:
         return history.read()
 
     lookback = Lookback(pending, point_in_time=True)
     preparations = [
-        lambda: load_or_train(records, output, training_date),
+        lambda: load_or_train(records, output, training_date, model_version),
         lambda: materialize(over_all_tasks(feature_rows(records, lookback), "patient_id")),
     ]
     model, features = side_by_side(spark, call, preparations)
     for day in pending:
-        rows = with_earlier_score(features.where(F.col("as_of") == day), table.read(), lookback)
+        earlier_scores = scores_before(table, day)
+        rows = with_earlier_score(features.where(F.col("as_of") == day), earlier_scores, lookback)
         follows_a_run = F.lit(any(earlier < day for earlier in history.dates()))
         history.replace_dates(
             model.score(zero_filled(rows)).select(
@@ -189,6 +214,5 @@ def monthly_rescoring(
                 F.when(follows_a_run, F.col("historical_risk_category")).alias("previous_category"),
             )
         )
-        label = scoring_label(model_version, day)
-        publish_scores(table, history.read([day]), model_version, noon(day), label)
+        publish_scores(table, history.read([day]), model_version, noon(day), labels[day])
     return history.read()

@@ -1,6 +1,7 @@
 """The score table, which holds each patient's latest score."""
 
-from datetime import datetime
+import re
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,21 @@ def open_score_table(spark: SparkSession, folder: str, output: str) -> StoredTab
     return table
 
 
+def scoring_label(job: str, model_version: str, scoring_date: date) -> str:
+    """The label under which one job's scoring run is recorded in the score table."""
+    return f"{job}-{model_version}-{scoring_date}"
+
+
+def scores_before(table: StoredTable, day: date) -> DataFrame:
+    """The scores that a run for ``day`` starts from, whatever was published for it or later."""
+
+    def is_too_late(label):
+        scored = re.search(r"\d{4}-\d\d-\d\d$", label)
+        return bool(scored) and date.fromisoformat(scored[0]) >= day
+
+    return table.read_without(is_too_late)
+
+
 def stamped_scores(batch: DataFrame, model_version: str, run_time: datetime) -> DataFrame:
     """Rows of the score table from ``patient_id``, ``risk_score`` and optional ``top_factors``."""
     if "top_factors" not in batch.columns:
@@ -45,10 +61,14 @@ def publish_scores(
 
 
 def merge_scores(
-    table: StoredTable, batch: DataFrame, model_version: str, run_time: datetime
+    table: StoredTable,
+    batch: DataFrame,
+    model_version: str,
+    run_time: datetime,
+    label: str | None = None,
 ) -> None:
     """Update or insert a batch's patients and leave the rest. Known ones keep ``created_at``."""
     known = table.read().select("patient_id", F.struct("created_at").alias("stored"))
     created = F.coalesce("stored", F.struct("created_at"))["created_at"]
     rows = stamped_scores(batch, model_version, run_time).join(known, "patient_id", "left")
-    table.upsert(rows.withColumn("created_at", created))
+    table.upsert(rows.withColumn("created_at", created), label)

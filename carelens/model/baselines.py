@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from carelens.defaults import SCORING_DATE, TRAINING_DATE
 from carelens.functions.vectors import vector_sum
 from carelens.model.inputs import stored_matrices
-from carelens.model.training import BalancedExamples, training_layout
+from carelens.model.training import BalancedExamples, class_sizes, training_layout
 from carelens.notes.encoders import DEFAULT_ENCODER, Encoder
 from carelens.notes.index import embed_notes
 from carelens.operators.logistic import fit_logistic
@@ -67,7 +67,7 @@ def text_risk_scores(
     """Learn the label from note content alone at one date, and score everyone at another."""
     examples = materialize(text_examples(records, [training_date, scoring_date], encoder))
     training = examples.where(F.col("as_of") == training_date)
-    samples = training.count()
+    samples, _ = class_sizes(training)
     classifier = LogisticRegression(
         labelCol=LABEL, family="binomial", regParam=1 / samples, standardization=False, tol=1e-4
     )

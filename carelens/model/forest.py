@@ -1,13 +1,15 @@
 """The class-balanced random forest that scores the risk of homelessness."""
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from datetime import date
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelens.defaults import MODEL_VERSION
 from carelens.functions.bands import risk_category
 from carelens.model.inputs import Scaling
 from carelens.model.training import BalancedExamples
@@ -33,15 +35,23 @@ class ForestSettings:
 
 
 def _saved_inputs(spark: SparkSession, folder: str) -> StoredTable:
-    schema = "forest string, names array<string>, means array<double>, deviations array<double>"
+    schema = (
+        "forest string, names array<string>, means array<double>, deviations array<double>, "
+        "version string, training_date date"
+    )
     return StoredTable(spark, f"{folder}/inputs", schema)
 
 
 class RiskModel:
-    """A forest together with the order and scaling of the inputs it was trained on."""
-
-    def __init__(self, settings: ForestSettings = ForestSettings()):
-        self.settings = settings
+    """A forest together with its version, its training date and the scaling of its inputs."""
+
+    def __init__(
+        self,
+        settings: ForestSettings = ForestSettings(),
+        version: str = MODEL_VERSION,
+        training_date: date | None = None,
+    ):
+        self.settings, self.version, self.training_date = settings, version, training_date
         self._fitted: tuple[Scaling, RandomForestClassificationModel] | None = None
 
     @property
@@ -107,7 +117,7 @@ class RiskModel:
         scaling, name = self.scaling, f"forest-{uuid.uuid4().hex}"
         self.forest.save(f"{folder}/{name}")
         inputs = _saved_inputs(spark, folder)
-        row = (name, scaling.names, scaling.means, scaling.deviations)
+        row = (name, *astuple(scaling), self.version, self.training_date)
         inputs.replace(literal_table(spark, [row], inputs.schema))
 
     @staticmethod
@@ -123,8 +133,9 @@ class RiskModel:
             raise NotTrainedError(f"no model has been saved to {folder}")
         forest = RandomForestClassificationModel.load(f"{folder}/{saved.forest}")
         shape = ("numTrees", "maxDepth", "minInstancesPerNode", "seed")
-        model = cls(ForestSettings(*map(forest.getOrDefault, shape)))
-        model._fitted = Scaling(*map(tuple, saved[1:])), forest
+        settings = ForestSettings(*map(forest.getOrDefault, shape))
+        model = cls(settings, saved.version or MODEL_VERSION, saved.training_date)
+        model._fitted = Scaling(*map(tuple, (saved.names, saved.means, saved.deviations))), forest
         return model
 
     def _parts(self) -> tuple[Scaling, RandomForestClassificationModel]:

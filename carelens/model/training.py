@@ -11,6 +11,17 @@ from carelens.plans.labels import LABEL, with_class_weights
 from carelens.session import materialize
 
 
+def class_sizes(rows: DataFrame) -> tuple[int, int]:
+    """How many labelled rows there are and how many are positive. One class alone is refused."""
+    samples, positives = rows.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
+    if positives in (0, samples):
+        raise ValueError(
+            f"training needs both classes, but {positives} of {samples} labels are positive; "
+            "choose a training date at least 90 days before the last recorded encounter"
+        )
+    return samples, positives
+
+
 def training_layout(rows: DataFrame, samples: int, min_task_rows: int) -> DataFrame:
     """Store rows in an order that depends only on the data, so seeded fits repeat on any cluster.
 
@@ -32,12 +43,7 @@ class BalancedExamples:
     @classmethod
     def of(cls, matrix: DataFrame, min_task_rows: int) -> "BalancedExamples":
         """Prepare a matrix, which is read several times and so should be stored."""
-        samples, positives = matrix.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
-        if positives in (0, samples):
-            raise ValueError(
-                f"training needs both classes, but {positives} of {samples} labels are positive; "
-                "choose a training date at least 90 days before the last recorded encounter"
-            )
+        samples, positives = class_sizes(matrix)
         scaling = Scaling.fit(matrix)
         rows = with_class_weights(matrix, F.lit(samples), F.lit(positives)).select(
             "patient_id", scaling.vector().alias("features"), F.col(LABEL).alias("label"), "weight"

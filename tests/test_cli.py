@@ -24,11 +24,21 @@ def test_options_take_the_types_of_the_jobs_parameters():
     }
     assert parsed("label_prevalence in --dates 2024-05-31") == {"dates": [date(2024, 5, 31)]}
     assert parsed("stream_lab_ingest in --pace 1minute") == {"pace": Pace("1minute")}
-    assert parsed("cohort_features in --cohort") == {"cohort": []}
-    assert parsed("risk_model_job in") == {}
-
-
-@pytest.mark.parametrize("line", ["encounter_load in", "patient_features in --as-of soon"])
+    assert parsed("cohort_features in --as-of today --cohort") == {
+        "as_of": date.today(), "cohort": []
+    }
+    assert parsed("daily_run_job in --output out") == {"output": "out"}
+
+
+@pytest.mark.parametrize(
+    "line",
+    [
+        "encounter_load in",
+        "patient_features in --as-of soon",
+        "risk_model_job in",
+        "label_prevalence in",
+    ],
+)
 def test_missing_and_malformed_options_are_refused(line):
     with pytest.raises(SystemExit):
         parsed(line)

@@ -6,16 +6,16 @@ from pathlib import Path
 
 import pytest
 
-from carelens.defaults import SCORING_DATE
-from carelens.jobs import assessment, risk
+from carelens.defaults import OBSERVED_THROUGH, SCORING_DATE, TRAINING_DATE, now
+from carelens.jobs import assessment, daily, promotion, risk
 from carelens.jobs.scores import merge_scores, publish_scores
-from carelens.model.forest import RiskModel
+from carelens.model.forest import NotTrainedError, RiskModel
 from carelens.model.inputs import feature_matrix, input_names
 from carelens.notes.patient_summaries import NO_NOTES
 from carelens.notes.summarizers import model_summarizer
 from carelens.plans.labels import LABEL
 from carelens.session import literal_table
-from carelens.sources.records import read_table
+from carelens.sources.records import open_records, read_table
 from carelens.sources.schemas import SCORES
 from carelens.sources.stored import declared_table
 from tests import brute_force
@@ -70,7 +70,8 @@ def test_the_model_job_reports_publishes_and_leaves_a_usable_model(spark, small,
     assert {len(row.top_factors) for row in read_table(spark, output, SCORES.name).collect()} == {3}
 
     cohort = list(rows.patient_id[:3])
-    table = risk.cohort_rescoring(spark, small, output, [*cohort, "?"], date(2024, 9, 30), "v1.1")
+    september = datetime(2024, 9, 30, 12)
+    table = risk.cohort_rescoring(spark, small, output, [*cohort, "?"], september, "v1.1")
     assert table.count() == len(rows)
     assert_same_rows(table.where("model_version = 'v1.1'").select("patient_id"), zip(cohort))
 
@@ -128,3 +129,75 @@ def test_the_assessment_resumes_without_redoing_stages(spark, awkward, output, m
     written = set(Path(output).rglob("*"))
     assert_same_rows(assessment.risk_assessment_job(spark, awkward, output), rows)
     assert set(Path(output).rglob("*")) == written
+
+
+def test_three_jobs_share_one_output_without_mixing_up_their_months(spark, tiny, output):
+    august = risk.risk_model_job(spark, tiny, output).select("patient_id", "risk_score").collect()
+    history = risk.monthly_rescoring(spark, tiny, output)
+    sizes = history.groupBy("as_of").agg({"previous_category": "count"})
+    assert_same_rows(
+        sizes, [(day, len(august) * (day > SCORING_DATE)) for day in risk.RESCORING_DATES]
+    )
+    assert_same_rows(
+        history.where(history.as_of == SCORING_DATE)["patient_id", "risk_score"], august
+    )
+    assessed = assessment.risk_assessment_job(spark, tiny, output)
+    assert_same_rows(assessed.select("patient_id", "risk_score"), august)
+
+
+def test_rescoring_a_cohort_never_trains_and_leaves_the_others(spark, tiny, output, monkeypatch):
+    with pytest.raises(NotTrainedError):
+        risk.cohort_rescoring(spark, tiny, output, [])
+    records = open_records(spark, tiny)
+    model = risk.load_or_train(records, output, TRAINING_DATE)
+    expected = risk.score_patients(model, records, NOW.date()).collect()[:30]
+    cohort, given = [row.patient_id for row in expected], records[SCORES.name]
+    monkeypatch.setattr(RiskModel, "fit", stop)
+    assert_same_rows(risk.cohort_rescoring(spark, tiny, output, []).drop("rescored"), given)
+    for _ in range(2):
+        table = risk.cohort_rescoring(spark, tiny, output, [*cohort, "unknown"], NOW)
+        assert_same_rows(table.where("rescored").select(SCORES.columns[:3]), expected)
+    others = given.where(~given.patient_id.isin(cohort))
+    assert_same_rows(table.where("not rescored").drop("rescored"), others)
+    with pytest.raises(InterruptedError):
+        risk.load_or_train(records, output, date(2024, 2, 29))
+
+
+def test_the_daily_run_takes_one_time_from_the_clock(spark, tiny, output, monkeypatch):
+    risk.load_or_train(open_records(spark, tiny), output, TRAINING_DATE)
+    monkeypatch.setattr(RiskModel, "fit", stop)
+    dated = daily.daily_run_job(spark, tiny, output, NOW)
+    started = now(spark)
+    rows = daily.daily_run_job(spark, tiny, output).collect()
+    [stamp] = {row.prediction_date for row in rows}
+    assert started < stamp < now(spark)
+    assert {(row.as_of, row.generated_at) for row in rows if row.generated_at} == {
+        (stamp.date(), stamp)
+    }
+    assert_same_rows(dated.select("as_of", "prediction_date").distinct(), [(NOW.date(), NOW)])
+    assert read_table(spark, output, SCORES.name).count() == len(rows) == dated.count()
+    batches = read_table(spark, output, "rag_summaries").select("generated_at").distinct()
+    assert_same_rows(batches, zip([NOW, stamp]))
+
+
+def test_the_better_model_serves_also_after_a_stop(spark, small, output, monkeypatch):
+    risk.load_or_train(open_records(spark, small), output, date(2024, 2, 29))
+    arguments = [spark, small, output, "v1.1", TRAINING_DATE]
+    with pytest.raises(ValueError, match="up to 2024-08-29"):
+        promotion.model_promotion_job(*arguments, date(2024, 8, 29), OBSERVED_THROUGH)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(promotion, "publish_scores", stop)
+        promotion.model_promotion_job(*arguments, SCORING_DATE, OBSERVED_THROUGH)
+    assert_same_rows(read_table(spark, output, SCORES.name), read_table(spark, small, SCORES.name))
+
+    monkeypatch.setattr(RiskModel, "fit", stop)
+    rows = promotion.model_promotion_job(*arguments, SCORING_DATE, OBSERVED_THROUGH).toPandas()
+    old, new = (brute_force.auc(rows[f"{role}_score"], rows[LABEL]) for role in promotion.ROLES)
+    winner = "v1.1" if new > old else "v1.0"
+    logged = promotion.promotion_log(spark, output).read()
+    assert_same_rows(logged, [(SCORING_DATE, "v1.0", float(old), "v1.1", float(new), winner)])
+    assert set(rows.model_version) == {winner}
+    assert RiskModel.load(spark, risk.model_folder(output)).version == winner
+    assert all(
+        RiskModel.is_saved(spark, promotion.version_folder(output, v)) for v in ("v1.0", "v1.1")
+    )
