@@ -1,20 +1,23 @@
 """Running aggregates over ordered groups of any size.
 
-A plain window sends a whole group to one task. Here the sorted rows are cut into ranges of equal
-size, a large group spanning many. Each range runs its own window and starts from a small summary
-of the ranges before it. Only the first group of a range can have begun earlier, so there is at
-most one summary per range, however many groups there are.
+A plain window sends a whole group to one task. Here the sorted rows of large groups are cut into
+ranges of equal size. Each range runs its own window and starts from a small summary of the ranges
+before it. Only the first group of a range can have begun earlier, so there is at most one summary
+per range, however many groups there are.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from carelens.operators.joins import spread_join
+from carelens.operators.joins import HOT_KEY_ROWS, HOT_KEY_ROWS_SETTING, KeySet, spread_join
 from carelens.operators.ranking import top_per_group
-from carelens.session import materialize, shuffle_partitions
+from carelens.session import materialize, setting, shuffle_partitions
 
 _RANGE = "_range"
 
@@ -51,12 +54,34 @@ def running(
     """Add aggregates over the rows that come strictly before each row in its group.
 
     ``order`` should tell the rows of a group apart. Each pass maps new column names to their
-    aggregates and may use the columns of the passes before it.
+    aggregates and may use the columns of the passes before it. Groups are counted first, and all
+    but the hot ones take a plain window, with one shuffle for all passes.
     """
+    if not by:
+        return _running_in_ranges(rows, by, order, passes)
+    rows = materialize(rows).withColumn("_key", F.struct(*by))
+    is_hot = F.col("count") > setting(rows, HOT_KEY_ROWS_SETTING, HOT_KEY_ROWS)
+    hot = KeySet(rows.groupBy(*by).count().where(is_hot).select(F.struct(*by).alias("_key")))
+    plain = hot.exclude(rows).drop("_key") if hot.size else rows.drop("_key")
+    earlier = _earlier(Window.partitionBy(*by).orderBy(*order))
+    for columns in passes:
+        own = {name: how.aggregate(how.value).over(earlier) for name, how in columns.items()}
+        plain = plain.withColumns({n: how.merge(own[n], F.lit(None)) for n, how in columns.items()})
+    if not hot.size:
+        return plain
+    return plain.unionByName(_running_in_ranges(hot.restrict(rows).drop("_key"), by, order, passes))
+
+
+def _running_in_ranges(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    passes: Sequence[Mapping[str, Running]],
+) -> DataFrame:
     rows = _in_ranges(rows, by, order)
     within = _earlier(Window.partitionBy(*by, _RANGE).orderBy(*order))
     across = _earlier(Window.partitionBy(*by).orderBy(_RANGE))
-    for columns in passes:
+    for number, columns in enumerate(passes):
         per_range = rows.groupBy(_RANGE, *by).agg(
             *(how.aggregate(how.value).alias(name) for name, how in columns.items())
         )
@@ -64,7 +89,7 @@ def running(
             "_carried",
             F.struct(*(how.aggregate(n).over(across).alias(n) for n, how in columns.items())),
         )
-        local = _one_task_per_range(rows).withColumns(
+        local = (rows if number else _one_task_per_range(rows)).withColumns(
             {name: how.aggregate(how.value).over(within) for name, how in columns.items()}
         )
         merged = {
@@ -81,6 +106,48 @@ def numbered(
     return running(rows, by, order, {name: total(F.lit(1))})
 
 
+def ranked(rows: DataFrame, order: Mapping[str, Callable[[str], Column]], name: str) -> DataFrame:
+    """All rows in order, each with 1 plus the number of rows strictly before it.
+
+    ``order`` maps columns to their direction. The rows are shuffled once, however wide they are,
+    and rows that tie are spread over ranges by where they were read.
+    """
+
+    @F.arrow_udf("long")
+    def rows_before(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        seen, last_key, last_start = 0, None, 0
+        for keys in batches:
+            differs = np.append(keys[0].as_py() != last_key, pc.not_equal(keys[1:], keys[:-1]))
+            places = seen + np.arange(len(keys))
+            starts = np.maximum.accumulate(np.where(differs, places, last_start))
+            seen, last_key, last_start = seen + len(keys), keys[-1].as_py(), starts[-1]
+            yield pa.array(starts)
+
+    directions = [direction(column) for column, direction in order.items()]
+    key = F.to_json(F.array(*(F.col(column).cast("string") for column in order)))
+    placed = materialize(
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*directions, "_origin")
+        .sortWithinPartitions(*directions)
+        .withColumns({"_key": key, "_before": rows_before.asNondeterministic()(key)})
+        .withColumn(_RANGE, F.spark_partition_id())
+    )
+    # One row per range. A tie that began in an earlier range is the last key of the range before.
+    earlier, tied = Window.orderBy(_RANGE), Window.partitionBy("last._key")
+    edges = (
+        placed.groupBy(_RANGE)
+        .agg(F.count("*").alias("size"), F.max(F.struct("_before", "_key")).alias("last"))
+        .withColumn("_offset", F.zeroifnull(F.sum("size").over(_earlier(earlier))))
+        .withColumn("start", F.min(F.col("_offset") + F.col("last._before")).over(tied))
+        .withColumn("_tie", F.lag(F.struct("last._key", "start")).over(earlier))
+        .select(_RANGE, "_offset", "_tie")
+    )
+    continued = F.when(F.col("_key") == F.col("_tie._key"), F.col("_tie.start"))
+    rank = 1 + F.coalesce(continued, F.col("_offset") + F.col("_before"))
+    placed = placed.join(F.broadcast(materialize(edges)), _RANGE)
+    return placed.select(*rows.columns, rank.alias(name))
+
+
 def running_smallest(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], value: str, k: int
 ) -> DataFrame:
@@ -155,7 +222,7 @@ def _with_carried(rows: DataFrame, carried: DataFrame, by: Sequence[str]) -> Dat
         .where(F.col("_previous").isNotNull())
         .select(_RANGE, group.alias("_group"), "_carried")
     )
-    joined = rows.join(F.broadcast(continuing), _RANGE, "left")
+    joined = rows.join(F.broadcast(materialize(continuing)), _RANGE, "left")
     own = F.when(group == F.col("_group"), F.col("_carried"))
     return joined.select(*rows.columns, own.alias("_carried"))
 

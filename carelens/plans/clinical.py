@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from carelens.defaults import TRAINING_DATE
 from carelens.functions.dates import shift_months
-from carelens.functions.numbers import indicator
-from carelens.operators.ordered import running, total
-from carelens.operators.ranking import latest_versions
+from carelens.operators.joins import spread_join
+from carelens.operators.ranking import latest_versions, top_per_group
+from carelens.session import materialize
 from carelens.sources.records import read_table
 
 
@@ -51,33 +51,43 @@ def days_covered(medications: DataFrame, as_of: date) -> DataFrame:
 
 
 def lab_trends(labs: DataFrame, as_of: date) -> DataFrame:
-    """Per patient and test, the last two results before ``as_of`` and the final abnormal streak."""
-    series, abnormal = ["patient_id", "lab_type"], F.col("is_abnormal")
-    results = (
+    """Per patient and test, the last two results before ``as_of`` and the final abnormal streak.
+
+    No series is sorted whole: the streak is the number of results after the last one that was not
+    abnormal, and everything else is reduced before its shuffle.
+    """
+    series, abnormal = ["patient_id", "lab_type"], F.col("is_abnormal").eqNullSafe(True)
+    results = materialize(
         latest_versions(labs, "lab_id")
         .where(F.col("lab_type").isNotNull() & (F.col("lab_date") < as_of))
         .drop("encounter_id", "created_at")
     )
-    placed = running(
-        results,
-        series,
-        [F.desc("lab_date"), F.desc("lab_id")],
-        {"newer": total(F.lit(1)), "newer_abnormal": total(indicator(abnormal))},
+    key, place = F.struct(*series).alias("series"), F.struct("lab_date", "lab_id")
+    totals = results.groupBy(series).agg(
+        F.count("*").alias("results"), F.max(F.when(~abnormal, place)).alias("last_normal")
+    )
+    totals = materialize(totals)
+    raised = results.where(abnormal).select(key, place.alias("place"))
+    streaks = (
+        spread_join(raised, totals.select(key, "last_normal"), "series", "inner", salt=["place"])
+        .where(F.isnull("last_normal") | (F.col("place") > F.col("last_normal")))
+        .groupBy("series.patient_id", "series.lab_type")
+        .agg(F.count("*").alias("abnormal_streak"))
     )
-    in_streak = abnormal & (F.col("newer_abnormal") == F.col("newer"))
 
-    def from_last(place, column):
-        return F.max(F.when(F.col("newer") == place, F.col(column)))
+    def from_last(rank, column):
+        return F.max(F.when(F.col("rank") == rank, F.col(column)))
 
-    return placed.groupBy(series).agg(
-        F.count("*").alias("results"),
-        from_last(0, "lab_date").alias("latest_date"),
-        from_last(0, "lab_value").alias("latest_value"),
-        from_last(0, "lab_unit").alias("latest_unit"),
-        from_last(1, "lab_value").alias("previous_value"),
-        from_last(1, "lab_unit").alias("previous_unit"),
-        F.count_if(in_streak).alias("abnormal_streak"),
+    last_two = top_per_group(results, series, [F.desc("lab_date"), F.desc("lab_id")], 2)
+    latest = last_two.groupBy(series).agg(
+        from_last(1, "lab_date").alias("latest_date"),
+        from_last(1, "lab_value").alias("latest_value"),
+        from_last(1, "lab_unit").alias("latest_unit"),
+        from_last(2, "lab_value").alias("previous_value"),
+        from_last(2, "lab_unit").alias("previous_unit"),
     )
+    trends = totals.drop("last_normal").join(latest, series).join(streaks, series, "left")
+    return trends.fillna(0, subset=["abnormal_streak"])
 
 
 def medication_days_covered(

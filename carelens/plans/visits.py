@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from carelens.functions.dates import day_of
 from carelens.functions.numbers import indicator
-from carelens.operators.ordered import highest, lowest, running
+from carelens.operators.joins import spread_join
+from carelens.operators.ordered import highest, lowest, running, total
 from carelens.operators.ranking import latest_versions
 from carelens.plans.features import VISIT_COUNTS, visit_kinds
 from carelens.plans.labels import HORIZON_DAYS
@@ -101,16 +102,31 @@ def history_at_admission(records: Records) -> DataFrame:
         *(F.lit(1).alias(name) for name in windows),
         *(indicator(kind).alias(name) for name, kind in kinds.items()),
     )
+    admissions = materialize(admissions.withColumn("patient_day", F.struct("patient_id", "day")))
     earlier_days = _history_before_each_day(admissions, windows | dict.fromkeys(kinds, 12))
-
-    same_day = Window.partitionBy("patient_id", "day").orderBy("admit_date")
-    simultaneous = same_day.rangeBetween(Window.currentRow, Window.currentRow)
+    earlier_days = earlier_days.withColumn("patient_day", F.struct("patient_id", "day"))
+
+    # Simultaneous encounters all take the totals that the first of them found.
+    is_first = ~F.col("admit_date").eqNullSafe(F.col("previous"))
+    found = {name: F.when(is_first, F.col(f"{name}_rows")) for name in VISIT_COUNTS}
+    today = running(
+        admissions,
+        ["patient_id", "day"],
+        ["admit_date", "encounter_id"],
+        {"previous": highest("admit_date"), **{f"{n}_rows": total(n) for n in VISIT_COUNTS}},
+        {f"{name}_first": highest(value) for name, value in found.items()},
+    )
 
     def earlier_today(name):
-        return F.sum(name).over(same_day) - F.sum(name).over(simultaneous)
+        return F.coalesce(found[name], f"{name}_first")
 
-    recency = F.when(F.rank().over(same_day) > 1, 0).otherwise(F.datediff("day", "last_day"))
-    return admissions.join(earlier_days, ["patient_id", "day"]).select(
+    seen_today = earlier_today(next(iter(windows))) > 0
+    recency = F.when(seen_today, 0).otherwise(F.datediff("day", "last_day"))
+    history = earlier_days.drop("patient_id", "day")
+    rows = spread_join(
+        today, history, "patient_day", "inner", salt=["encounter_id"], like=admissions
+    )
+    return rows.select(
         "encounter_id",
         "patient_id",
         "admit_date",
