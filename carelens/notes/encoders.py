@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from carelens.functions.matrices import to_arrays
 from carelens.functions.vectors import query_literal
+from carelens.session import once_per_worker
 
 BatchEncoder = Callable[[pa.Array], np.ndarray]
 
@@ -28,7 +29,7 @@ class Encoder(Protocol):
     dimension: int
 
     def start(self) -> BatchEncoder:
-        """Called once per task; returns a function from non-null texts to one row per text."""
+        """Called once per worker; returns a function from non-null texts to one row per text."""
 
 
 @dataclass(frozen=True)
@@ -110,10 +111,11 @@ def _checked(vectors: np.ndarray, texts: int, encoder: Encoder) -> np.ndarray:
 
 def with_embedding(rows: DataFrame, text: str, encoder: Encoder = DEFAULT_ENCODER) -> DataFrame:
     """Add a text column's ``embedding`` and its length, ``norm``. Null text counts as empty."""
+    started = once_per_worker(rows.sparkSession, encoder.start)
 
     @F.arrow_udf("embedding array<float>, norm double")
     def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = encoder.start()
+        encode = started()
         for texts in batches:
             vectors = _checked(encode(texts.fill_null("")), len(texts), encoder)
             norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors, dtype=np.float64))

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from carelens.functions.dates import timestamp_text
 from carelens.notes.encoders import DEFAULT_ENCODER, Encoder, with_embedding
-from carelens.operators.joins import KeySet, spread_join
-from carelens.operators.ordered import running, total
+from carelens.operators.cells import CellIndex
+from carelens.operators.joins import KeySet
+from carelens.operators.ordered import ranked
 from carelens.operators.ranking import first_versions
 from carelens.session import scratch_folder
 from carelens.sources.records import read_table
@@ -34,7 +35,8 @@ class NoteIndex:
         """Open the index under an output folder; it is empty until notes are added."""
         schema = f"{NOTES.ddl}, embedding array<float>, norm double, encoder string"
         self.encoder = encoder
-        self.table = StoredTable(spark, f"{output}/note_index", schema, key=["note_id"])
+        self.table = StoredTable(spark, f"{output}/note_index", schema, ["note_id"], "note_id")
+        self._cells_folder = f"{output}/note_cells"
         self._signature = f"{encoder.name}/{encoder.dimension}"
         stored = self.read().select("encoder").first()
         if stored and stored.encoder != self._signature:
@@ -44,6 +46,23 @@ class NoteIndex:
         """One row per stored note."""
         return self.table.read()
 
+    def vectors(self) -> DataFrame:
+        """The stored notes as the items of a search for neighbours."""
+        return self.read().select("note_id", "embedding").toDF("item_id", "vector")
+
+    def cells(self) -> CellIndex:
+        """The vectors by cell, for approximate search. Stored anew if the index has changed."""
+        spark, folder, version = self.table.spark, self._cells_folder, self.table.version()
+        items = StoredTable(
+            spark, f"{folder}/items", "item_id string, vector array<float>, _cell long", (), "_cell"
+        )
+        centroids = StoredTable(spark, f"{folder}/centroids", "_cell long, vector array<double>")
+        if not centroids.has(version):
+            built = CellIndex.build(self.vectors())
+            items.replace(built.items.repartitionByRange("_cell"), version)
+            centroids.replace(built.centroids, version)
+        return CellIndex(items.read(), centroids.read())
+
     def embedded(self, notes: DataFrame) -> DataFrame:
         """Notes as the index would store them."""
         vectors = with_embedding(notes.select(NOTES.columns), "note_text", self.encoder)
@@ -62,21 +81,9 @@ class NoteIndex:
 
 
 def newest_first(notes: DataFrame) -> DataFrame:
-    """All note rows, undated ones first, with a ``position`` that equal date and id share.
-
-    Positions are worked out on the sort keys alone, so the texts stay out of that step.
-    """
-    # Exact copies differ only in where they were read, so that is what spreads them over tasks.
-    keyed = notes.withColumns(
-        {"key": F.struct("note_date", "note_id"), "origin": F.spark_partition_id()}
-    )
-    counts = notes.groupBy("note_date", "note_id").count()
-    order = [F.desc_nulls_first("note_date"), "note_id"]
-    positions = running(counts, [], order, {"before": total("count")}).select(
-        F.struct("note_date", "note_id").alias("key"), (F.col("before") + 1).alias("position")
-    )
-    placed = spread_join(keyed, positions, "key", "inner", salt=["origin"])
-    return placed.orderBy("position", "origin").select("position", *NOTE_COLUMNS)
+    """All note rows, undated ones first, with a ``position`` that equal date and id share."""
+    order = {"note_date": F.desc_nulls_first, "note_id": F.asc}
+    return ranked(notes.select(*NOTE_COLUMNS), order, "position").select("position", *NOTE_COLUMNS)
 
 
 def notes_load(spark: SparkSession, folder: str, patient_id: str | None = None) -> DataFrame:

@@ -19,11 +19,11 @@ from carelens.functions.vectors import (
 )
 from carelens.notes.encoders import DEFAULT_ENCODER, Encoder, encode_query, with_embedding
 from carelens.notes.index import METADATA_COLUMNS, NoteIndex, embed_notes, with_date_as_text
-from carelens.operators.cells import approximate_nearest
-from carelens.operators.joins import spread_join
+from carelens.operators.cells import CellIndex
+from carelens.operators.joins import Cohort, KeySet, Lookup, spread_join
 from carelens.operators.neighbors import nearest, without_surplus_copies
-from carelens.operators.ranking import top_per_group
-from carelens.session import materialize
+from carelens.operators.ranking import first_versions, top_per_group
+from carelens.session import literal_table, materialize
 from carelens.sources.records import read_table
 
 HITS = 5
@@ -32,10 +32,11 @@ NEAREST_FIRST = ("distance", "note_id")
 EVICTION_SEARCH = "eviction hearing over unpaid rent, needs shelter bed"
 HOUSING_SEARCH = "unstable housing, eviction or homelessness"
 
-# The share of good hits that approximate searches are tuned to. A comparable patient is good if
-# at most a tenth farther than the true last neighbour.
-SEARCH_RECALL = 0.92
-NEIGHBOR_RECALL, NEIGHBOR_SLACK = 0.97, 1.1
+# An approximate search reads this many times the square root of the number of cells. A short text
+# lies far from every centroid, and so needs more of them than a patient's summed notes do.
+SEARCH_EFFORT, NEIGHBOR_EFFORT = 4.0, 1.0
+
+REQUEST = ("query_text", "patient_id")
 
 
 def distance_to(text: str, encoder: Encoder = DEFAULT_ENCODER) -> Column:
@@ -75,18 +76,18 @@ def search_many(
     index: DataFrame,
     texts: DataFrame,
     k: int = HITS,
-    recall: float | None = None,
+    effort: float | None = None,
     encoder: Encoder = DEFAULT_ENCODER,
 ) -> DataFrame:
-    """The ``k`` nearest notes per distinct ``query_text``; approximate if given a ``recall``."""
-    texts = texts.select(F.col("query_text").alias("query_id")).dropna().distinct()
-    vector = F.col("embedding").alias("vector")
-    queries = with_embedding(texts, "query_id", encoder).select("query_id", vector)
-    items = index.select(F.col("note_id").alias("item_id"), "patient_id", vector)
-    if recall is None:
+    """The ``k`` nearest notes per distinct ``query_text``; approximate if given an ``effort``."""
+    queries = _query_vectors(texts, encoder)
+    items = index.select("note_id", "patient_id", "embedding").toDF(
+        "item_id", "patient_id", "vector"
+    )
+    if effort is None:
         hits = nearest(queries, items, k)
     else:
-        hits = approximate_nearest(queries, items, k, recall)
+        hits = CellIndex.build(items).search(queries, k, effort)
     hits = hits.withColumnsRenamed({"query_id": "query_text", "item_id": "note_id"})
     return hits.select("query_text", "rank", "note_id", "patient_id", "distance")
 
@@ -96,26 +97,65 @@ def search_own_notes(
 ) -> DataFrame:
     """For each distinct ``patient_id`` and ``query_text``, that patient's ``k`` nearest notes."""
     request = ["patient_id", "query_text"]
-    requests = requests.select(request).dropna().distinct()
-    texts = with_embedding(requests.select("query_text").distinct(), "query_text", encoder)
-    queries = texts.select("query_text", as_query(F.col("embedding")).alias("query"))
-    asked = spread_join(requests, queries, "query_text", "inner", salt=["patient_id"])
-    notes = index.select("note_id", "patient_id", "embedding", "norm")
+    asked = Lookup(requests.select(request).dropna().distinct(), "patient_id")
+    vectors = _query_vectors(asked.table, encoder)
+    queries = vectors.select("query_id", as_query(F.col("vector"))).toDF("query_text", "query")
+    pairs = asked.join(index.select("note_id", "patient_id", "embedding", "norm"))
+    pairs = Lookup(queries, "query_text", row_weight=encoder.dimension).join(pairs)
     distance = cosine_distance(F.col("embedding"), F.col("norm"), F.col("query"))
-    measured = spread_join(notes, asked, "patient_id", "inner", salt=["note_id"]).select(
-        *request, "note_id", distance.alias("distance")
-    )
+    measured = pairs.select(*request, "note_id", distance.alias("distance"))
     hits = top_per_group(measured, request, NEAREST_FIRST, k)
     return hits.select(*request, "rank", "note_id", "distance")
 
 
-def similar_patients(index: DataFrame, k: int = HITS) -> DataFrame:
+def answer_searches(
+    index: NoteIndex, requests: DataFrame, k: int = HITS, effort: float | None = None
+) -> DataFrame:
+    """The hits, with text and metadata, for a table of requests to a stored index.
+
+    A request has a ``query_text`` and may have a ``patient_id`` and ``n_results``; where these are
+    null or absent it asks for ``k`` notes of anyone. Repeats count once, with their largest number.
+    With an ``effort``, searches of the whole collection read only the nearest cells.
+    """
+    blank = literal_table(requests.sparkSession, [], "patient_id string, n_results int")
+    requests = requests.unionByName(blank, allowMissingColumns=True).dropna(subset="query_text")
+    wanted = F.max(F.coalesce("n_results", F.lit(k))).alias("wanted")
+    requests = materialize(requests.groupBy(*REQUEST).agg(wanted))
+    most = dict(requests.groupBy(F.isnull("patient_id")).max("wanted").collect())
+
+    columns = "query_text string, patient_id string, rank int, note_id string, distance double"
+    hits = literal_table(requests.sparkSession, [], columns)
+    if own := most.get(False):
+        hits = hits.unionByName(search_own_notes(index.read(), requests, own, index.encoder))
+    if anyones := most.get(True):
+        queries = _query_vectors(requests.where(F.isnull("patient_id")), index.encoder)
+        if effort is None:
+            found = nearest(queries, index.vectors(), anyones)
+        else:
+            found = index.cells().search(queries, anyones, effort)
+        found = found.withColumnsRenamed({"query_id": "query_text", "item_id": "note_id"})
+        hits = hits.unionByName(found, allowMissingColumns=True)
+
+    # Texts are fetched only for the hits, so the search itself reads none.
+    limits = requests.select(F.struct(*REQUEST).alias("request"), "wanted")
+    hits = hits.join(limits, F.struct(*REQUEST) == F.col("request"))
+    hits = materialize(hits.where(F.col("rank") <= F.col("wanted")))
+    notes = with_date_as_text(index.table.matching(KeySet(hits.select("note_id").distinct())))
+    notes = notes.select("note_id", "note_text", F.struct(*METADATA_COLUMNS).alias("metadata"))
+    return spread_join(hits, notes, "note_id", "inner", salt=REQUEST).select(
+        "query_text",
+        F.col("patient_id").alias("filter_patient_id"),
+        *("rank", "note_id", "note_text", "metadata", "distance"),
+    )
+
+
+def similar_patients(index: DataFrame, k: int = HITS, effort: float = NEIGHBOR_EFFORT) -> DataFrame:
     """For each patient, about the ``k`` others whose summed note vectors point most alike."""
     sums = materialize(index.groupBy("patient_id").agg(vector_sum(F.col("embedding")).alias("sum")))
     patients = sums.where((F.array_min("sum") != 0) | (F.array_max("sum") != 0))
     queries = patients.toDF("query_id", "vector")
     items = without_surplus_copies(patients.toDF("item_id", "vector"), k + 1)
-    hits = approximate_nearest(queries, items, k + 1, NEIGHBOR_RECALL, NEIGHBOR_SLACK)
+    hits = CellIndex.build(items).search(queries, k + 1, effort)
     others = hits.where(F.col("item_id") != F.col("query_id"))
     return top_per_group(others, ["query_id"], ["distance", "item_id"], k).select(
         F.col("query_id").alias("patient_id"),
@@ -125,6 +165,11 @@ def similar_patients(index: DataFrame, k: int = HITS) -> DataFrame:
     )
 
 
+def _query_vectors(texts: DataFrame, encoder: Encoder) -> DataFrame:
+    embedded = with_embedding(texts.select("query_text").dropna().distinct(), "query_text", encoder)
+    return embedded.select("query_text", "embedding").toDF("query_id", "vector")
+
+
 def _folder_index(spark: SparkSession, folder: str) -> DataFrame:
     return embed_notes(read_table(spark, folder, "clinical_notes"))
 
@@ -148,12 +193,22 @@ def note_search(
 def stored_note_search(
     spark: SparkSession,
     folder: str,
-    text: str = EVICTION_SEARCH,
+    text: str | DataFrame,
     k: int = HITS,
     patient_id: str | None = None,
+    effort: float | None = None,
+    encoder: Encoder = DEFAULT_ENCODER,
 ) -> DataFrame:
-    """``note_search`` over the index that a job stored in ``folder``, embedding no note again."""
-    return search(NoteIndex(spark, folder).read(), text, k, patient_id)
+    """Search the index that a job stored in ``folder``, embedding no note again.
+
+    ``text`` is one search text, or a table of requests as ``answer_searches`` describes. Another
+    encoder than the index's is refused, and a missing index gives no hits.
+    """
+    if isinstance(text, str):
+        text = literal_table(spark, [(text, patient_id)], "query_text string, patient_id string")
+    elif patient_id is not None:
+        text = text.withColumn("patient_id", F.lit(patient_id))
+    return answer_searches(NoteIndex(spark, folder, encoder), text, k, effort)
 
 
 def note_search_per_patient(
@@ -170,10 +225,10 @@ def note_search_batch(spark: SparkSession, folder: str, k: int = HITS) -> DataFr
 
 
 def note_search_approx(
-    spark: SparkSession, folder: str, k: int = HITS, recall: float = SEARCH_RECALL
+    spark: SparkSession, folder: str, k: int = HITS, effort: float = SEARCH_EFFORT
 ) -> DataFrame:
     """Near notes for every diagnosis description, without comparing each with every note."""
-    hits = search_many(_folder_index(spark, folder), _diagnosis_texts(spark, folder), k, recall)
+    hits = search_many(_folder_index(spark, folder), _diagnosis_texts(spark, folder), k, effort)
     return hits.drop("patient_id")
 
 
@@ -181,13 +236,18 @@ def flag_evidence_search(spark: SparkSession, folder: str, k: int = HITS) -> Dat
     """For each active social flag, the patient's notes that best match it, for staff to verify."""
     flags = read_table(spark, folder, "social_flags").where("is_active")
     requests = flags.withColumnRenamed("flag_type", "query_text")
-    hits = search_own_notes(_folder_index(spark, folder), requests, k)
+    # Versions are chosen before the patients are, since an addendum may name another patient.
+    kept = first_versions(read_table(spark, folder, "clinical_notes"), "note_id")
+    notes = materialize(Cohort(spark, flags).restrict(kept["note_id", "patient_id", "note_text"]))
+    hits = search_own_notes(with_embedding(notes, "note_text"), requests, k)
     return hits.withColumnRenamed("query_text", "flag_type")
 
 
-def similar_patients_approx(spark: SparkSession, folder: str, k: int = HITS) -> DataFrame:
+def similar_patients_approx(
+    spark: SparkSession, folder: str, k: int = HITS, effort: float = NEIGHBOR_EFFORT
+) -> DataFrame:
     """Comparable cases for every patient, judged by their notes."""
-    return similar_patients(_folder_index(spark, folder), k)
+    return similar_patients(_folder_index(spark, folder), k, effort)
 
 
 def supplied_vector_search(

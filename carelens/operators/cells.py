@@ -1,7 +1,8 @@
 """Approximate nearest neighbours from an inverted-file index.
 
 Items are divided into about ``sqrt(n)`` cells around centroids, and a query searches only its
-nearest cells, each in full. Queries and items have the columns that ``neighbors`` describes.
+nearest cells, each in full. The centroids are a table that is fitted to all items, and the same
+items always give the same one. Queries and items have the columns that ``neighbors`` describes.
 """
 
 import math
@@ -9,136 +10,101 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.functions.matrices import in_parts, row_lengths, to_arrays, to_matrix
-from carelens.functions.vectors import vector_sum
-from carelens.operators.neighbors import nearest, search_cells
+from carelens.functions.vectors import DISTANCE_DECIMALS, vector_sum
+from carelens.operators.joins import KeySet
+from carelens.operators.neighbors import block_rows, nearest, search_cells
 from carelens.session import materialize
 
-MAX_CELLS = 16_384
-TRAINING_ROWS_PER_CELL = 64
 CENTROID_PASSES = 2
-CALIBRATION_QUERIES = 128
+# Directions are summed as whole multiples of this step, so the order of the sum cannot matter.
+DIRECTION_STEP = 2.0**-10
 
 
 @dataclass(frozen=True)
 class CellIndex:
-    """Items with their ``_cell``. It is built once and then answers any number of searches."""
+    """Items with their ``_cell``, and the ``_cell`` and ``vector`` of each cell that holds any.
+
+    It is built once, can be stored as two tables, and then answers any number of searches.
+    """
 
     items: DataFrame
-    centroids: np.ndarray
-    empty_cells: int
+    centroids: DataFrame
 
     @classmethod
     def build(cls, items: DataFrame) -> "CellIndex":
-        """Index at least one item. The items are read several times, and so should be stored."""
-        centroids = _centroids(items, items.count())
-        placed = materialize(items.withColumn("_cell", _nearest_cells(items, centroids, 1)[0]))
-        return cls(placed, centroids, len(centroids) - placed.select("_cell").distinct().count())
-
-    def probes_for(self, queries: DataFrame, k: int, recall: float, slack: float = 1.0) -> int:
-        """How many cells such queries must search, measured by searching a sample of them exactly.
-
-        With that many, a share ``recall`` of the sample's hits lie within ``slack`` times the
-        true ``k``-th distance.
+        """Index items by a few passes of spherical k-means; each pass is one Spark aggregate."""
+        items = materialize(items)
+        seeds = items.orderBy(F.xxhash64("item_id"), "item_id").limit(math.isqrt(items.count()))
+        centroids = materialize(seeds.select(F.xxhash64("item_id").alias("_cell"), "vector"))
+        for _ in range(CENTROID_PASSES):
+            centroids = materialize(_mean_directions(_placed(items, centroids)))
+        placed = materialize(_placed(items, centroids))
+        return cls(placed, materialize(centroids.join(placed.select("_cell").distinct(), "_cell")))
+
+    def search(self, queries: DataFrame, k: int, effort: float) -> DataFrame:
+        """Each query's ``k`` nearest items in its nearest cells, at their true distances.
+
+        A query searches ``effort`` times the square root of the number of cells, and at least ``k``
+        of them, so none comes back short. Cells that no query asks for are skipped in the scan.
         """
-        sample = materialize(_first_by_hash(queries, "query_id", CALIBRATION_QUERIES))
-        located = self.items.select("item_id", "vector", F.col("_cell").alias("cell"))
-        exact = nearest(sample, located, 10 * k)
-        return _probes_needed(sample.toArrow(), exact.toArrow(), self.centroids, k, recall, slack)
-
-    def search(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
-        """Each query's ``k`` nearest items in its ``probes`` nearest cells, at true distances."""
-        # Any k occupied cells hold k items between them, so no query comes back short.
-        cells = _nearest_cells(queries, self.centroids, max(probes, k + self.empty_cells))
-        return search_cells(materialize(queries.withColumn("_cells", cells)), self.items, k)
-
-
-def approximate_nearest(
-    queries: DataFrame, items: DataFrame, k: int, recall: float, slack: float = 1.0
-) -> DataFrame:
-    """Build an index, tune it to ``recall`` and search it, all for one table of queries."""
-    queries, items = materialize(queries), materialize(items)
-    if queries.isEmpty() or items.isEmpty():
-        return nearest(queries, items, k)
-    index = CellIndex.build(items)
-    return index.search(queries, k, index.probes_for(queries, k, recall, slack))
+        probes = max(math.ceil(effort * math.sqrt(self.centroids.count())), k)
+        queries = materialize(_with_cells(queries, "query_id", self.centroids, probes))
+        probed = KeySet(queries.select(F.explode("_cells").alias("_cell")).distinct())
+        items = probed.restrict(self.items.where(probed.enclosing_ranges(256)))
+        return search_cells(queries, items, k)
 
 
 def _directions(vectors: pa.Array) -> np.ndarray:
-    matrix = to_matrix(vectors, np.float32)
+    matrix = to_matrix(vectors)
     return matrix / row_lengths(matrix)[:, None]
 
 
-def _closest(points: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
-    """The positions of each point's ``count`` nearest centroids."""
+def _with_cells(rows: DataFrame, key: str, centroids: DataFrame, count: int) -> DataFrame:
+    """Add the ``count`` nearest ``_cells``. Centroids are broadcast if they fit in one block."""
+    size = centroids.count()
+    if not 0 < size <= block_rows(rows):
+        points = rows.select(F.col(key).alias("query_id"), "vector")
+        found = nearest(points, centroids.withColumnRenamed("_cell", "item_id"), count)
+        cells = found.groupBy("query_id").agg(F.collect_list("item_id")).toDF(key, "_cells")
+        return rows.join(cells.hint("merge"), key)
+
+    table = centroids.toArrow().sort_by("_cell")
+    block = table["_cell"].to_numpy(), _directions(table["vector"]).T
+    shared = rows.sparkSession.sparkContext.broadcast(block)
 
     def best(cosines):
+        cosines = cosines.round(DISTANCE_DECIMALS)
         if count == 1:
             return cosines.argmax(axis=1, keepdims=True)
-        return np.argpartition(-cosines, count - 1)[:, :count].copy()
-
-    return np.concatenate([best(part @ centroids.T) for part in in_parts(points)])
+        return np.argsort(-cosines, kind="stable")[:, :count]
 
+    @F.arrow_udf("array<long>")
+    def nearest_cells(vectors: pa.Array) -> pa.Array:
+        cells, directions = shared.value
+        parts = (part @ directions for part in in_parts(_directions(vectors)))
+        return to_arrays(np.concatenate([cells[best(cosines)] for cosines in parts]))
 
-def _first_by_hash(rows: DataFrame, key: str, count: int) -> DataFrame:
-    """A repeatable sample of at most ``count`` rows."""
-    return rows.orderBy(F.xxhash64(key), key).limit(count)
-
+    return rows.withColumn("_cells", nearest_cells("vector"))
 
-def _centroids(items: DataFrame, size: int) -> np.ndarray:
-    """Unit centroids from a few passes of spherical k-means; each pass is one Spark aggregate."""
-    cells = min(math.isqrt(size), MAX_CELLS)
-    share = min(1.0, cells * TRAINING_ROWS_PER_CELL / size)
-    training = materialize(items.select("item_id", "vector").sample(share, seed=0))
-    centroids = _directions(_first_by_hash(training, "item_id", cells).toArrow()["vector"])
-    for _ in range(CENTROID_PASSES):
-        centroids = _recentred(training, centroids)
-    return centroids
 
+def _placed(items: DataFrame, centroids: DataFrame) -> DataFrame:
+    cell = F.col("_cells")[0].alias("_cell")
+    return _with_cells(items, "item_id", centroids, 1).select(*items.columns, cell)
 
-def _recentred(training: DataFrame, centroids: np.ndarray) -> np.ndarray:
-    """Each centroid moved to the mean direction of its points; one without any is dropped."""
-    shared = training.sparkSession.sparkContext.broadcast(centroids)
 
+def _mean_directions(placed: DataFrame) -> DataFrame:
     def cell_sums(batches):
         for batch in filter(len, batches):
-            points = _directions(batch["vector"])
-            assigned = _closest(points, shared.value, 1).ravel()
-            order = assigned.argsort(kind="stable")
-            cells, starts = np.unique(assigned[order], return_index=True)
-            sums = to_arrays(np.add.reduceat(points[order], starts))
-            yield pa.record_batch({"cell": cells, "vector": sums})
-
-    partial = training.mapInArrow(cell_sums, "cell long, vector array<float>")
-    sums = partial.groupBy("cell").agg(vector_sum(F.col("vector")).alias("vector"))
-    return _directions(sums.toArrow().sort_by("cell")["vector"])
-
-
-def _nearest_cells(rows: DataFrame, centroids: np.ndarray, count: int) -> Column:
-    """The ``count`` cells nearest to the ``vector`` of each row."""
-    shared = rows.sparkSession.sparkContext.broadcast(centroids)
-    count = min(count, len(centroids))
-
-    @F.arrow_udf("array<int>")
-    def nearest_cells(vectors: pa.Array) -> pa.Array:
-        return to_arrays(_closest(_directions(vectors), shared.value, count).astype(np.int32))
-
-    return nearest_cells("vector")
-
-
-def _probes_needed(
-    sample: pa.Table, exact: pa.Table, centroids: np.ndarray, k: int, recall: float, slack: float
-) -> int:
-    """How many cells the sample's queries must search to find a share ``recall`` of good hits."""
-    depth_of_cell = np.argsort(-to_matrix(sample["vector"]) @ centroids.T).argsort()
-    hits = exact.select(["cell", "rank", "distance"]).to_pandas()
-    hits["query"] = pc.index_in(exact["query_id"], sample["query_id"]).to_numpy()
-    hits["depth"] = depth_of_cell[hits["query"], hits["cell"]]
-    reach = hits[hits["rank"] <= k].groupby("query")["distance"].max() * slack
-    good = hits[hits["distance"] <= hits["query"].map(reach)]
-    found_first = good.sort_values("depth").groupby("query").head(k)
-    return int(found_first["depth"].quantile(recall, interpolation="higher")) + 1
+            batch = batch.sort_by("_cell")
+            cells, starts = np.unique(batch["_cell"], return_index=True)
+            sums = np.add.reduceat(np.rint(_directions(batch["vector"]) / DIRECTION_STEP), starts)
+            yield pa.record_batch({"_cell": cells, "vector": to_arrays(sums)})
+
+    points = placed.select("_cell", "vector")
+    partial = points.mapInArrow(cell_sums, "_cell long, vector array<double>")
+    total = F.transform(vector_sum(F.col("vector")), lambda value: F.rint(value))
+    return partial.groupBy("_cell").agg(total.alias("vector"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from carelens.functions.matrices import in_parts, row_lengths, to_matrix
 from carelens.functions.vectors import DISTANCE_DECIMALS
+from carelens.operators.joins import Lookup
 from carelens.operators.ranking import top_per_group
 from carelens.session import materialize, setting
 
@@ -27,11 +28,11 @@ def nearest(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
     Queries that fit in one block are sent to the items, which are then read once and never
     shuffled. Beyond that, both sides are cut into blocks that meet in a shuffle.
     """
-    queries = materialize(queries)
-    if not 0 < queries.count() <= _block_rows(queries):
-        everywhere = queries.withColumn("_cells", F.array(F.lit(0)))
-        return search_cells(everywhere, materialize(items.withColumn("_cell", F.lit(0))), k)
-    return _search_in_place(queries, items, k)
+    queries = materialize(queries.withColumn("_cells", F.array(F.lit(0))))
+    items = items.withColumn("_cell", F.lit(0))
+    if not 0 < queries.count() <= block_rows(queries):
+        items = materialize(items)
+    return search_cells(queries, items, k)
 
 
 def without_surplus_copies(items: DataFrame, k: int) -> DataFrame:
@@ -45,7 +46,8 @@ def without_surplus_copies(items: DataFrame, k: int) -> DataFrame:
     return kept.select(items.columns)
 
 
-def _block_rows(rows: DataFrame) -> int:
+def block_rows(rows: DataFrame) -> int:
+    """How many vectors make a block in the session of ``rows``."""
     return setting(rows, BLOCK_ROWS_SETTING, BLOCK_ROWS)
 
 
@@ -77,33 +79,45 @@ def _merge(hits: DataFrame, k: int) -> DataFrame:
 
 
 def _search_in_place(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
-    """Compare all items, where they lie, with one block of queries."""
-    shared = items.sparkSession.sparkContext.broadcast(queries.toArrow())
+    """Compare the items, where they lie, with those of one block of queries that ask for them."""
+    block = queries.select("query_id", "vector", "_cells").toArrow().combine_chunks()
+    probes = pc.list_flatten(block["_cells"]), pc.list_parent_indices(block["_cells"])
+    shared = items.sparkSession.sparkContext.broadcast((block, *map(np.asarray, probes)))
 
     def search(batches):
-        for batch in filter(len, batches):
-            yield from _best_hits(shared.value, pa.table(batch), k).to_batches()
+        block, cells, askers = shared.value
+        for batch in batches:
+            for cell in np.unique(batch["_cell"]):
+                if len(asking := askers[cells == cell]):
+                    stored = batch.filter(pc.equal(batch["_cell"], cell)).drop_columns("_cell")
+                    yield from _best_hits(block.take(asking), pa.table(stored), k).to_batches()
 
-    return _merge(items.mapInArrow(search, _hit_schema(queries, items)), k)
+    return _merge(items.mapInArrow(search, _hit_schema(queries, items.drop("_cell"))), k)
 
 
 def search_cells(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
-    """Compare each query with the items whose ``_cell`` is among its ``_cells``, in blocks."""
-    queries = queries.select("query_id", "vector", F.explode("_cells").alias("_cell"))
+    """Compare each query with the items whose ``_cell`` is among its ``_cells``, in blocks.
+
+    The queries are read several times, and so are the items unless the queries fit in one block.
+    """
+    if 0 < queries.count() <= block_rows(queries):
+        return _search_in_place(queries, items, k)
+    # Named anew, since the queries' vectors may be the very column that the items have.
+    vector = F.col("vector").alias("vector")
+    queries = queries.select("query_id", vector, F.explode("_cells").alias("_cell"))
     item_columns = items.drop("_cell").columns
 
     def blocks(side, name):
-        return side.groupBy("_cell").agg(F.ceil(F.count("*") / _block_rows(side)).alias(name))
+        return side.groupBy("_cell").agg(F.ceil(F.count("*") / block_rows(side)).alias(name))
 
-    # One row per cell, and an index has a bounded number of cells.
     layout = blocks(queries, "query_blocks").join(blocks(items, "item_blocks"), "_cell")
-    layout = materialize(layout)
+    layout = Lookup(layout, "_cell")
 
     def tiled(side, own, other):
         own_block = F.pmod(F.xxhash64(f"{own}_id"), F.col(f"{own}_blocks"))
         every_block = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1))
         return (
-            side.join(F.broadcast(layout), "_cell")
+            layout.join(side)
             .select(*side.columns, own_block.alias(own), every_block.alias(other))
             .groupBy("_cell", "query", "item")
         )

@@ -1,6 +1,7 @@
 """Encoders, the stored index and the searches that SQL cannot state. All notes are made up."""
 
 import itertools
+import os
 from collections import defaultdict
 from datetime import datetime
 from types import SimpleNamespace
@@ -15,8 +16,14 @@ from pyspark import TaskContext
 
 from carelens.expected import expected_sql
 from carelens.notes import citations, search
-from carelens.notes.encoders import DEFAULT_ENCODER, SentenceModelEncoder, WordHashEncoder
+from carelens.notes.encoders import (
+    DEFAULT_ENCODER,
+    SentenceModelEncoder,
+    WordHashEncoder,
+    with_embedding,
+)
 from carelens.notes.index import NoteIndex, note_index_job, notes_load
+from carelens.session import literal_table
 from carelens.sources.records import read_table
 from tests import brute_force
 from tests.comparison import ask, assert_matches_sql, assert_same_rows
@@ -77,6 +84,59 @@ def test_the_index_adds_only_new_notes(spark, tmp_path, output, setting, broadca
     assert_same_rows(hits.select("note_id", "distance"), [("b", 1.0)])
 
 
+def test_a_stored_index_answers_a_table_of_requests_without_embedding_notes(
+    spark, tmp_path, output
+):
+    notes = [
+        ("a", "P", "evicted"), ("b", "P", "a cough"), ("c", "", "shelter bed"), ("d", "Q", None)
+    ]
+    encoder = meaning_encoder()
+    assert search.stored_note_search(spark, output, "homeless", encoder=encoder).isEmpty()
+    note_index_job(spark, notes_folder(tmp_path, *notes), output, encoder)
+
+    def start():
+        def only_searches(texts):
+            assert set(texts.to_pylist()) <= {"homeless"}
+            return encoder.start()(texts)
+
+        return only_searches
+
+    strict = SimpleNamespace(name=encoder.name, dimension=2, start=start)
+    asked = [("homeless", None, 2), ("homeless", "", None), ("homeless", "P", 1), (None, "P", 1)]
+    requests = literal_table(
+        spark, asked * 2, "query_text string, patient_id string, n_results int"
+    )
+    expected = [
+        (None, 1, "evicted"), (None, 2, "shelter bed"), ("", 1, "shelter bed"), ("P", 1, "evicted")
+    ]
+    for effort in (None, 9):
+        hits = search.stored_note_search(spark, output, requests, effort=effort, encoder=strict)
+        assert_same_rows(hits.select("filter_patient_id", "rank", "note_text"), expected)
+    with pytest.raises(ValueError, match="the index holds meaning/2"):
+        search.stored_note_search(spark, output, "homeless")
+
+
+def test_cells_are_stored_once_per_state_of_the_index(spark, tmp_path, output):
+    note_index_job(spark, notes_folder(tmp_path / "1", ("a", "P", "one")), output)
+    files = NoteIndex(spark, output).cells().items.inputFiles()
+    assert NoteIndex(spark, output).cells().items.inputFiles() == files
+    note_index_job(spark, notes_folder(tmp_path / "2", ("b", "P", "two")), output)
+    assert search.stored_note_search(spark, output, "two", 1, effort=1).first().note_id == "b"
+
+
+def test_a_model_is_loaded_once_per_worker(spark, tmp_path):
+    def start():
+        with (tmp_path / str(os.getpid())).open("a") as log:
+            log.write("x")
+        return DEFAULT_ENCODER.start()
+
+    texts = spark.range(0, 64, numPartitions=64).selectExpr("string(id) AS text")
+    with_embedding(
+        texts, "text", SimpleNamespace(name="logged", dimension=384, start=start)
+    ).collect()
+    assert {log.read_text() for log in tmp_path.iterdir()} == {"x"}
+
+
 def test_tasks_that_die_midway_store_no_note_twice(spark, awkward, setting):
     def start():
         encode, batches = DEFAULT_ENCODER.start(), itertools.count()
@@ -164,13 +224,13 @@ def share_of_good_hits(hits, queries, items, slack=1.0):
 
 
 @pytest.mark.parametrize("tables", ["large", "small", "awkward"])
-def test_approximate_search_finds_four_in_five_true_hits(spark, request, tables):
+def test_approximate_search_finds_nine_in_ten_true_hits(spark, request, tables):
     folder = request.getfixturevalue(tables)
     notes = brute_force.kept_notes(folder)
     texts = ask(folder, "SELECT DISTINCT diagnosis_description FROM diagnoses")
     queries = {text: brute_force.word_vector(text) for [text] in texts if text is not None}
     items = {note: brute_force.word_vector(text) for note, (_, text) in notes.items()}
-    assert share_of_good_hits(search.note_search_approx(spark, folder), queries, items) >= 0.8
+    assert share_of_good_hits(search.note_search_approx(spark, folder), queries, items) >= 0.9
 
 
 @pytest.mark.parametrize("tables", ["large", "small", "awkward"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from carelens.functions.vectors import vector_sum
 from carelens.operators import metrics, neighbors
-from carelens.operators.cells import CellIndex, approximate_nearest
+from carelens.operators.cells import CellIndex
 from carelens.operators.isotonic import with_isotonic_fit
 from carelens.operators.joins import Cohort, spread_join
 from carelens.operators.ordered import (
@@ -17,6 +17,7 @@ from carelens.operators.ordered import (
     highest,
     lowest,
     numbered,
+    ranked,
     running,
     running_smallest,
     total,
@@ -162,8 +163,8 @@ def test_exact_neighbors(spark, setting, vectors, block_rows):
 @pytest.mark.parametrize("items", [300, 3, 0])
 def test_approximate_neighbors_are_complete_and_truly_measured(spark, setting, vectors, items):
     setting("spark.carelens.vectorBlockRows", "16")
-    tables = vector_tables(spark, vectors[0], vectors[1][:items])
-    hits = approximate_nearest(*tables, 5, recall=0.9).collect()
+    queries, indexed = vector_tables(spark, vectors[0], vectors[1][:items])
+    hits = CellIndex.build(indexed).search(queries, 5, effort=1).collect()
     true = brute_force.distances(vectors[0], vectors[1][:items])
     assert len(hits) == len({hit[:2] for hit in hits}) == 40 * min(5, items)
     assert all(hit.distance == pytest.approx(true[hit[:2]], abs=1e-12) for hit in hits)
@@ -175,5 +176,21 @@ def test_one_index_serves_many_searches_and_is_exact_when_all_cells_are_probed(s
     queries, items = vector_tables(spark, *vectors)
     index = CellIndex.build(items)
     for asked in (queries.where("query_id < 20"), queries.where("query_id >= 20")):
-        found = index.search(asked, 3, probes=len(index.centroids))
+        found = index.search(asked, 3, effort=100)
         assert_same_rows(found, neighbors.nearest(asked, items, 3))
+
+
+def test_the_index_is_the_same_whatever_the_partitions_and_block_size(spark, setting, vectors):
+    queries, items = vector_tables(spark, *vectors)
+    expected = CellIndex.build(items).search(queries, 3, effort=0.1).collect()
+    setting("spark.carelens.vectorBlockRows", "10")
+    assert_same_rows(CellIndex.build(items.repartition(5)).search(queries, 3, effort=0.1), expected)
+
+
+def test_ranks_of_ties_that_span_many_ranges(spark, setting):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    values = [None] * 5 + [3] * 300 + [n // 2 for n in range(100)]
+    rows = literal_table(spark, zip(values), "value int").repartition(12)
+    in_order = sorted(values, key=lambda value: (value is not None, value))
+    found = ranked(rows, {"value": F.asc_nulls_first}, "rank").collect()
+    assert found == [(value, in_order.index(value) + 1) for value in in_order]
