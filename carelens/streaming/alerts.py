@@ -47,6 +47,14 @@ def _by_period(events: DataFrame) -> DataFrame:
     return events.withColumn("number", F.explode(numbers)).select(*events.columns, period)
 
 
+def _days_reaching(periods: DataFrame) -> KeySet:
+    """The days whose events can alert in the given periods. No others need to be read."""
+    start = (F.col("number") * (ALERT_DAYS + 1)).cast("int")
+    days = F.sequence(*(F.date_from_unix_date(start + step) for step in (-ALERT_DAYS, ALERT_DAYS)))
+    numbers = periods.select("period.number").distinct()
+    return KeySet(numbers.select(F.explode(days).alias("day")).distinct())
+
+
 def _matches(events: DataFrame) -> DataFrame:
     """The alerts among events that are listed by period."""
     is_flag, patient_day = F.col("flag_id").isNotNull(), F.struct("period", "day")
@@ -74,7 +82,7 @@ def stream_flagged_emergency_alerts(
     feed = alert_events(
         read_feed(spark, folder, ENCOUNTERS, pace), read_feed(spark, folder, SOCIAL_FLAGS, pace)
     )
-    seen = StoredTable(spark, f"{output}/alert_events", feed.schema)
+    seen = StoredTable(spark, f"{output}/alert_events", feed.schema, sorted_by="day")
     alerts = StoredTable(spark, f"{output}/emergency_alerts", ALERT_SCHEMA, key=ADMISSION_KEY)
 
     def apply(batch):
@@ -82,6 +90,7 @@ def stream_flagged_emergency_alerts(
         seen.append(batch.distinct())
         seen.compact(MAX_EVENT_WRITES)
         touched = KeySet(_by_period(batch).select("period").distinct())
-        alerts.upsert(_matches(materialize(touched.restrict(_by_period(seen.read())))))
+        nearby = seen.matching(_days_reaching(touched.ids))
+        alerts.upsert(_matches(materialize(touched.restrict(_by_period(nearby)))))
 
     return for_each_change(feed, apply, alerts, pace)

@@ -6,6 +6,7 @@ each counted id is one small entry of deduplication state, and the totals add up
 
 from collections import ChainMap
 from datetime import date
+from functools import partial
 from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +18,11 @@ from carelens.functions.numbers import indicator
 from carelens.jobs.risk import load_or_train, model_folder
 from carelens.model.forest import RiskModel
 from carelens.model.inputs import stored_matrices, zero_filled
+from carelens.operators.joins import Cohort, KeySet, spread_join
 from carelens.plans.features import VISIT_COUNTS, marked_encounters, utilization_totals
 from carelens.plans.labels import LABEL, outcome_visits, within_horizon
 from carelens.plans.lookback import Lookback
-from carelens.session import over_all_tasks, scratch_folder, side_by_side
+from carelens.session import materialize, over_all_tasks, scratch_folder, side_by_side
 from carelens.sources.records import Records, open_records
 from carelens.sources.schemas import ENCOUNTERS
 from carelens.sources.stored import StoredTable
@@ -73,26 +75,33 @@ def running_weekly_demand(records: Records) -> DataFrame:
     )
 
 
-def running_outcomes(records: Records, scores: DataFrame) -> DataFrame:
-    """The outcome visits so far of each score that has any."""
-    outcomes = (
-        outcome_visits(records)
-        .join(scores, "patient_id")
+def add_outcomes(visits: DataFrame, labels: StoredTable, counted: StoredTable) -> None:
+    """Update the ``labels`` of the scores that a batch of homeless-facility visits follows.
+
+    ``counted`` lists the visits that the labels hold. It is written last, and until then its
+    version tells a replayed batch that the labels have already been updated.
+    """
+    scores = materialize(labels.matching(Cohort(visits.sparkSession, visits)))
+    visit = F.to_json(F.array("encounter_id", "patient_id")).alias("visit")
+    outcomes = materialize(
+        spread_join(visits, scores, "patient_id", "inner", salt=["encounter_id"])
         .where(within_horizon(F.col("admit_date"), day_of("prediction_date")))
+        .groupBy("patient_id", visit)
+        .agg(F.min("admit_date").alias("admit_date"))
     )
-    score = ["patient_id", "risk_score"]
-    visits = outcomes.select(*score, "encounter_id")
-    first_arrivals = visits.dropDuplicates(["patient_id", "encounter_id"])
-    return (
-        first_arrivals.unionByName(outcomes.select(*score, "admit_date"), allowMissingColumns=True)
-        .groupBy("patient_id")
-        .agg(
-            F.max("risk_score").alias("risk_score"),
-            F.lit(1).alias(LABEL),
-            F.count("encounter_id").alias("outcome_visits"),
-            F.min("admit_date").alias("first_outcome_at"),
+    known = counted.matching(KeySet(outcomes.select("visit"))).withColumn("known", F.lit(True))
+    outcomes, is_new = outcomes.join(known, "visit", "left"), F.isnull("known")
+    if not labels.has(counted.version()):
+        gains = outcomes.groupBy("patient_id").agg(
+            F.count_if(is_new).alias("new_visits"), F.min("admit_date").alias("earliest")
         )
-    )
+        updated = {
+            LABEL: F.lit(1),
+            "outcome_visits": F.col("outcome_visits") + F.col("new_visits"),
+            "first_outcome_at": F.least("first_outcome_at", "earliest"),
+        }
+        labels.upsert(scores.join(gains, "patient_id").withColumns(updated), counted.version())
+    counted.upsert(outcomes.where(is_new))
 
 
 def rescore_on_arrival(
@@ -105,7 +114,9 @@ def rescore_on_arrival(
     spark = inputs.sparkSession
     model = RiskModel.load(spark, model_folder(output))
     live = running_utilization(records, as_of, point_in_time=True)
-    fixed = inputs.drop(*live.columns[1:])
+    inputs = inputs.drop(*live.columns[1:])
+    fixed = StoredTable(spark, f"{output}/live_risk_inputs", inputs.schema, sorted_by="patient_id")
+    fixed.replace(inputs.repartitionByRange("patient_id"))
     schema = (
         "patient_id string, encounters_12mo bigint, homeless_facility_visits_12mo bigint, "
         "risk_score double, risk_category string"
@@ -113,7 +124,7 @@ def rescore_on_arrival(
     table = StoredTable(spark, f"{output}/live_risk_scores", schema, key=["patient_id"])
 
     def rescore(changed):
-        current = fixed.join(zero_filled(changed), "patient_id")
+        current = fixed.matching(Cohort(spark, changed)).join(zero_filled(changed), "patient_id")
         table.upsert(model.score(over_all_tasks(current, "patient_id")))
 
     return for_each_change(live, rescore, table, pace)
@@ -147,14 +158,20 @@ def stream_score_outcomes(
     """Label the dated stored scores as outcomes arrive, and return the stored table."""
     records = _with_encounter_feed(spark, folder, pace)
     scores = records["patient_risk_scores"].where(F.col("prediction_date").isNotNull())
-    scores = scores.select("patient_id", "risk_score", "prediction_date")
-    outcomes = running_outcomes(records, scores)
+    unlabelled = scores.select(
+        *("patient_id", "risk_score", "prediction_date"),
+        F.lit(0).alias(LABEL),
+        F.lit(0).cast("long").alias("outcome_visits"),
+        F.lit(None).cast("timestamp_ntz").alias("first_outcome_at"),
+    )
     stored = f"{output or scratch_folder(spark)}/score_outcomes"
-    table = StoredTable(spark, stored, outcomes.schema, key=["patient_id"])
-    if not table.exists():
-        none_yet = {LABEL: F.lit(0), "outcome_visits": F.lit(0), "first_outcome_at": F.lit(None)}
-        table.replace(scores.withColumns(none_yet))
-    return for_each_change(outcomes, table.upsert, table, pace)
+    labels = StoredTable(spark, stored, unlabelled.schema, ["patient_id"], sorted_by="patient_id")
+    counted = StoredTable(spark, f"{stored}_visits", "visit string", ["visit"], sorted_by="visit")
+    if not labels.exists():
+        labels.replace(unlabelled.repartitionByRange("patient_id"))
+    visits = outcome_visits(records).select("encounter_id", "patient_id", "admit_date")
+    apply = partial(add_outcomes, labels=labels, counted=counted)
+    return for_each_change(visits, apply, labels, pace).drop("prediction_date")
 
 
 def stream_risk_scoring(

@@ -1,87 +1,136 @@
 """Per-patient views of feeds in which a later row can take the place of an earlier one.
 
-A new version may close a flag or move a note to another patient, which a running total cannot
-take back. These jobs keep the winning version of each key in a stored table and recompute, from
-it, only the patients who gained or lost one.
+A new version may close a flag or move a note to another patient. These jobs keep the winning
+version of each key in a stored table, and a small state per patient. A batch adds its winners to
+the states and takes the rows that they displace out again. Only where a state cannot give a row
+back is it built anew from that patient's stored rows.
 """
 
 from collections.abc import Callable
+from functools import partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelens.functions.numbers import indicator
 from carelens.notes.citations import CITATIONS, SUMMARY_SEARCH
 from carelens.notes.encoders import DEFAULT_ENCODER, Encoder
 from carelens.notes.index import NoteIndex
-from carelens.notes.search import search_each_patient
-from carelens.operators.joins import Cohort
-from carelens.operators.ranking import first_versions, latest_versions, superseding_versions
-from carelens.plans.features import social_need_totals
+from carelens.notes.search import distance_to
+from carelens.operators.joins import Cohort, KeySet, spread_join
+from carelens.operators.ranking import (
+    first_versions,
+    latest_versions,
+    superseding_versions,
+    top_per_group,
+)
+from carelens.plans.features import NEED_FLAGS
 from carelens.session import materialize, scratch_folder
 from carelens.sources.schemas import NOTES, SOCIAL_FLAGS
 from carelens.sources.stored import StoredTable
 from carelens.streaming.feeds import Pace, for_each_change, read_feed
 
+# Taking a larger severity, or NaN, out of a sum would not give the earlier sum back.
+MAX_RETRACTABLE_SEVERITY = 1000
+
+
+class View(NamedTuple):
+    """How to maintain a state per patient.
+
+    ``changes`` turns each row into the state that adds it (sign 1) or takes it out (sign -1), and
+    ``merged`` reduces states to one per patient. ``is_stuck`` is true for a row, joined to its
+    patient's state, that cannot be taken out in this way.
+    """
+
+    changes: Callable[[DataFrame, int], DataFrame]
+    merged: Callable[[DataFrame], DataFrame]
+    is_stuck: Column
+
 
 def _maintain(
     feed: DataFrame,
-    winners_of: Callable[[DataFrame], DataFrame],
+    winners_of: Callable[[DataFrame, DataFrame], DataFrame],
     versions: StoredTable,
-    per_patient: Callable[[DataFrame], DataFrame],
+    view: View,
     folder: str,
     pace: Pace,
 ) -> DataFrame:
-    """Keep ``versions`` at one row per key, and its ``per_patient`` view stored in ``folder``."""
-    spark = feed.sparkSession
-
-    def summarized(rows):
-        return per_patient(rows).withColumn("has_rows", F.lit(True))
-
-    patients = StoredTable(spark, folder, summarized(versions.read()).schema, key=["patient_id"])
+    """Keep ``versions`` at one row per key, and the states of its ``view`` stored in ``folder``."""
+    spark, [key] = feed.sparkSession, versions.key
+    schema = view.merged(view.changes(versions.read(), 1)).schema
+    patients = StoredTable(spark, folder, schema, ["patient_id"], sorted_by="patient_id")
+
+    def states_without(displaced, winners):
+        states = patients.matching(Cohort(spark, winners.unionByName(displaced)))
+        beside = spread_join(displaced, states, "patient_id", "inner", salt=[key])
+        rebuilt = Cohort(spark, beside.where(view.is_stuck))
+        yield rebuilt.exclude(states.unionByName(view.changes(displaced, -1)))
+        if rebuilt.size:
+            remaining = rebuilt.restrict(versions.read()).join(winners, key, "left_anti")
+            yield view.changes(remaining, 1)
 
     def apply(batch):
-        winners, stored = materialize(winners_of(batch)), versions.read()
-        displaced = stored.join(winners, versions.key, "left_semi")
-        affected = Cohort(spark, winners.unionByName(displaced))
-        remaining = affected.restrict(stored).join(winners, versions.key, "left_anti")
-        # The versions are written last: until then a replayed batch finds the same winners.
-        current = summarized(winners.unionByName(remaining))
-        patients.upsert(affected.ids.join(current, "patient_id", "left"))
+        rivals = materialize(versions.matching(KeySet(batch.select(key).distinct())))
+        winners = materialize(winners_of(batch, rivals))
+        earlier = states_without(rivals.join(winners, key, "left_semi"), winners)
+        states = materialize(reduce(DataFrame.unionByName, earlier, view.changes(winners, 1)))
         versions.upsert(winners)
+        patients.upsert(view.merged(states), versions.version())
 
-    return for_each_change(feed, apply, patients, pace).where("has_rows").drop("has_rows")
+    # The states are labelled with the version that they reflect. After a stop between the two
+    # writes, or if another job added rows, they lag behind and are built anew.
+    if versions.exists() and not patients.has(versions.version()):
+        patients.replace(view.merged(view.changes(versions.read(), 1)), versions.version())
+    return for_each_change(feed, apply, patients, pace)
 
 
-def current_needs(flags: DataFrame) -> DataFrame:
-    """Each patient's active flags, needs and mean severity, from one version per flag."""
-    active = F.count_if("is_active").alias("active_flags")
-    return flags.groupBy("patient_id").agg(active, *social_need_totals())
+def _flag_changes(flags: DataFrame, sign: int) -> DataFrame:
+    active = F.col("is_active")
+    severity = F.when(active, F.col("severity_score"))
+    counted = {
+        "flags": F.lit(True),
+        "active_flags": active,
+        **{name: active & (F.col("flag_type") == need) for name, need in NEED_FLAGS.items()},
+        "severities": severity.isNotNull(),
+    }
+    counts = ((indicator(holds) * sign).alias(name) for name, holds in counted.items())
+    return flags.select("patient_id", *counts, (F.zeroifnull(severity) * sign).alias("severity"))
 
 
-def ready_citations(index: DataFrame, encoder: Encoder) -> DataFrame:
-    """Each patient's number of indexed notes, next citations and the distance of the first."""
-    ranked = F.sort_array(F.collect_list(F.struct("rank", "note_id")))
-    hits = (
-        search_each_patient(index, SUMMARY_SEARCH, CITATIONS, encoder)
-        .groupBy("patient_id")
-        .agg(ranked["note_id"].alias("source_note_ids"), F.min("distance").alias("best_distance"))
-    )
-    counts = index.groupBy("patient_id").agg(F.count("*").alias("indexed_notes"))
-    return counts.join(hits, "patient_id")
+def _summed(states: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in states.columns[1:])
+    return states.groupBy("patient_id").agg(*sums)
+
+
+def _note_changes(distance: Column, notes: DataFrame, sign: int) -> DataFrame:
+    hits = F.when(F.lit(sign > 0), F.array(F.struct(distance.alias("distance"), "note_id")))
+    return notes.select("patient_id", F.lit(sign).alias("indexed_notes"), hits.alias("hits"))
+
+
+def _nearest_hits(states: DataFrame) -> DataFrame:
+    hits = states.select("patient_id", F.explode("hits").alias("hit"))
+    best = top_per_group(hits, ["patient_id"], ["hit"], CITATIONS).groupBy("patient_id")
+    best = best.agg(F.sort_array(F.collect_list("hit")).alias("hits"))
+    return _summed(states.drop("hits")).join(best.hint("merge"), "patient_id", "left")
 
 
 def stream_social_flag_state(
     spark: SparkSession, folder: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Track social needs as flags are raised, re-scored and closed; returns the stored state."""
-    output = output or scratch_folder(spark)
-    flags = StoredTable(spark, f"{output}/current_flags", SOCIAL_FLAGS.ddl, key=["flag_id"])
-
-    def winners_of(batch):
-        return superseding_versions(batch, flags.read(), "flag_id", latest_versions)
-
+    output, key = output or scratch_folder(spark), SOCIAL_FLAGS.key
+    flags = StoredTable(spark, f"{output}/current_flags", SOCIAL_FLAGS.ddl, [key], sorted_by=key)
+    winners_of = partial(superseding_versions, key=key, choose=latest_versions)
+    view = View(_flag_changes, _summed, F.abs("severity_score") > MAX_RETRACTABLE_SEVERITY)
     feed = read_feed(spark, folder, SOCIAL_FLAGS, pace)
-    return _maintain(feed, winners_of, flags, current_needs, f"{output}/social_needs", pace)
+    states = _maintain(feed, winners_of, flags, view, f"{output}/social_needs", pace)
+    return states.where(F.col("flags") > 0).select(
+        "patient_id",
+        "active_flags",
+        *(indicator(F.col(name) > 0).alias(name) for name in NEED_FLAGS),
+        F.try_divide("severity", "severities").alias("avg_sdoh_severity"),
+    )
 
 
 def stream_note_retrieval(
@@ -93,16 +142,22 @@ def stream_note_retrieval(
 ) -> DataFrame:
     """Index notes as they arrive and keep everyone's citations ready; returns the stored state.
 
-    A note's first version takes its place in the index even if it arrives after an addendum.
+    A note's first version takes its place in the index even if it arrives after an addendum. New
+    notes compete with the stored hits; only a patient who loses a cited note is searched again.
     """
     output = output or scratch_folder(spark)
     index = NoteIndex(spark, output, encoder)
 
-    def winners_of(batch):
-        return index.embedded(superseding_versions(batch, index.read(), "note_id", first_versions))
-
-    def per_patient(notes):
-        return ready_citations(notes, encoder)
+    def winners_of(batch, rivals):
+        return index.embedded(superseding_versions(batch, rivals, "note_id", first_versions))
 
+    changes = partial(_note_changes, distance_to(SUMMARY_SEARCH, encoder))
+    view = View(changes, _nearest_hits, F.array_contains("hits.note_id", F.col("note_id")))
     feed = read_feed(spark, folder, NOTES, pace)
-    return _maintain(feed, winners_of, index.table, per_patient, f"{output}/note_citations", pace)
+    states = _maintain(feed, winners_of, index.table, view, f"{output}/note_citations", pace)
+    return states.where(F.col("indexed_notes") > 0).select(
+        "patient_id",
+        "indexed_notes",
+        F.col("hits.note_id").alias("source_note_ids"),
+        F.array_min("hits.distance").alias("best_distance"),
+    )

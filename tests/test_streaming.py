@@ -72,7 +72,9 @@ def test_a_replayed_batch_and_late_files_give_the_batch_answer(spark, deliver, t
     ("name", "second_table"),
     [
         ("stream_social_flag_state", "current_flags"),
+        ("stream_social_flag_state", "social_needs"),
         ("stream_note_retrieval", "note_index"),
+        ("stream_score_outcomes", "score_outcomes_visits"),
         ("stream_flagged_emergency_alerts", "emergency_alerts"),
     ],
 )
@@ -81,10 +83,10 @@ def test_a_stop_between_two_tables_loses_nothing(
 ):
     upsert = StoredTable.upsert
 
-    def stopping(table, rows):
+    def stopping(table, *arguments):
         if table.folder.endswith(second_table):
             raise InterruptedError
-        upsert(table, rows)
+        upsert(table, *arguments)
 
     JOBS[name](spark, deliver(0, 1), output)
     folder = deliver(2, 3)
