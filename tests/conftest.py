@@ -1,6 +1,7 @@
 """The Spark session and the folders of tables that the tests share."""
 
 import os
+import re
 
 import pytest
 
@@ -33,6 +34,31 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def stored_plans(spark):
+    """The physical plan of everything that is checkpointed or written, as it happens."""
+    plans, frame = [], type(spark.range(0))
+    checkpoint, write = frame.checkpoint, frame.write.fget
+
+    def recorded(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "checkpoint", lambda rows: checkpoint(recorded(rows)))
+        patch.setattr(frame, "write", property(lambda rows: write(recorded(rows))))
+        yield plans
+
+
+@pytest.fixture(autouse=True)
+def no_step_pairs_all_rows_or_calls_python_per_row(stored_plans):
+    """Holds the intermediate steps of every job that any test runs to this rule."""
+    stored_plans.clear()
+    yield
+    for plan in stored_plans:
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+
+
 @pytest.fixture
 def setting(spark):
     """Changes a session setting for one test."""

@@ -6,10 +6,11 @@ import pytest
 
 from carelens.cli import JOBS
 from carelens.defaults import SCORING_DATE, TRAINING_DATE
+from carelens.operators.joins import Cohort
 from carelens.plans import views
 from carelens.plans.features import feature_rows
 from carelens.plans.lookback import Lookback
-from carelens.sources.records import open_records
+from carelens.sources.records import cohort_records, open_records
 
 REPORTS = [name for name, job in JOBS.items() if re.search(r"\.(plans|notes)\.", job.__module__)]
 
@@ -25,7 +26,11 @@ def plan_of(capsys):
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_no_report_pairs_all_rows_or_calls_python_per_row(spark, tiny, plan_of, name):
-    required = {"sql": ["SELECT * FROM vw_ml_training_data"], "patient_summary": ["someone"]}
+    required = {
+        "sql": ["SELECT * FROM vw_ml_training_data"],
+        "patient_summary": ["someone"],
+        "stored_note_search": ["shelter"],
+    }
     plan = plan_of(JOBS[name](spark, tiny, *required.get(name, [])))
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
 
@@ -57,3 +62,23 @@ def test_a_patients_notes_are_cut_to_the_best_before_the_shuffle(spark, tiny, pl
     plan = plan_of(JOBS["note_search_per_patient"](spark, tiny))
     assert "row_number(), 5, Partial" in plan
     assert len(re.findall(r"\(\d+\) ArrowEvalPython", plan)) == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "shuffles"),
+    [
+        ("care_episodes", 1),
+        ("notes_load", 0),
+        ("flag_evidence_search", 1),
+        ("latest_lab_results", 7),
+    ],
+)
+def test_shuffles_after_the_stored_steps(spark, tiny, plan_of, setting, name, shuffles):
+    setting("spark.carelens.hotKeyRows", "25000")
+    assert len(re.findall(r"\(\d+\) Exchange", plan_of(JOBS[name](spark, tiny)))) <= shuffles
+
+
+def test_a_cohort_too_large_to_broadcast_still_narrows_the_facts(spark, tiny, setting):
+    setting("spark.carelens.broadcastRows", "0")
+    facts = cohort_records(open_records(spark, tiny), Cohort(spark, ["P000000000"]))["labs_vitals"]
+    assert facts.select("patient_id").distinct().collect() == [("P000000000",)]
