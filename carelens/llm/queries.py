@@ -20,7 +20,7 @@ from carelens.llm.url_rules import judge_urls
 from carelens.llm.warc import read_archives, resolve_revisits, write_archives
 from carelens.llm.word_cache import tokenizer_file
 from carelens.operators.joins import KeySet
-from carelens.session import literal_table, scratch_folder
+from carelens.session import scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER, END_OF_DOCUMENT = "word_bpe_49k.json", 1
@@ -110,7 +110,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block each page by its URL, naming the site ``rule`` or the ``pattern`` that did."""
     sites = [(rule, "site", verdict) for rule, verdict in SITE_RULES.items()]
     patterns = [(rule, "pattern", "block") for rule in BLOCKED_PATTERNS]
-    rules = literal_table(spark, sites + patterns, "rule string, kind string, verdict string")
+    listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in sites + patterns))
+    rules = spark.range(1).select(F.inline(listed)).toDF("rule", "kind", "verdict")
     return judge_urls(corpus_table(spark, folder, "pages"), rules).select(
         "page_id",
         "host",

@@ -10,10 +10,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PythonException
 
+from carelens.expected import expected_sql
 from carelens.llm.queries import SITE_RULES, archived_pages, url_verdicts
 from carelens.llm.url_rules import judge_urls, rule_index
 from carelens.llm.warc import read_archives, resolve_revisits, write_archives
 from carelens.session import literal_table
+from tests.comparison import assert_matches_sql
 from tests.llm.corpora import ODD_TEXTS, assert_same, stored_rows, with_clashing_columns
 
 RESOLVED = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
@@ -90,8 +92,9 @@ def test_empty_tables(spark, output):
 
 
 def test_archive_report_on_the_sample_pages(spark, small):
-    rows = stored_rows(small, "pages", "page_id", "url", "html")
-    assert_same(archived_pages(spark, small), records(rows))
+    report = archived_pages(spark, small)
+    assert_same(report, records(stored_rows(small, "pages", "page_id", "url", "html")))
+    assert_matches_sql(report, small, expected_sql("archived_pages"))
 
 
 def judgement(url, rules):

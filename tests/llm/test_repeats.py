@@ -4,8 +4,10 @@ from collections import Counter
 
 import pytest
 
+from carelens.expected import expected_sql
 from carelens.llm.queries import repeated_passage_report
 from carelens.llm.repeats import DIFFERENCE_COVERS, repeated_passages, without_repeated_passages
+from tests.comparison import assert_matches_sql
 from tests.llm.corpora import (
     assert_same,
     documents,
@@ -79,3 +81,8 @@ def test_report_on_the_sample_corpus(spark, small):
         (*row, hashlib.sha256(kept.encode()).hexdigest()) for *row, kept in remaining(rows, 35)
     ]
     assert_same(repeated_passage_report(spark, small), expected)
+
+
+def test_report_matches_its_sql(spark, tiny):
+    statement = expected_sql("repeated_passage_report")
+    assert_matches_sql(repeated_passage_report(spark, tiny), tiny, statement)
