@@ -77,6 +77,20 @@ def signatures(bags: Bags, size: int) -> np.ndarray:
     return values
 
 
+def parity_bitmaps(bags: Bags, words: int) -> np.ndarray:
+    """One row of 64-bit ``words`` per bag, in which every unit of weight has flipped one bit.
+
+    Shared units cancel, so two bags differ in at least as many units as their rows do in bits
+    (Sandes, Teodoro and Melo, 2020).
+    """
+    units = mix(np.repeat(bags.elements, bags.weights) + ranges(0, bags.weights).view(np.uint64))
+    rows = np.repeat(row_numbers(bags.offsets), bags.weights)
+    bitmaps = np.zeros((len(bags.offsets) - 1, words), np.uint64)
+    places = rows * words + ((units >> 6) % words).view(np.int64)
+    np.bitwise_xor.at(bitmaps.ravel(), places, 1 << (units & 63))
+    return bitmaps
+
+
 def weighted_jaccard(bags: Bags, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The exact similarity of pairs of bags: their least weights over their greatest, summed."""
     totals, shared = row_sums(bags.weights, bags.offsets), np.zeros(len(left))

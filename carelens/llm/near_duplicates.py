@@ -3,9 +3,10 @@
 Equal texts are one node. Nodes whose BagMinHash signatures agree in a band share a bucket, and
 every link is verified on the whole bags of shingles. A bucket is not expanded into pairs:
 
-1. Each member is compared with the bucket's pivot alone, which joins most of any group of copies.
+1. Each member is compared with the bucket's most central one alone, its pivot. That joins most of
+   any group of copies.
 2. Members still outside the pivot's group might resemble another member. They are compared with
-   those of other groups, unless the triangle inequality or the signatures rule a link out.
+   those of other groups, unless a few hundred bytes about each text already rule a link out.
 
 The groups are thus those that comparing all pairs in every bucket would give, with no cap.
 """
@@ -16,17 +17,19 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelens.llm.arrays import list_column, mix
-from carelens.llm.bag_minhash import shingle_bags, signatures, weighted_jaccard
+from carelens.llm.arrays import list_column, mix, row_sums
+from carelens.llm.bag_minhash import parity_bitmaps, shingle_bags, signatures, weighted_jaccard
 from carelens.llm.batches import SLICE_BYTES, keeping_columns, map_texts, slice_bounds, whole_text
 from carelens.llm.components import connected_components
-from carelens.operators.joins import Lookup, spread_join
+from carelens.operators.joins import KeySet, Lookup, spread_join
 from carelens.operators.ranking import top_per_group
 from carelens.session import materialize
 
+PARITY_WORDS = 32
+
 
 class Likeness(NamedTuple):
     """When two texts are near duplicates, and how they are searched for.
@@ -94,22 +97,30 @@ def _linked_texts(docs: DataFrame, likeness: Likeness) -> DataFrame:
     signed = _signed(digested, likeness).dropDuplicates(["_digest"])
     nodes = materialize(signed.withColumn("node", F.monotonically_increasing_id()))
 
-    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-    pivots = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    members = Lookup(pivots.where(F.col("size") > 1).drop("size"), "bucket").join(entries)
-    members = materialize(members)
+    members = _bucket_members(nodes)
     involved = nodes.drop("buckets").join(members.select("node").distinct(), "node")
-    involved = Lookup(involved, "_digest")
-    texts = materialize(involved.join(digested).select("node", "text").dropDuplicates(["node"]))
+    texts = materialize(Lookup(involved, "_digest").join(digested).dropDuplicates(["node"]))
 
     spokes = members.where(F.col("node") != F.col("pivot")).select("node", "pivot")
     spokes = materialize(_with_similarity(spokes, texts, likeness))
     is_link = F.col("similarity") >= likeness.threshold
-    groups = _with_roots(involved.table, "node", spokes.where(is_link).select("node", "pivot"))
+    links = spokes.where(is_link).select("node", "pivot")
+    groups = _with_roots(_profiles(texts, likeness), "node", links)
 
     doubts = _doubtful_pairs(members, spokes, groups, likeness)
     more = _with_similarity(doubts, texts, likeness).where(is_link).select("group", "other_group")
-    return _with_roots(groups, "group", more).select("_digest", F.col("group").alias("_root"))
+    groups = _with_roots(groups.select("_digest", "node", "group"), "group", more)
+    return groups.select("_digest", F.col("group").alias("_root"))
+
+
+def _bucket_members(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` of each shared ``bucket``, with its best connected one as ``pivot``."""
+    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
+    shared = Lookup(entries.groupBy("bucket").count().where(F.col("count") > 1), "bucket")
+    mates = F.sum("count").over(Window.partitionBy("node"))
+    members = materialize(shared.join(entries).select("bucket", "node", mates.alias("mates")))
+    pivots = members.groupBy("bucket").agg(F.max(F.struct("mates", "node"))["node"].alias("pivot"))
+    return Lookup(pivots, "bucket").join(members.drop("mates"))
 
 
 def _with_roots(rows: DataFrame, column: str, links: DataFrame) -> DataFrame:
@@ -122,51 +133,72 @@ def _with_roots(rows: DataFrame, column: str, links: DataFrame) -> DataFrame:
 def _signed(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Each text's ``buckets``, and a ``sketch`` of two bits for each value of its signature."""
 
-    def per_row(matrix):
-        offsets = np.arange(len(matrix) + 1) * matrix.shape[1]
-        return list_column(matrix.ravel().view(np.int64), offsets)
-
     def signed(batch):
         values = signatures(shingle_bags(batch, likeness.shingle_words), likeness.size)
         hashes = mix(mix(values.view(np.uint64)) + np.arange(likeness.size, dtype=np.uint64))
         buckets = hashes.reshape(len(batch), likeness.bands, -1).sum(axis=2)
         padded = np.pad(hashes & 3, [(0, 0), (0, -likeness.size % 32)])
         pairs_of_bits = padded.reshape(len(batch), -1, 32) << np.arange(0, 64, 2, dtype=np.uint64)
-        return [per_row(buckets), per_row(pairs_of_bits.sum(axis=2))]
+        return [_per_row(buckets), _per_row(pairs_of_bits.sum(axis=2))]
 
     return map_texts(texts, signed, "buckets array<long>, sketch array<long>", keep=["_digest"])
 
 
+def _profiles(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The rows with the ``weight`` and ``parity`` bitmap of their bag in place of the text."""
+
+    def profiled(batch):
+        bags = shingle_bags(batch, likeness.shingle_words)
+        return [row_sums(bags.weights, bags.offsets), _per_row(parity_bitmaps(bags, PARITY_WORDS))]
+
+    others = texts.drop("text").columns
+    return map_texts(texts, profiled, "weight long, parity array<long>", keep=others)
+
+
+def _per_row(matrix: np.ndarray) -> pa.Array:
+    return list_column(matrix.ravel().view(np.int64), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
 def _doubtful_pairs(
     members: DataFrame, spokes: DataFrame, groups: DataFrame, likeness: Likeness
 ) -> DataFrame:
     """The pairs that share a bucket, lie in different groups and may yet be near duplicates."""
     pivots = groups.select(F.col("node").alias("pivot"), F.col("group").alias("pivot_group"))
     placed = spread_join(spokes, pivots, "pivot", "inner", salt=["node"])
-    placed = placed.join(groups.select("node", "group", "sketch"), "node")
+    placed = placed.join(groups.select("node", "group"), "node")
     placed = materialize(members.join(placed, ["node", "pivot"]))
-    own = ["node", "group", "sketch", "similarity"]
-    outsiders = placed.where(F.col("group") != F.col("pivot_group"))
-    outsiders = outsiders.select("bucket", *(F.col(name).alias(f"other_{name}") for name in own))
+    is_outside = F.col("group") != F.col("pivot_group")
+    unsettled = KeySet(placed.where(is_outside).select("bucket").distinct()).restrict(placed)
+    unsettled = materialize(unsettled.join(groups.drop("_digest", "group").hint("merge"), "node"))
+    renamed = {name: f"other_{name}" for name in unsettled.columns if name != "bucket"}
+    outsiders = unsettled.where(is_outside).withColumnsRenamed(renamed)
+
+    once = ~is_outside | (F.col("group") < F.col("other_group"))
+    pairs = spread_join(unsettled, outsiders, "bucket", "inner", salt=["node"])
+    return pairs.where(once & _may_be_near(likeness))["node", "other_node", "group", "other_group"]
 
-    once = (F.col("group") == F.col("pivot_group")) | (F.col("group") < F.col("other_group"))
-    # One minus the similarity is a metric, so near texts lie about equally far from the pivot.
-    gap = F.abs(F.col("similarity") - F.col("other_similarity"))
-    possible = (gap <= 1 - likeness.threshold + 1e-9) & _sketches_agree(likeness)
-    pairs = spread_join(placed, outsiders, "bucket", "inner", salt=["node"]).where(once & possible)
-    return pairs.select("node", "other_node", "group", "other_group")
 
+def _may_be_near(likeness: Likeness) -> Column:
+    """Three tests that near duplicates pass, the cheapest first."""
+
+    def differences(name, count):
+        return (F.col(name)[n].bitwiseXOR(F.col(f"other_{name}")[n]) for n in range(count))
+
+    # One minus the similarity is a metric, so near texts lie about equally far from the pivot.
+    apart, rounding = 1 - likeness.threshold, 1e-9
+    triangle = F.abs(F.col("similarity") - F.col("other_similarity")) <= apart + rounding
+
+    # Sketches may differ by five deviations more than those of a pair right at the threshold.
+    expected = likeness.size * 0.75 * apart
+    unequal = sum(
+        F.bit_count(bits.bitwiseOR(F.shiftrightunsigned(bits, 1)).bitwiseAND(0x5555555555555555))
+        for bits in differences("sketch", math.ceil(likeness.size / 32))
+    )
+    sketches = unequal <= expected + 5 * math.sqrt(expected * (1 - 0.75 * apart))
 
-def _sketches_agree(likeness: Likeness) -> Column:
-    """False if sketches differ by five deviations more than those of a pair at the threshold."""
-    chance = 0.75 * (1 - likeness.threshold)
-    allowed = likeness.size * chance + 5 * math.sqrt(likeness.size * chance * (1 - chance))
-    differing = F.lit(0)
-    for n in range(math.ceil(likeness.size / 32)):
-        bits = F.col("sketch")[n].bitwiseXOR(F.col("other_sketch")[n])
-        either = bits.bitwiseOR(F.shiftrightunsigned(bits, 1)).bitwiseAND(0x5555555555555555)
-        differing += F.bit_count(either)
-    return differing <= allowed
+    unshared = (F.col("weight") + F.col("other_weight")) * (apart / (2 - apart) + rounding)
+    flipped = F.zip_with("parity", "other_parity", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    return triangle & sketches & (F.aggregate(flipped, F.lit(0), lambda a, b: a + b) <= unshared)
 
 
 def _with_similarity(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -184,7 +216,7 @@ def _with_similarity(pairs: DataFrame, texts: DataFrame, likeness: Likeness) ->
                 similarity = weighted_jaccard(bags, *coded.indices.to_numpy().reshape(2, -1))
                 yield own.select(names).append_column("similarity", pa.array(similarity))
 
-    left, right = names[:2]
+    (left, right), texts = names[:2], texts.select("node", "text")
     rows = spread_join(pairs, texts.toDF(right, "right"), right, "left", salt=[left])
     rows = spread_join(rows, texts.toDF(left, "left"), left, "left", salt=[right], like=pairs)
     return rows.mapInArrow(compared, schema)

@@ -6,7 +6,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from carelens.llm.bag_minhash import Bags, shingle_bags, signatures, weighted_jaccard
+from carelens.llm.bag_minhash import (
+    Bags,
+    parity_bitmaps,
+    shingle_bags,
+    signatures,
+    weighted_jaccard,
+)
 from carelens.llm.components import connected_components
 from carelens.llm.near_duplicates import Likeness, duplicate_classes, without_near_duplicates
 from carelens.llm.queries import near_duplicate_classes
@@ -78,6 +84,14 @@ def test_exact_similarity_counts_repeats():
     assert weighted_jaccard(shingle_bags(pa.array(texts), 5), left, right).tolist() == expected
 
 
+def test_parity_bitmaps_never_overstate_a_difference():
+    texts = [prose(0, n, 2) for n in range(0, 300, 11)]
+    bitmaps, bags = parity_bitmaps(shingle_bags(pa.array(texts), 5), 32), list(map(bag_of, texts))
+    for a, b in combinations(range(len(texts)), 2):
+        unshared = (bags[a] - bags[b]).total() + (bags[b] - bags[a]).total()
+        assert unshared / 2 < np.bitwise_count(bitmaps[a] ^ bitmaps[b]).sum() <= unshared
+
+
 def test_components_of_a_long_chain_and_a_large_star(spark):
     chain = random.Random(0).sample(range(60), 60)
     links = [*zip(chain, chain[1:]), *((999, n) for n in range(100, 300)), (5, 5), (7000, 7000)]
