@@ -151,6 +151,11 @@ def test_rules_are_filed_under_their_rarest_whole_token(spark):
     assert_same(index.select("rule", "token"), expected)
 
 
+def test_urls_are_judged_without_python(spark, tiny, stored_plans, output):
+    url_verdicts(spark, tiny).write.parquet(output)
+    assert stored_plans and not any(re.search("Python|Arrow|Pandas", plan) for plan in stored_plans)
+
+
 def test_url_report_on_the_sample_pages(spark, small):
     sites = [(rule, "site", verdict) for rule, verdict in SITE_RULES.items()]
     found = {row.page_id: row for row in url_verdicts(spark, small).collect()}

@@ -71,6 +71,20 @@ def test_removal_keeps_layout_and_columns_and_drops_emptied_rows(spark):
     assert repeated_passages(docs).where("doc_id = 1").first().removed == [(2, 40)]
 
 
+def test_replies_still_fit_blocks_that_are_computed_again_in_another_order(spark, setting):
+    def reordered(batches):
+        for batch in batches:
+            for row in random.SystemRandom().sample(range(len(batch)), len(batch)):
+                yield batch.slice(row, 1)
+
+    # Without reuse every pass builds its blocks anew, as it would after the loss of an executor.
+    setting("spark.sql.exchange.reuse", "false")
+    rows = [(n, f"{prose(n, n % 50)} {prose(f'shared{n % 70}', 40)}") for n in range(100)]
+    docs = documents(spark, rows)
+    found = repeated_passages(docs.mapInArrow(reordered, docs.schema))
+    assert_same(found["doc_id", "n_words", "n_removed"], [row[:3] for row in remaining(rows, 35)])
+
+
 def test_empty_table(spark):
     assert repeated_passages(documents(spark, [])).count() == 0
 

@@ -1,5 +1,6 @@
 import glob
 import hashlib
+import re
 import zlib
 from itertools import accumulate, pairwise
 
@@ -77,6 +78,17 @@ def test_ids_spans_and_decoding_equal_the_librarys(spark, model):
     assert_same(decode_pieces(encoded, model), expected)
 
 
+def test_unknown_characters_keep_their_span_in_a_model_without_byte_pieces(spark):
+    byte_piece = rb"\n\x0f\n\x06<0x[0-9A-F]{2}>\x15\x00{4}\x18\x06"
+    byte_fallback_off = b"\x12\x03\x98\x02\x00"
+    model = re.sub(byte_piece, b"", tokenizer_file(PIECE_MODEL)) + byte_fallback_off
+    text = "an \U000f0000\U000f0001 odd\nword\U000f0000"
+    expected = SentencePieceProcessor(model_proto=model).encode_as_offset_mapping(text.encode())
+    [row] = encode_pieces(documents(spark, [(1, text)]), model).collect()
+    assert row.ids == expected["ids"] and row.ids.count(0) == 3
+    assert list(pairwise(row.bounds)) == list(map(tuple, expected["offsets"]))
+
+
 def test_no_text_gives_no_pieces(spark, model):
     assert encode_pieces(documents(spark, []), model).count() == 0
     encoded = encode_pieces(documents(spark, [(1, None)]), model, round_trip=True)
