@@ -22,10 +22,11 @@ from carelens.session import literal_table
 from carelens.sources import files
 from carelens.sources.schemas import Table
 
-# Upserts are folded into one full copy after this many, which keeps reads cheap.
-MAX_PENDING_UPSERTS = 16
+# After this many, upserts are merged into one, which keeps reads cheap. The rest of the table is
+# copied only once they amount to this share of it, so small upserts never pay for a large table.
+MAX_PENDING_UPSERTS, MAX_CHANGED_SHARE = 16, 0.25
 
-_WRITE_NAME = re.compile(r"(\d+)-(replace|append|upsert)(?:-(.+))?")
+_WRITE_NAME = re.compile(r"(\d+)-(replace|append|upsert|merge)(?:-(.+))?")
 
 
 class _Write(NamedTuple):
@@ -34,6 +35,10 @@ class _Write(NamedTuple):
     label: str | None
     path: str
 
+    @property
+    def is_change(self) -> bool:
+        return self.mode in ("upsert", "merge")
+
 
 def _path_safe(label: str) -> str:
     return re.sub(r"[^A-Za-z0-9.-]", "_", label)
@@ -129,18 +134,24 @@ class StoredTable(_NumberedWrites):
         writes = self._current()
         if not writes:
             self.replace(rows, label)
-        elif sum(write.mode == "upsert" for write in writes) < MAX_PENDING_UPSERTS:
+        elif sum(write.is_change for write in writes) < MAX_PENDING_UPSERTS:
             self._write(self._conform(rows).write, "upsert", label)
         else:
-            self._fold(self._overlay([*self._layers(writes), self._conform(rows)]), label)
+            base, *changes = self._layers(writes)
+            changed = self._overlay([*changes, self._conform(rows)])
+            if reduce(DataFrame.union, changes).count() < MAX_CHANGED_SHARE * base.count():
+                self._rewrite(changed, "merge", label)
+            else:
+                self._rewrite(self._overlay([base, changed]), "replace", label)
 
     def compact(self, max_writes: int) -> None:
         """Rewrite the table as one folder if it has come to consist of more than ``max_writes``."""
         if len(self._current()) > max_writes:
-            self._fold(self.read())
+            self._rewrite(self.read(), "replace")
 
-    def _fold(self, rows: DataFrame, label: str | None = None) -> None:
-        self.replace(rows.repartitionByRange(self.sorted_by) if self.sorted_by else rows, label)
+    def _rewrite(self, rows: DataFrame, mode: str, label: str | None = None) -> None:
+        rows = rows.repartitionByRange(self.sorted_by) if self.sorted_by else rows
+        self._write(self._conform(rows).write, mode, label)
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
@@ -158,18 +169,21 @@ class StoredTable(_NumberedWrites):
         return self._in_force(self._started())
 
     def _in_force(self, started: Sequence[_Write]) -> list[_Write]:
-        """The finished writes from the last replacement on."""
-        writes = []
-        for write in filter(self._is_finished, reversed(started)):
+        """The finished writes from the last replacement on, less the upserts that were merged."""
+        writes, merged = [], False
+        for write in reversed(started):
+            if (merged and write.is_change) or not self._is_finished(write):
+                continue
             writes.append(write)
+            merged |= write.mode == "merge"
             if write.mode == "replace":
                 break
         return writes[::-1]
 
     def _layers(self, writes: Sequence[_Write]) -> list[DataFrame]:
         """The replaced and appended rows together, followed by the rows of each upsert."""
-        base = self._scan([write.path for write in writes if write.mode != "upsert"])
-        return [base, *(self._scan([write.path]) for write in writes if write.mode == "upsert")]
+        base = self._scan([write.path for write in writes if not write.is_change])
+        return [base, *(self._scan([write.path]) for write in writes if write.is_change)]
 
     def _overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
         """Each key's row from the last layer that has it; the large first one is only filtered."""

@@ -95,6 +95,19 @@ def test_upserts_win_in_order_also_after_being_folded(table, rows, monkeypatch):
         assert len(table.batches()) <= 3
 
 
+def test_small_upserts_never_copy_a_large_table(table, rows, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_PENDING_UPSERTS", 2)
+    expected = dict.fromkeys(range(100), "old")
+    table.replace(rows(*expected.items()))
+    base = table.read().inputFiles()
+    for step in range(6):
+        changes = {0: str(step), 98 + step: "new"}
+        table.upsert(rows(*changes.items()))
+        expected |= changes
+    assert_same_rows(table.read(), expected.items())
+    assert len(table.batches()) <= 3 and table.batches()[0].inputFiles() == base
+
+
 def test_a_dated_write_replaces_only_its_dates(spark, output):
     may, june = date(2024, 5, 31), date(2024, 6, 30)
     table = DatedTable(spark, output)
