@@ -39,6 +39,8 @@ class WordCache:
         self._uses[places] += 1
         while self._words.nbytes + self._ids.nbytes > self._capacity and len(self._words):
             self._forget_rarest_half()
+        # Growing the cache copies it, and Arrow's allocator would hold on to the old copies.
+        pa.default_memory_pool().release_unused()
         return per_word.values.to_numpy(), per_word.offsets.to_numpy()[offsets].astype(np.int64)
 
     def _places(self, distinct: pa.Array) -> np.ndarray:
