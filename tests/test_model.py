@@ -221,3 +221,8 @@ def test_note_content_predicts_the_later_label(spark, large, matrices):
     assert rows[rows.notes_used == 0].text_risk_score.nunique() == 1
     by_count = brute_force.auc(rows.notes_used, rows[LABEL])
     assert brute_force.auc(rows.text_risk_score, rows[LABEL]) >= by_count - 0.05
+
+
+def test_the_text_model_refuses_to_train_without_both_classes(spark, empty):
+    with pytest.raises(ValueError, match="both classes"):
+        baselines.note_text_risk_model(spark, empty)
