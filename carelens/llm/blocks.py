@@ -32,8 +32,9 @@ class Blocks:
     def __init__(self, docs: DataFrame, block_bytes: int):
         size = docs.agg(F.sum(F.octet_length(whole_text()) + F.lit(ROW_BYTES))).first()[0] or 0
         cores = docs.sparkSession.sparkContext.defaultParallelism
-        self.count = max(math.ceil(size / block_bytes), cores)
-        self._tasks = min(self.count, shuffle_partitions(docs))
+        wanted = max(math.ceil(size / block_bytes), cores)
+        self._tasks = min(wanted, shuffle_partitions(docs))
+        self.count = self._tasks * round(wanted / self._tasks)
         block = F.pmod(F.xxhash64("doc_id", "text"), self.count).cast("int")
         parcels = docs.withColumn("_block", block).mapInArrow(_packed, "block int, rows binary")
         self._parcels = self.grouped(parcels, "block")
@@ -113,7 +114,7 @@ def replied_values(replies: pa.Table, dtype) -> np.ndarray:
 
 
 def _packed(batches):
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
     for batch in batches:
         blocks, rows = batch["_block"].to_numpy(), batch.drop_columns("_block")
         order = np.argsort(blocks, kind="stable")

@@ -29,16 +29,18 @@ def discounts(n: Mapping[int, int]) -> tuple[float, ...]:
 
 
 def probabilities(counts: DataFrame, wanted: DataFrame, order: int) -> DataFrame:
-    """The ``probability`` of the last byte of every counted or wanted ``gram``, given the others.
+    """The ``probability`` of the last byte of every wanted ``gram``, given the others.
 
     ``counts`` holds ``gram`` and ``count`` for the highest order; the lower orders count how many
     different bytes an n-gram follows. Without any counts all bytes are equally likely.
     """
-    unseen = wanted.select("gram", F.lit(0).alias("count"))
-    tables = {order: counts.unionByName(unseen).groupBy("gram").agg(F.sum("count").alias("count"))}
+    unseen = wanted.select("gram", F.lit(0).alias("count"), F.lit(True).alias("wanted"))
+    both = counts.withColumn("wanted", F.lit(False)).unionByName(unseen)
+    is_wanted = F.max("wanted").alias("wanted")
+    tables = {order: both.groupBy("gram").agg(F.sum("count").alias("count"), is_wanted)}
     for n in range(order - 1, 0, -1):
         shorter = tables[n + 1].groupBy(F.shiftright("gram", 8).alias("gram"))
-        tables[n] = shorter.agg(F.count_if(F.col("count") > 0).alias("count"))
+        tables[n] = shorter.agg(F.count_if(F.col("count") > 0).alias("count"), is_wanted)
     numbered = (table.withColumn("n", F.lit(n)) for n, table in tables.items())
     grams = materialize(functools.reduce(DataFrame.union, numbered))
 
@@ -62,7 +64,8 @@ def _interpolated(
         (F.col("count") - discount).alias("kept"),
         F.sum(discount).over(context).alias("freed"),
         F.sum("count").over(context).alias("total"),
-    )
+        "wanted",
+    ).where("wanted")
     if shorter is None:
         grams = grams.withColumn("lower", F.lit(1 / ALPHABET))
     else:

@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,7 +36,7 @@ BLOCK_BYTES = 16 << 20
 # A document is rejected above TOLERANCE times this quantile of its language's perplexities.
 QUANTILE, TOLERANCE = 0.5, 2.0
 
-# Quantiles are exact on a grid of this many steps per unit of log perplexity.
+# Log perplexities lie on a grid of this many steps per unit, which bounds a quantile's state.
 GRID = 1000
 
 # Bytes that UTF-8 never uses. A short context cannot tell that a whole word is said again, so such
@@ -80,14 +80,16 @@ def perplexities(
 
     def grams_of(rows):
         slices = text_slices(rows.to_batches())
-        found = [pd.unique(_ngrams(batch["text"], order)[0]) for batch in slices]
-        return pd.unique(np.concatenate(found))[:, None]
+        found = [_distinct(_ngrams(batch["text"], order)[0]) for batch in slices]
+        return _distinct(np.concatenate(found))[:, None]
 
     def listed(batches):
         for batch in batches:
-            grams = np.sort(grams_of(pa.table(batch)).ravel())
-            shards = shard_numbers(grams, n_shards)
-            yield pa.record_batch({"shard": shards, "gram": grams.view(np.int64)})
+            yield pa.record_batch({"gram": grams_of(pa.table(batch)).ravel().view(np.int64)})
+
+    @F.arrow_udf("int")
+    def shard_of(grams: pa.Array) -> pa.Array:
+        return pa.array(shard_numbers(grams.to_numpy().view(np.uint64), n_shards))
 
     def answered(questions, shard):
         asked = asked_keys(questions).ravel().view(np.int64)
@@ -106,9 +108,10 @@ def perplexities(
         kept = {name: rows[name] for name in keep}
         return pa.table({**kept, "n_symbols": lengths, "perplexity": np.exp(totals / lengths)})
 
-    wanted = materialize(docs.select("text").mapInArrow(listed, "shard int, gram long").distinct())
-    shards = wanted.join(probabilities(model.table, wanted, order), "gram").select(
-        "shard", "gram", (-F.log("probability")).cast("float").alias("surprise")
+    wanted = docs.select("text").mapInArrow(listed, "gram long").distinct()
+    surprise = (-F.log("probability")).cast("float").alias("surprise")
+    shards = probabilities(model.table, wanted, order).select(
+        shard_of("gram").alias("shard"), "gram", surprise
     )
     asked = blocks.ask(grams_of).cogroup(blocks.grouped(shards, "shard"))
     replies = asked.applyInArrow(answered, REPLIES)
@@ -132,16 +135,8 @@ def perplexity_verdicts(
     scores = materialize(perplexities(docs, model, [*keep, "lang"]))
     scores = scores.withColumn("_language", F.struct("lang"))
     step = F.ceil(F.log("perplexity") * GRID)
-    language = Window.partitionBy("_language")
-    share = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language)
-    thresholds = (
-        scores.groupBy("_language", step.alias("step"))
-        .count()
-        .withColumn("share", share)
-        .where(F.col("share") >= quantile)
-        .groupBy("_language")
-        .agg((F.exp(F.min("step") / GRID) * tolerance).alias("threshold"))
-    )
+    threshold = F.exp(F.percentile(step, quantile) / GRID) * tolerance
+    thresholds = scores.groupBy("_language").agg(threshold.alias("threshold"))
     judged = Lookup(thresholds, "_language").join(scores).drop("_language")
     return judged.withColumn("kept", F.col("perplexity") <= F.col("threshold"))
 
@@ -161,6 +156,12 @@ def without_surprising_documents(
     return keeping_columns(docs, ["doc_id", "text", "lang"], kept)
 
 
+def _distinct(grams: np.ndarray) -> np.ndarray:
+    """Sorting is several times faster here than the hashing of ``np.unique``."""
+    grams.sort()
+    return grams[run_starts(grams)]
+
+
 def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram that ends at each symbol of each text, and the offsets of the texts."""
     symbols, offsets = _with_ditto_marks(texts)
