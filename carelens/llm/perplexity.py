@@ -128,15 +128,17 @@ def perplexity_verdicts(
 ) -> DataFrame:
     """Each document's ``lang``, ``n_symbols``, ``perplexity``, ``threshold`` and ``kept``.
 
-    The threshold is ``tolerance`` times the ``quantile`` over all documents of the language, null
-    being one language. With a tolerance of 1 a fixed share goes; with the default, a corpus without
-    junk loses nothing. Ties with the threshold stay, and so does everything if nothing was trusted.
+    The threshold is ``tolerance`` times the ``quantile`` over all documents of the language. Null
+    is one language, and copies count once, so a large group of them cannot set the threshold. With
+    a tolerance of 1 a fixed share goes; with the default, a corpus without junk loses nothing. Ties
+    with the threshold stay, and so does everything if nothing was trusted.
     """
     scores = materialize(perplexities(docs, model, [*keep, "lang"]))
     scores = scores.withColumn("_language", F.struct("lang"))
     step = F.ceil(F.log("perplexity") * GRID)
     threshold = F.exp(F.percentile(step, quantile) / GRID) * tolerance
-    thresholds = scores.groupBy("_language").agg(threshold.alias("threshold"))
+    distinct = scores.select("_language", "perplexity").distinct()
+    thresholds = distinct.groupBy("_language").agg(threshold.alias("threshold"))
     judged = Lookup(thresholds, "_language").join(scores).drop("_language")
     return judged.withColumn("kept", F.col("perplexity") <= F.col("threshold"))
 

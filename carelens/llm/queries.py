@@ -56,9 +56,15 @@ def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def trusted_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that are labelled as of good quality and not as toxic."""
+    """The texts that are labelled as of good quality and not as toxic.
+
+    Copies count once, so that a model does not learn one much-copied text by heart.
+    """
     good = labels.where((F.col("quality") == 1) & (F.zeroifnull("toxic") == 0))
-    return KeySet(good.select("doc_id").distinct()).restrict(docs.select("doc_id", "text"))
+    texts = docs.select("doc_id", "text")
+    labelled = KeySet(good.select("doc_id").distinct()).restrict(texts)
+    first_copies = labelled.groupBy(F.xxhash64("text")).agg(F.min("doc_id").alias("doc_id"))
+    return KeySet(first_copies.select("doc_id").distinct()).restrict(texts)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

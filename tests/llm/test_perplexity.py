@@ -93,6 +93,15 @@ def test_each_language_has_its_own_threshold(spark):
     assert 28 <= perplexity_verdicts(docs, model, 0.5, 1).where("kept").count() <= 34
 
 
+def test_a_large_group_of_copies_does_not_push_clean_documents_out(spark):
+    syllables = [a + b for a in "bdklmnst" for b in "aeiou"]
+    rows = [(n, invented_language(min(n, 40), syllables, 150)) for n in range(200)]
+    docs = documents(spark, rows).withColumn("lang", F.lit("xx"))
+    labels = docs.where("doc_id >= 20").selectExpr("doc_id", "1 AS quality", "0 AS toxic")
+    verdicts = perplexity_verdicts(docs, count_ngrams(trusted_texts(docs, labels)))
+    assert verdicts.where("kept").count() == len(rows)
+
+
 def test_verdicts_hold_on_labels_that_were_not_used(spark, small):
     docs, labels = (corpus_table(spark, small, name) for name in ("documents", "labels"))
     model = count_ngrams(trusted_texts(docs, labels.where("doc_id % 2 = 0")))
