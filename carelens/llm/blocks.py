@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from carelens.llm.arrays import GOLDEN, binary_column, flat_bytes, run_starts
@@ -50,9 +51,10 @@ class Blocks:
         schema: StructType,
     ) -> DataFrame:
         """Run ``function`` on the documents of each block and the replies to that block."""
+        declared = to_arrow_schema(schema)
 
         def applied(parcels, replies):
-            return function(_unpacked(parcels), replies)
+            return function(_unpacked(parcels), replies).cast(declared)
 
         return self._parcels.cogroup(self.grouped(replies, "block")).applyInArrow(applied, schema)
 

@@ -85,6 +85,12 @@ def test_replies_still_fit_blocks_that_are_computed_again_in_another_order(spark
     assert_same(found["doc_id", "n_words", "n_removed"], [row[:3] for row in remaining(rows, 35)])
 
 
+def test_columns_of_any_type_pass_through(spark):
+    others = ["timestamp_seconds(9) AS seen", "map('a', 1.5) AS scores", "NULL AS nothing"]
+    docs = documents(spark, [(1, "some text")]).selectExpr("*", *others)
+    assert_same(without_repeated_passages(docs), docs.collect())
+
+
 def test_empty_table(spark):
     assert repeated_passages(documents(spark, [])).count() == 0
 
