@@ -44,8 +44,9 @@ def encode_pieces(
 
     The ids are those of the library's ``encode``, without begin or end id. Piece ``n`` stands for
     the UTF-8 bytes ``bounds[n]`` up to ``bounds[n + 1]`` of the text. Where one character becomes
-    several pieces, the last has its bytes. A null or empty text has no ids and one bound.
-    ``round_trip`` adds ``decoded``, the text that the ids give back.
+    several pieces, the last has its bytes, and what normalisation drops at either end belongs to
+    none. A null or empty text has no ids and one bound. ``round_trip`` adds ``decoded``, the text
+    that the ids give back.
     """
     trainer = model_section(model, TRAINER)
     has_map = model_section(model, NORMALIZER).get(COMPILED_MAP)
