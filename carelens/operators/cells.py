@@ -54,7 +54,7 @@ class CellIndex:
         probes = max(math.ceil(effort * math.sqrt(self.centroids.count())), k)
         queries = materialize(_with_cells(queries, "query_id", self.centroids, probes))
         probed = KeySet(queries.select(F.explode("_cells").alias("_cell")).distinct())
-        items = probed.restrict(self.items.where(probed.enclosing_ranges(256)))
+        items = probed.restrict(self.items.where(probed.enclosing_ranges()))
         return search_cells(queries, items, k)
 
 
