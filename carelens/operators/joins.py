@@ -1,10 +1,12 @@
 """Joins whose large side may be dominated by a few keys."""
 
 from collections.abc import Iterable
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelens.operators.bloom import bloom_filter, split_by_filter
 from carelens.session import literal_table, materialize, setting
 
 # A key with more rows than this is split over several tasks.
@@ -56,6 +58,7 @@ def spread_join(
 class Lookup:
     """A table that is counted once, so that joins broadcast it only if it is small.
 
+    Of a larger table only a Bloom filter is broadcast, and just the rows that pass it are shuffled.
     A row that holds more than a few short values counts as ``row_weight`` rows.
     """
 
@@ -67,13 +70,25 @@ class Lookup:
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` joined to the table, which has few rows per key."""
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"a lookup is an inner, left, left_semi or left_anti join, not {how}")
         return self._join(rows, self.table, how)
 
     def _join(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
         if self._is_small:
             return rows.join(F.broadcast(table), self.key, how)
         salt = [name for name, kind in rows.dtypes if "map<" not in kind]
-        return spread_join(rows, table, self.key, how, salt=salt)
+        if dict(rows.dtypes)[self.key] != dict(table.dtypes)[self.key]:
+            return spread_join(rows, table, self.key, how, salt=salt)
+        candidates, strangers = split_by_filter(rows, self.key, self._filter)
+        joined = spread_join(candidates, table, self.key, how, salt=salt)
+        if how in ("inner", "left_semi"):
+            return joined
+        return joined.unionByName(strangers, allowMissingColumns=True)
+
+    @cached_property
+    def _filter(self) -> DataFrame:
+        return materialize(bloom_filter(self.table, self.key))
 
 
 class KeySet(Lookup):
