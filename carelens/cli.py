@@ -8,7 +8,16 @@ from datetime import date, datetime
 from types import UnionType
 from typing import get_args, get_origin
 
-from carelens.jobs import assessment, daily, feature_store, loading, promotion, risk, summaries
+from carelens.jobs import (
+    assessment,
+    daily,
+    erasure,
+    feature_store,
+    loading,
+    promotion,
+    risk,
+    summaries,
+)
 from carelens.model import baselines, diagnostics, explanation, inputs, segments, validation
 from carelens.notes import citations, index, patient_summaries, search
 from carelens.plans import (
@@ -27,7 +36,7 @@ from carelens.streaming import alerts, encounters, labs, versioned
 from carelens.streaming.feeds import Pace
 
 _MODULES = (
-    *(loading, quality, views, labels, feature_store, rule_review),
+    *(loading, erasure, quality, views, labels, feature_store, rule_review),
     *(inputs, risk, explanation, validation, diagnostics, baselines, segments, monitoring),
     *(index, search, citations, patient_summaries, summaries, assessment, daily, promotion),
     *(outreach, visits, clinical, sketches),

@@ -14,6 +14,7 @@ from carelens.sources.records import read_table
 from carelens.sources.schemas import NOTES
 from carelens.sources.stored import StoredTable
 
+INDEX_TABLE = "note_index"
 METADATA_COLUMNS = ("patient_id", "encounter_id", "note_date", "note_type", "author_role")
 NOTE_COLUMNS = ("note_id", *METADATA_COLUMNS, "note_text")
 
@@ -28,14 +29,19 @@ def with_date_as_text(index: DataFrame) -> DataFrame:
     return index.withColumn("note_date", timestamp_text(F.col("note_date")))
 
 
+def index_table(spark: SparkSession, output: str) -> StoredTable:
+    """The table behind the index under an output folder, whatever its encoder."""
+    schema = f"{NOTES.ddl}, embedding array<float>, norm double, encoder string"
+    return StoredTable(spark, f"{output}/{INDEX_TABLE}", schema, ["note_id"], "note_id")
+
+
 class NoteIndex:
     """The stored vector, text and metadata of every note, all from one encoder."""
 
     def __init__(self, spark: SparkSession, output: str, encoder: Encoder = DEFAULT_ENCODER):
         """Open the index under an output folder; it is empty until notes are added."""
-        schema = f"{NOTES.ddl}, embedding array<float>, norm double, encoder string"
         self.encoder = encoder
-        self.table = StoredTable(spark, f"{output}/note_index", schema, ["note_id"], "note_id")
+        self.table = index_table(spark, output)
         self._cells_folder = f"{output}/note_cells"
         self._signature = f"{encoder.name}/{encoder.dimension}"
         stored = self.read().select("encoder").first()

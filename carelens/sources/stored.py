@@ -119,6 +119,11 @@ class StoredTable(_NumberedWrites):
         """The rows of each write since the table was last replaced, oldest first."""
         return [self._scan([write.path]) for write in self._current()]
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of replaced, merged and unfinished writes, none of which ``read`` uses."""
+        current = set(self._current())
+        return [write.path for write in self._started() if write not in current]
+
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole table."""
         self._write(self._conform(rows).write, "replace", label)
