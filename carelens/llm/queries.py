@@ -62,8 +62,9 @@ def trusted_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     good = labels.where((F.col("quality") == 1) & (F.zeroifnull("toxic") == 0))
     texts = docs.select("doc_id", "text")
-    labelled = KeySet(good.select("doc_id").distinct()).restrict(texts)
-    first_copies = labelled.groupBy(F.xxhash64("text")).agg(F.min("doc_id").alias("doc_id"))
+    hashed = texts.select("doc_id", F.xxhash64("text").alias("hash"))
+    labelled = KeySet(good.select("doc_id").distinct()).restrict(hashed)
+    first_copies = labelled.groupBy("hash").agg(F.min("doc_id").alias("doc_id"))
     return KeySet(first_copies.select("doc_id").distinct()).restrict(texts)
 
 
