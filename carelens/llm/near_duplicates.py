@@ -5,8 +5,10 @@ every link is verified on the whole bags of shingles. A bucket is not expanded i
 
 1. Each member is compared with the bucket's most central one alone, its pivot. That joins most of
    any group of copies.
-2. Members still outside the pivot's group might resemble another member. They are compared with
-   those of other groups, unless a few hundred bytes about each text already rule a link out.
+2. Members still outside the pivot's group might resemble another member. Where there are many, as
+   among pages of one template, all with too much text of their own are first set aside, one by one.
+3. The rest are compared with those of other groups, unless a few hundred bytes about each text
+   already rule a link out.
 
 The groups are thus those that comparing all pairs in every bucket would give, with no cap.
 """
@@ -24,12 +26,16 @@ from carelens.llm.arrays import list_column, mix, row_sums
 from carelens.llm.bag_minhash import parity_bitmaps, shingle_bags, signatures, weighted_jaccard
 from carelens.llm.batches import SLICE_BYTES, keeping_columns, map_texts, slice_bounds, whole_text
 from carelens.llm.components import connected_components
-from carelens.operators.joins import KeySet, Lookup, spread_join
+from carelens.llm.overlap_bounds import shareable_weights, within_reach
+from carelens.operators.joins import Lookup, spread_join
 from carelens.operators.ranking import top_per_group
 from carelens.session import materialize
 
 PARITY_WORDS = 32
 
+# A bucket with more members outside its pivot's group is screened first, which loses no link.
+FEW_OUTSIDERS = 64
+
 
 class Likeness(NamedTuple):
     """When two texts are near duplicates, and how they are searched for.
@@ -107,7 +113,8 @@ def _linked_texts(docs: DataFrame, likeness: Likeness) -> DataFrame:
     links = spokes.where(is_link).select("node", "pivot")
     groups = _with_roots(_profiles(texts, likeness), "node", links)
 
-    doubts = _doubtful_pairs(members, spokes, groups, likeness)
+    unsettled = _screened(_unsettled_members(members, spokes, groups), texts, likeness)
+    doubts = _doubtful_pairs(unsettled, likeness)
     more = _with_similarity(doubts, texts, likeness).where(is_link).select("group", "other_group")
     groups = _with_roots(groups.select("_digest", "node", "group"), "group", more)
     return groups.select("_digest", F.col("group").alias("_root"))
@@ -159,21 +166,34 @@ def _per_row(matrix: np.ndarray) -> pa.Array:
     return list_column(matrix.ravel().view(np.int64), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
-def _doubtful_pairs(
-    members: DataFrame, spokes: DataFrame, groups: DataFrame, likeness: Likeness
-) -> DataFrame:
-    """The pairs that share a bucket, lie in different groups and may yet be near duplicates."""
+def _unsettled_members(members: DataFrame, spokes: DataFrame, groups: DataFrame) -> DataFrame:
+    """The profiled members of each bucket in which some lie ``outside`` the pivot's group."""
     pivots = groups.select(F.col("node").alias("pivot"), F.col("group").alias("pivot_group"))
     placed = spread_join(spokes, pivots, "pivot", "inner", salt=["node"])
     placed = placed.join(groups.select("node", "group"), "node")
-    placed = materialize(members.join(placed, ["node", "pivot"]))
-    is_outside = F.col("group") != F.col("pivot_group")
-    unsettled = KeySet(placed.where(is_outside).select("bucket").distinct()).restrict(placed)
-    unsettled = materialize(unsettled.join(groups.drop("_digest", "group").hint("merge"), "node"))
-    renamed = {name: f"other_{name}" for name in unsettled.columns if name != "bucket"}
-    outsiders = unsettled.where(is_outside).withColumnsRenamed(renamed)
+    placed = placed.withColumn("outside", F.col("group") != F.col("pivot_group"))
+    placed = materialize(members.join(placed, ["node", "pivot"]).drop("pivot", "pivot_group"))
+    counts = placed.where("outside").groupBy("bucket").agg(F.count("*").alias("n_outside"))
+    unsettled = Lookup(counts, "bucket").join(placed)
+    return materialize(unsettled.join(groups.drop("_digest", "group").hint("merge"), "node"))
+
 
-    once = ~is_outside | (F.col("group") < F.col("other_group"))
+def _screened(unsettled: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members, less those of crowded buckets that cannot reach any partner there."""
+    is_crowded = F.col("n_outside") > FEW_OUTSIDERS
+    crowd = unsettled.where(is_crowded)
+    nodes = Lookup(crowd.select("node", "group").distinct(), "node")
+    if not nodes.size:
+        return unsettled
+    shareable = shareable_weights(nodes.join(texts.select("node", "text")), likeness.shingle_words)
+    return unsettled.where(~is_crowded).union(within_reach(crowd, shareable, likeness.threshold))
+
+
+def _doubtful_pairs(unsettled: DataFrame, likeness: Likeness) -> DataFrame:
+    """The pairs that share a bucket, lie in different groups and may yet be near duplicates."""
+    renamed = {name: f"other_{name}" for name in unsettled.columns if name != "bucket"}
+    outsiders = unsettled.where("outside").withColumnsRenamed(renamed)
+    once = ~F.col("outside") | (F.col("group") < F.col("other_group"))
     pairs = spread_join(unsettled, outsiders, "bucket", "inner", salt=["node"])
     return pairs.where(once & _may_be_near(likeness))["node", "other_node", "group", "other_group"]
 

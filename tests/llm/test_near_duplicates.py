@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from carelens.llm import near_duplicates
 from carelens.llm.bag_minhash import (
     Bags,
     parity_bitmaps,
@@ -99,8 +100,10 @@ def test_components_of_a_long_chain_and_a_large_star(spark):
     assert_same(connected_components(literal_table(spark, links, "a long, b long")), expected)
 
 
+@pytest.mark.parametrize("few_outsiders", [near_duplicates.FEW_OUTSIDERS, 0])
 @pytest.mark.parametrize("likeness", [Likeness(), Likeness(bands=8, rows_per_band=1)])
-def test_classes_match_comparing_all_pairs(spark, likeness):
+def test_classes_match_comparing_all_pairs(spark, likeness, few_outsiders, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "FEW_OUTSIDERS", few_outsiders)
     base, passage = prose("base", 200), prose("passage", 100)
     texts = [edited(base, n, n % 8) for n in range(80)] + [base] * 50
     texts += [f"{passage} {prose(n, 10 + n)}" for n in range(30)]
@@ -111,6 +114,23 @@ def test_classes_match_comparing_all_pairs(spark, likeness):
     assert_same(duplicate_classes(documents(spark, rows), likeness), classes(rows))
 
 
+def test_pages_of_one_template_are_not_tried_pair_by_pair(spark, monkeypatch):
+    template, n_pages = prose("template", 150), 3000
+    texts = [f"{template} page{n} {prose(n, 25)}" for n in range(n_pages)]
+    texts += [f"{text} again" for text in texts[:10]]
+    tried, doubtful_pairs = [], near_duplicates._doubtful_pairs
+
+    def counted(unsettled, likeness):
+        outsiders = unsettled.where("outside").select("bucket")
+        tried.append(unsettled.join(outsiders, "bucket").count())
+        return doubtful_pairs(unsettled, likeness)
+
+    monkeypatch.setattr(near_duplicates, "_doubtful_pairs", counted)
+    expected = [(n, n % n_pages, 1 + (n % n_pages < 10)) for n in range(len(texts))]
+    assert_same(duplicate_classes(documents(spark, enumerate(texts))), expected)
+    assert tried[0] < 10 * n_pages
+
+
 def test_one_row_of_each_class_stays(spark):
     base, other = prose("base", 200), prose("other", 50)
     rows = [
