@@ -2,7 +2,7 @@
 
 Erasure has two steps. This job rewrites the tables, after which no reader of them sees the
 patients. Their rows still lie in the tables' earlier versions, since the library deletes no file.
-The receipt lists those folders, and the erasure is complete once the store's owner has deleted them.
+The receipt lists those folders, and the erasure is complete once their owner has deleted them.
 """
 
 import logging
