@@ -25,7 +25,11 @@ def corpus_folder(spark, folder, docs, labels=(), benchmark=()):
     return str(folder)
 
 
-def test_each_stage_removes_its_own_planted_case(spark, tmp_path, output, monkeypatch):
+@pytest.mark.parametrize("broadcast_rows", [500_000, 0])
+def test_each_stage_removes_its_own_planted_case(
+    spark, tmp_path, output, monkeypatch, setting, broadcast_rows
+):
+    setting("spark.carelens.broadcastRows", broadcast_rows)
     clean = {n: text(n, 200) for n in range(40)}
     passage, item = text("passage", 60), text("item", 20)
     planted = {
