@@ -1,11 +1,15 @@
 """Arrow array columns as NumPy matrices, for use inside tasks."""
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# A task unfolds this many vectors at a time, whatever the size of the batches that Spark sends.
+SLICE_ROWS = 1_024
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
     """A non-empty column of equally long arrays as a matrix."""
@@ -27,3 +31,10 @@ def row_lengths(matrix: np.ndarray) -> np.ndarray:
 def in_parts(matrix: np.ndarray) -> list[np.ndarray]:
     """Slices small enough that their product with a block stays a few megabytes."""
     return np.array_split(matrix, math.ceil(len(matrix) / 256))
+
+
+def in_slices(batches: Iterable[pa.RecordBatch | pa.Array]) -> Iterator[pa.RecordBatch | pa.Array]:
+    """The same rows in the same order, in non-empty slices of at most ``SLICE_ROWS``."""
+    for batch in batches:
+        for first in range(0, len(batch), SLICE_ROWS):
+            yield batch.slice(first, SLICE_ROWS)

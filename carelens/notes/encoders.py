@@ -1,5 +1,6 @@
 """Turning whole texts into vectors, with the offline default or with a caller's model."""
 
+import functools
 import hashlib
 import re
 from collections.abc import Callable, Iterator
@@ -12,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelens.functions.matrices import to_arrays
+from carelens.functions.matrices import in_slices, to_arrays
 from carelens.functions.vectors import query_literal
 from carelens.session import once_per_worker
 
@@ -21,6 +22,11 @@ BatchEncoder = Callable[[pa.Array], np.ndarray]
 # A word is a longest run of Unicode letters and numbers.
 _WORD = re.compile(r"[^\W_]+")
 
+# Encoding takes many times a text's size in memory, so an encoder gets only this much at a time.
+SLICE_BYTES = 256 * 1024
+# A worker remembers the slots of this many pieces of text, each of at most this length.
+_KNOWN_PIECES, _KNOWN_LENGTH = 16_384, 40
+
 
 class Encoder(Protocol):
     """A named way to embed text. Vectors from different names are never compared."""
@@ -44,7 +50,12 @@ class WordHashEncoder:
     dimension: int = 384
 
     def start(self) -> BatchEncoder:
-        return self._encode
+        known = functools.lru_cache(_KNOWN_PIECES)(self._signed_slots)
+
+        def signed_slots(piece):
+            return known(piece) if len(piece) <= _KNOWN_LENGTH else self._signed_slots(piece)
+
+        return functools.partial(self._encode, signed_slots)
 
     def _signed_slots(self, piece: str) -> list[int]:
         """For each word of a piece of text, twice its slot, plus one if it counts negative."""
@@ -52,11 +63,11 @@ class WordHashEncoder:
         digests = (hashlib.md5(word.encode(), usedforsecurity=False).hexdigest() for word in words)
         return [int(md5[:8], 16) % self.dimension * 2 + int(md5[8], 16) % 2 for md5 in digests]
 
-    def _encode(self, texts: pa.Array) -> np.ndarray:
+    def _encode(self, signed_slots: Callable[[str], list[int]], texts: pa.Array) -> np.ndarray:
         # Python sees each distinct space-separated piece once; Arrow does the per-word work.
         pieces = pc.ascii_split_whitespace(texts)
         coded = pieces.flatten().dictionary_encode()
-        distinct = map(self._signed_slots, coded.dictionary.to_pylist())
+        distinct = map(signed_slots, coded.dictionary.to_pylist())
         words = pa.array(distinct, pa.list_(pa.int32())).take(coded.indices)
         rows = np.asarray(pieces.value_parent_indices().take(words.value_parent_indices()))
         slots, negative = np.divmod(np.asarray(words.flatten()), 2)
@@ -109,6 +120,17 @@ def _checked(vectors: np.ndarray, texts: int, encoder: Encoder) -> np.ndarray:
     return vectors
 
 
+def _text_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Whole texts in order, about ``SLICE_BYTES`` at a time. A longer text goes alone."""
+    for texts in in_slices(batches):
+        texts = texts.fill_null("")
+        while len(texts):
+            ends = np.cumsum(pc.binary_length(texts))
+            fitting = max(np.searchsorted(ends, SLICE_BYTES, side="right"), 1)
+            yield texts[:fitting]
+            texts = texts[fitting:]
+
+
 def with_embedding(rows: DataFrame, text: str, encoder: Encoder = DEFAULT_ENCODER) -> DataFrame:
     """Add a text column's ``embedding`` and its length, ``norm``. Null text counts as empty."""
     started = once_per_worker(rows.sparkSession, encoder.start)
@@ -116,8 +138,8 @@ def with_embedding(rows: DataFrame, text: str, encoder: Encoder = DEFAULT_ENCODE
     @F.arrow_udf("embedding array<float>, norm double")
     def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = started()
-        for texts in batches:
-            vectors = _checked(encode(texts.fill_null("")), len(texts), encoder)
+        for texts in _text_slices(batches):
+            vectors = _checked(encode(texts), len(texts), encoder)
             norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors, dtype=np.float64))
             yield pa.StructArray.from_arrays([to_arrays(vectors), norms], ["embedding", "norm"])
 

@@ -6,13 +6,15 @@ of queries by a block of items and emits only each query's best ``k``, and Spark
 Equal distances go to the smaller ``item_id``.
 """
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelens.functions.matrices import in_parts, row_lengths, to_matrix
+from carelens.functions.matrices import in_parts, in_slices, row_lengths, to_matrix
 from carelens.functions.vectors import DISTANCE_DECIMALS
 from carelens.operators.joins import Lookup
 from carelens.operators.ranking import top_per_group
@@ -78,6 +80,15 @@ def _merge(hits: DataFrame, k: int) -> DataFrame:
     return top_per_group(hits, ["query_id"], ["distance", "item_id"], k)
 
 
+def _cell_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """The items in small tables that each hold one cell, beside that cell."""
+    for batch in batches:
+        cells, items = np.asarray(batch["_cell"]), batch.drop_columns("_cell")
+        for cell in np.unique(cells):
+            for members in in_slices([pa.array(np.flatnonzero(cells == cell))]):
+                yield cell, pa.table(items.take(members))
+
+
 def _search_in_place(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
     """Compare the items, where they lie, with those of one block of queries that ask for them."""
     block = queries.select("query_id", "vector", "_cells").toArrow().combine_chunks()
@@ -86,11 +97,9 @@ def _search_in_place(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
 
     def search(batches):
         block, cells, askers = shared.value
-        for batch in batches:
-            for cell in np.unique(batch["_cell"]):
-                if len(asking := askers[cells == cell]):
-                    stored = batch.filter(pc.equal(batch["_cell"], cell)).drop_columns("_cell")
-                    yield from _best_hits(block.take(asking), pa.table(stored), k).to_batches()
+        for cell, stored in _cell_slices(batches):
+            if len(asking := askers[cells == cell]):
+                yield from _best_hits(block.take(asking), stored, k).to_batches()
 
     return _merge(items.mapInArrow(search, _hit_schema(queries, items.drop("_cell"))), k)
 

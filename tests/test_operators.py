@@ -1,12 +1,15 @@
 """The skew-safe operators against plain Python, on rows of which one key holds most."""
 
 import random
+import tracemalloc
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from carelens.functions.matrices import to_arrays
 from carelens.functions.vectors import vector_sum
 from carelens.operators import metrics, neighbors
 from carelens.operators.cells import CellIndex
@@ -160,6 +163,28 @@ def test_exact_neighbors(spark, setting, vectors, block_rows):
         assert_same_rows(neighbors.nearest(queries, searched, 5), expected)
 
 
+def test_a_search_task_unfolds_only_a_slice_of_a_large_batch(spark, monkeypatch):
+    def recording(rows, task, schema):
+        tasks.append(task)
+        return map_in_arrow(rows, task, schema)
+
+    stored = np.random.default_rng(0).normal(size=(40_000, 64))
+    queries, items = vector_tables(spark, stored[:100], stored[:1])
+    tasks, map_in_arrow = [], type(items).mapInArrow
+    monkeypatch.setattr(type(items), "mapInArrow", recording)
+    neighbors.nearest(queries, items, 1)
+
+    ids = np.arange(len(stored))
+    batch = pa.record_batch({"item_id": ids, "vector": to_arrays(stored), "_cell": 0 * ids})
+    tracemalloc.start()
+    hits = pa.Table.from_batches(tasks[0]([batch]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < stored.nbytes / 2
+    equal = [(hit["query_id"], hit["item_id"]) for hit in hits.to_pylist() if not hit["distance"]]
+    assert equal == [(n, n) for n in range(100)]
+
+
 @pytest.mark.parametrize("items", [300, 3, 0])
 def test_approximate_neighbors_are_complete_and_truly_measured(spark, setting, vectors, items):
     setting("spark.carelens.vectorBlockRows", "16")
