@@ -11,8 +11,8 @@ import pyarrow.compute as pc
 SLICE_ROWS = 1_024
 
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
-    """A non-empty column of equally long arrays as a matrix."""
+def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type | None = np.float64) -> np.ndarray:
+    """A non-empty column of equally long arrays as a matrix; ``None`` keeps the column's type."""
     return np.asarray(pc.list_flatten(vectors), dtype=dtype).reshape(len(vectors), -1)
 
 
@@ -24,7 +24,7 @@ def to_arrays(matrix: np.ndarray) -> pa.ListArray:
 
 def row_lengths(matrix: np.ndarray) -> np.ndarray:
     """Row lengths, with 1 for a zero row so that its cosine with anything is 0."""
-    lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
+    lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix, dtype=np.float64))
     return np.where(lengths == 0, 1.0, lengths)
 
 

@@ -6,7 +6,10 @@ of queries by a block of items and emits only each query's best ``k``, and Spark
 Equal distances go to the smaller ``item_id``.
 """
 
+import math
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,18 +20,24 @@ from pyspark.sql import functions as F
 from carelens.functions.matrices import in_parts, in_slices, row_lengths, to_matrix
 from carelens.functions.vectors import DISTANCE_DECIMALS
 from carelens.operators.joins import Lookup
+from carelens.operators.parcels import narrowed, pack, unpack
 from carelens.operators.ranking import top_per_group
 from carelens.session import materialize, setting
 
-# The most vectors of either side that one task compares, and so the most that are broadcast.
+# The most vectors of either side that a task compares at once, and so the most that are broadcast.
 BLOCK_ROWS_SETTING, BLOCK_ROWS = "spark.carelens.vectorBlockRows", 8_192
+# About how many bytes of packed items one task holds while queries stream past them.
+SHARD_BYTES_SETTING, SHARD_BYTES = "spark.carelens.vectorShardBytes", 64 * 2**20
+
+# Far wider than the error of a single-precision cosine, and than the rounding of a distance.
+_SCREEN_MARGIN = 1e-5
 
 
 def nearest(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
     """The exact ``k`` nearest items of each query, with ``distance`` and ``rank``.
 
     Queries that fit in one block are sent to the items, which are then read once and never
-    shuffled. Beyond that, both sides are cut into blocks that meet in a shuffle.
+    shuffled. Beyond that, both sides are packed into parcels that meet in a shuffle.
     """
     queries = materialize(queries.withColumn("_cells", F.array(F.lit(0))))
     items = items.withColumn("_cell", F.lit(0))
@@ -58,22 +67,61 @@ def _hit_schema(queries: DataFrame, items: DataFrame) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in [*columns, ("distance", "double")])
 
 
-def _best_hits(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
-    """Each query's ``k`` nearest among one block of items."""
+def _first_of_each(groups: np.ndarray, k: int) -> np.ndarray:
+    """Marks the first ``k`` places of each value in a sorted array."""
+    return np.arange(len(groups)) - np.searchsorted(groups, groups) < k
+
+
+def _best_hits(asked: np.ndarray, asking: np.ndarray, items: pa.Table, k: int) -> pa.Table:
+    """The ``k`` nearest in one block of items for some rows of ``asked``, given as ``_query``."""
     by_id = np.asarray(pc.sort_indices(items["item_id"]))
-    asked, stored = to_matrix(queries["vector"]), to_matrix(items["vector"].take(by_id))
+    stored = to_matrix(items["vector"], dtype=None)[by_id]
     stored_lengths, k = row_lengths(stored), min(k, len(stored))
-    scale = 10.0**DISTANCE_DECIMALS
+    asked_lengths = row_lengths(asked[asking])
+    # Whole numbers multiply exactly in single precision as long as no sum can reach 2**24.
+    is_whole = asked.dtype.kind == stored.dtype.kind == "i"
+    is_small = is_whole and asked_lengths.max() * stored_lengths.max() < 2**24
+    stored = stored.astype(np.float32 if is_small else np.float64)
+    shrink, scale = (1 / stored_lengths).astype(stored.dtype), 10.0**DISTANCE_DECIMALS
     best = []
-    for part in in_parts(asked):
-        cosines = part @ stored.T / np.outer(row_lengths(part), stored_lengths)
-        # One whole number orders by rounded distance first and by id second.
-        keys = np.floor((1 - cosines) * scale + 0.5) * len(stored) + np.arange(len(stored))
-        best.append(np.partition(keys, k - 1)[:, :k].copy())
-    distances, places = np.divmod(np.concatenate(best).ravel().astype(np.int64), len(stored))
-    hits = items.drop_columns("vector").take(by_id[places])
-    query_ids = queries["query_id"].take(np.repeat(np.arange(len(asked)), k))
-    return hits.add_column(0, "query_id", query_ids).append_column("distance", [distances / scale])
+    for part, lengths in zip(in_parts(asking), in_parts(asked_lengths)):
+        dots = asked[part].astype(stored.dtype) @ stored.T
+        # A hit is no worse than the worst of the winners of k runs of items; few others pass that.
+        rough = dots * shrink
+        winners = np.maximum.reduceat(rough, np.arange(k) * len(stored) // k, axis=1)
+        least = (winners.min(axis=1) - _SCREEN_MARGIN * lengths).astype(stored.dtype)
+        rows, places = np.divmod(np.flatnonzero(rough >= least[:, None]), len(stored))
+        cosines = dots[rows, places] / (lengths[rows] * stored_lengths[places])
+        distances = np.floor((1 - cosines) * scale + 0.5) / scale
+        kept = np.lexsort((distances, rows))[_first_of_each(rows, k)]
+        best.append((part[rows[kept]], by_id[places[kept]], distances[kept]))
+    askers, places, distances = map(np.concatenate, zip(*best))
+    hits = items.drop_columns("vector").take(places)
+    return hits.add_column(0, "_query", [askers]).append_column("distance", [distances])
+
+
+def _search_blocks(
+    queries: list[pa.Table], blocks: Iterable[tuple[int, pa.Table]], k: int
+) -> Iterator[pa.RecordBatch]:
+    """Each query's ``k`` nearest in those blocks of items whose cell is among its ``_cells``."""
+    asked = np.concatenate([to_matrix(table["vector"], dtype=None) for table in queries])
+    ids, probes = pa.concat_tables(table.select(["query_id", "_cells"]) for table in queries)
+    cells, askers = np.asarray(pc.list_flatten(probes)), np.asarray(pc.list_parent_indices(probes))
+
+    def merged(found):
+        order = [(name, "ascending") for name in ("_query", "distance", "item_id")]
+        hits = pa.concat_tables(found).combine_chunks().sort_by(order)
+        return hits.filter(_first_of_each(np.asarray(hits["_query"]), k))
+
+    found = []
+    for cell, items in blocks:
+        if len(asking := askers[cells == cell]):
+            found.append(_best_hits(asked, asking, items, k))
+        if sum(map(len, found)) > 8 * k * len(asked):
+            found = [merged(found)]
+    if found:
+        hits = merged(found)
+        yield from hits.set_column(0, "query_id", ids.take(hits["_query"])).to_batches()
 
 
 def _merge(hits: DataFrame, k: int) -> DataFrame:
@@ -92,14 +140,10 @@ def _cell_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Ta
 def _search_in_place(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
     """Compare the items, where they lie, with those of one block of queries that ask for them."""
     block = queries.select("query_id", "vector", "_cells").toArrow().combine_chunks()
-    probes = pc.list_flatten(block["_cells"]), pc.list_parent_indices(block["_cells"])
-    shared = items.sparkSession.sparkContext.broadcast((block, *map(np.asarray, probes)))
+    shared = items.sparkSession.sparkContext.broadcast(block)
 
     def search(batches):
-        block, cells, askers = shared.value
-        for cell, stored in _cell_slices(batches):
-            if len(asking := askers[cells == cell]):
-                yield from _best_hits(block.take(asking), stored, k).to_batches()
+        return _search_blocks([shared.value], _cell_slices(batches), k)
 
     return _merge(items.mapInArrow(search, _hit_schema(queries, items.drop("_cell"))), k)
 
@@ -111,32 +155,94 @@ def search_cells(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
     """
     if 0 < queries.count() <= block_rows(queries):
         return _search_in_place(queries, items, k)
-    # Named anew, since the queries' vectors may be the very column that the items have.
-    vector = F.col("vector").alias("vector")
-    queries = queries.select("query_id", vector, F.explode("_cells").alias("_cell"))
-    item_columns = items.drop("_cell").columns
-
-    def blocks(side, name):
-        return side.groupBy("_cell").agg(F.ceil(F.count("*") / block_rows(side)).alias(name))
-
-    layout = blocks(queries, "query_blocks").join(blocks(items, "item_blocks"), "_cell")
-    layout = Lookup(layout, "_cell")
-
-    def tiled(side, own, other):
-        own_block = F.pmod(F.xxhash64(f"{own}_id"), F.col(f"{own}_blocks"))
-        every_block = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1))
-        return (
-            layout.join(side)
-            .select(*side.columns, own_block.alias(own), every_block.alias(other))
-            .groupBy("_cell", "query", "item")
-        )
-
-    schema = _hit_schema(queries, items.select(item_columns))
-
-    def search(asked, stored):
-        if not len(asked) or not len(stored):
-            return pa.table({})
-        return _best_hits(asked, stored.select(item_columns), k)
-
-    tiles = tiled(queries, "query", "item").cogroup(tiled(items, "item", "query"))
-    return _merge(tiles.applyInArrow(search, schema), k)
+    return _search_in_tiles(queries, items, k)
+
+
+def _search_in_tiles(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
+    """Deal the items' blocks to shards and the queries to lanes; a task takes one of each.
+
+    A query is sent to a shard once, however many of its cells lie there, and an item once to each
+    lane. The cluster's size sets both numbers; only shards that would not fit a task are cut finer.
+    """
+    blocks = F.ceil(F.count("*") / block_rows(items)).alias("_blocks")
+    layout = Lookup(items.groupBy("_cell").agg(blocks, F.count("*").alias("_items")), "_cell")
+    # There are only about sqrt(n) cells. Dealt in turn by size, they make shards of equal work.
+    cells = layout.table.toArrow().sort_by([("_items", "descending"), ("_cell", "ascending")])
+    sizes = np.asarray(cells["_blocks"])
+    cells = cells.append_column("_first", [np.cumsum(sizes) - sizes]).sort_by("_cell")
+
+    stored = materialize(_item_parcels(items, layout, cells))
+    [size] = stored.agg(F.sum(F.length("parcel"))).first()
+    lanes = math.ceil(math.sqrt(3 * items.sparkSession.sparkContext.defaultParallelism))
+    shards = max(lanes, math.ceil((size or 0) / setting(items, SHARD_BYTES_SETTING, SHARD_BYTES)))
+    first_tile = F.col("block") % shards * lanes
+    stored = stored.withColumn("tile", F.explode(F.sequence(first_tile, first_tile + lanes - 1)))
+    asked, at_once = _query_parcels(queries, cells, shards, lanes), block_rows(queries)
+
+    def search_tile(parcels):
+        def answer(waiting):
+            probed = {cell for one in waiting for cell in np.unique(pc.list_flatten(one["_cells"]))}
+            opened = ((cell, unpack(parcel)) for cell, parcel in shard if cell in probed)
+            return _search_blocks(waiting, opened, k)
+
+        shard, waiting = [], []
+        for _, cell, parcel in parcels:
+            if cell is not None:
+                shard.append((cell, parcel))
+                continue
+            waiting.append(unpack(parcel))
+            if sum(map(len, waiting)) >= at_once:
+                yield from answer(waiting)
+                waiting = []
+        if waiting:
+            yield from answer(waiting)
+
+    def search(batches):
+        rows = ([value.as_py() for value in row] for batch in batches for row in zip(*batch))
+        for _, parcels in groupby(rows, itemgetter(0)):
+            yield from search_tile(parcels)
+
+    tiles = (
+        stored.unionByName(asked, allowMissingColumns=True)
+        .select(F.col("tile").cast("int"), "_cell", "parcel")
+        .repartitionById(shards * lanes, "tile")
+        .sortWithinPartitions("tile", F.asc_nulls_last("_cell"))
+    )
+    return _merge(tiles.mapInArrow(search, _hit_schema(queries, items.drop("_cell"))), k)
+
+
+def _item_parcels(items: DataFrame, layout: Lookup, cells: pa.Table) -> DataFrame:
+    """One ``parcel`` per ``block`` of a cell's items, numbered on from the cell's ``_first``."""
+    columns = items.drop("_cell").columns
+
+    def packed(members):
+        cell, piece = members["_cell"][0].as_py(), members["_piece"][0].as_py()
+        first = cells["_first"][np.searchsorted(cells["_cell"], cell)].as_py()
+        parcel = pack(narrowed(members.select(columns)))
+        return pa.table({"_cell": [cell], "block": [first + piece], "parcel": [parcel]})
+
+    piece = F.pmod(F.xxhash64("item_id"), F.col("_blocks")).alias("_piece")
+    pieces = layout.join(items).select(*items.columns, piece).groupBy("_cell", "_piece")
+    return pieces.applyInArrow(packed, "_cell long, block long, parcel binary")
+
+
+def _query_parcels(queries: DataFrame, cells: pa.Table, shards: int, lanes: int) -> DataFrame:
+    """The queries in parcels, by the ``tile`` of their lane and of each shard that they need."""
+
+    def packed(batches):
+        first, blocks = np.asarray(cells["_first"]), np.asarray(cells["_blocks"])
+        for batch in filter(len, batches):
+            lane_of = np.asarray(batch["_lane"])
+            asked = narrowed(pa.table(batch.drop_columns("_lane")))
+            probes = pc.index_in(pc.list_flatten(batch["_cells"]), cells["_cell"])
+            askers = np.asarray(pc.list_parent_indices(batch["_cells"]).filter(probes.is_valid()))
+            probes = np.asarray(probes.drop_null())
+            for shard in range(shards):
+                asking = np.unique(askers[((shard - first) % shards < blocks)[probes]])
+                for lane in np.unique(lane_of[asking]):
+                    parcel = pack(asked.take(asking[lane_of[asking] == lane]))
+                    yield pa.record_batch({"tile": [shard * lanes + lane], "parcel": [parcel]})
+
+    lane = F.pmod(F.xxhash64("query_id"), F.lit(lanes)).alias("_lane")
+    rows = queries.select("query_id", "vector", "_cells", lane)
+    return rows.mapInArrow(packed, "tile long, parcel binary")

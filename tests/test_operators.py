@@ -197,6 +197,42 @@ def test_approximate_neighbors_are_complete_and_truly_measured(spark, setting, v
     assert sum(good) >= 0.9 * len(hits)
 
 
+def shuffled_bytes(spark):
+    """How many bytes the session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def test_probing_more_cells_does_not_shuffle_a_query_more_often(spark, setting):
+    setting("spark.carelens.vectorBlockRows", "100")
+    points = np.random.default_rng(0).integers(-9, 10, (400, 256)).astype(float)
+    queries, items = vector_tables(spark, points, points)
+    items = items.withColumn("_cell", F.col("item_id") % 200)
+
+    def cost(probes):
+        before = shuffled_bytes(spark)
+        asked = queries.withColumn("_cells", F.sequence(F.lit(0), F.lit(probes - 1)))
+        assert len(neighbors.search_cells(asked, items, 1).collect()) == len(points)
+        return shuffled_bytes(spark) - before
+
+    assert cost(200) < 1.5 * cost(50)
+
+
+@pytest.mark.parametrize("largest", [3, 30_000, 2**24 + 1])
+def test_packed_whole_numbers_give_exact_hits_over_many_shards(spark, setting, largest):
+    setting("spark.carelens.vectorBlockRows", "16")
+    setting("spark.carelens.vectorShardBytes", "2000")
+    points = np.random.default_rng(0).integers(-largest, largest, (300, 6)).astype(float)
+    points[0, 0] = largest
+    expected = [
+        (query, int(item), float(row[item]), rank)
+        for query, row in enumerate(brute_force.distances(points[:100], points))
+        for rank, item in enumerate(row.argsort(kind="stable")[:3], start=1)
+    ]
+    assert_same_rows(neighbors.nearest(*vector_tables(spark, points[:100], points), 3), expected)
+
+
 def test_one_index_serves_many_searches_and_is_exact_when_all_cells_are_probed(spark, vectors):
     queries, items = vector_tables(spark, *vectors)
     index = CellIndex.build(items)
