@@ -1,7 +1,7 @@
 """Removing patients from the stored records, the note index, the scores and the summaries.
 
 Erasure has two steps. This job rewrites the tables, after which no reader of them sees the
-patients. Their rows still lie in the tables' earlier versions, since the library deletes no file.
+patients. Their rows still lie in the tables' earlier versions, which the library never deletes.
 The receipt lists those folders, and the erasure is complete once their owner has deleted them.
 """
 

@@ -19,6 +19,7 @@ from carelens.notes.summarizers import Summarizer, key_sentences
 from carelens.operators.joins import Cohort
 from carelens.operators.ranking import first_versions
 from carelens.session import materialize, scratch_folder, setting
+from carelens.sources.files import temporary_folder
 from carelens.sources.records import read_table
 from carelens.sources.schemas import NOTES, SCORES, SUMMARIES
 from carelens.sources.stored import StoredTable, declared_table
@@ -94,15 +95,21 @@ class SummaryRun:
             due = due.join(latest, "patient_id", "left").where(~unchanged)
 
         per_slice = setting(due, SLICE_PATIENTS_SETTING, SLICE_PATIENTS)
-        slices = min(math.ceil(unsaved.count() / per_slice), 100)
+        size = unsaved.count()
+        slices = min(math.ceil(size / per_slice), 100)
         if slices <= 1:
-            return self._ask_and_save(due, summarizer)
-        due, number = materialize(due), F.pmod(F.xxhash64("patient_id"), slices)
-        return sum(self._ask_and_save(due.where(number == n), summarizer) for n in range(slices))
-
-    def _ask_and_save(self, due: DataFrame, summarizer: Summarizer) -> int:
+            return self._ask_and_save(due, summarizer, size)
+        # Each slice gets files of its own, so that all of them together read the requests once.
+        due = due.withColumn("slice", F.pmod(F.xxhash64("patient_id"), slices))
+        with temporary_folder(self.spark) as folder:
+            due.hint("rebalance", "slice").write.partitionBy("slice").parquet(f"{folder}/due")
+            due = self.spark.read.schema(due.schema).parquet(f"{folder}/due")
+            parts = (due.where(F.col("slice") == n) for n in range(slices))
+            return sum(self._ask_and_save(part, summarizer, size // slices) for part in parts)
+
+    def _ask_and_save(self, due: DataFrame, summarizer: Summarizer, size: int) -> int:
         # Stored before it is split in two, so that each request is made once.
-        answered = materialize(answer_requests(due, summarizer)).withColumns(self._stamps())
+        answered = materialize(answer_requests(due, summarizer, size)).withColumns(self._stamps())
         failed = answered.where(F.col("error").isNotNull())
         if failures := failed.count():
             self.failures.append(failed)

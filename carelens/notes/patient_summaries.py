@@ -11,6 +11,8 @@ from carelens.session import literal_table, over_all_tasks
 
 # The fixed answer for a patient without indexed notes.
 NO_NOTES = "No clinical notes available for this patient."
+# Fewer requests than this are not worth a task and a file of their own, unless a core would idle.
+TASK_REQUESTS = 10_000
 
 
 def summary_requests(
@@ -22,10 +24,16 @@ def summary_requests(
     return cited.withColumn("source_note_ids", F.coalesce("source_note_ids", F.array()))
 
 
-def answer_requests(requests: DataFrame, summarizer: Summarizer = key_sentences) -> DataFrame:
-    """Each request's ``summary_text`` or else its ``error``. Every action asks the model anew."""
+def answer_requests(
+    requests: DataFrame, summarizer: Summarizer = key_sentences, size: int | None = None
+) -> DataFrame:
+    """Each request's ``summary_text`` or else its ``error``. Every action asks the model anew.
+
+    Their approximate number, ``size``, keeps a few requests from being dealt to very many tasks.
+    """
     answer = summarizer(F.col("notes"))
-    answered = over_all_tasks(requests, "patient_id").withColumn("answer", answer)
+    tasks = None if size is None else size // TASK_REQUESTS
+    answered = over_all_tasks(requests, "patient_id", tasks).withColumn("answer", answer)
     text = F.when(F.col("notes").isNull(), NO_NOTES).otherwise(F.col("answer.summary_text"))
     return answered.select(
         "patient_id", text.alias("summary_text"), "source_note_ids", "answer.error"

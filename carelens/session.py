@@ -72,12 +72,16 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return setting(rows, "spark.sql.shuffle.partitions", 200)
 
 
-def over_all_tasks(rows: DataFrame, key: str) -> DataFrame:
+def over_all_tasks(rows: DataFrame, key: str, enough: int | None = None) -> DataFrame:
     """Deal rows to every shuffle partition, ahead of work that costs far more than their bytes.
 
-    Adaptive execution sizes tasks by bytes, and would hand such work to too few of them.
+    Adaptive execution sizes tasks by bytes, and would hand such work to too few of them. Rows that
+    are known to be few go to only ``enough`` tasks, or to one per core if that is more.
     """
-    return rows.repartition(shuffle_partitions(rows), key)
+    tasks = shuffle_partitions(rows)
+    if enough is not None:
+        tasks = min(tasks, max(enough, rows.sparkSession.sparkContext.defaultParallelism))
+    return rows.repartition(tasks, key)
 
 
 def literal_table(

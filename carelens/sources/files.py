@@ -1,7 +1,12 @@
 """Folder listings through Hadoop, so that they work on every file system Spark reads."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+from carelens.session import scratch_folder
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -22,6 +27,19 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder that all executors share, and remove that folder at the end of the block."""
+    folder = scratch_folder(spark)
+    file_system, location = _locate(spark, folder)
+    if file_system.exists(location) or not file_system.mkdirs(location):
+        raise OSError(f"could not make the new folder {folder}")
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def change_extension(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Give the files that a Spark writer has just put in a folder the extension of their format."""
     for name in entries(spark, folder):

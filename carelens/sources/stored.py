@@ -164,7 +164,10 @@ class StoredTable(_NumberedWrites):
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        rows = rows.select(self.schema.names).to(self.schema)
+        rows = rows.select(self.schema.names)
+        # Converting copies every array value by value, even where its type is already right.
+        if rows.schema.toNullable() != self.schema:
+            rows = rows.to(self.schema)
         return rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows
 
     def _is_step(self, write: _Write, label: str) -> bool:

@@ -18,6 +18,7 @@ from carelens.notes.index import NoteIndex
 from carelens.notes.patient_summaries import NO_NOTES, patient_summary
 from carelens.notes.summarizers import NO_TEXT, key_sentences, model_summarizer
 from carelens.session import literal_table
+from carelens.sources import files
 from carelens.sources.schemas import NOTES
 from tests import brute_force
 from tests.comparison import ask, assert_same_rows
@@ -172,6 +173,26 @@ def test_a_restart_asks_for_nobody_in_a_saved_slice(
     assert_same_rows(run.saved().select("patient_id"), zip(patients))
 
 
+def test_each_slice_reads_only_its_own_requests(spark, notes, output, setting, monkeypatch):
+    def recording(run, due, *arguments):
+        read.append({name for [name] in due.select(F.input_file_name()).collect()})
+        return ask_and_save(run, due, *arguments)
+
+    setting("spark.carelens.summarySlicePatients", "10")
+    read, ask_and_save = [], SummaryRun._ask_and_save
+    monkeypatch.setattr(SummaryRun, "_ask_and_save", recording)
+    run = SummaryRun(spark, output, MONDAY)
+    summarize_notes(notes(*(f"p{n}-1" for n in range(30))), run)
+    assert len(read) == 3 and len(set.union(*read)) == sum(map(len, read))
+    assert not any(files.exists(spark, name) for name in set.union(*read))
+    saved = run.saved().select("patient_id", "summary_text", "source_note_ids")
+    assert_same_rows(saved, [(f"p{n}", f"<p{n}-1>", [f"p{n}-1"]) for n in range(30)])
+
+    unchanged = SummaryRun(spark, output, TUESDAY)
+    assert unchanged.summarize(NoteIndex(spark, output), saved, only_changed=True) == 0
+    assert unchanged.saved().isEmpty()
+
+
 def test_two_runs_without_a_time_append_two_batches(spark, tiny, output):
     first = note_summary_job(spark, tiny, output).count()
     batches = note_summary_job(spark, tiny, output).groupBy("generated_at").count().collect()
