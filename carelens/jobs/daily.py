@@ -15,7 +15,7 @@ from carelens.notes.encoders import DEFAULT_ENCODER, Encoder
 from carelens.notes.summarizers import Summarizer, key_sentences
 from carelens.plans.features import feature_rows, with_earlier_score
 from carelens.plans.lookback import Lookback
-from carelens.session import materialize, over_all_tasks, side_by_side
+from carelens.session import materialize, side_by_side
 from carelens.sources.records import open_records
 
 
@@ -38,8 +38,7 @@ def daily_run_job(
 
     def score():
         rows = feature_rows(open_records(spark, folder), lookback)
-        rows = with_earlier_score(rows, table.read(), lookback)
-        rows = materialize(over_all_tasks(rows, "patient_id"))
+        rows = materialize(with_earlier_score(rows, table.read(), lookback))
         factors = model.top_factors()["feature"]
         scores = model.score(zero_filled(rows)).withColumn("top_factors", factors)
         label = scoring_label("daily", model.version, run_time.date())

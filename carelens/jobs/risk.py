@@ -197,7 +197,7 @@ def monthly_rescoring(
     lookback = Lookback(pending, point_in_time=True)
     preparations = [
         lambda: load_or_train(records, output, training_date, model_version),
-        lambda: materialize(over_all_tasks(feature_rows(records, lookback), "patient_id")),
+        lambda: materialize(feature_rows(records, lookback)),
     ]
     model, features = side_by_side(spark, call, preparations)
     for day in pending:

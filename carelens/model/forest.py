@@ -4,16 +4,19 @@ import uuid
 from dataclasses import astuple, dataclass
 from datetime import date
 
+import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.defaults import MODEL_VERSION
 from carelens.functions.bands import risk_category
+from carelens.functions.matrices import to_matrix
 from carelens.model.inputs import Scaling
 from carelens.model.training import BalancedExamples
+from carelens.model.trees import Trees
 from carelens.session import literal_table
+from carelens.sources.files import temporary_folder
 from carelens.sources.stored import StoredTable
 
 TOP_FEATURES = 10
@@ -53,6 +56,7 @@ class RiskModel:
     ):
         self.settings, self.version, self.training_date = settings, version, training_date
         self._fitted: tuple[Scaling, RandomForestClassificationModel] | None = None
+        self._trees: Trees | None = None
 
     @property
     def scaling(self) -> Scaling:
@@ -79,13 +83,19 @@ class RiskModel:
             checkpointInterval=-1,
         )
         self._fitted = examples.scaling, classifier.fit(examples.rows)
+        self._trees = None
         return self
 
     def score(self, inputs: DataFrame) -> DataFrame:
         """Add ``risk_score`` and ``risk_category`` to rows of zero-filled inputs."""
-        predicted = self.forest.transform(inputs.withColumn("features", self.scaling.vector()))
-        score = vector_to_array(F.col("probability"))[1]
-        scored = predicted.select(*inputs.columns, score.alias("risk_score"))
+        spark = inputs.sparkSession
+        trees = spark.sparkContext.broadcast(self._flat_trees(spark))
+
+        @F.arrow_udf("double")
+        def probability(rows: pa.Array) -> pa.Array:
+            return pa.array(trees.value.probabilities(to_matrix(rows)))
+
+        scored = inputs.select("*", probability(self.scaling.array()).alias("risk_score"))
         return scored.withColumn("risk_category", risk_category(F.col("risk_score")))
 
     def importances(self) -> dict[str, float]:
@@ -116,6 +126,7 @@ class RiskModel:
         """Make this the folder's model. The earlier one stays in force until the save completes."""
         scaling, name = self.scaling, f"forest-{uuid.uuid4().hex}"
         self.forest.save(f"{folder}/{name}")
+        self._trees = self._trees or Trees.read(spark, f"{folder}/{name}", self.settings.max_depth)
         inputs = _saved_inputs(spark, folder)
         row = (name, *astuple(scaling), self.version, self.training_date)
         inputs.replace(literal_table(spark, [row], inputs.schema))
@@ -136,8 +147,17 @@ class RiskModel:
         settings = ForestSettings(*map(forest.getOrDefault, shape))
         model = cls(settings, saved.version or MODEL_VERSION, saved.training_date)
         model._fitted = Scaling(*map(tuple, (saved.names, saved.means, saved.deviations))), forest
+        model._trees = Trees.read(spark, f"{folder}/{saved.forest}", settings.max_depth)
         return model
 
+    def _flat_trees(self, spark: SparkSession) -> Trees:
+        """MLlib shows Python a forest's leaves only in its saved form."""
+        if self._trees is None:
+            with temporary_folder(spark) as folder:
+                self.forest.save(f"{folder}/forest")
+                self._trees = Trees.read(spark, f"{folder}/forest", self.settings.max_depth)
+        return self._trees
+
     def _parts(self) -> tuple[Scaling, RandomForestClassificationModel]:
         if self._fitted is None:
             raise NotTrainedError("fit or load the risk model first")

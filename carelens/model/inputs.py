@@ -83,13 +83,17 @@ class Scaling:
             for name, mean, deviation in zip(self.names, self.means, self.deviations)
         }
 
-    def vector(self, precision: str = "float") -> Column:
-        """The standardized inputs as the one vector column that MLlib reads.
+    def array(self, precision: str = "float") -> Column:
+        """The standardized inputs as one array.
 
         The last bits of a mean depend on the order of its sum. Single precision drops them, so
         that they cannot send the same patient down different branches of a tree.
         """
-        return array_to_vector(F.array(*self.z_values().values()).cast(f"array<{precision}>"))
+        return F.array(*self.z_values().values()).cast(f"array<{precision}>")
+
+    def vector(self, precision: str = "float") -> Column:
+        """``array`` as the one vector column that MLlib reads."""
+        return array_to_vector(self.array(precision))
 
 
 def feature_matrix(spark: SparkSession, folder: str, as_of: date = TRAINING_DATE) -> DataFrame:

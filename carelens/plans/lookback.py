@@ -28,7 +28,8 @@ class Lookback:
     @property
     def key(self) -> list[str]:
         """What to group and join by. A constant in the key would cost each join another shuffle."""
-        return ["as_of", "patient_id"] if len(set(self.dates)) > 1 else ["patient_id"]
+        # Sorting is fast only where the first column tells rows apart, which the few dates do not.
+        return ["patient_id", "as_of"] if len(set(self.dates)) > 1 else ["patient_id"]
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Repeat each row per date, with ``as_of`` and the first day of each window."""

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from carelens.defaults import SCORING_DATE, TRAINING_DATE
@@ -87,6 +88,16 @@ def test_the_forest_holds_up_on_a_later_period(model, matrices):
         assert row.auc_score > max(row.baseline_auc, 0.78)
 
 
+def test_batch_scores_equal_mllibs_without_the_forest_in_every_task(model, matrices, capsys):
+    scored = model.score(matrices[1])
+    scored.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "UDF(" not in plan
+    row_by_row = model.forest.transform(matrices[1].withColumn("features", model.scaling.vector()))
+    expected = row_by_row.select("patient_id", vector_to_array(F.col("probability"))[1])
+    assert dict(scored.select("patient_id", "risk_score").collect()) == dict(expected.collect())
+
+
 def test_a_fit_does_not_depend_on_partitioning(matrices):
     layouts = (matrices[0], matrices[0].repartition(3))
     first, second = (RiskModel(FEW_TREES).fit(rows).importances() for rows in layouts)

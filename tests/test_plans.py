@@ -52,6 +52,13 @@ def test_large_feature_joins_reuse_the_shuffles_of_the_aggregates(
     assert len(re.findall(r"hashpartitioning\(.*patient_id", plan)) == 1 + 6 + 4
 
 
+def test_features_of_several_dates_are_sorted_by_patient_first(spark, tiny, plan_of, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = plan_of(feature_rows(open_records(spark, tiny), Lookback([TRAINING_DATE, SCORING_DATE])))
+    first_sort_keys = set(re.findall(r"Arguments: \[(\w+)#\d+ ASC", plan))
+    assert "patient_id" in first_sort_keys and "as_of" not in first_sort_keys
+
+
 def test_a_view_query_reads_only_the_tables_behind_its_columns(spark, tiny, plan_of):
     views.register_views(spark, tiny)
     plan = plan_of(spark.sql("SELECT avg(abnormal_labs_count_12mo) FROM vw_patient_features"))
