@@ -137,6 +137,27 @@ def test_a_model_is_loaded_once_per_worker(spark, tmp_path):
     assert {log.read_text() for log in tmp_path.iterdir()} == {"x"}
 
 
+def test_indexing_encodes_whole_notes_a_bounded_amount_at_a_time(spark, tmp_path, setting):
+    def start():
+        encode = DEFAULT_ENCODER.start()
+
+        def bounded(texts):
+            size = sum(map(len, texts.to_pylist()))
+            assert len(texts) == 1 or (len(texts) < 2_000 and size < 500_000)
+            return encode(texts)
+
+        return bounded
+
+    setting("spark.sql.shuffle.partitions", "1")
+    words = [200_000] + [10_000] * 30 + [1] * 5_000
+    notes = [(f"n{n}", "P", "rent " * count) for n, count in enumerate(words)]
+    encoder = SimpleNamespace(name="bounded", dimension=384, start=start)
+    index = NoteIndex(spark, str(tmp_path / "store"), encoder)
+    index.add(read_table(spark, notes_folder(tmp_path / "input", *notes), "clinical_notes"))
+    expected = [(f"n{n}", float(count)) for n, count in enumerate(words)]
+    assert_same_rows(index.read().select("note_id", "norm"), expected)
+
+
 def test_tasks_that_die_midway_store_no_note_twice(spark, awkward, setting):
     def start():
         encode, batches = DEFAULT_ENCODER.start(), itertools.count()
