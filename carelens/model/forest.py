@@ -86,14 +86,19 @@ class RiskModel:
         self._trees = None
         return self
 
-    def score(self, inputs: DataFrame) -> DataFrame:
-        """Add ``risk_score`` and ``risk_category`` to rows of zero-filled inputs."""
-        spark = inputs.sparkSession
-        trees = spark.sparkContext.broadcast(self._flat_trees(spark))
+    def score(self, inputs: DataFrame, max_depth: int | None = None) -> DataFrame:
+        """Add ``risk_score`` and ``risk_category`` to rows of zero-filled inputs.
+
+        A ``max_depth`` below the model's own gives the scores of the model fitted to that depth.
+        """
+        trees = self._flat_trees(inputs.sparkSession)
+        if max_depth is not None and max_depth < trees.depth:
+            trees = trees.cut(max_depth)
+        shared = inputs.sparkSession.sparkContext.broadcast(trees)
 
         @F.arrow_udf("double")
         def probability(rows: pa.Array) -> pa.Array:
-            return pa.array(trees.value.probabilities(to_matrix(rows)))
+            return pa.array(shared.value.probabilities(to_matrix(rows)))
 
         scored = inputs.select("*", probability(self.scaling.array()).alias("risk_score"))
         return scored.withColumn("risk_category", risk_category(F.col("risk_score")))

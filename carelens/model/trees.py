@@ -4,7 +4,7 @@ MLlib's own scoring sends the forest as an object graph with every task and walk
 These arrays are broadcast once per worker and give the same probabilities.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -38,6 +38,24 @@ class Trees:
         children = np.where(left < 0, places, places - ids + [left, right]).T.copy()
         return cls(places[ids == 0], children, inputs, thresholds, np.column_stack(weights), depth)
 
+    def cut(self, depth: int) -> "Trees":
+        """The trees that the same fit gives if it stops at a smaller ``depth``.
+
+        A forest grows level by level, so the upper levels are the same. As at the end of any fit,
+        two sibling leaves that favour the same class are then merged, from the bottom up.
+        """
+        places, favoured = np.arange(len(self.children)), self.class_weights.argmax(axis=1)
+        is_leaf, nodes, levels = self.children[:, 0] == places, self.roots, []
+        for _ in range(depth):
+            levels.append(nodes[~is_leaf[nodes]])
+            nodes = self.children[levels[-1]].ravel()
+        is_leaf[nodes] = True
+        for parents in reversed(levels):
+            left, right = self.children[parents].T
+            is_leaf[parents] = is_leaf[left] & is_leaf[right] & (favoured[left] == favoured[right])
+        children = np.where(is_leaf[:, None], places[:, None], self.children)
+        return replace(self, children=children, depth=depth)
+
     def probabilities(self, matrix: np.ndarray) -> np.ndarray:
         """For each row, the positive class's mean share in the leaves that the row reaches."""
         values, starts = matrix.ravel(), np.arange(len(matrix)) * matrix.shape[1]

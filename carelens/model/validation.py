@@ -1,6 +1,8 @@
 """Judging the forest: on its own rows, on held-out patients and on a later period."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from functools import reduce
 from itertools import product
@@ -15,13 +17,17 @@ from carelens.model.training import BalancedExamples
 from carelens.operators.metrics import discrimination
 from carelens.operators.ordered import numbered
 from carelens.plans.labels import LABEL
-from carelens.session import materialize, side_by_side
+from carelens.session import materialize, over_all_tasks, side_by_side
 from carelens.sources.records import open_records
 
 # The single input that a useful model has to match.
 BASELINE_INPUT = "homeless_facility_visits_12mo"
 FOLDS = 3
 GRID = tuple(ForestSettings(max_depth=d, min_leaf=leaf) for d in (5, 10) for leaf in (10, 50))
+# A fit caches over a kilobyte per row, so fewer fits run side by side beyond this many rows in all.
+ROWS_IN_FLIGHT = 2_000_000
+# Every fold and setting reads the matrix again, so it is stored in parts of about this many rows.
+TASK_ROWS = 100_000
 
 
 def training_metrics(model: RiskModel, matrix: DataFrame) -> DataFrame:
@@ -66,8 +72,10 @@ def cross_validate(
     """Per depth and leaf size, the AUC of the held-out scores of all folds pooled.
 
     Scaling, class weights and trees see only the other folds. Ties go to the simpler forest.
+    Settings that differ only in depth share their upper levels, which are grown once per fold.
     """
-    matrix = materialize(with_folds(matrix, folds))
+    tasks = matrix.count() // TASK_ROWS
+    matrix = materialize(over_all_tasks(with_folds(matrix, folds), "patient_id", tasks))
 
     def without(fold):
         # The fits run side by side, so each needs few tasks of its own.
@@ -76,18 +84,27 @@ def cross_validate(
 
     examples = side_by_side(matrix.sparkSession, without, range(folds))
 
+    depths = defaultdict(list)
+    for settings in grid:
+        depths[replace(settings, max_depth=0)].append(settings.max_depth)
+
     def held_out_scores(trial):
-        settings, fold = trial
-        model = RiskModel(settings).fit_examples(examples[fold])
-        scores = model.score(matrix.where(F.col("fold") == fold)).select(
-            F.lit(settings.max_depth).alias("max_depth"),
-            F.lit(settings.min_leaf).alias("min_leaf"),
-            "risk_score",
-            F.col(LABEL).alias("outcome"),
+        shape, fold = trial
+        model = RiskModel(replace(shape, max_depth=max(depths[shape]))).fit_examples(examples[fold])
+        scores = (
+            model.score(matrix.where(F.col("fold") == fold), depth).select(
+                F.lit(depth).alias("max_depth"),
+                F.lit(shape.min_leaf).alias("min_leaf"),
+                "risk_score",
+                F.col(LABEL).alias("outcome"),
+            )
+            for depth in depths[shape]
         )
-        return materialize(scores)
+        return materialize(reduce(DataFrame.union, scores))
 
-    trials = side_by_side(matrix.sparkSession, held_out_scores, product(grid, range(folds)))
+    width = min(max(ROWS_IN_FLIGHT // examples[0].size, 2), 6)
+    fits = product(depths, range(folds))
+    trials = side_by_side(matrix.sparkSession, held_out_scores, fits, width)
     results = discrimination(reduce(DataFrame.union, trials), ["max_depth", "min_leaf"])
     preference = Window.orderBy(F.desc("auc_score"), "max_depth", F.desc("min_leaf"))
     return results.select(

@@ -146,6 +146,29 @@ def test_cross_validation_is_not_fooled_by_memorized_labels(matrices):
     assert row.cv_auc == pytest.approx(0.5, abs=0.03)
 
 
+def test_a_deep_forest_holds_the_scores_of_a_shallow_fit(model, matrices):
+    shallow = RiskModel(ForestSettings(max_depth=5)).fit(matrices[0]).score(matrices[1])
+    cut, fitted = (
+        dict(scored.select("patient_id", "risk_score").collect())
+        for scored in (model.score(matrices[1], max_depth=5), shallow)
+    )
+    assert cut == pytest.approx(fitted, abs=1e-12)
+
+
+def test_cross_validation_grows_shared_levels_once(matrices, monkeypatch):
+    def recording(model, examples):
+        grown.append(model.settings.max_depth)
+        return fit_examples(model, examples)
+
+    grown, fit_examples = [], RiskModel.fit_examples
+    monkeypatch.setattr(RiskModel, "fit_examples", recording)
+    grid = [ForestSettings(trees=5, max_depth=depth) for depth in (1, 3)]
+    rows = sorted(validation.cross_validate(matrices[0], grid, folds=2).collect())
+    assert grown == [3, 3]
+    assert [row[:3] for row in rows] == [(depth, 10, matrices[0].count()) for depth in (1, 3)]
+    assert rows[0].cv_auc != rows[1].cv_auc
+
+
 def test_the_best_grid_setting_beats_the_baseline(matrices):
     rows, data = validation.cross_validate(matrices[0]).collect(), matrices[0].toPandas()
     assert sorted(row[:3] for row in rows) == [(d, n, len(data)) for d in (5, 10) for n in (10, 50)]
