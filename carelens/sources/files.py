@@ -29,7 +29,7 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
 
 @contextmanager
 def temporary_folder(spark: SparkSession) -> Iterator[str]:
-    """Make a new folder that all executors share, and remove that folder at the end of the block."""
+    """Make a new folder that all executors share, and remove it at the end of the block."""
     folder = scratch_folder(spark)
     file_system, location = _locate(spark, folder)
     if file_system.exists(location) or not file_system.mkdirs(location):
