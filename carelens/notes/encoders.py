@@ -21,6 +21,8 @@ BatchEncoder = Callable[[pa.Array], np.ndarray]
 
 # A word is a longest run of Unicode letters and numbers.
 _WORD = re.compile(r"[^\W_]+")
+# Text may be cut at these bytes: no word holds one, and lower-casing a sigma never looks past one.
+_CUT = re.compile(rb"[^0-9A-Za-z'.:^`\x80-\xff]")
 
 # Encoding takes many times a text's size in memory, so an encoder gets only this much at a time.
 SLICE_BYTES = 256 * 1024
@@ -55,7 +57,13 @@ class WordHashEncoder:
         def signed_slots(piece):
             return known(piece) if len(piece) <= _KNOWN_LENGTH else self._signed_slots(piece)
 
-        return functools.partial(self._encode, signed_slots)
+        def encode(texts):
+            if len(texts) == 1 and texts.nbytes > SLICE_BYTES:
+                # Word counts add up, so a long text need never be unfolded whole.
+                return sum(self._encode(signed_slots, part) for part in _text_parts(texts[0]))
+            return self._encode(signed_slots, texts)
+
+        return encode
 
     def _signed_slots(self, piece: str) -> list[int]:
         """For each word of a piece of text, twice its slot, plus one if it counts negative."""
@@ -131,6 +139,15 @@ def _text_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             texts = texts[fitting:]
 
 
+def _text_parts(text: pa.Scalar) -> Iterator[pa.Array]:
+    """All of one text, cut between words into parts of about ``SLICE_BYTES``."""
+    utf8, start = text.as_buffer(), 0
+    while cut := _CUT.search(utf8, start + SLICE_BYTES):
+        yield pa.array([utf8[start : cut.end()].to_pybytes()], pa.string())
+        start = cut.end()
+    yield pa.array([utf8[start:].to_pybytes()], pa.string())
+
+
 def with_embedding(rows: DataFrame, text: str, encoder: Encoder = DEFAULT_ENCODER) -> DataFrame:
     """Add a text column's ``embedding`` and its length, ``norm``. Null text counts as empty."""
     started = once_per_worker(rows.sparkSession, encoder.start)

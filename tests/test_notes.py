@@ -2,6 +2,7 @@
 
 import itertools
 import os
+import tracemalloc
 from collections import defaultdict
 from datetime import datetime
 from types import SimpleNamespace
@@ -15,7 +16,7 @@ from hypothesis import strategies as st
 from pyspark import TaskContext
 
 from carelens.expected import expected_sql
-from carelens.notes import citations, search
+from carelens.notes import citations, encoders, search
 from carelens.notes.encoders import (
     DEFAULT_ENCODER,
     SentenceModelEncoder,
@@ -56,6 +57,30 @@ def test_the_batch_encoder_equals_hashing_word_by_word(texts):
     assert vectors.tolist() == [brute_force.word_vector(text).tolist() for text in texts]
 
 
+@pytest.mark.parametrize("separator", [" ", ","])
+def test_a_long_note_is_encoded_in_the_working_memory_of_a_shorter_one(monkeypatch, separator):
+    monkeypatch.setattr(encoders, "SLICE_BYTES", 4_096)
+    encode, phrase, peaks = DEFAULT_ENCODER.start(), f"Rent{separator}dû{separator}", []
+    for repeats in (1_000, 10_000):
+        note = pa.array([phrase * repeats + "shelter"])
+        tracemalloc.start()
+        [vector] = encode(note)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        expected = repeats * brute_force.word_vector(phrase) + brute_force.word_vector("shelter")
+        assert vector.tolist() == expected.tolist()
+    assert peaks[1] < 1.5 * peaks[0]
+
+
+@pytest.mark.parametrize("slice_bytes", [1, 2, 5])
+def test_cutting_a_long_note_changes_no_word(monkeypatch, slice_bytes):
+    monkeypatch.setattr(encoders, "SLICE_BYTES", slice_bytes)
+    encode = DEFAULT_ENCODER.start()
+    for between in [*map(chr, range(128)), "", "·", "。", "\u0301"]:
+        text = between.join(["ΑΣ", "Α", "Σ", "İß7", "住", ""])
+        assert encode(pa.array([text])).tolist() == [brute_force.word_vector(text).tolist()]
+
+
 def test_a_sentence_model_sees_the_whole_text():
     encode = meaning_encoder(passage_words=3).start()
     vectors = encode(pa.array(["a b c shelter", " ", "evicted"]))
